@@ -25,7 +25,7 @@ def binned_inputs() -> Column:
 
 def _bin(name: str) -> str:
     if name == "day_of_year":
-        return f"{name} DIV {DAYS_PER_BIN}"
+        return f"floor({name} / {DAYS_PER_BIN})"
     if name not in (*DEMAND_INPUTS, *PRICE_INPUTS):
         return name
     size = f"abs({name}) * {PRICE_CHANGE_MAGNIFICATION}" if name == "price_change_pct_7" else f"abs({name})"

@@ -7,11 +7,12 @@ and extend their columns freely, so their lines are split here and matched by he
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear, and off the call stack, for fields of any length.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
+_FIRST_LINE = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"?'
 
 
@@ -21,6 +22,11 @@ def split_lines(text: Column) -> Column:
     return F.array_remove(F.split(body, r"\r?\n"), "")
 
 
+def first_line(text: Column) -> Column:
+    """The first of `split_lines`, or null, found without splitting the rest of the file."""
+    return F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, unquoted but otherwise verbatim."""
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)

@@ -32,18 +32,27 @@ def tune(experiment: Experiment, grid: Sequence[TreeConfig] = TUNING_GRID) -> li
 
 
 def train(experiment: Experiment, grid: Sequence[TreeConfig] = TUNING_GRID) -> DataFrame:
-    """Tune, refit each family's winner on all training rows, and score it once against the baseline.
+    """Tune, then `fit` each family's winner."""
+    winners = {result["config"]: result["cv_rmse_mean"] for result in tune(experiment, grid) if result["is_best"]}
+    return fit(experiment, [config for config in grid if config.name in winners], winners)
 
-    The winners are saved under their family's name.
+
+def fit(experiment: Experiment, configs: Sequence[TreeConfig], cv_rmse: Mapping[str, float] | None = None) -> DataFrame:
+    """Fit one model per family on all training rows, save it under the family's name, and score it once.
+
+    Writes and returns the hold-out scores, next to those of the baseline.
     """
 
-    def refit(winner: tuple[TreeConfig, dict]) -> dict:
-        config, result = winner
-        return {"model": config.family, **result, **experiment.train(config.family, config)["holdout_scores"]}
+    def fit_one(config: TreeConfig) -> dict:
+        return {
+            "model": config.family,
+            "config": config.name,
+            "cv_rmse_mean": (cv_rmse or {}).get(config.name),
+            **experiment.train(config.family, config)["holdout_scores"],
+        }
 
-    winners = [(config, result) for config, result in zip(grid, tune(experiment, grid)) if result["is_best"]]
     baseline = accuracy.measure(experiment.predictions(NAIVE), accuracy.CORE_MEASURES).first().asDict()
-    results = [{"model": NAIVE, **baseline}, *concurrently(experiment.spark, refit, winners)]
+    results = [{"model": NAIVE, **baseline}, *concurrently(experiment.spark, fit_one, configs)]
     sizes = {"train_rows": experiment.split.train.count(), "holdout_rows": baseline["n"]}
     summary = summary_frame(experiment.spark, ({**result, **sizes} for result in results), RESULTS_SCHEMA)
     return experiment.report("training").publish({"results": summary})["results"]

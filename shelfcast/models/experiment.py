@@ -106,7 +106,7 @@ class Experiment:
             raise ShelfcastError(f"the {name!r} model was fitted on other inputs: {record['inputs']}")
         path = record["path"]
         if path not in self._loaded:
-            self._loaded[path] = Forecaster(record["config"]["family"], Location(self.spark, path))
+            self._loaded[path] = Forecaster.load(record["config"]["family"], Location(self.spark, path))
         return self._loaded[path]
 
     def predictions(self, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfcast.operators.accuracy import measure
 from shelfcast.operators.demand import ITEM_DAY_KEY
 from shelfcast.operators.features import TARGET
 from shelfcast.storage.location import Journal, Location, unique_name
-from shelfcast.storage.scratch import shared_folder
+from shelfcast.storage.scratch import checkpoint
 
 TreeModel = GBTRegressionModel | RandomForestRegressionModel
 
@@ -39,13 +39,11 @@ class Examples:
         """MLlib samples rows by their position, so they are first laid out in a way that the data alone decides."""
         if not self.count:
             raise NotEnoughData("there are no rows to fit a model on")
-        # MLlib checkpoints its long lineages only once the context has a checkpoint folder.
-        shared_folder(self.rows.sparkSession)
         laid_out = self.rows.repartition(self._partitions(), *ITEM_DAY_KEY).sortWithinPartitions(*ITEM_DAY_KEY)
-        return config.estimator().fit(laid_out.withColumn("features", array_to_vector("bins")))
+        return config.estimator().fit(checkpoint(_vectorised(laid_out)))
 
     def errors(self, model: TreeModel) -> dict:
-        scored = model.transform(self.rows.withColumn("features", array_to_vector("bins")))
+        scored = model.transform(_vectorised(self.rows))
         predictions = scored.selectExpr("label AS actual_kg", "prediction AS predicted_kg")
         return measure(predictions, ("n", "rmse", "mae")).first().asDict()
 
@@ -54,15 +52,22 @@ class Examples:
         return max(4, min(math.ceil(self.count / 20_000), 64), math.ceil(self.count / 1_000_000))
 
 
+@dataclass(frozen=True)
 class Forecaster:
-    """A saved model, loaded and ready to predict."""
+    """A fitted model and the place where it is saved."""
+
+    model: TreeModel
+    location: Location
 
-    def __init__(self, family: str, location: Location):
+    @classmethod
+    def load(cls, family: str, location: Location) -> Forecaster:
         if not location.exists():
             raise MissingArtifact(f"there is no saved model at {location.path}")
-        self.location = location
-        self.version = location.name
-        self.model: TreeModel = MODEL_CLASSES[family].load(location.path)
+        return cls(MODEL_CLASSES[family].load(location.path), location)
+
+    @property
+    def version(self) -> str:
+        return self.location.name
 
     def predict(self, frame: DataFrame, output: str = "predicted_kg") -> DataFrame:
         """Add the unclipped prediction from each row's own model inputs."""
@@ -80,23 +85,25 @@ class ModelStore:
     folder: Location
 
     def fit(self, config: TreeConfig, examples: Examples) -> Forecaster:
-        def fit_and_save() -> dict:
-            target = self.folder / unique_name(config.name)
-            examples.fit(config).save(target.path)
-            return {"model": target.name}
-
-        entry = self._once(fit_and_save, config, examples)
-        return Forecaster(config.family, self.folder / entry["model"])
+        journal = self._journal(config, examples)
+        if finished := journal.latest():
+            return Forecaster.load(config.family, self.folder / finished["model"])
+        forecaster = Forecaster(examples.fit(config), self.folder / unique_name(config.name))
+        forecaster.model.save(forecaster.location.path)
+        journal.append({"model": forecaster.version})
+        return forecaster
 
     def trial(self, config: TreeConfig, fitting: Examples, validation: Examples) -> dict:
         """The validation errors of one fit. Its model isn't kept."""
-        return self._once(lambda: validation.errors(fitting.fit(config)), config, fitting, validation)
+        journal = self._journal(config, fitting, validation)
+        if journal.latest() is None:
+            journal.append(validation.errors(fitting.fit(config)))
+        return journal.latest()
 
-    def _once(self, compute: Callable[[], dict], config: TreeConfig, *examples: Examples) -> dict:
+    def _journal(self, config: TreeConfig, *examples: Examples) -> Journal:
         identity = " ".join([repr(config), *(rows.fingerprint for rows in examples)])
-        journal = Journal(self.folder / "_finished" / hashlib.sha256(identity.encode()).hexdigest()[:32])
-        entry = journal.latest()
-        if entry is None:
-            entry = compute()
-            journal.append(entry)
-        return entry
+        return Journal(self.folder / "_finished" / hashlib.sha256(identity.encode()).hexdigest()[:32])
+
+
+def _vectorised(rows: DataFrame) -> DataFrame:
+    return rows.select(array_to_vector("bins").alias("features"), "label", "weight")

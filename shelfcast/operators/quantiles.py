@@ -3,7 +3,7 @@
 Spark's `percentile` gathers all distinct values of a group in one task. Here each pass only builds a
 histogram: the first finds the cell that holds a wanted rank, and later ones subdivide that cell until one
 value is left. Two passes settle tens of millions of rows per group, and each further pass multiplies
-that by `SUBCELLS`.
+that by `SUBCELLS`. An input that is provably small is counted value by value in a single pass.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import finite
-from shelfcast.storage.scratch import broadcast_if_small, settle
+from shelfcast.storage.scratch import broadcast_if_small, input_bytes, settle
 
 CELLS_PER_LOG_UNIT = 256
 SUBCELLS = 65_536
+SINGLE_PASS_BYTES = 4 * 2**20
 
 
 def value_cell(value: Column) -> Column:
@@ -45,7 +46,8 @@ def exact_quantiles(
         .withColumn("cell", value_cell(F.col("value")))
     )
     key = [*by, "level", "side"]
-    targets = _narrow(_with_wanted_ranks(_histogram(values, *by, "cell"), levels, by), key)
+    first_cells = ("cell", "value") if input_bytes(frame) <= SINGLE_PASS_BYTES else ("cell",)
+    targets = _narrow(_with_wanted_ranks(_histogram(values, *by, *first_cells), levels, by), key)
     while not (open_targets := targets.where("low < high")).isEmpty():
         inside = values.join(broadcast_if_small(open_targets), [*by, "cell"]).where("value BETWEEN low AND high")
         subcell = F.expr(f"if(size <= {SUBCELLS}, value, floor((value - low) / (high - low) * {SUBCELLS}))")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SourceError
-from shelfcast.functions.csv_text import split_fields, split_lines
+from shelfcast.functions.csv_text import first_line, split_fields, split_lines
 from shelfcast.functions.parsing import parse_code, parse_day, parse_number
 from shelfcast.operators.ordering import number_blocks
 from shelfcast.sources.schemas import CSV_LAYOUTS, SOURCES_WITH_PADDED_HEADERS
@@ -45,20 +45,17 @@ class Delivery:
     @classmethod
     def from_drops(cls, drops: DataFrame) -> Delivery:
         """Files that arrive as table rows, with the whole text in `csv_text`. Needs no shuffle."""
-        lines = F.col("lines")
-        split = drops.select(*FILE_COLUMNS, split_lines(F.col("csv_text")).alias("lines")).withColumns(
-            {
-                "header": split_fields(F.get(lines, 0)),
-                "record_count": F.greatest(F.array_size(lines) - 1, F.lit(0)),
-            }
-        )
-        fields = F.transform(F.slice(lines, 2, F.col("record_count")), split_fields)
+        text = F.col("csv_text")
+        headed = drops.withColumn("header", split_fields(first_line(text)))
+        record_count = F.greatest(F.array_size(split_lines(text)) - 1, F.lit(0)).cast("bigint")
+        numbered = F.posexplode(F.transform(split_lines(text), split_fields)).alias("record_no", "fields")
         records = (
-            split.withColumn("positions", _required_positions())
-            .select(*FILE_COLUMNS, "positions", F.posexplode(fields).alias("record_no", "fields"))
-            .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+            headed.withColumn("positions", _required_positions())
+            .select(*FILE_COLUMNS, "positions", numbered)
+            .where("record_no > 0")
+            .withColumn("record_no", F.col("record_no").cast("bigint"))
         )
-        return cls(split.select(*FILE_COLUMNS, "header", F.col("record_count").cast("bigint")), records)
+        return cls(headed.select(*FILE_COLUMNS, "header", record_count.alias("record_count")), records)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, patterns: Mapping[str, str] | None = None) -> Delivery:

@@ -46,12 +46,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Location(spark, scratch_folder(spark, "table")).create_table(frame)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the lineage while keeping every row in its partition and place, which a written table would not."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def settle(summary: DataFrame) -> DataFrame:
     """Evaluate an aggregate once. It is held in memory if it proves small, and written out if not."""
-    head = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SUMMARY_ROWS:
+    spark = summary.sparkSession
+    head = summary._jdf.takeAsList(MAX_SUMMARY_ROWS + 1)
+    if len(head) > MAX_SUMMARY_ROWS:
         return materialize(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    return DataFrame(spark._jsparkSession.createDataFrame(head, summary._jdf.schema()), spark)
 
 
 def summary_rows(summary: DataFrame) -> list[dict]:
@@ -68,13 +75,18 @@ def summary_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The total size of the tables that a frame reads, from their statistics. Runs no job."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a stored or settled table for broadcast if its size allows.
+    """Mark a lookup table for broadcast if the tables that it is drawn from are small.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(size) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if input_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def _single_machine_folder(master: str) -> str:

@@ -69,6 +69,12 @@ class Forecaster:
     def version(self) -> str:
         return self.location.name
 
+    @property
+    def tree_weights(self) -> list[float]:
+        """What each tree's output counts for. MLlib reports 1 for a forest's trees, but averages them."""
+        weights = list(self.model.treeWeights)
+        return [1 / len(weights)] * len(weights) if isinstance(self.model, RandomForestRegressionModel) else weights
+
     def predict(self, frame: DataFrame, output: str = "predicted_kg") -> DataFrame:
         """Add the unclipped prediction from each row's own model inputs."""
         scored = self.model.transform(frame.withColumn("features", array_to_vector(binned_inputs())))

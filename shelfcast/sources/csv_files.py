@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -35,27 +35,29 @@ class Loaded(NamedTuple):
 class Delivery:
     """A set of CSV files, split into fields.
 
-    Both frames carry `FILE_COLUMNS`. `files` adds `header` and `record_count`. `records` adds `record_no`,
-    `fields`, and `positions`, which says where the required columns stand in that file.
+    `files` has `FILE_COLUMNS`, `header` and `record_count`. `records_of` a source gives the lines of its files
+    that have all required columns: `FILE_COLUMNS`, `record_no`, `fields`, and those columns' `positions`.
     """
 
     files: DataFrame
-    records: DataFrame
+    records_of: Callable[[str], DataFrame]
 
     @classmethod
     def from_drops(cls, drops: DataFrame) -> Delivery:
         """Files that arrive as table rows, with the whole text in `csv_text`. Needs no shuffle."""
         text = F.col("csv_text")
-        headed = drops.withColumn("header", split_fields(first_line(text)))
+
+        # Built anew for each use: sources load in parallel, and threads must not share Spark's lambda variables.
+        def with_header() -> DataFrame:
+            return drops.withColumn("header", split_fields(first_line(text)))
+
+        def records_of(source: str) -> DataFrame:
+            numbered = F.posexplode(F.transform(split_lines(text), split_fields)).alias("record_no", "fields")
+            lines = _with_positions(with_header(), source).select(*FILE_COLUMNS, "positions", numbered)
+            return lines.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint"))
+
         record_count = F.greatest(F.array_size(split_lines(text)) - 1, F.lit(0)).cast("bigint")
-        numbered = F.posexplode(F.transform(split_lines(text), split_fields)).alias("record_no", "fields")
-        records = (
-            headed.withColumn("positions", _required_positions())
-            .select(*FILE_COLUMNS, "positions", numbered)
-            .where("record_no > 0")
-            .withColumn("record_no", F.col("record_no").cast("bigint"))
-        )
-        return cls(headed.select(*FILE_COLUMNS, "header", record_count.alias("record_count")), records)
+        return cls(with_header().select(*FILE_COLUMNS, "header", record_count.alias("record_count")), records_of)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, patterns: Mapping[str, str] | None = None) -> Delivery:
@@ -81,8 +83,12 @@ class Delivery:
         sizes = lines.groupBy("file_id").agg(F.max("record_no").alias("record_count"))
         files = named.join(headers, "file_id", "left").join(sizes, "file_id", "left")
         files = materialize(files.fillna(0, "record_count"))
-        layouts = files.select(*FILE_COLUMNS, _required_positions().alias("positions"))
-        return cls(files, lines.where("record_no > 0").join(broadcast_if_small(layouts), "file_id"))
+
+        def records_of(source: str) -> DataFrame:
+            layouts = _with_positions(files, source).select(*FILE_COLUMNS, "positions")
+            return lines.where("record_no > 0").join(broadcast_if_small(layouts), "file_id")
+
+        return cls(files, records_of)
 
     def structure(self) -> DataFrame:
         """One row per file: does it have its source's required columns and at least one record?"""
@@ -104,9 +110,7 @@ class Delivery:
         Empty and absent fields are null. Columns named in `as_text` are left unparsed.
         """
         layout = CSV_LAYOUTS[source]
-        texts = self.records.where(
-            (F.col("source_name") == source) & ~F.array_contains("positions", 0)
-        ).selectExpr(
+        texts = self.records_of(source).selectExpr(
             *FILE_COLUMNS,
             "record_no",
             *(f"nullif(get(fields, positions[{at}] - 1), '') AS {column.name}" for at, column in enumerate(layout)),
@@ -148,9 +152,12 @@ def _header_names() -> Column:
     return F.when(padded, F.transform("header", lambda name: F.trim(name))).otherwise(F.col("header"))
 
 
-def _required_positions() -> Column:
-    """Where each required column first stands in the header, from 1; 0 if it is absent."""
-    return F.transform(_required_headers(), lambda name: F.array_position(_header_names(), name).cast("int"))
+def _with_positions(files: DataFrame, source: str) -> DataFrame:
+    """A source's files that have all required columns, with where each of those first stands, from 1."""
+    names = _header_names()
+    positions = F.array(*(F.array_position(names, column.header).cast("int") for column in CSV_LAYOUTS[source]))
+    placed = files.where(F.col("source_name") == source).withColumn("positions", positions)
+    return placed.where(F.size(F.array_except(_required_headers(), names)) == 0)
 
 
 def _source_of(path: Column, patterns: Mapping[str, str]) -> Column:

@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> Location:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _single_machine_folder(context.master))
+            folder = configured or _single_machine_folder(context.master)
+            context.setCheckpointDir(folder)
     return Location(spark, configured or context.getCheckpointDir()) / f"shelfcast-{context.applicationId}"
 
 

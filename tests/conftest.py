@@ -46,3 +46,18 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    previous = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)

@@ -1,17 +1,44 @@
-"""Running many named queries side by side, because each one alone leaves most cores idle."""
+"""Ways of running queries and streams that several tests share."""
 
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from shelfcast.plans.catalog import named_queries
+from shelfcast.sources.tables import stream_table
+from shelfcast.storage.batched import BatchedTables
 from tests.building import records
 
 
 def run_all(spark, cases: Iterable[tuple[str, str]]) -> dict[tuple[str, str], Future]:
-    """By (query, folder), a finished future, so that a failure surfaces in the test that asks for it."""
+    """Run (query, folder) cases side by side. Futures let a failure surface in the test that asks for it."""
 
     def run(name: str, data_dir: str) -> list[dict]:
         return records(named_queries()[name](spark, data_dir))
 
     with ThreadPoolExecutor(4) as pool:
         return {case: pool.submit(run, *case) for case in cases}
+
+
+def stream_with_a_crash(spark, store, name: str, data_dir: str, landing, monkeypatch) -> None:
+    """Deliver a table as three overlapping files, and crash between writing and committing the second."""
+    rows = pq.read_table(f"{data_dir}/{name}.parquet")
+    third = rows.num_rows // 3
+    (landing / f"{name}.parquet").mkdir(parents=True)
+
+    def deliver(number: int, start: int, length: int | None) -> None:
+        pq.write_table(rows.slice(start, length), landing / f"{name}.parquet" / f"{number}.parquet")
+        store.follow(stream_table(spark, str(landing), name, files_per_batch=1)).awaitTermination()
+
+    def crash(*_) -> None:
+        raise OSError("power cut")
+
+    deliver(1, 2 * third, None)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(BatchedTables, "commit", crash)
+        deliver(2, 3, 2 * third + 9)
+    deliver(3, 0, 6)
+    assert store.tables().applied_batches() == [0, 1, 2]

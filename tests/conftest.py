@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.broadcast.blockSize": "256k",
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
         },

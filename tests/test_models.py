@@ -1,6 +1,7 @@
 """The model jobs against brute force. Small ensembles on the awkward tables keep that affordable."""
 
 import datetime
+import functools
 import itertools
 import math
 import statistics

@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from shelfcast.plans.catalog import named_queries
 from shelfcast.session import build_session
 from shelfcast.sources.audit_log import read_log_lines
 from shelfcast.sources.csv_files import Delivery
-from shelfcast.sources.tables import Sources, conform, stream_table
+from shelfcast.sources.tables import Sources, conform, read_table, stream_table
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import Bundle, PublishedTable, read_stored
 from shelfcast.storage.scratch import summary_frame
@@ -39,9 +40,10 @@ ARGUMENTS = {
     "item_days": {"help": "the item-day table, such as <output of refresh>/item_day"},
     "experiment": {"help": "folder of one experiment"},
     "bundle": {"help": "folder of a bundle or report"},
+    "store": {"help": "output folder of a demand, file or feature stream"},
     "output": {"help": "folder to write to; nothing in it is overwritten"},
     "name": {"help": "name of a table in the bundle"},
-    "query": {"help": "one of %(choices)s", "choices": list(named_queries()), "metavar": "query"},
+    "query": {"help": "a name from the `queries` command", "choices": list(named_queries()), "metavar": "query"},
     "--output": {"help": "publish the result in this folder instead of printing it"},
     "--csv": {"action": "store_true", "help": "the sources are CSV files"},
     "--pattern": {
@@ -68,12 +70,15 @@ STREAM_OPTIONS = ("--interval", "--files-per-batch")
 
 
 class Call:
-    """A parsed command line, with its paths opened on request."""
+    """A parsed command line, with its session and paths opened on request."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark = spark
+    def __init__(self, args: argparse.Namespace):
         self.args = args
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session(f"shelfcast {self.args.command}")
+
     def sources(self) -> Sources:
         if self.args.csv:
             return Sources.from_csv(self.spark, self.args.sources, dict(self.args.pattern))
@@ -271,12 +276,30 @@ def _stream_requests(call: Call) -> None:
     call.follow(AnswerStore(call.final_model(), call.args.output), "score_requests")
 
 
+@command("publish-stream", "store", "sources", "output", *BOUNDS_OPTIONS)
+def _publish_stream(call: Call) -> None:
+    """Publish the item-days that a stream has gathered so far, if they pass validation."""
+    item_master = read_table(call.spark, call.args.sources, "item_master")
+    candidate = DemandStore(call.spark, call.args.store).item_days(item_master)
+    summary = publish.publish_if_valid(candidate, call.args.output, call.bounds())
+    print(summary)
+    if summary["status"] != publish.PASS:
+        raise RunStopped("failed_validation", "the item-day table was not replaced")
+
+
 @command("show", "bundle", "name")
 def _show_table(call: Call) -> None:
     """Print the first rows of one table of a bundle."""
     _show(call.bundle().read(call.args.name))
 
 
+@command("queries")
+def _queries(call: Call) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 @command("query", "query", "sources", "--output")
 def _query(call: Call) -> None:
     """Run a named query straight from the source tables."""
@@ -297,7 +320,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             subparser.add_argument(argument, **ARGUMENTS[argument])
     args = parser.parse_args(argv)
     try:
-        args.run(Call(SparkSession.getActiveSession() or build_session(f"shelfcast {args.command}"), args))
+        args.run(Call(args))
     except ShelfcastError as error:
         print(f"shelfcast {args.command}: {error}", file=sys.stderr)
         return 1

@@ -39,10 +39,9 @@ SUMMARISED = {
 def check_reproduction(experiment: Experiment) -> DataFrame:
     """Reload the models and the hold-out table, and raise `RunStopped` unless they give the recorded scores."""
     stored = Experiment(experiment.spark, experiment.folder.path)
-    recomputed = {}
-    for name in (BOOSTED, FINAL):
-        predictions = accuracy.as_predictions(stored.model(name).predict(stored.split.holdout))
-        recomputed[name] = accuracy.measure(predictions, accuracy.BRIEF_MEASURES).first()
+    recomputed = {
+        name: accuracy.measure(stored.rescore(name), accuracy.BRIEF_MEASURES).first() for name in (BOOSTED, FINAL)
+    }
 
     checks = []
     for check_name, (name, measure, allowed) in REPRODUCTION_CHECKS.items():

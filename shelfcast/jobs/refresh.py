@@ -54,7 +54,9 @@ class Refresh:
     trail is also the restart point, and no event is ever written twice.
     """
 
-    def __init__(self, sources: Sources, output: str, run_id: str | None = None, bounds: QualityBounds = QualityBounds()):
+    def __init__(
+        self, sources: Sources, output: str, run_id: str | None = None, bounds: QualityBounds = QualityBounds()
+    ):
         self.sources = sources
         self.bounds = bounds
         self.output = Location(sources.till_records.sparkSession, output)
@@ -67,7 +69,7 @@ class Refresh:
     def run(self) -> None:
         """Work through the unfinished stages. A gate raises `RunStopped`, leaving the published table as it was."""
         self._finished = {entry["event"]: entry for entry in self.trail.events()}
-        stages = (self._start, self._clean, self._aggregate, self._validate, self._publish, self._check_bias, self._scan)
+        stages = (self._start, self._clean, self._aggregate, self._validate, self._publish, self._govern, self._scan)
         for event, stage in zip(REPORTED_FIGURES, stages, strict=True):
             if event not in self._finished:
                 self._finished[event] = self.trail.record(event, **_with_one_retry(stage))
@@ -115,7 +117,7 @@ class Refresh:
         self._item_days.promote(self._candidate)
         return {"path": self._item_days.folder.path, "records": self._item_days.read().count()}
 
-    def _check_bias(self) -> dict:
+    def _govern(self) -> dict:
         shifts = representation_shift(self.sources.till_records, self._cleaned.read(), self.sources.item_master)
         return bias_figures(shifts)
 

@@ -14,7 +14,7 @@ from shelfcast.operators.splits import leakage_checks
 from shelfcast.operators.stacking import stack_labelled
 from shelfcast.session import concurrently
 from shelfcast.storage.location import Journal, utc_now
-from shelfcast.storage.scratch import settle, summary_frame
+from shelfcast.storage.scratch import materialize, settle, summary_frame
 
 RESULTS_SCHEMA = (
     "model string, config string, train_rows bigint, holdout_rows bigint, cv_rmse_mean double,"
@@ -60,9 +60,12 @@ def fit(experiment: Experiment, configs: Sequence[TreeConfig], cv_rmse: Mapping[
 
 def evaluate(experiment: Experiment) -> dict[str, DataFrame]:
     """Compare the baseline and both saved tree models on the same hold-out rows, and check for leakage."""
-    scores = _scores_by_scope(experiment, {name: name for name in (NAIVE, FOREST, BOOSTED)}, "model")
     split = experiment.split
+    by_model = {NAIVE: experiment.predictions(NAIVE), **{name: experiment.rescore(name) for name in (FOREST, BOOSTED)}}
+    predictions = materialize(stack_labelled(by_model, "model"))
+    scores = _scores_by_scope(experiment, predictions, "model")
     tables = {
+        "predictions": predictions,
         "scores": scores,
         "model_selection": accuracy.best_model_by_criterion(scores),
         "leakage_checks": leakage_checks(split.train, split.holdout, experiment.record(BOOSTED)["inputs"]),
@@ -77,7 +80,8 @@ def mitigate(experiment: Experiment) -> dict[str, DataFrame]:
         experiment.train(REWEIGHTED, TreeConfig(**original["config"]), reweighted=True)
 
     stages = {BEFORE: BOOSTED, AFTER: REWEIGHTED}
-    scores = _scores_by_scope(experiment, stages, "stage")
+    predictions = stack_labelled({stage: experiment.predictions(name) for stage, name in stages.items()}, "stage")
+    scores = _scores_by_scope(experiment, predictions, "stage")
     decision = mitigation_decision(scores)
     chosen = stages[decision.where("chosen").first().stage]
     report = experiment.report("mitigation").publish({"decision": decision, "scores": scores}, final_model=chosen)
@@ -85,6 +89,5 @@ def mitigate(experiment: Experiment) -> dict[str, DataFrame]:
     return report
 
 
-def _scores_by_scope(experiment: Experiment, models: Mapping[str, str], label: str) -> DataFrame:
-    predictions = stack_labelled({key: experiment.predictions(name) for key, name in models.items()}, label)
+def _scores_by_scope(experiment: Experiment, predictions: DataFrame, label: str) -> DataFrame:
     return settle(accuracy.by_every_scope(experiment.segments.label(predictions), [label]))

@@ -12,7 +12,7 @@ from shelfcast.errors import MissingArtifact, ShelfcastError
 from shelfcast.models.config import TreeConfig
 from shelfcast.models.forecaster import Examples, Forecaster, ModelStore
 from shelfcast.operators.accuracy import CORE_MEASURES, as_predictions, measure, seasonal_naive
-from shelfcast.operators.features import MODEL_INPUTS, categories_in, category_encoding, model_features
+from shelfcast.operators.features import MODEL_INPUTS, build_features, categories_in
 from shelfcast.operators.splits import HOLDOUT_DAYS, Split, split_by_time
 from shelfcast.operators.volumes import ItemSegments, with_inverse_volume_weight
 from shelfcast.storage.location import Journal, Location, utc_now
@@ -38,14 +38,14 @@ class Experiment:
     def prepare(
         cls, item_days: DataFrame, folder: str, holdout_days: int = HOLDOUT_DAYS, model_store: str | None = None
     ) -> Experiment:
-        """Start an experiment from a stored item-day table: write the split and the category encoding."""
+        """Start an experiment from an item-day table: write the split and the category encoding."""
         experiment = cls(item_days.sparkSession, folder, model_store)
         if experiment._data.exists():
             raise ShelfcastError(f"{folder} already holds an experiment, whose models belong to its own split")
-        encoding = settle(category_encoding(item_days))
-        split = split_by_time(model_features(item_days, encoding), holdout_days)
-        tables = {"train": split.train, "holdout": split.holdout, "category_encoding": encoding}
-        experiment._data.publish(tables, cutoff_date=split.cutoff_date, holdout_days=holdout_days)
+        features = build_features(item_days)
+        train, holdout, cutoff = split_by_time(features.rows, holdout_days)
+        tables = {"train": train, "holdout": holdout, "category_encoding": features.encoding}
+        experiment._data.publish(tables, cutoff_date=cutoff, holdout_days=holdout_days, coverage=features.coverage)
         return experiment
 
     @cached_property
@@ -110,11 +110,15 @@ class Experiment:
         return self._loaded[path]
 
     def predictions(self, name: str) -> DataFrame:
-        """The hold-out predictions of a recorded model, or of the seasonal-naive rule."""
+        """The written hold-out predictions of a recorded model, or those of the seasonal-naive rule."""
         if name == NAIVE:
             return seasonal_naive(self.split.holdout)
         return self._predictions(self.record(name)["fitted_as"]).read()
 
+    def rescore(self, name: str) -> DataFrame:
+        """The hold-out predictions of a recorded model, computed anew from the model itself."""
+        return as_predictions(self.model(name).predict(self.split.holdout))
+
     def report(self, name: str) -> Bundle:
         return Bundle(self.folder / "reports" / name)
 

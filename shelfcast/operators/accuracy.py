@@ -7,15 +7,17 @@ takes `by`, those columns (a model's name, say) are kept apart as well.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import percent
 from shelfcast.operators.demand import ITEM_DAY_KEY
 from shelfcast.operators.features import TARGET
+from shelfcast.operators.ordering import with_rank
 from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.operators.splits import Fold, validation_rows
 from shelfcast.operators.stacking import in_segments
+from shelfcast.storage.scratch import settle
 
 MAPE_TARGET_PCT = 20
 NEAR_ZERO_KG = 2
@@ -82,8 +84,7 @@ def by_category(predictions: DataFrame) -> DataFrame:
     """All measures per category name, ranked by WAPE, so that a weak category can't hide in the total."""
     named = predictions.where("category_name IS NOT NULL")
     categories = measure(named, ("n", *ALL_ERRORS, "near_zero_pct"), ["category_name"])
-    best_first = Window.orderBy(F.asc_nulls_last("wape_pct"), "category_name")
-    return categories.withColumn("wape_rank", F.row_number().over(best_first))
+    return with_rank(categories, [F.asc_nulls_last("wape_pct"), F.asc("category_name")], "wape_rank")
 
 
 def by_tier(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -123,14 +124,9 @@ def by_every_scope(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def by_fold(predictions: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Errors per validation fold, and their mean and spread with every fold weighing the same."""
-    all_folds = Window.partitionBy()
-    return measure(validation_rows(predictions, folds), BRIEF_MEASURES, ["fold"]).withColumns(
-        {
-            "cv_rmse_mean": F.avg("rmse").over(all_folds),
-            "cv_rmse_std": F.stddev_pop("rmse").over(all_folds),
-            "cv_mae_mean": F.avg("mae").over(all_folds),
-        }
-    )
+    errors = settle(measure(validation_rows(predictions, folds), BRIEF_MEASURES, ["fold"]))
+    across_folds = {"cv_rmse_mean": F.avg("rmse"), "cv_rmse_std": F.stddev_pop("rmse"), "cv_mae_mean": F.avg("mae")}
+    return errors.withColumns({name: errors.agg(figure).scalar() for name, figure in across_folds.items()})
 
 
 def scorecard(predictions: DataFrame) -> DataFrame:

@@ -4,12 +4,18 @@ Lags and rolling windows count an item's recorded days, not calendar days. All s
 cost one shuffle and one sort, and a window partition holds at most one row per calendar day.
 """
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_inputs
 from shelfcast.operators.demand import ITEM_DAY_KEY
-from shelfcast.storage.scratch import broadcast_if_small
+from shelfcast.operators.ordering import with_rank
+from shelfcast.storage.scratch import broadcast_if_small, materialize
+
+log = logging.getLogger(__name__)
 
 TARGET = "daily_demand_kg"
 CALENDAR_INPUTS = ("day_of_week", "is_weekend", "is_replenishment_day", "month", "day_of_year", "week_of_year")
@@ -28,6 +34,24 @@ MODEL_INPUTS = (*NUMERIC_INPUTS, "category_index")
 
 LAGS = (1, 7, 14)
 MIN_HISTORY_ROWS = max(LAGS)
+_USABLE = f"earlier_rows >= {MIN_HISTORY_ROWS}"
+
+
+class FeatureTable(NamedTuple):
+    """The model's rows, the category encoding that they use, and the figures of `feature_coverage`."""
+
+    rows: DataFrame
+    encoding: DataFrame
+    coverage: dict
+
+
+def build_features(item_days: DataFrame) -> FeatureTable:
+    """The target and all model inputs of every item-day with enough history. Reads `item_days` once."""
+    history = materialize(with_history_inputs(item_days))
+    encoding = category_encoding(history)
+    coverage = feature_coverage(history).first().asDict()
+    log.info("built model features: %s", coverage)
+    return FeatureTable(with_category_index(usable_days(history), encoding), encoding, coverage)
 
 
 def with_history_inputs(item_days: DataFrame) -> DataFrame:
@@ -52,9 +76,9 @@ def with_history_inputs(item_days: DataFrame) -> DataFrame:
     )
 
 
-def usable_days(item_days: DataFrame) -> DataFrame:
-    """The item-days with enough history for every lag, with all inputs except the category index."""
-    usable = with_history_inputs(item_days).where(F.col("earlier_rows") >= MIN_HISTORY_ROWS)
+def usable_days(history: DataFrame) -> DataFrame:
+    """The rows of `with_history_inputs` that have every lag, with all inputs except the category index."""
+    usable = history.where(_USABLE)
     return usable.withColumns(calendar_inputs(F.col("date"))).select(
         *ITEM_DAY_KEY, "category_code", "category_name", TARGET, *NUMERIC_INPUTS
     )
@@ -63,9 +87,9 @@ def usable_days(item_days: DataFrame) -> DataFrame:
 def category_encoding(items: DataFrame) -> DataFrame:
     """Number the categories of any frame of items or item-days from 0, in numeric order, unknown last."""
     categories = items.groupBy("category_code").agg(F.count_distinct("item_code").alias("item_count"))
-    by_code = Window.orderBy(F.col("category_code").try_cast("bigint").asc_nulls_last(), "category_code")
-    index = F.row_number().over(by_code) - 1
-    return categories.select("category_code", index.alias("category_index"), "item_count")
+    by_code = [F.col("category_code").try_cast("bigint").asc_nulls_last(), F.asc("category_code")]
+    ranked = with_rank(categories, by_code, "rank")
+    return ranked.selectExpr("category_code", "rank - 1 AS category_index", "item_count")
 
 
 def categories_in(frame: DataFrame, encoding: DataFrame) -> DataFrame:
@@ -79,18 +103,12 @@ def with_category_index(frame: DataFrame, encoding: DataFrame) -> DataFrame:
     return frame.join(indexes, "category_code", "left").select(*frame.columns, "category_index")
 
 
-def model_features(item_days: DataFrame, encoding: DataFrame) -> DataFrame:
-    """The target and all model inputs of every item-day with enough history."""
-    return with_category_index(usable_days(item_days), encoding)
-
-
-def feature_coverage(item_days: DataFrame) -> DataFrame:
-    """One row: how many item-days become model rows, how many lack the history, and the dates covered."""
-    usable = f"earlier_rows >= {MIN_HISTORY_ROWS}"
-    return with_history_inputs(item_days).selectExpr(
+def feature_coverage(history: DataFrame) -> DataFrame:
+    """One row: how many rows of `with_history_inputs` are usable, how many are not, and the dates covered."""
+    return history.selectExpr(
         "count(*) AS rows_in",
-        f"count_if({usable}) AS rows_out",
-        f"count_if(NOT {usable}) AS rows_dropped",
-        f"min(date) FILTER (WHERE {usable}) AS first_date",
-        f"max(date) FILTER (WHERE {usable}) AS last_date",
+        f"count_if({_USABLE}) AS rows_out",
+        f"count_if(NOT {_USABLE}) AS rows_dropped",
+        f"min(date) FILTER (WHERE {_USABLE}) AS first_date",
+        f"max(date) FILTER (WHERE {_USABLE}) AS last_date",
     )

@@ -42,7 +42,8 @@ FORECAST_COLUMNS = (
 
 def with_rows_back(item_days: DataFrame) -> DataFrame:
     """Add `rows_back`: 1 on an item's latest recorded day, 2 on the one before, and so on."""
-    return item_days.withColumn("rows_back", F.row_number().over(Window.partitionBy("item_code").orderBy(F.desc("date"))))
+    newest_first = Window.partitionBy("item_code").orderBy(F.desc("date"))
+    return item_days.withColumn("rows_back", F.row_number().over(newest_first))
 
 
 def item_histories(item_days: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import percent
 from shelfcast.operators.cleaning import attach_item_details
 from shelfcast.operators.stacking import stack
+from shelfcast.storage.scratch import settle
 
 SHIFT_THRESHOLD_PP = 2.0
 
@@ -41,14 +42,13 @@ def representation_shift(
     raw_side = till_records.groupBy("item_code").agg(F.count("*").alias("raw")).join(item_master, "item_code")
     cleaned_side = attach_item_details(cleaned.groupBy("item_code").agg(F.count("*").alias("cleaned")), item_master)
     sides = stack([raw_side.select("category_name", "raw"), cleaned_side.select("category_name", "cleaned")])
-    categories = (
+    categories = settle(
         sides.where("category_name IS NOT NULL")
         .groupBy("category_name")
         .agg(*(F.coalesce(F.sum(side), F.lit(0)).alias(f"{side}_rows") for side in ("raw", "cleaned")))
     )
-    all_categories = Window.partitionBy()
     raw_share, cleaned_share = (
-        F.coalesce(percent(F.col(rows), F.sum(rows).over(all_categories)), F.lit(0.0))
+        F.coalesce(percent(F.col(rows), categories.agg(F.sum(rows)).scalar()), F.lit(0.0))
         for rows in ("raw_rows", "cleaned_rows")
     )
     change = cleaned_share - raw_share

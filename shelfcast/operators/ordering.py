@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.storage.scratch import broadcast_if_small, materialize, settle
+from shelfcast.storage.scratch import MAX_SUMMARY_ROWS, broadcast_if_small, materialize, settle
 
 TIE_TOLERANCE = 1e-9
 
@@ -21,6 +21,14 @@ def with_position(frame: DataFrame, order: Sequence[Column], name: str, by: Sequ
     return number_blocks(ordered, ["_range"], name, by).drop("_range")
 
 
+def with_rank(summary: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of an aggregate from 1: with one window if it proves small, else by `with_position`."""
+    settled = settle(summary)
+    if settled.isLocal():
+        return top_rows(settled, order, MAX_SUMMARY_ROWS, name)
+    return with_position(settled, order, name).withColumn(name, F.col(name).cast("int"))
+
+
 def number_blocks(frame: DataFrame, block: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, keeping the order in which they lie.
 

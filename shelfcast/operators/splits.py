@@ -11,7 +11,7 @@ from shelfcast.errors import NotEnoughData
 from shelfcast.functions.numbers import GRAMS_PER_KG, sum_grams
 from shelfcast.operators.features import LAGS, MODEL_INPUTS, TARGET
 from shelfcast.operators.stacking import in_segments, stack_labelled
-from shelfcast.storage.scratch import materialize, summary_frame
+from shelfcast.storage.scratch import summary_frame
 
 HOLDOUT_DAYS = 90
 REQUIRED_INPUTS = ("lag_1", "lag_7", "lag_14", "price_lag_1")
@@ -46,8 +46,7 @@ class Fold(NamedTuple):
 
 
 def split_by_time(features: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Split:
-    """Hold out the latest days, with one cutoff for all items. Nothing is shuffled or sampled."""
-    features = materialize(features)
+    """Hold out the latest days of a stored table, with one cutoff for all items. Nothing is shuffled or sampled."""
     cutoff = features.agg(F.date_sub(F.max("date"), holdout_days)).first()[0]
     is_train = F.col("date") <= _day(cutoff)
     return Split(features.where(is_train), features.where(~is_train), cutoff)

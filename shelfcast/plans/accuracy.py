@@ -45,7 +45,8 @@ def near_zero_demand_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error gap between the best and worst tier and category, and whether it calls for mitigation."""
     baseline = common.baseline(spark, data_dir)
-    return fairness.error_gaps(accuracy.by_tier(baseline.tiered_predictions), accuracy.by_category(baseline.predictions))
+    tiers, categories = accuracy.by_tier(baseline.tiered_predictions), accuracy.by_category(baseline.predictions)
+    return fairness.error_gaps(tiers, categories)
 
 
 def demand_range_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast.operators.splits import Split, split_by_time
 from shelfcast.operators.volumes import ItemSegments
 from shelfcast.session import concurrently
 from shelfcast.sources.tables import read_table
-from shelfcast.storage.scratch import materialize, scratch_folder, settle, shared_folder
+from shelfcast.storage.scratch import materialize, scratch_folder, shared_folder
 
 STANDARD_MODELS: Mapping[str, TreeConfig] = {
     FOREST: DEFAULT_FOREST,
@@ -39,12 +39,13 @@ def stored_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return settle(features.category_encoding(demand.sold_items(*sales(spark, data_dir))))
+    return features.category_encoding(demand.sold_items(*sales(spark, data_dir)))
 
 
 def split_of(days: DataFrame, *columns: str) -> Split:
     """The time split with only the named columns, so that no other input is computed or stored."""
-    return split_by_time(features.usable_days(days).select(*demand.ITEM_DAY_KEY, *columns))
+    usable = features.usable_days(features.with_history_inputs(days))
+    return split_by_time(materialize(usable.select(*demand.ITEM_DAY_KEY, *columns)))
 
 
 class Baseline:
@@ -76,21 +77,21 @@ def naive_forecasts(stored_days: DataFrame) -> DataFrame:
     return forecasts.select(*forward.FORECAST_COLUMNS)
 
 
-def experiment_with(stored_days: DataFrame, *models: str) -> Experiment:
+def experiment_with(days: DataFrame, *models: str) -> Experiment:
     """A new experiment with the named standard models, fitted side by side.
 
     The experiments of one Spark application share a model store, so queries over the same rows all
     describe the same fitted model.
     """
-    spark = stored_days.sparkSession
+    spark = days.sparkSession
     model_store = shared_folder(spark) / "model_store"
-    experiment = Experiment.prepare(stored_days, scratch_folder(spark, "experiment"), model_store=model_store.path)
+    experiment = Experiment.prepare(days, scratch_folder(spark, "experiment"), model_store=model_store.path)
     concurrently(spark, lambda name: experiment.train(name, STANDARD_MODELS[name], name == REWEIGHTED), models)
     return experiment
 
 
-def final_model(stored_days: DataFrame) -> FinalModel:
+def final_model(days: DataFrame) -> FinalModel:
     """The fairer of the plain and the re-weighted boosted model."""
-    experiment = experiment_with(stored_days, BOOSTED, REWEIGHTED)
+    experiment = experiment_with(days, BOOSTED, REWEIGHTED)
     training.mitigate(experiment)
     return FinalModel(experiment)

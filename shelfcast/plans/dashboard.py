@@ -42,7 +42,9 @@ def forecast_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_example_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One representative, recently active item per volume tier."""
     examples = dashboard.typical_items(materialize(baseline_forward_forecasts(spark, data_dir)))
-    return examples.select("volume_tier", "pool_size", "median_forecast_kg", "item_code", "display_label", "forecast_kg")
+    return examples.select(
+        "volume_tier", "pool_size", "median_forecast_kg", "item_code", "display_label", "forecast_kg"
+    )
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:

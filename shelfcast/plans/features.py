@@ -38,12 +38,12 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target and the 17 leakage-safe inputs of every item-day with enough history."""
-    return features.model_features(common.item_days(spark, data_dir), common.encoding(spark, data_dir))
+    return features.build_features(common.item_days(spark, data_dir)).rows
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many item-days become model rows, how many lack the history, and the dates covered."""
-    return features.feature_coverage(common.item_days(spark, data_dir))
+    return features.feature_coverage(features.with_history_inputs(common.item_days(spark, data_dir)))
 
 
 def forward_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_forward_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table and the 90-day hold-out table, and describe both."""
-    return splits.describe_split(common.experiment_with(common.stored_item_days(spark, data_dir)).split)
+    return splits.describe_split(common.experiment_with(common.item_days(spark, data_dir)).split)
 
 
 def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,7 +182,7 @@ def evidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, data_dir: str, *models: str) -> Experiment:
-    return common.experiment_with(common.stored_item_days(spark, data_dir), *models)
+    return common.experiment_with(common.item_days(spark, data_dir), *models)
 
 
 def _holdout_forecast(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -191,7 +191,7 @@ def _holdout_forecast(spark: SparkSession, data_dir: str, model: str) -> DataFra
 
 
 def _final_model(spark: SparkSession, data_dir: str) -> forecast.FinalModel:
-    return common.final_model(common.stored_item_days(spark, data_dir))
+    return common.final_model(common.item_days(spark, data_dir))
 
 
 def _final_forecasts(spark: SparkSession, data_dir: str) -> tuple[forecast.FinalModel, DataFrame]:

@@ -1,7 +1,7 @@
 WITH observed AS (
     SELECT split_name = 'train' AS in_train, unnest(['lag_1', 'roll_mean_7']) AS feature,
            unnest([lag_1, roll_mean_7]) AS amount
-    FROM split_rows
+    FROM (SELECT 1) LEFT JOIN split_rows ON true
 ), shares AS (
     SELECT *,
            count(*) FILTER (in_train) OVER so_far / nullif(count(*) FILTER (in_train) OVER whole, 0) AS train_share,

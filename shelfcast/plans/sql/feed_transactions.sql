@@ -11,8 +11,8 @@ WITH raw AS (
     FROM raw GROUP BY ALL
 )
 SELECT feed, sale_date, first_received_at,
-       CASE WHEN strftime(try_strptime(sale_date, '%Y-%m-%d'), '%Y-%m-%d') = sale_date THEN TRY_CAST(sale_date AS DATE) END
-           AS date,
+       CASE WHEN strftime(try_strptime(sale_date, '%Y-%m-%d'), '%Y-%m-%d') = sale_date
+            THEN TRY_CAST(sale_date AS DATE) END AS date,
        sale_time, once.item_code::VARCHAR AS item_code, quantity AS quantity_kg, price AS unit_price,
        lower(regexp_replace(sale_or_return, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS sale_or_return,
        discount_flag,

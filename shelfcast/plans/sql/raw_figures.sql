@@ -13,6 +13,8 @@ WITH raw AS (
                 THEN TRY_CAST(loss_rate_pct AS DOUBLE) END AS amount
     FROM loss_rates
 )
-SELECT * REPLACE (CASE WHEN isfinite(amount) THEN amount END AS amount, CASE WHEN isfinite(price) THEN price END AS price),
-       CASE WHEN strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day THEN TRY_CAST(day AS DATE) END AS date
+SELECT * REPLACE (CASE WHEN isfinite(amount) THEN amount END AS amount,
+                  CASE WHEN isfinite(price) THEN price END AS price),
+       CASE WHEN strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day
+            THEN TRY_CAST(day AS DATE) END AS date
 FROM raw

@@ -1,7 +1,8 @@
 WITH period AS (
     SELECT min(date) AS first_date, max(date) - min(date) AS span FROM train_days
 ), folds AS (
-    SELECT unnest([1, 2, 3]) AS fold, first_date + unnest([180, ceil((span + 150) / 2), span - 30])::INTEGER AS val_start
+    SELECT unnest([1, 2, 3]) AS fold,
+           first_date + unnest([180, ceil((span + 150) / 2), span - 30])::INTEGER AS val_start
     FROM period
 )
 SELECT fold, val_start, val_start + 29 AS val_end,

@@ -12,7 +12,8 @@ WITH requests AS (
            if(isfinite(price_change_pct_7), price_change_pct_7, 0) AS price_change_pct_7
     FROM score_requests
 ), judged AS (
-    SELECT *, CASE WHEN strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day THEN TRY_CAST(day AS DATE) END AS date,
+    SELECT *, CASE WHEN strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day
+                   THEN TRY_CAST(day AS DATE) END AS date,
            [lag_1, lag_7, lag_14, roll_mean_7, roll_mean_14, roll_std_7, item_expanding_mean_demand] AS kg,
            CASE WHEN day IS NULL OR category_code IS NULL OR list_count(kg) < 7 THEN 'missing_field'
                 WHEN date IS NULL THEN 'bad_date'

@@ -17,7 +17,7 @@ from shelfcast.operators.ordering import number_blocks
 from shelfcast.sources.schemas import CSV_LAYOUTS, SOURCES_WITH_PADDED_HEADERS
 from shelfcast.sources.text_files import TextFiles
 from shelfcast.storage.location import Location
-from shelfcast.storage.scratch import broadcast_if_small, materialize, settle
+from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 FILE_COLUMNS = ("file_id", "source_name", "file_name")
 UNREADABLE = "unreadable_value"
@@ -124,7 +124,7 @@ class Delivery:
 
         first_fault = F.min(F.when(reduce(Column.__or__, faults), F.col("record_no")))
         verdicts = texts.groupBy(*FILE_COLUMNS).agg(F.concat(F.lit("record "), first_fault).alias("detail"))
-        unreadable = settle(verdicts.where("detail IS NOT NULL"))
+        unreadable = materialize(verdicts.where("detail IS NOT NULL"))
         readable = texts.join(broadcast_if_small(unreadable.select("file_id")), "file_id", "left_anti")
         return Loaded(readable.withColumns(values).drop("source_name", "file_name"), unreadable)
 

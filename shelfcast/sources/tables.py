@@ -16,10 +16,7 @@ from shelfcast.storage.location import Location
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.parquet`, which may be one file or a folder of files."""
-    location = Location(spark, folder) / f"{table}.parquet"
-    if not location.exists():
-        raise SourceError(f"{location.path} does not exist")
-    return conform(spark.read.parquet(location.path), table)
+    return conform(spark.read.parquet(_locate(spark, folder, table).path), table)
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
@@ -38,7 +35,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when it is named by a glob.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    return reader.parquet(f"{folder}/{{{_locate(spark, folder, table).name}}}")
 
 
 class Sources(NamedTuple):
@@ -72,3 +69,10 @@ class Sources(NamedTuple):
                 raise SourceError(f"{unreadable.file_name} has an unreadable value in {unreadable.detail}")
             frames[table] = loaded.records.drop("file_id", "record_no")
         return cls(**frames)
+
+
+def _locate(spark: SparkSession, folder: str, table: str) -> Location:
+    location = Location(spark, folder) / f"{table}.parquet"
+    if not location.exists():
+        raise SourceError(f"{location.path} does not exist")
+    return location

@@ -16,12 +16,15 @@ from shelfcast.errors import ShelfcastError
 from shelfcast.storage.location import Journal, Location, unique_name, utc_now
 from shelfcast.storage.scratch import summary_frame
 
+MAX_FOLDERS_PER_PARTITION = 64
+UNPARTITIONED = "0"
+
 
 class TableLayout(NamedTuple):
     """A table's DDL schema, and SQL for its partition number. Partitions must be few, such as months."""
 
     schema: str
-    partition: str = "0"
+    partition: str = UNPARTITIONED
 
 
 class Written(NamedTuple):
@@ -38,7 +41,8 @@ class BatchedTables:
         self._folder = folder
         self._layouts = layouts
         self._journal = Journal(folder / "_batches")
-        latest = self._journal.latest() or {"batch": None, "tables": {}}
+        self._commits = len(self._journal)
+        latest = self._journal.read(self._commits) if self._commits else {"batch": None, "tables": {}}
         self._last_batch: int | None = latest["batch"]
         self._parts: dict[str, dict[str, list[str]]] = {name: {} for name in layouts} | latest["tables"]
 
@@ -54,7 +58,9 @@ class BatchedTables:
         raise ShelfcastError(f"batch {batch} cannot follow batch {self._last_batch}")
 
     def commit(self, batch: int) -> None:
-        self._journal.append({"batch": batch, "applied_at": utc_now(), "tables": self._parts})
+        """Make the changes visible. Fails if another writer has committed since these tables were opened."""
+        self._journal.write(self._commits + 1, {"batch": batch, "applied_at": utc_now(), "tables": self._parts})
+        self._commits += 1
         self._last_batch = batch
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
@@ -63,9 +69,12 @@ class BatchedTables:
         return self._open(table, [path for partition in wanted for path in parts.get(partition, [])])
 
     def append(self, table: str, rows: DataFrame) -> Written:
-        written = self._write(table, rows)
+        """Add rows. A partition that has gathered too many folders is rewritten as one."""
+        written, parts = self._write(table, rows), self._parts[table]
         for partition, path in written.items():
-            self._parts[table].setdefault(partition, []).append(path)
+            parts.setdefault(partition, []).append(path)
+        if crowded := [partition for partition in written if len(parts[partition]) > MAX_FOLDERS_PER_PARTITION]:
+            self.replace_partitions(table, self.read(table, crowded))
         return Written(self._open(table, written.values()), list(written))
 
     def replace_partitions(self, table: str, rows: DataFrame) -> Written:
@@ -85,9 +94,12 @@ class BatchedTables:
     def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
         relative = f"{table}/{unique_name('batch')}"
         target = self._folder / relative
-        partitioned = rows.withColumn("part", F.expr(self._layouts[table].partition))
-        # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-        partitioned.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
+        partition = self._layouts[table].partition
+        rows = rows.withColumn("part", F.expr(partition))
+        if partition != UNPARTITIONED:
+            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(target.path)
         names = (name for name in target.children() if name.startswith("part="))
         return {name.removeprefix("part="): f"{relative}/{name}" for name in names}
 

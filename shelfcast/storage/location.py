@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -45,6 +47,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def count_children(self, glob: str) -> int:
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return 0
+        return len(file_system.listStatus(path, getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)))
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)
@@ -63,7 +71,7 @@ class Location:
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(self.path)
+            raise FileExistsError(self.path) if file_system.exists(path) else OSError(f"cannot create {self.path}")
 
     def create_table(self, frame: DataFrame) -> DataFrame:
         """Write `frame` here as Parquet and return it as read back."""
@@ -82,16 +90,27 @@ class Journal:
     folder: Location
     suffix: str = ".json"
 
+    def __len__(self) -> int:
+        return self.folder.count_children(f"*{self.suffix}")
+
+    def write(self, number: int, entry: dict) -> None:
+        """Create the entry with this number, counted from 1. Raises `FileExistsError` if it is taken."""
+        self._file(number).create_text(json.dumps(entry, default=str) + "\n")
+
+    def read(self, number: int) -> dict:
+        return json.loads(self._file(number).read_text())
+
     def append(self, entry: dict) -> None:
-        target = self.folder / f"{len(self._files()) + 1:08d}{self.suffix}"
-        target.create_text(json.dumps(entry, default=str) + "\n")
+        for number in itertools.count(len(self) + 1):
+            with suppress(FileExistsError):
+                return self.write(number, entry)
 
     def entries(self) -> list[dict]:
-        return [json.loads(file.read_text()) for file in self._files()]
+        return [self.read(number) for number in range(1, len(self) + 1)]
 
     def latest(self) -> dict | None:
-        files = self._files()
-        return json.loads(files[-1].read_text()) if files else None
+        last = len(self)
+        return self.read(last) if last else None
 
-    def _files(self) -> list[Location]:
-        return [self.folder / name for name in self.folder.children() if name.endswith(self.suffix)]
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number:08d}{self.suffix}"

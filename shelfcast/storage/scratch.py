@@ -56,7 +56,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def settle(summary: DataFrame) -> DataFrame:
     """Evaluate an aggregate once. It is held in memory if it proves small, and written out if not."""
     spark = summary.sparkSession
-    head = summary._jdf.takeAsList(MAX_SUMMARY_ROWS + 1)
+    head = summary._jdf.toDF().takeAsList(MAX_SUMMARY_ROWS + 1)
     if len(head) > MAX_SUMMARY_ROWS:
         return materialize(summary)
     return DataFrame(spark._jsparkSession.createDataFrame(head, summary._jdf.schema()), spark)

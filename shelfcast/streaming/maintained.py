@@ -36,7 +36,8 @@ class MaintainedTables(ABC):
 
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume a stream. Without an `interval` such as '5 minutes' it stops when it has caught up."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", (self.folder / "_stream").path)
+        progress = self.folder / "_stream"
+        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", progress.path)
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     @abstractmethod

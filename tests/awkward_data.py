@@ -164,6 +164,7 @@ def _log_lines(chance: random.Random) -> list[tuple]:
                 chance.choice(["records", "é", "nested"]): chance.choice([7, -7, 7.0, "7", True, 10**20, {"event": 1}]),
             }
             text = json.dumps(dict(list(entry.items())[: chance.choice([2, 4, 4, 4])]))
-            damaged = [text[:-1], text + " x", text + "]", f"{text},{text}", f"[{text}]", text.replace('"', "'"), "null"]
-            rows.append((log_id, line_no, chance.choice([text] * 25 + [f" {text}\t", None, "", " \t"] + damaged)))
+            damaged = [text[:-1], f"{text} x", f"{text}]", f"{text},{text}", f"[{text}]", text.replace('"', "'")]
+            line = chance.choice([text] * 25 + [f" {text}\t", None, "", " \t", *damaged, "null"])
+            rows.append((log_id, line_no, line))
     return rows + chance.sample(rows, 30)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SourceError
 from shelfcast.functions.parsing import parse_day
 from shelfcast.operators import cleaning, demand
-from shelfcast.sources.tables import conform, read_table
-from tests.building import ARRIVAL, by_key, day, frame, item_master, records, sale, table
+from shelfcast.sources.tables import conform, read_table, stream_table
+from tests.building import ARRIVAL, day, frame, item_master, records, sale, table
 
 
 def cleaned(spark, sales) -> list[dict]:
@@ -32,7 +32,7 @@ def test_nan_infinity_and_null_are_the_same_missing_number(spark):
 def test_unmatched_transactions_stay_in_the_unknown_category(spark):
     master = table(spark, "item_master", [(1, None, 940, None), (2, "Morel", None, "Fungi")])
     sales = table(spark, "till_records", [sale(1), sale(2), sale(3), sale(None)])
-    details = cleaning.clean_transactions(sales, master).select("item_code", "item_name", "category_code", "category_name")
+    details = cleaning.clean_transactions(sales, master).select(*master.columns)
     assert set(details.collect()) == {
         ("1", None, "940", None),
         ("2", "Morel", "UNKNOWN", "Unknown"),
@@ -49,7 +49,13 @@ def test_only_exactly_written_real_days_are_dates(spark):
 
 @pytest.mark.parametrize(
     ("kg", "kind", "consistent"),
-    [(-2.0, "return", True), (None, "return", True), (-1.0, "swap", True), (0.0, " RETURN", False), (-1.0, "sale", False)],
+    [
+        (-2.0, "return", True),
+        (None, "return", True),
+        (-1.0, "swap", True),
+        (0.0, " RETURN", False),
+        (-1.0, "sale", False),
+    ],
 )
 def test_sign_check(spark, kg, kind, consistent):
     sales = table(spark, "till_records", [sale(kg=10.0), sale(kg=kg, kind=kind)])
@@ -57,7 +63,8 @@ def test_sign_check(spark, kg, kind, consistent):
 
 
 def test_returns_are_netted_and_the_price_mean_is_unweighted(spark):
-    (row,) = item_days(spark, [sale(kg=20.0, price=2.0), sale(kg=-2.0, price=4.0, kind="return"), sale(kg=None, price=9.0)])
+    sales = [sale(kg=20.0, price=2.0), sale(kg=-2.0, price=4.0, kind="return"), sale(kg=None, price=9.0)]
+    (row,) = item_days(spark, sales)
     assert (row["daily_demand_kg"], row["avg_selling_price"], row["transaction_count"]) == (18.0, 5.0, 2)
 
 
@@ -78,7 +85,8 @@ def test_one_row_per_item_and_day_and_none_without_either(spark):
 
 
 def test_cycles_run_from_one_delivery_day_to_the_next(spark):
-    week = frame(spark, "date date, item_code string, daily_demand_kg double", [(day(n), "1", n + 1.0) for n in range(7)])
+    days = [(day(offset), "1", offset + 1.0) for offset in range(7)]
+    week = frame(spark, "date date, item_code string, daily_demand_kg double", days)
     cycles = demand.cycle_demand(week).select("cycle_start", "cycle_days", "demand_kg")
     assert set(cycles.collect()) == {(day(0), 2, 3.0), (day(2), 3, 12.0), (day(5), 2, 13.0)}
 
@@ -86,10 +94,12 @@ def test_cycles_run_from_one_delivery_day_to_the_next(spark):
 def test_missing_columns_and_tables_are_named(spark, tmp_path):
     with pytest.raises(SourceError, match="category_name"):
         conform(item_master(spark).drop("category_name"), "item_master")
-    with pytest.raises(SourceError, match="item_master.parquet"):
-        read_table(spark, str(tmp_path), "item_master")
+    for read in (read_table, stream_table):
+        with pytest.raises(SourceError, match="item_master.parquet"):
+            read(spark, str(tmp_path), "item_master")
 
 
 def test_sources_get_their_declared_types_and_keep_extra_columns(spark):
-    found = frame(spark, "item_code string, item_name string, loss_rate_pct double, note string", [("7", "a", 1.5, "b")])
+    schema = "item_code string, item_name string, loss_rate_pct double, note string"
+    found = frame(spark, schema, [("7", "a", 1.5, "b")])
     assert conform(found, "loss_rates").collect() == [(7, "a", "1.5", "b")]

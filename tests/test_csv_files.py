@@ -58,13 +58,15 @@ def test_bad_files_are_held_back_with_reasons_and_affect_no_other(spark, tmp_pat
     assert list(counts["wholesale"].values()) == ["wholesale", 5, 3, 1, 1, 2]
     assert list(counts["loss_rate"].values()) == ["loss_rate", 0, 0, 0, 0, 0]
     held_back = by_key(Bundle(Location(spark, str(tmp_path))).read("held_back"), "file_id")
-    assert [held_back[at]["reason"] for at in range(1, 5)] == ["unreadable_value", "no_records", "missing_columns", "no_header"]
+    reasons = [held_back[at]["reason"] for at in range(1, 5)]
+    assert reasons == ["unreadable_value", "no_records", "missing_columns", "no_header"]
     assert held_back[1]["detail"] == "record 2"
 
 
 def test_loads_of_an_in_memory_table_can_run_side_by_side(spark):
     text = f'"Note",{HEADERS["wholesale"]}\n,{RECORDS["wholesale"]}'
-    delivery = Delivery.from_drops(table(spark, "csv_drops", [(at, "wholesale", "", ARRIVAL, text) for at in range(1500)]))
+    drops = [(at, "wholesale", f"{at}.csv", ARRIVAL, text) for at in range(1500)]
+    delivery = Delivery.from_drops(table(spark, "csv_drops", drops))
     assert concurrently(spark, lambda source: delivery.load(source).records.count(), ["wholesale"] * 4) == [1500] * 4
 
 

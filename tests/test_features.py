@@ -15,12 +15,16 @@ ITEM_DAYS = (
 
 def history(spark, demands, prices=None, gap=1):
     prices = prices or [2.0] * len(demands)
-    rows = [(day(at * gap), "1", "940", "Gourds", float(kg), price) for at, (kg, price) in enumerate(zip(demands, prices))]
+    rows = [(day(at * gap), "1", "940", "Gourds", float(kg), prices[at]) for at, kg in enumerate(demands)]
     return frame(spark, ITEM_DAYS, rows)
 
 
+def usable_days(item_days):
+    return features.usable_days(features.with_history_inputs(item_days))
+
+
 def volumes_of(spark, demands: dict[str, list[float]]):
-    rows = [(day(at), item, "940", "Gourds", float(kg), 1.0) for item, kgs in demands.items() for at, kg in enumerate(kgs)]
+    rows = [(day(at), item, "940", "Gourds", float(kg)) for item in demands for at, kg in enumerate(demands[item])]
     train = frame(spark, ITEM_DAYS, rows)
     return train, volumes.item_volumes(train)
 
@@ -36,7 +40,7 @@ def test_inputs_appear_once_enough_days_are_recorded_whatever_the_gaps(spark):
 def test_a_day_never_informs_its_own_or_earlier_inputs(spark):
     def inputs(kg: float, price: float) -> list:
         days = history(spark, [*range(20), kg, 1], [2.0] * 20 + [price, 2.0])
-        return features.usable_days(days).orderBy("date").select(*features.NUMERIC_INPUTS).collect()
+        return usable_days(days).orderBy("date").select(*features.NUMERIC_INPUTS).collect()
 
     usual, altered = inputs(5, 2.0), inputs(500, 9.0)
     assert usual[:-1] == altered[:-1] and usual[-1] != altered[-1]
@@ -54,7 +58,7 @@ def test_categories_are_numbered_numerically_with_unknown_last(spark):
 
 def test_forward_inputs_match_those_that_training_would_build_for_the_next_row(spark):
     demands, prices = [kg * kg % 11 for kg in range(21)], [2.0 + at % 3 for at in range(21)]
-    trained = features.usable_days(history(spark, demands, prices)).orderBy(F.desc("date")).first()
+    trained = usable_days(history(spark, demands, prices)).orderBy(F.desc("date")).first()
     ahead = forward.with_next_delivery_inputs(forward.item_histories(history(spark, demands[:-1], prices))).first()
     shared = [name for name in (*features.DEMAND_INPUTS, *features.PRICE_INPUTS) if name != "roll_std_7"]
     assert [ahead[name] for name in shared] == pytest.approx([trained[name] for name in shared])
@@ -101,7 +105,7 @@ def test_folds_need_a_span_of_210_days(spark):
 
 
 def test_leakage_checks_catch_tampering(spark):
-    train, holdout, cutoff = splits.split_by_time(features.usable_days(history(spark, range(60))), holdout_days=10)
+    train, holdout, cutoff = splits.split_by_time(usable_days(history(spark, range(60))), holdout_days=10)
     assert (cutoff, holdout.count()) == (day(49), 10)
 
     def failures(*arguments) -> set[str]:

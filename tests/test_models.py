@@ -143,7 +143,8 @@ def test_sensitivity_equals_rescoring_by_hand(experiment, final, predict):
         name, factor = case["feature"], 1 + case["perturbation_pct"] / 100
         after = predict([row | {name: row[name] and row[name] * factor} for row in holdout])
         change = np.mean(100 * (after - before) / (abs(before) + 1e-6))
-        assert (case["n"], case["avg_change_pct"], case["prediction_std"]) == pytest.approx((len(holdout), change, after.std()))
+        assert case["n"] == len(holdout)
+        assert (case["avg_change_pct"], case["prediction_std"]) == pytest.approx((change, after.std()))
 
 
 def test_counterfactuals_equal_a_search_by_hand(experiment, final, predict):
@@ -169,14 +170,17 @@ def test_the_week_ahead_equals_extending_each_history_by_hand(final, item_days,
     days = records(item_days.orderBy("date"))
     indexes = {row["item_code"]: row["category_index"] for row in run_sql(statement("forward_features"), awkward_dir)}
     histories = {
-        row["item_code"]: [(day["daily_demand_kg"], day["avg_selling_price"]) for day in days if day["item_code"] == row["item_code"]]
+        row["item_code"]: [
+            (day["daily_demand_kg"], day["avg_selling_price"]) for day in days if day["item_code"] == row["item_code"]
+        ]
         for row in run_sql(statement("current_forecasts"), awkward_dir)
     }
 
     def inputs(item: str, date: datetime.date) -> dict:
         kg, prices = zip(*histories[item])
         weekday = date.weekday()
-        calendar = (weekday, int(weekday > 4), int(weekday in (0, 2, 5)), date.month, int(f"{date:%j}"), int(f"{date:%V}"))
+        flags = (int(weekday > 4), int(weekday in (0, 2, 5)))
+        calendar = (weekday, *flags, date.month, int(f"{date:%j}"), int(f"{date:%V}"))
         demand = (kg[-1], kg[-7], kg[-14], np.mean(kg[-7:]), np.mean(kg[-14:]), np.std(kg[-7:]), np.mean(kg))
         mean_price = None if None in prices[-7:] else np.mean(prices[-7:])
         change = prices[-1] / prices[-8] - 1 if prices[-8] and prices[-1] is not None else None
@@ -196,7 +200,8 @@ def test_the_week_ahead_equals_extending_each_history_by_hand(final, item_days,
 
 def test_what_if_forecasts_score_the_scenario_inputs(spark, final, item_days, awkward_dir, predict):
     found = by_key(final.what_if(read_table(spark, awkward_dir, "whatif_scenarios"), item_days), "scenario_id")
-    scenarios, items = (run_sql(statement(name), awkward_dir) for name in ("whatif_scenario_inputs", "forward_features"))
+    scenarios = run_sql(statement("whatif_scenario_inputs"), awkward_dir)
+    items = run_sql(statement("forward_features"), awkward_dir)
     baselines = dict(zip((item["item_code"] for item in items), predict(items)))
     for scenario, kg in zip(scenarios, predict(scenarios)):
         _, _, status, *figures = found[scenario["scenario_id"]].values()
@@ -209,7 +214,7 @@ def test_what_if_forecasts_score_the_scenario_inputs(spark, final, item_days, aw
             assert figures == [None] * 4
 
 
-def test_batch_and_stream_give_the_same_answers_as_scoring_by_hand(spark, final, awkward_dir, predict, tmp_path, monkeypatch):
+def test_batch_and_stream_answers_equal_scoring_by_hand(spark, final, awkward_dir, predict, tmp_path, monkeypatch):
     batch = forecast.score(final, read_table(spark, awkward_dir, "score_requests"), str(tmp_path / "batch"))
     answers = by_key(batch, "request_id")
     requests = run_sql(statement("validate_score_requests"), awkward_dir)
@@ -260,9 +265,11 @@ def test_tuning_scores_each_fold_on_later_rows_and_logs_every_configuration(expe
     for fold in rolling_origin_folds(train):
         fitted = experiment.store.fit(SMALL_FOREST, Examples(train.where(F.col("date") < fold.val_start)))
         scored = records(fitted.predict(train.where(F.col("date").between(fold.val_start, fold.val_end))))
-        errors.append(math.sqrt(statistics.fmean((row["predicted_kg"] - row["daily_demand_kg"]) ** 2 for row in scored)))
+        misses = [row["predicted_kg"] - row["daily_demand_kg"] for row in scored]
+        errors.append(math.sqrt(statistics.fmean(miss**2 for miss in misses)))
     assert (results[1]["cv_rmse_mean"], results[1]["cv_rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
-    assert [entry["parameters"]["depth"] for entry in Journal(experiment.folder / "experiment_log").entries()] == [0, 5, 5]
+    logged = Journal(experiment.folder / "experiment_log").entries()
+    assert [entry["parameters"]["depth"] for entry in logged] == [0, 5, 5]
 
 
 @pytest.mark.parametrize(("worst_after", "chosen"), [(49.0, AFTER), (50.0, BEFORE), (51.0, BEFORE)])

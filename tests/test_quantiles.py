@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import quantiles
 from shelfcast.operators.monitoring import input_drift
-from shelfcast.operators.ordering import with_position
+from shelfcast.operators.ordering import with_position, with_rank
 from shelfcast.operators.splits import Split
+from shelfcast.storage.scratch import MAX_SUMMARY_ROWS
 from tests.building import by_key, frame
 
 LEVELS = {"lowest": 0, "p2_5": 0.025, "third": 1 / 3, "median": 0.5, "p99": 0.99, "highest": 1}
@@ -38,7 +39,8 @@ def test_quantiles_equal_numpy_on_hostile_distributions(spark, passes):
     assert found.keys() == groups.keys()
     for name, group in groups.items():
         assert found[name]["n"] == len(group)
-        assert [found[name][level] for level in LEVELS] == pytest.approx(np.quantile(group, list(LEVELS.values())), 1e-13, 0)
+        expected = np.quantile(group, list(LEVELS.values()))
+        assert [found[name][level] for level in LEVELS] == pytest.approx(expected, rel=1e-13, abs=0)
 
 
 def test_a_frequency_counts_like_that_many_rows(spark, passes):
@@ -55,6 +57,13 @@ def test_positions_run_through_all_partitions(spark, settings):
     assert numbered.where("position = if(name = 'large', 2900, 3000) - id").count() == 3000
 
 
+@pytest.mark.parametrize("size", [7, MAX_SUMMARY_ROWS + 7])
+def test_every_row_of_an_aggregate_is_ranked_whatever_its_size(spark, size):
+    ranked = with_rank(spark.range(size), [F.desc("id")], "place")
+    assert ranked.dtypes == [("id", "bigint"), ("place", "int")]
+    assert ranked.where(F.col("place") == size - F.col("id")).count() == size
+
+
 def test_drift_equals_the_brute_force_distance(spark):
     chance = random.Random(2)
     train = [round(chance.gauss(0, 3), 1) for _ in range(700)]

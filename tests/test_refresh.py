@@ -158,7 +158,11 @@ def test_a_missing_or_mistyped_column_fails_its_rules(spark, schema, row, failin
 
 @pytest.mark.parametrize(
     ("now", "due"),
-    [("2023-06-27T18:00+00:00", "2023-06-27"), ("2023-06-27T19:59+02:00", "2023-06-25"), ("2023-07-01T06:00+00:00", "2023-06-30")],
+    [
+        ("2023-06-27T18:00+00:00", "2023-06-27"),
+        ("2023-06-27T19:59+02:00", "2023-06-25"),
+        ("2023-07-01T06:00+00:00", "2023-06-30"),
+    ],
 )
 def test_a_run_is_named_after_the_last_scheduled_time(now, due):
     assert scheduled_run_id(datetime.datetime.fromisoformat(now)) == f"refresh-{due}"

@@ -5,8 +5,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning
-from shelfcast.plans import demand, features, intake
+from shelfcast.operators import cleaning, features
+from shelfcast.plans import demand, intake
 from shelfcast.storage import scratch
 
 
@@ -48,7 +48,9 @@ def test_a_large_item_master_is_not_broadcast_and_the_hot_item_is_split(spark, s
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    master = spark.range(60_000).selectExpr("id AS item_code", "'a' AS item_name", "7L AS category_code", "'b' AS category_name")
+    master = spark.range(60_000).selectExpr(
+        "id AS item_code", "'Kale' AS item_name", "7L AS category_code", "'Leaves' AS category_name"
+    )
     plan = final_plan(cleaning.clean_transactions(one_hot_item_day(spark), master))
     assert "skew=true" in plan and "Broadcast" not in plan
 
@@ -57,14 +59,16 @@ def test_all_history_inputs_share_one_shuffle_and_one_sort(spark, small_dir):
     def count(operator: str, result: DataFrame) -> int:
         return len(re.findall(rf"\b{operator} ", final_plan(result)))
 
-    inputs = features.model_features(spark, small_dir)
-    assert count("Exchange", demand.item_day_demand(spark, small_dir)) == 2
+    item_days = demand.item_day_demand(spark, small_dir)
+    inputs = features.with_history_inputs(item_days)
+    assert count("Exchange", item_days) == 2
     assert (count("Exchange", inputs), count("Sort", inputs), count("Window", inputs)) == (3, 1, 1)
 
 
 def test_scans_read_only_the_columns_they_need(spark, small_dir):
     plan = final_plan(intake.unmatched_item_codes(spark, small_dir))
-    assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"sale_date:string,item_code:bigint", "item_code:bigint"}
+    scanned = set(re.findall(r"ReadSchema: struct<(.*?)>", plan))
+    assert scanned == {"sale_date:string,item_code:bigint", "item_code:bigint"}
 
 
 def test_delivered_records_are_loaded_without_a_shuffle(spark, small_dir):

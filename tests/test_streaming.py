@@ -5,6 +5,7 @@ import pytest
 from shelfcast.errors import ShelfcastError
 from shelfcast.plans.statements import statement
 from shelfcast.sources.tables import read_table
+from shelfcast.storage import batched
 from shelfcast.streaming.demand import CsvDemandStore, DemandStore
 from shelfcast.streaming.features import ForwardFeatureStore
 from tests.building import item_master, records, sale, table
@@ -47,3 +48,20 @@ def test_a_batch_rewrites_only_its_own_months_and_only_once(spark, tmp_path):
     assert days.select("daily_demand_kg", "first_batch", "last_batch").collect() == [(-2.0, 1, 3), (1.0, 1, 1)]
     with pytest.raises(ShelfcastError, match="cannot follow"):
         store.apply(late, 2)
+
+
+def test_a_crowded_partition_is_merged_and_still_recognises_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched, "MAX_FOLDERS_PER_PARTITION", 1)
+    store = DemandStore(spark, str(tmp_path))
+    for batch, kg in enumerate([1.0, 2.0, 1.0]):
+        store.apply(table(spark, "till_records", [sale(kg=kg)]), batch)
+    assert len(store.tables().read("transactions").inputFiles()) == 1
+    assert store.item_days(item_master(spark)).first().daily_demand_kg == 3.0
+
+
+def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
+    store = DemandStore(spark, str(tmp_path))
+    first, second = store.tables(), store.tables()
+    first.commit(1)
+    with pytest.raises(FileExistsError):
+        second.commit(2)

@@ -16,6 +16,7 @@ from shelfcast.jobs.refresh import SCHEDULE, Refresh
 from shelfcast.models.config import DEFAULT_BOOSTED, DEFAULT_FOREST
 from shelfcast.models.experiment import Experiment
 from shelfcast.operators import audit
+from shelfcast.operators.features import build_features
 from shelfcast.operators.quality import QualityBounds
 from shelfcast.operators.splits import HOLDOUT_DAYS
 from shelfcast.plans.catalog import named_queries
@@ -187,7 +188,9 @@ def _audit(call: Call) -> None:
 def _train(call: Call) -> None:
     """Start an experiment: build features, split by time, tune both tree families and refit the winners."""
     args = call.args
-    experiment = Experiment.prepare(call.item_days(), args.experiment, args.holdout_days, args.model_store)
+    features = build_features(call.item_days())
+    print(features.coverage)
+    experiment = Experiment.prepare(features, args.experiment, args.holdout_days, args.model_store)
     _show(training.fit(experiment, [DEFAULT_FOREST, DEFAULT_BOOSTED]) if args.no_tuning else training.train(experiment))
 
 

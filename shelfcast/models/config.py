@@ -39,7 +39,7 @@ class TreeConfig:
             "seed": self.seed,
         }
         if self.family == FOREST:
-            return RandomForestRegressor(numTrees=self.trees, cacheNodeIds=True, maxMemoryInMB=128, **shared)
+            return RandomForestRegressor(numTrees=self.trees, cacheNodeIds=True, maxMemoryInMB=64, **shared)
         # MLlib fits each tree to twice the residual, so half the step gives the stated learning rate.
         return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate / 2, lossType="squared", **shared)
 

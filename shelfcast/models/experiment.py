@@ -12,7 +12,7 @@ from shelfcast.errors import MissingArtifact, ShelfcastError
 from shelfcast.models.config import TreeConfig
 from shelfcast.models.forecaster import Examples, Forecaster, ModelStore
 from shelfcast.operators.accuracy import CORE_MEASURES, as_predictions, measure, seasonal_naive
-from shelfcast.operators.features import MODEL_INPUTS, build_features, categories_in
+from shelfcast.operators.features import MODEL_INPUTS, FeatureTable, categories_in
 from shelfcast.operators.splits import HOLDOUT_DAYS, Split, split_by_time
 from shelfcast.operators.volumes import ItemSegments, with_inverse_volume_weight
 from shelfcast.storage.location import Journal, Location, utc_now
@@ -36,13 +36,12 @@ class Experiment:
 
     @classmethod
     def prepare(
-        cls, item_days: DataFrame, folder: str, holdout_days: int = HOLDOUT_DAYS, model_store: str | None = None
+        cls, features: FeatureTable, folder: str, holdout_days: int = HOLDOUT_DAYS, model_store: str | None = None
     ) -> Experiment:
-        """Start an experiment from an item-day table: write the split and the category encoding."""
-        experiment = cls(item_days.sparkSession, folder, model_store)
+        """Start an experiment: write the split and the category encoding."""
+        experiment = cls(features.rows.sparkSession, folder, model_store)
         if experiment._data.exists():
             raise ShelfcastError(f"{folder} already holds an experiment, whose models belong to its own split")
-        features = build_features(item_days)
         train, holdout, cutoff = split_by_time(features.rows, holdout_days)
         tables = {"train": train, "holdout": holdout, "category_encoding": features.encoding}
         experiment._data.publish(tables, cutoff_date=cutoff, holdout_days=holdout_days, coverage=features.coverage)

@@ -91,7 +91,7 @@ def recent_trend(item_days: DataFrame, forecasts: DataFrame, rows: int = TREND_R
     link = ("forecast_date", "forecast_kg", *RANGE_COLUMNS)
     recent = with_rows_back(item_days).where(F.col("rows_back") <= rows)
     dated = forecasts.where("forecast_date IS NOT NULL").select("item_code", *link)
-    return recent.join(dated, "item_code").selectExpr(
+    return recent.join(broadcast_if_small(dated), "item_code").selectExpr(
         "item_code",
         "date",
         "rows_back",

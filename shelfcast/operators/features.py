@@ -38,11 +38,12 @@ _USABLE = f"earlier_rows >= {MIN_HISTORY_ROWS}"
 
 
 class FeatureTable(NamedTuple):
-    """The model's rows, the category encoding that they use, and the figures of `feature_coverage`."""
+    """The model's rows, their category encoding and `feature_coverage`, and the stored history behind them."""
 
     rows: DataFrame
     encoding: DataFrame
     coverage: dict
+    history: DataFrame
 
 
 def build_features(item_days: DataFrame) -> FeatureTable:
@@ -51,19 +52,27 @@ def build_features(item_days: DataFrame) -> FeatureTable:
     encoding = category_encoding(history)
     coverage = feature_coverage(history).first().asDict()
     log.info("built model features: %s", coverage)
-    return FeatureTable(with_category_index(usable_days(history), encoding), encoding, coverage)
+    rows = with_category_index(usable_days(history), encoding)
+    columns = (*ITEM_DAY_KEY, "category_code", "category_name", TARGET, *MODEL_INPUTS)
+    return FeatureTable(rows.select(*columns), encoding, coverage, history)
 
 
 def with_history_inputs(item_days: DataFrame) -> DataFrame:
-    """Add the demand and price inputs, and `earlier_rows`, the number of days recorded before this one."""
+    """Add the demand and price inputs, and each day's place in its item's history.
+
+    `earlier_rows` counts the days recorded before it, and `rows_back` is 1 on the latest. With these, a stored
+    history serves both the time split and the forward inputs without being sorted again.
+    """
     history = Window.partitionBy("item_code").orderBy("date")
     last_7, last_14, all_earlier = (history.rowsBetween(start, -1) for start in (-7, -14, Window.unboundedPreceding))
+    all_days = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_rows = F.row_number().over(history) - 1
     price = "avg_selling_price"
     previous_price = F.lag(price).over(history)
     return item_days.withColumns(
         {
             "earlier_rows": earlier_rows,
+            "rows_back": (F.count("*").over(all_days) - earlier_rows).cast("int"),
             **{f"lag_{rows}": F.lag(TARGET, rows).over(history) for rows in LAGS},
             "roll_mean_7": F.when(earlier_rows >= 3, F.avg(TARGET).over(last_7)),
             "roll_mean_14": F.when(earlier_rows >= 5, F.avg(TARGET).over(last_14)),
@@ -77,11 +86,8 @@ def with_history_inputs(item_days: DataFrame) -> DataFrame:
 
 
 def usable_days(history: DataFrame) -> DataFrame:
-    """The rows of `with_history_inputs` that have every lag, with all inputs except the category index."""
-    usable = history.where(_USABLE)
-    return usable.withColumns(calendar_inputs(F.col("date"))).select(
-        *ITEM_DAY_KEY, "category_code", "category_name", TARGET, *NUMERIC_INPUTS
-    )
+    """The rows of `with_history_inputs` that have every lag, with the calendar inputs added."""
+    return history.where(_USABLE).withColumns(calendar_inputs(F.col("date")))
 
 
 def category_encoding(items: DataFrame) -> DataFrame:

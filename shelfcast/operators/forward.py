@@ -41,7 +41,9 @@ FORECAST_COLUMNS = (
 
 
 def with_rows_back(item_days: DataFrame) -> DataFrame:
-    """Add `rows_back`: 1 on an item's latest recorded day, 2 on the one before, and so on."""
+    """Add `rows_back`, unless a stored history has it: 1 on an item's latest day, 2 on the one before, and so on."""
+    if "rows_back" in item_days.columns:
+        return item_days
     newest_first = Window.partitionBy("item_code").orderBy(F.desc("date"))
     return item_days.withColumn("rows_back", F.row_number().over(newest_first))
 

@@ -10,7 +10,7 @@ APPROX_RANK_ERROR = 0.001
 
 def baseline_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal-naive prediction and residual of every hold-out row."""
-    predictions = common.baseline(spark, data_dir).tiered_predictions
+    predictions = common.Baseline(spark, data_dir).tiered_predictions
     return predictions.select(
         "date", "item_code", "category_name", "volume_tier", "actual_kg", "predicted_kg", "residual_kg"
     )
@@ -18,55 +18,55 @@ def baseline_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error overall and on the top ten items, against the 20% MAPE target."""
-    baseline = common.baseline(spark, data_dir)
+    baseline = common.Baseline(spark, data_dir)
     return accuracy.overall_and_top(baseline.segments.with_top_flag(baseline.predictions))
 
 
 def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error per category, best first."""
-    return accuracy.by_category(common.baseline(spark, data_dir).predictions)
+    return accuracy.by_category(common.Baseline(spark, data_dir).predictions)
 
 
 def error_by_volume_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error per volume tier, to see whether small sellers are forecast worse."""
-    return accuracy.by_tier(common.baseline(spark, data_dir).tiered_predictions)
+    return accuracy.by_tier(common.Baseline(spark, data_dir).tiered_predictions)
 
 
 def error_near_zero_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error on days below 2 kg and on all others."""
-    return accuracy.by_demand_level(common.baseline(spark, data_dir).predictions)
+    return accuracy.by_demand_level(common.Baseline(spark, data_dir).predictions)
 
 
 def near_zero_demand_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out days in narrow demand bins around 2 kg."""
-    return accuracy.near_zero_histogram(common.baseline(spark, data_dir).predictions)
+    return accuracy.near_zero_histogram(common.Baseline(spark, data_dir).predictions)
 
 
 def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error gap between the best and worst tier and category, and whether it calls for mitigation."""
-    baseline = common.baseline(spark, data_dir)
+    baseline = common.Baseline(spark, data_dir)
     tiers, categories = accuracy.by_tier(baseline.tiered_predictions), accuracy.by_category(baseline.predictions)
     return fairness.error_gaps(tiers, categories)
 
 
 def demand_range_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's 95% range bounds from the hold-out residuals, with their coverage and width."""
-    predictions = common.baseline(spark, data_dir).tiered_predictions
+    predictions = common.Baseline(spark, data_dir).tiered_predictions
     return ranges.range_coverage(predictions, ranges.residual_bounds(predictions))
 
 
 def approx_range_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's 95% range bounds, estimated in a single pass."""
-    return ranges.residual_bounds(common.baseline(spark, data_dir).tiered_predictions, APPROX_RANK_ERROR)
+    return ranges.residual_bounds(common.Baseline(spark, data_dir).tiered_predictions, APPROX_RANK_ERROR)
 
 
 def baseline_fold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on each validation fold: the bar that tuned models must clear."""
-    train = common.baseline(spark, data_dir).split.train
+    train = common.Baseline(spark, data_dir).split.train
     return accuracy.by_fold(accuracy.seasonal_naive(train), splits.rolling_origin_folds(train))
 
 
 def weekly_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error and the gap between tiers, week by week."""
-    baseline = common.baseline(spark, data_dir)
+    baseline = common.Baseline(spark, data_dir)
     return monitoring.weekly_errors(baseline.segments.label(baseline.predictions))

@@ -10,6 +10,7 @@ from shelfcast.jobs.forecast import FinalModel
 from shelfcast.models.config import BOOSTED, DEFAULT_BOOSTED, DEFAULT_FOREST, FOREST, TreeConfig
 from shelfcast.models.experiment import REWEIGHTED, Experiment
 from shelfcast.operators import accuracy, demand, features, forward, ranges
+from shelfcast.operators.features import FeatureTable
 from shelfcast.operators.splits import Split, split_by_time
 from shelfcast.operators.volumes import ItemSegments
 from shelfcast.session import concurrently
@@ -33,26 +34,29 @@ def item_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.item_day_demand(*sales(spark, data_dir))
 
 
-def stored_item_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item-day demand written out, for queries that read it several times."""
-    return materialize(item_days(spark, data_dir).drop("transaction_count", "negative_net_demand_flag"))
+def stored_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Every item-day with its place in the item's history and the named columns. No others are computed."""
+    history = features.with_history_inputs(item_days(spark, data_dir))
+    return materialize(history.select(*demand.ITEM_DAY_KEY, "earlier_rows", *columns))
 
 
-def encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.category_encoding(demand.sold_items(*sales(spark, data_dir)))
+def split_with(spark: SparkSession, data_dir: str, *columns: str) -> Split:
+    """The time split with the calendar inputs and the named columns."""
+    return split_by_time(features.usable_days(stored_history(spark, data_dir, *columns)))
 
 
-def split_of(days: DataFrame, *columns: str) -> Split:
-    """The time split with only the named columns, so that no other input is computed or stored."""
-    usable = features.usable_days(features.with_history_inputs(days))
-    return split_by_time(materialize(usable.select(*demand.ITEM_DAY_KEY, *columns)))
+def feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
+    return features.build_features(item_days(spark, data_dir))
 
 
 class Baseline:
-    """The seasonal-naive forecast of an item-day table and what follows from it."""
+    """The seasonal-naive forecast of the hold-out period."""
 
-    def __init__(self, days: DataFrame):
-        self.split = split_of(days, "category_name", features.TARGET, "lag_7")
+    columns = ("category_name", features.TARGET, "lag_7")
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.history = stored_history(spark, data_dir, *self.columns)
+        self.split = split_by_time(features.usable_days(self.history))
         self.predictions = accuracy.seasonal_naive(self.split.holdout)
 
     @cached_property
@@ -64,34 +68,33 @@ class Baseline:
         return self.segments.with_tier(self.predictions)
 
 
-def baseline(spark: SparkSession, data_dir: str) -> Baseline:
-    return Baseline(item_days(spark, data_dir))
+class ForwardBaseline(Baseline):
+    """A `Baseline` that also looks ahead, with ranges from its own hold-out residuals."""
 
+    columns = (*Baseline.columns, "avg_selling_price", "rows_back")
 
-def naive_forecasts(stored_days: DataFrame) -> DataFrame:
-    """Forward forecasts by the seasonal-naive rule, with ranges from its own hold-out residuals."""
-    naive = Baseline(stored_days)
-    inputs = materialize(forward.with_next_delivery_inputs(forward.item_histories(stored_days)).drop("recent"))
-    bounds = ranges.residual_bounds(naive.tiered_predictions)
-    forecasts = forward.forward_forecasts(inputs, forward.predict_seasonal_naive, naive.segments.tiers, bounds)
-    return forecasts.select(*forward.FORECAST_COLUMNS)
+    def forecasts(self) -> DataFrame:
+        inputs = materialize(forward.with_next_delivery_inputs(forward.item_histories(self.history)).drop("recent"))
+        bounds = ranges.residual_bounds(self.tiered_predictions)
+        forecasts = forward.forward_forecasts(inputs, forward.predict_seasonal_naive, self.segments.tiers, bounds)
+        return forecasts.select(*forward.FORECAST_COLUMNS)
 
 
-def experiment_with(days: DataFrame, *models: str) -> Experiment:
+def experiment_with(table: FeatureTable, *models: str) -> Experiment:
     """A new experiment with the named standard models, fitted side by side.
 
     The experiments of one Spark application share a model store, so queries over the same rows all
     describe the same fitted model.
     """
-    spark = days.sparkSession
+    spark = table.rows.sparkSession
     model_store = shared_folder(spark) / "model_store"
-    experiment = Experiment.prepare(days, scratch_folder(spark, "experiment"), model_store=model_store.path)
+    experiment = Experiment.prepare(table, scratch_folder(spark, "experiment"), model_store=model_store.path)
     concurrently(spark, lambda name: experiment.train(name, STANDARD_MODELS[name], name == REWEIGHTED), models)
     return experiment
 
 
-def final_model(days: DataFrame) -> FinalModel:
+def final_model(table: FeatureTable) -> FinalModel:
     """The fairer of the plain and the re-weighted boosted model."""
-    experiment = experiment_with(days, BOOSTED, REWEIGHTED)
+    experiment = experiment_with(table, BOOSTED, REWEIGHTED)
     training.mitigate(experiment)
     return FinalModel(experiment)

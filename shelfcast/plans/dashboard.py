@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import dashboard, features, forward, procurement, requests, scenarios
+from shelfcast.operators import dashboard, features, forward, procurement, requests, scenarios, splits
 from shelfcast.plans import common
 from shelfcast.plans.features import forward_features
 from shelfcast.sources.tables import read_table
@@ -11,7 +11,7 @@ from shelfcast.storage.scratch import materialize, settle
 
 def baseline_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's seasonal-naive forecast for its next delivery day, with range, status and label."""
-    return common.naive_forecasts(common.stored_item_days(spark, data_dir))
+    return common.ForwardBaseline(spark, data_dir).forecasts()
 
 
 def forecast_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +49,14 @@ def tier_example_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's demand history and its forecast point, as one series for charts."""
-    days = common.stored_item_days(spark, data_dir)
-    return dashboard.trend_series(days, common.naive_forecasts(days))
+    baseline = common.ForwardBaseline(spark, data_dir)
+    return dashboard.trend_series(baseline.history, baseline.forecasts())
 
 
 def recent_trend_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's last 120 recorded days, with the latest linked to its forecast and range."""
-    days = common.stored_item_days(spark, data_dir)
-    return dashboard.recent_trend(days, common.naive_forecasts(days))
+    baseline = common.ForwardBaseline(spark, data_dir)
+    return dashboard.recent_trend(baseline.history, baseline.forecasts())
 
 
 def procurement_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +67,16 @@ def procurement_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request's status, and the model inputs of the valid ones."""
-    train = common.split_of(common.item_days(spark, data_dir), "category_code").train
-    trained = settle(features.categories_in(train, common.encoding(spark, data_dir)))
+    history = common.stored_history(spark, data_dir, "category_code")
+    train = splits.split_by_time(features.usable_days(history)).train
+    trained = settle(features.categories_in(train, features.category_encoding(history)))
     validated = requests.validate_requests(read_table(spark, data_dir, "score_requests"), trained)
     return validated.select("request_id", "status", *features.MODEL_INPUTS)
 
 
 def whatif_scenario_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each what-if scenario's status, and its item's inputs after the permitted overrides."""
-    baselines = materialize(forward_features(spark, data_dir))
+    baselines = forward_features(spark, data_dir)
     return scenarios.scenario_inputs(read_table(spark, data_dir, "whatif_scenarios"), baselines)
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_inputs
 from shelfcast.operators import cleaning, features, forward, monitoring, ranges, scenarios, splits, volumes
-from shelfcast.operators.demand import ITEM_DAY_KEY
-from shelfcast.operators.features import DEMAND_INPUTS, NUMERIC_INPUTS, PRICE_INPUTS, TARGET
+from shelfcast.operators.demand import ITEM_DAY_KEY, sold_items
+from shelfcast.operators.features import DEMAND_INPUTS, PRICE_INPUTS, TARGET
 from shelfcast.plans import common
 from shelfcast.sources.tables import read_table, stream_table
-from shelfcast.storage.scratch import scratch_folder
+from shelfcast.storage.scratch import materialize, scratch_folder
 from shelfcast.streaming.features import ForwardFeatureStore
 
 APPROX_RANK_ERROR = 0.002
@@ -33,12 +33,12 @@ def price_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one number per category that training, scoring and explanation share."""
-    return common.encoding(spark, data_dir)
+    return features.category_encoding(sold_items(*common.sales(spark, data_dir)))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target and the 17 leakage-safe inputs of every item-day with enough history."""
-    return features.build_features(common.item_days(spark, data_dir)).rows
+    return common.feature_table(spark, data_dir).rows
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +48,8 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's model inputs for its next delivery day."""
-    histories = forward.item_histories(common.item_days(spark, data_dir))
-    inputs = forward.forward_features(histories, common.encoding(spark, data_dir))
+    histories = materialize(forward.item_histories(common.item_days(spark, data_dir)))
+    inputs = forward.forward_features(histories, features.category_encoding(histories))
     return inputs.select(*forward.FORWARD_FEATURE_COLUMNS)
 
 
@@ -62,29 +62,29 @@ def stream_forward_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table and the 90-day hold-out table, and describe both."""
-    return splits.describe_split(common.experiment_with(common.item_days(spark, data_dir)).split)
+    return splits.describe_split(common.experiment_with(common.feature_table(spark, data_dir)).split)
 
 
 def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three validation folds with an expanding history inside the training period."""
-    train = _split(spark, data_dir).train
+    train = common.split_with(spark, data_dir).train
     return splits.describe_folds(train, splits.rolling_origin_folds(train))
 
 
 def leakage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored split is separated in time and its lags really are past demand."""
-    split = _split(spark, data_dir, TARGET, *splits.REQUIRED_INPUTS)
+    split = common.split_with(spark, data_dir, TARGET, *splits.REQUIRED_INPUTS)
     return splits.leakage_checks(split.train, split.holdout)
 
 
 def volume_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items sorted into low, mid and high volume by their mean training demand."""
-    return volumes.ItemSegments(_split(spark, data_dir, TARGET).train).tiers
+    return volumes.ItemSegments(common.split_with(spark, data_dir, TARGET).train).tiers
 
 
 def top10_volume_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten items with the most training demand, and how many hold-out rows each has."""
-    split = _split(spark, data_dir, TARGET)
+    split = common.split_with(spark, data_dir, TARGET)
     holdout_rows = split.holdout.groupBy("item_code").agg(F.count("*").alias("holdout_rows"))
     top = volumes.top_items(volumes.item_volumes(split.train))
     return top.join(holdout_rows, "item_code", "left").fillna(0, "holdout_rows").select(*top.columns, "holdout_rows")
@@ -92,25 +92,22 @@ def top10_volume_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inverse_volume_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for every training row that lets low-volume items count for more."""
-    train = _split(spark, data_dir, TARGET).train
+    train = common.split_with(spark, data_dir, TARGET).train
     weighted = volumes.with_inverse_volume_weight(train, volumes.item_volumes(train))
     return weighted.select(*ITEM_DAY_KEY, "uncapped_weight", "weight")
 
 
 def feature_reference_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact usual range and default of each numeric input, for what-if controls."""
-    return scenarios.control_ranges(_split(spark, data_dir, *NUMERIC_INPUTS).train)
+    return scenarios.control_ranges(common.split_with(spark, data_dir, *DEMAND_INPUTS, *PRICE_INPUTS).train)
 
 
 def approx_feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of each numeric input, estimated in a single pass."""
-    return ranges.input_ranges(_split(spark, data_dir, *NUMERIC_INPUTS).train, rank_error=APPROX_RANK_ERROR)
+    train = common.split_with(spark, data_dir, *DEMAND_INPUTS, *PRICE_INPUTS).train
+    return ranges.input_ranges(train, rank_error=APPROX_RANK_ERROR)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two most watched inputs have shifted between the training and hold-out periods."""
-    return monitoring.input_drift(_split(spark, data_dir, *monitoring.WATCHED_INPUTS))
-
-
-def _split(spark: SparkSession, data_dir: str, *columns: str) -> splits.Split:
-    return common.split_of(common.item_days(spark, data_dir), *columns)
+    return monitoring.input_drift(common.split_with(spark, data_dir, *monitoring.WATCHED_INPUTS))

@@ -123,15 +123,14 @@ def sensitivity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main product: the final model's next-delivery forecast per item, with range, status and label."""
-    days = common.stored_item_days(spark, data_dir)
-    written = forecast.forecast(common.final_model(days), days, scratch_folder(spark, "forecasts"))
-    return written.select(*FORECAST_COLUMNS)
+    model, days = _final_model_and_days(spark, data_dir)
+    return forecast.forecast(model, days, scratch_folder(spark, "forecasts")).select(*FORECAST_COLUMNS)
 
 
 def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven daily forecasts per active item, each fed back in as the next day's history."""
-    days = common.stored_item_days(spark, data_dir)
-    return common.final_model(days).week_ahead(days)
+    model, days = _final_model_and_days(spark, data_dir)
+    return model.week_ahead(days)
 
 
 def forecast_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +150,8 @@ def explained_example_forecasts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def whatif_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each what-if scenario would change its item's next forecast."""
-    days = common.stored_item_days(spark, data_dir)
-    return common.final_model(days).what_if(read_table(spark, data_dir, "whatif_scenarios"), days)
+    model, days = _final_model_and_days(spark, data_dir)
+    return model.what_if(read_table(spark, data_dir, "whatif_scenarios"), days)
 
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +181,7 @@ def evidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _experiment(spark: SparkSession, data_dir: str, *models: str) -> Experiment:
-    return common.experiment_with(common.item_days(spark, data_dir), *models)
+    return common.experiment_with(common.feature_table(spark, data_dir), *models)
 
 
 def _holdout_forecast(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -191,16 +190,19 @@ def _holdout_forecast(spark: SparkSession, data_dir: str, model: str) -> DataFra
 
 
 def _final_model(spark: SparkSession, data_dir: str) -> forecast.FinalModel:
-    return common.final_model(common.item_days(spark, data_dir))
+    return common.final_model(common.feature_table(spark, data_dir))
+
+
+def _final_model_and_days(spark: SparkSession, data_dir: str) -> tuple[forecast.FinalModel, DataFrame]:
+    table = common.feature_table(spark, data_dir)
+    return common.final_model(table), table.history
 
 
 def _final_forecasts(spark: SparkSession, data_dir: str) -> tuple[forecast.FinalModel, DataFrame]:
-    days = common.stored_item_days(spark, data_dir)
-    model = common.final_model(days)
+    model, days = _final_model_and_days(spark, data_dir)
     return model, materialize(model.forecasts(days))
 
 
 def _evidence_manifest(spark: SparkSession, data_dir: str) -> dict:
-    days = common.stored_item_days(spark, data_dir)
-    experiment = common.final_model(days).experiment
-    return evidence.build_evidence(experiment, days, scratch_folder(spark, "evidence")).manifest()
+    model, days = _final_model_and_days(spark, data_dir)
+    return evidence.build_evidence(model.experiment, days, scratch_folder(spark, "evidence")).manifest()

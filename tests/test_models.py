@@ -22,13 +22,14 @@ from shelfcast.models.config import BOOSTED, DEFAULT_BOOSTED, DEFAULT_FOREST, FO
 from shelfcast.models.experiment import FINAL, REWEIGHTED, Experiment
 from shelfcast.models.forecaster import Examples, ModelStore
 from shelfcast.operators.fairness import AFTER, BEFORE, mitigation_decision
-from shelfcast.operators.features import MODEL_INPUTS, NUMERIC_INPUTS
+from shelfcast.operators.features import MODEL_INPUTS, NUMERIC_INPUTS, build_features
 from shelfcast.operators.requests import RESPONSE_COLUMNS
 from shelfcast.operators.splits import rolling_origin_folds
 from shelfcast.plans import common
 from shelfcast.plans.statements import statement
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.location import Journal, Location
+from shelfcast.storage.scratch import materialize
 from shelfcast.streaming.scoring import AnswerStore
 from tests.building import by_key, frame, records
 from tests.comparing import assert_same_rows, run_sql
@@ -40,12 +41,12 @@ SMALL_BOOSTED = replace(DEFAULT_BOOSTED, trees=8, learning_rate=0.4)
 
 @pytest.fixture(scope="module")
 def item_days(spark, awkward_dir):
-    return common.stored_item_days(spark, awkward_dir)
+    return materialize(common.item_days(spark, awkward_dir))
 
 
 @pytest.fixture(scope="module")
 def experiment(item_days, tmp_path_factory) -> Experiment:
-    experiment = Experiment.prepare(item_days, str(tmp_path_factory.mktemp("experiment")))
+    experiment = Experiment.prepare(build_features(item_days), str(tmp_path_factory.mktemp("experiment")))
     training.fit(experiment, [SMALL_FOREST, SMALL_BOOSTED])
     training.mitigate(experiment)
     return experiment
@@ -239,7 +240,8 @@ def test_a_fit_depends_on_the_rows_and_not_on_their_order_or_last_digits(spark,
 def test_the_store_reuses_a_fit_only_for_the_same_training_rows(experiment, item_days, tmp_path):
     def version_after_doubling(days, folder: str) -> str:
         altered = item_days.withColumn("daily_demand_kg", F.col("daily_demand_kg") * F.when(days, 2).otherwise(1))
-        other = Experiment.prepare(altered, str(tmp_path / folder), model_store=experiment.store.folder.path)
+        store = experiment.store.folder.path
+        other = Experiment.prepare(build_features(altered), str(tmp_path / folder), model_store=store)
         return other.train(BOOSTED, SMALL_BOOSTED)["path"]
 
     cutoff, original = experiment.split.cutoff_date, experiment.record(BOOSTED)["path"]
@@ -280,7 +282,7 @@ def test_the_refit_is_chosen_only_if_the_gap_strictly_shrinks(spark, worst_after
 
 
 def test_no_bundle_is_written_if_a_score_does_not_reproduce(experiment, item_days, tmp_path):
-    copy = Experiment.prepare(item_days, str(tmp_path / "copy"))
+    copy = Experiment.prepare(build_features(item_days), str(tmp_path / "copy"))
     record = experiment.record(BOOSTED)
     copy.register(BOOSTED, record)
     copy.register(FINAL, record | {"holdout_scores": {"rmse": record["holdout_scores"]["rmse"] + 0.02}})
@@ -293,7 +295,7 @@ def test_missing_models_and_occupied_folders_give_clear_errors(spark, experiment
     with pytest.raises(MissingArtifact, match="no 'final' model"):
         forecast.FinalModel(Experiment(spark, str(tmp_path)))
     with pytest.raises(ShelfcastError, match="already holds"):
-        Experiment.prepare(item_days, experiment.folder.path)
+        Experiment.prepare(build_features(item_days), experiment.folder.path)
 
 
 def test_the_bundle_and_model_card_come_from_stored_files_and_change_none(experiment, item_days, tmp_path, capsys):

@@ -47,6 +47,7 @@ def profile(sources: Sources, output: str) -> dict[str, DataFrame]:
         "missing_values": profiling.missing_source_values(sources),
         "flag_frequencies": profiling.flag_frequencies(raw),
         "sign_counts": sign_check(standardise(source_columns(raw))),
+        "categories": profiling.listed_categories(sources.item_master),
         "unlisted_items": profiling.unlisted_items(raw, sources.item_master),
     }
     columns = {table: dict(frame.dtypes) for table, frame in sources._asdict().items()}

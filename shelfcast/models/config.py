@@ -44,6 +44,7 @@ class TreeConfig:
         return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate / 2, lossType="squared", **shared)
 
 
+# The default settings of each family, and all candidates for tuning.
 DEFAULT_FOREST = TreeConfig("forest_d8", FOREST, trees=150, depth=8, min_leaf_rows=5)
 DEFAULT_BOOSTED = TreeConfig("boosted_d4", BOOSTED, trees=150, depth=4, learning_rate=0.1, row_share=0.8)
 TUNING_GRID = (

@@ -25,12 +25,13 @@ FINAL = "final"
 
 
 class Experiment:
-    """Opens an experiment folder. Saved models go to `model_store`, by default inside the folder."""
+    """Opens an experiment folder. New models go to `model_store`, by default inside the folder."""
 
     def __init__(self, spark: SparkSession, folder: str, model_store: str | None = None):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.store = ModelStore(Location(spark, model_store) if model_store else self.folder / "model_store")
+        self.store = ModelStore(self._store_folder(model_store))
+        self._model_store = model_store
         self._data = Bundle(self.folder / "data")
         self._loaded: dict[str, Forecaster] = {}
 
@@ -71,15 +72,16 @@ class Experiment:
         if reweighted:
             rows = with_inverse_volume_weight(rows, self.segments.volumes)
         forecaster = self.store.fit(config, Examples(rows))
-        self._loaded[forecaster.location.path] = forecaster
+        self._loaded[forecaster.version] = forecaster
         predictions = self._predictions(name).publish(as_predictions(forecaster.predict(self.split.holdout)))
         record = {
             "fitted_as": name,
-            "path": forecaster.location.path,
+            "version": forecaster.version,
+            "model_store": self._model_store,
             "config": asdict(config),
             "reweighted": reweighted,
             "inputs": list(MODEL_INPUTS),
-            "category_encoding": self._data.path_of("category_encoding"),
+            "category_encoding": f"data/{self._data.manifest()['version']}/category_encoding",
             "holdout_scores": measure(predictions, CORE_MEASURES).first().asDict(),
         }
         self.register(name, record)
@@ -93,7 +95,7 @@ class Experiment:
         return self._records(name).latest() is not None
 
     def record(self, name: str) -> dict:
-        """A model's path, settings, input order, encoding and hold-out scores, as saved."""
+        """A model's version, settings, input order, encoding and hold-out scores, as saved."""
         record = self._records(name).latest()
         if record is None:
             raise MissingArtifact(f"the experiment in {self.folder.path} has no {name!r} model")
@@ -103,10 +105,11 @@ class Experiment:
         record = self.record(name)
         if record["inputs"] != list(MODEL_INPUTS):
             raise ShelfcastError(f"the {name!r} model was fitted on other inputs: {record['inputs']}")
-        path = record["path"]
-        if path not in self._loaded:
-            self._loaded[path] = Forecaster.load(record["config"]["family"], Location(self.spark, path))
-        return self._loaded[path]
+        version = record["version"]
+        if version not in self._loaded:
+            location = self._store_folder(record["model_store"]) / version
+            self._loaded[version] = Forecaster.load(record["config"]["family"], location)
+        return self._loaded[version]
 
     def predictions(self, name: str) -> DataFrame:
         """The written hold-out predictions of a recorded model, or those of the seasonal-naive rule."""
@@ -121,6 +124,9 @@ class Experiment:
     def report(self, name: str) -> Bundle:
         return Bundle(self.folder / "reports" / name)
 
+    def _store_folder(self, model_store: str | None) -> Location:
+        return Location(self.spark, model_store) if model_store else self.folder / "model_store"
+
     def _predictions(self, name: str) -> PublishedTable:
         return PublishedTable(self.folder / "predictions" / name)
 

@@ -22,6 +22,11 @@ from shelfcast.storage.scratch import checkpoint
 
 TreeModel = GBTRegressionModel | RandomForestRegressionModel
 
+MIN_PARTITIONS = 4
+MAX_ROWS_PER_PARTITION = 1_000_000
+# Scheduling one more task costs about as much time as scanning this many rows.
+ROWS_PER_TASK_OVERHEAD = 3_000
+
 
 class Examples:
     """Feature rows as MLlib takes them. A `weight` column is honoured if the rows have one."""
@@ -47,8 +52,9 @@ class Examples:
         return measure(predictions, ("n", "rmse", "mae")).first().asDict()
 
     def _partitions(self) -> int:
-        """Every partition sends histograms at every tree level, so partitions grow from 20,000 to a million rows."""
-        return max(4, min(math.ceil(self.count / 20_000), 64), math.ceil(self.count / 1_000_000))
+        """Every partition sends histograms at every tree level, so number and size of partitions grow together."""
+        balanced = math.sqrt(self.count / ROWS_PER_TASK_OVERHEAD)
+        return math.ceil(max(MIN_PARTITIONS, balanced, self.count / MAX_ROWS_PER_PARTITION))
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from shelfcast.operators.volumes import with_tier
 # Adds a prediction from the model inputs to a frame, under the given column name.
 Predict = Callable[[DataFrame, str], DataFrame]
 
+# The statuses as the buyer reads them, most usable first.
 CURRENT = "Current forecast"
 OLDER = "Older activity — treat with caution"
 UNAVAILABLE = "No forecast available"

@@ -16,7 +16,7 @@ from shelfcast.storage.scratch import broadcast_if_small, input_bytes, settle
 
 CELLS_PER_LOG_UNIT = 256
 SUBCELLS = 65_536
-SINGLE_PASS_BYTES = 4 * 2**20
+SINGLE_PASS_BYTES = 2**20
 
 
 def value_cell(value: Column) -> Column:
@@ -52,7 +52,7 @@ def exact_quantiles(
         inside = values.join(broadcast_if_small(open_targets), [*by, "cell"]).where("value BETWEEN low AND high")
         subcell = F.expr(f"if(size <= {SUBCELLS}, value, floor((value - low) / (high - low) * {SUBCELLS}))")
         finer = _histogram(inside, *key, "n", "cell", "rank", subcell.alias("subcell"))
-        targets = _narrow(finer, key).unionByName(targets.where("low = high"))
+        targets = _narrow(_with_running_counts(finer, key), key).unionByName(targets.where("low = high"))
 
     quantiles = (_interpolate(level).alias(name) for name, level in levels.items())
     return targets.groupBy(*by).agg(F.max("n").alias("n"), *quantiles)
@@ -74,20 +74,26 @@ def _histogram(values: DataFrame, *cell: Column | str) -> DataFrame:
     )
 
 
+def _with_running_counts(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    ascending = Window.partitionBy(*key).orderBy("low")
+    so_far, total = (
+        F.sum("size").over(ascending.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    return cells.withColumns({"rows_before": so_far - F.col("size"), "total": total})
+
+
 def _with_wanted_ranks(cells: DataFrame, levels: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     """Copy the cells for the two ranks, counted from 0, between which each quantile lies."""
-    wanted = ", ".join(f"({level}D, '{side}')" for level in set(levels.values()) for side in ("below", "above"))
-    return (
-        cells.selectExpr("*", f"inline(array({wanted})) AS (level, side)")
-        .withColumn("n", F.sum("size").over(Window.partitionBy(*by, "level", "side")))
-        .selectExpr("*", "if(side = 'below', floor(level * (n - 1)), ceil(level * (n - 1))) AS rank")
-    )
+    per_level = cells.withColumn("level", F.explode(F.lit(sorted({float(level) for level in levels.values()}))))
+    position = "level * (total - 1)"
+    ranks = f"stack(2, 'below', floor({position}), 'above', ceil({position})) AS (side, rank)"
+    return _with_running_counts(per_level, [*by, "level"]).selectExpr("*", "total AS n", ranks)
 
 
 def _narrow(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the cell that holds each target's rank. A rank at either end of its cell is already found."""
-    rows_before = F.sum("size").over(Window.partitionBy(*key).orderBy("low")) - F.col("size")
-    holding = cells.withColumn("rank", F.col("rank") - rows_before).where("rank >= 0 AND rank < size")
+    holding = cells.withColumn("rank", F.expr("rank - rows_before")).where("rank >= 0 AND rank < size")
     bounds = ("if(rank = size - 1, high, low) AS low", "if(rank = 0, low, high) AS high")
     return settle(holding.selectExpr(*key, "n", "cell", "rank", "size", *bounds))
 

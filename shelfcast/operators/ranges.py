@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import percent
 from shelfcast.operators.features import NUMERIC_INPUTS
 from shelfcast.operators.quantiles import approx_quantiles, exact_quantiles
+from shelfcast.operators.splits import split_by_time
 from shelfcast.storage.scratch import broadcast_if_small, settle, summary_frame
 
 INPUT_LEVELS = {"p5": 0.05, "p50": 0.5, "p95": 0.95}
 RESIDUAL_LEVELS = {"resid_q_lo": 0.025, "resid_q_hi": 0.975}
 COVERAGE_SLACK_KG = 1e-9
+BACKTEST_DAYS = 30
 
 
 def input_ranges(
@@ -59,6 +61,17 @@ def range_coverage(predictions: DataFrame, bounds: DataFrame) -> DataFrame:
     return bounds.join(means, "volume_tier").join(medians, "volume_tier", "left")
 
 
+def backtest_ranges(predictions: DataFrame, test_days: int = BACKTEST_DAYS) -> DataFrame:
+    """`range_coverage` on the latest days, with bounds set only from the days before them.
+
+    Bounds always cover 95% of the rows that set them. This shows what a buyer can expect on new days.
+    """
+    earlier, later, _ = split_by_time(predictions, test_days)
+    tested = later.groupBy("volume_tier").agg(F.count("*").alias("test_rows"))
+    coverage = range_coverage(later, residual_bounds(earlier)).withColumnRenamed("n", "calibration_rows")
+    return tested.join(coverage, "volume_tier")
+
+
 def _quantiles(frame: DataFrame, value: str, levels: Mapping[str, float], by: str, rank_error: float) -> DataFrame:
     if rank_error:
         return approx_quantiles(frame, F.col(value), levels, [by], rank_error)

@@ -55,6 +55,11 @@ def demand_range_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.range_coverage(predictions, ranges.residual_bounds(predictions))
 
 
+def range_coverage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well ranges calibrated on the earlier hold-out days cover the last 30, which they haven't seen."""
+    return ranges.backtest_ranges(common.Baseline(spark, data_dir).tiered_predictions)
+
+
 def approx_range_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's 95% range bounds, estimated in a single pass."""
     return ranges.residual_bounds(common.Baseline(spark, data_dir).tiered_predictions, APPROX_RANK_ERROR)

@@ -17,6 +17,7 @@ from shelfcast.storage.location import Location
 from shelfcast.storage.scratch import scratch_folder, summary_frame
 from shelfcast.streaming.demand import CsvDemandStore, DemandStore
 
+# The scheduled refreshes at which the incremental query cuts the till records into batches.
 REFRESH_TIMES = ("2023-06-23T18:00:00Z", "2023-06-25T18:00:00Z", "2023-06-27T18:00:00Z")
 
 

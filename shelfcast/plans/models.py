@@ -12,6 +12,7 @@ from shelfcast.operators import fairness
 from shelfcast.operators.forward import FORECAST_COLUMNS
 from shelfcast.operators.requests import RESPONSE_COLUMNS
 from shelfcast.plans import common
+from shelfcast.session import spread
 from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.storage.scratch import materialize, scratch_folder, summary_frame
 from shelfcast.streaming.scoring import AnswerStore
@@ -136,7 +137,8 @@ def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that push each item's next forecast up and down, also in plain words."""
     model, forecasts = _final_forecasts(spark, data_dir)
-    explained = Explainer(model.forecaster).with_drivers(forecasts.where("forecast_date IS NOT NULL"))
+    dated = spread(forecasts.where("forecast_date IS NOT NULL"), "item_code")
+    explained = Explainer(model.forecaster).with_drivers(dated)
     return explained.select(
         "item_code", "forecast_date", "forecast_kg", "up_drivers", "up_kg", "down_drivers", "down_kg", "explanation"
     )

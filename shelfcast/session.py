@@ -1,11 +1,11 @@
-"""Building a Spark session, and running independent Spark work side by side."""
+"""Building a Spark session, and keeping all of its cores busy."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
@@ -27,6 +27,11 @@ def build_session(name: str = "shelfcast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work. Spark sizes partitions by bytes, and would use few."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply `work` to each item in its own thread, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -87,9 +87,6 @@ class Bundle:
             raise MissingArtifact(f"{self.folder.path} has no table {name!r}, only {list(manifest['tables'])}")
         return self._open(manifest, name)
 
-    def path_of(self, name: str) -> str:
-        return (self.folder / self.manifest()["version"] / name).path
-
     def _open(self, manifest: dict, name: str) -> DataFrame:
         schema = StructType.fromJson(manifest["tables"][name]["schema"])
         return self.folder.spark.read.schema(schema).parquet((self.folder / manifest["version"] / name).path)

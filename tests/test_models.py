@@ -4,6 +4,7 @@ import datetime
 import functools
 import itertools
 import math
+import shutil
 import statistics
 from dataclasses import replace
 from pathlib import Path
@@ -19,7 +20,7 @@ from shelfcast.models import probing
 from shelfcast.models.attribution import INPUT_PHRASES, Explainer
 from shelfcast.models.binning import binned_inputs
 from shelfcast.models.config import BOOSTED, DEFAULT_BOOSTED, DEFAULT_FOREST, FOREST
-from shelfcast.models.experiment import FINAL, REWEIGHTED, Experiment
+from shelfcast.models.experiment import FINAL, NAIVE, REWEIGHTED, Experiment
 from shelfcast.models.forecaster import Examples, ModelStore
 from shelfcast.operators.fairness import AFTER, BEFORE, mitigation_decision
 from shelfcast.operators.features import MODEL_INPUTS, NUMERIC_INPUTS, build_features
@@ -242,9 +243,9 @@ def test_the_store_reuses_a_fit_only_for_the_same_training_rows(experiment, item
         altered = item_days.withColumn("daily_demand_kg", F.col("daily_demand_kg") * F.when(days, 2).otherwise(1))
         store = experiment.store.folder.path
         other = Experiment.prepare(build_features(altered), str(tmp_path / folder), model_store=store)
-        return other.train(BOOSTED, SMALL_BOOSTED)["path"]
+        return other.train(BOOSTED, SMALL_BOOSTED)["version"]
 
-    cutoff, original = experiment.split.cutoff_date, experiment.record(BOOSTED)["path"]
+    cutoff, original = experiment.split.cutoff_date, experiment.record(BOOSTED)["version"]
     assert version_after_doubling(F.col("date") > cutoff, "holdout changed") == original
     assert version_after_doubling(F.col("date") == cutoff, "train changed") != original
 
@@ -274,6 +275,18 @@ def test_tuning_scores_each_fold_on_later_rows_and_logs_every_configuration(expe
     assert [entry["parameters"]["depth"] for entry in logged] == [0, 5, 5]
 
 
+def test_training_saves_the_winner_of_each_family(item_days, awkward_dir, tmp_path):
+    boosted = replace(SMALL_BOOSTED, trees=2)
+    grid = [replace(SMALL_FOREST, name="flat", depth=0), SMALL_FOREST, boosted, replace(boosted, name="level", depth=0)]
+    fresh = Experiment.prepare(build_features(item_days), str(tmp_path))
+    results = by_key(training.train(fresh, grid), "model")
+    for winner in (SMALL_FOREST, boosted):
+        assert results[winner.family]["config"] == fresh.record(winner.family)["config"]["name"] == winner.name
+    (naive,) = run_sql(f"{statement('baseline_accuracy')} WHERE scope = 'overall'", awkward_dir)
+    assert (results[NAIVE]["holdout_rows"], results[NAIVE]["rmse"]) == pytest.approx((naive["n"], naive["rmse"]))
+    assert results[NAIVE]["config"] is results[NAIVE]["cv_rmse_mean"] is None
+
+
 @pytest.mark.parametrize(("worst_after", "chosen"), [(49.0, AFTER), (50.0, BEFORE), (51.0, BEFORE)])
 def test_the_refit_is_chosen_only_if_the_gap_strictly_shrinks(spark, worst_after, chosen):
     rows = [(BEFORE, "tier", 10.0), (BEFORE, "tier", 50.0), (AFTER, "tier", 10.0), (AFTER, "tier", worst_after)]
@@ -299,7 +312,9 @@ def test_missing_models_and_occupied_folders_give_clear_errors(spark, experiment
 
 
 def test_the_bundle_and_model_card_come_from_stored_files_and_change_none(experiment, item_days, tmp_path, capsys):
-    folder, bundle, days = experiment.folder.path, str(tmp_path / "bundle"), str(tmp_path / "days")
+    folder, bundle, days = (str(tmp_path / name) for name in ("copied experiment", "bundle", "days"))
+    shutil.copytree(experiment.folder.path, folder)
+    assert Experiment(experiment.spark, folder).model(FINAL).location.path.startswith(folder)
     item_days.write.parquet(days)
     files = set(Path(folder).rglob("*"))
     assert main(["evidence", folder, days, bundle]) == main(["model-card", folder, bundle]) == 0

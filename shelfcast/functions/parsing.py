@@ -1,5 +1,7 @@
 """Strict readers for delivered text. Each gives null for a value that it cannot read."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def strip_white_space(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def lower_case(text: Column) -> Column:
+    """Like `lower`, but ASCII text bypasses it: its first use costs each executor seconds to build Unicode tables."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def parse_day(text: Column) -> Column:
     """A real calendar day written exactly as yyyy-MM-dd."""
     return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))

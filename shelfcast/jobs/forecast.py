@@ -23,7 +23,7 @@ class FinalModel:
 
     @cached_property
     def predictions(self) -> DataFrame:
-        return self.experiment.segments.with_tier(self.experiment.predictions(FINAL))
+        return materialize(self.experiment.segments.with_tier(self.experiment.predictions(FINAL)))
 
     @cached_property
     def bounds(self) -> DataFrame:

@@ -11,7 +11,10 @@ from pyspark.ml.regression import (
 
 FOREST, BOOSTED = "random_forest", "boosted_trees"
 MODEL_CLASSES = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel}
-MAX_BINS = 256
+
+# The inputs arrive in far fewer bins. MLlib looks for them in a sample of MAX_BINS ** 2 rows, which must be
+# large enough to include the few best sellers.
+MAX_BINS = 1024
 
 
 @dataclass(frozen=True)

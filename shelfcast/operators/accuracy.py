@@ -130,7 +130,7 @@ def by_fold(predictions: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 
 
 def scorecard(predictions: DataFrame) -> DataFrame:
-    """`overall_and_top` per `model`, rounded for display. The target is judged before rounding."""
+    """`overall_and_top` per `model`, rounded for display. The target is checked before rounding."""
     decimals = {"mae": 2, "rmse": 2, "r2": 3, "mape_pct": 1, "wape_pct": 1, MEDIAN: 1}
     rounded = (F.bround(name, places).alias(name) for name, places in decimals.items())
     return overall_and_top(predictions, ["model"]).select("model", "scope", "n", "n_items", *rounded, "meets_target")

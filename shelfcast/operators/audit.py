@@ -1,11 +1,12 @@
 """Turning shipped audit-log lines into typed events and per-run summaries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import parse_instant, strip_white_space
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+KNOWN_KEYS = "timestamp variant, event variant, status variant, records variant"
 
 
 def parse_events(log_lines: DataFrame) -> DataFrame:
@@ -15,16 +16,26 @@ def parse_events(log_lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     lines = log_lines.where(strip_white_space(text) != "").select("log_id", "line_no", text).distinct()
-    parsed = lines.select("log_id", "line_no", _object_entries(text).alias("entries")).select(
+    # Spark stops reading after the first JSON value. Finding a marker that the line cannot contain at the end
+    # of `[line, marker]` proves that nothing follows the object.
+    marker = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), marker, F.lit('":0}]'))
+    objects = lines.withColumns(
+        {
+            "marker": marker,
+            "objects": F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON),
+            "known": F.from_json(text, KNOWN_KEYS, STRICT_JSON),
+        }
+    )
+    other_keys = "array_except(map_keys(get(objects, 0)), array('timestamp', 'event'))"
+    parsed = objects.selectExpr(
         "log_id",
         "line_no",
-        _entry("timestamp", "string").alias("logged_at"),
-        _entry("event", "string").alias("event"),
-        _entry("status", "string").alias("status"),
-        _entry("records", "bigint").alias("records"),
-        F.expr("array_join(sort_array(array_except(entries.key, array('timestamp', 'event'))), ',')").alias(
-            "context_keys"
-        ),
+        f"{_known('timestamp', 'STRING')} AS logged_at",
+        f"if(map_contains_key(get(objects, 1), marker), {_known('event', 'STRING')}, NULL) AS event",
+        f"{_known('status', 'STRING')} AS status",
+        f"{_known('records', 'BIGINT')} AS records",
+        f"array_join(sort_array({other_keys}), ',') AS context_keys",
     )
     timed = parsed.withColumn("logged_at", parse_instant(F.col("logged_at")))
     well_formed = F.col("logged_at").isNotNull() & F.col("event").isNotNull()
@@ -57,23 +68,6 @@ def summarise_runs(events: DataFrame) -> DataFrame:
     return per_event.groupBy("log_id").agg(*map(F.expr, measures)).where("event_count > 0")
 
 
-def _object_entries(text: Column) -> Column:
-    """The top-level keys and values of a line that is exactly one JSON object, else null.
-
-    Spark stops reading after the first JSON value. Parsing `[line, marker]`, with a marker that the line
-    cannot contain, proves that nothing follows the object.
-    """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), marker, F.lit('":0}]'))
-    parsed = F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON)
-
-    def entries_if_complete(values: Column) -> Column:
-        return F.when(F.map_contains_key(F.get(values, 1), marker), F.map_entries(F.get(values, 0)))
-
-    return F.get(F.transform(F.array(parsed), entries_if_complete), 0)
-
-
-def _entry(key: str, kind: str) -> Column:
-    """The last value under a key, if its JSON type is the wanted one."""
-    value = f"try_element_at(filter(entries, entry -> entry.key = '{key}'), -1).value"
-    return F.expr(f"if(schema_of_variant({value}) = '{kind.upper()}', try_cast({value} AS {kind}), NULL)")
+def _known(key: str, kind: str) -> str:
+    """SQL for the value under a known key, if its JSON type is the wanted one."""
+    return f"if(schema_of_variant(known.{key}) = '{kind}', try_cast(known.{key} AS {kind}), NULL)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.parsing import finite, parse_day, strip_white_space
+from shelfcast.functions.parsing import finite, lower_case, parse_day, strip_white_space
 from shelfcast.sources.schemas import TRANSACTION_COLUMNS
 from shelfcast.storage.scratch import broadcast_if_small
 
@@ -34,7 +34,7 @@ def drop_copies(till_records: DataFrame) -> DataFrame:
 def standardise(transactions: DataFrame) -> DataFrame:
     """A real `date` in place of `sale_date`, item codes as text, and one spelling of 'sale' and 'return'."""
     kind = F.col("sale_or_return")
-    respelled = F.lower(strip_white_space(kind))
+    respelled = lower_case(strip_white_space(kind))
     return transactions.withColumns(
         {
             "sale_date": parse_day(F.col("sale_date")),

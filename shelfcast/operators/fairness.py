@@ -29,6 +29,14 @@ def error_gaps(tier_errors: DataFrame, category_errors: DataFrame) -> DataFrame:
     )
 
 
+def tier_and_category_gaps(predictions: DataFrame) -> DataFrame:
+    """`error_gaps` straight from tiered predictions, with both dimensions measured in the same passes."""
+    dimensions = "stack(2, 'tier', volume_tier, 'category', category_name) AS (dimension, segment)"
+    segmented = predictions.selectExpr("*", dimensions).where("segment IS NOT NULL")
+    errors = settle(measure(segmented, GAP_METRICS, ["dimension", "segment"]))
+    return error_gaps(errors.where("dimension = 'tier'"), errors.where("dimension = 'category'"))
+
+
 def mitigation_decision(scores: DataFrame) -> DataFrame:
     """From `by_every_scope` per `stage`: one row each, with the refit chosen only if it narrows the tier gap."""
     tier_mape = "if(scope = 'tier', mape_pct, NULL)"

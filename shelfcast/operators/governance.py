@@ -72,7 +72,7 @@ def personal_columns(names: Iterable[str]) -> list[str]:
 def scan_headers(files: DataFrame) -> DataFrame:
     """The rule of `personal_columns`, applied to every name in the `header` of every delivered file."""
     names = files.select("file_id", F.posexplode("header").alias("index", "column_name"))
-    is_personal = F.translate(F.lower("column_name"), "_", " ").rlike("|".join(PERSONAL_DATA_PHRASES))
+    is_personal = F.col("column_name").rlike("(?i)" + "|".join(PERSONAL_DATA_PHRASES).replace(" ", "[ _]"))
     return names.select(
         "file_id", (F.col("index") + 1).alias("column_no"), "column_name", is_personal.alias("is_pii")
     )

@@ -40,7 +40,7 @@ def volume_tiers(volumes: DataFrame) -> DataFrame:
 
 
 def top_items(volumes: DataFrame) -> DataFrame:
-    """The ten items with the highest total demand, on which the accuracy target is judged."""
+    """The ten items with the highest total demand, on which the accuracy target is measured."""
     top = top_rows(volumes, [F.desc("total_demand_kg"), F.asc("item_code")], TOP_ITEMS, "volume_rank")
     return top.select("volume_rank", "item_code", "total_demand_kg")
 

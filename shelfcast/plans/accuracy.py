@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import accuracy, fairness, monitoring, ranges, splits
 from shelfcast.plans import common
+from shelfcast.storage.scratch import materialize
 
 APPROX_RANK_ERROR = 0.001
 
@@ -19,12 +20,12 @@ def baseline_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error overall and on the top ten items, against the 20% MAPE target."""
     baseline = common.Baseline(spark, data_dir)
-    return accuracy.overall_and_top(baseline.segments.with_top_flag(baseline.predictions))
+    return accuracy.overall_and_top(baseline.segments.with_top_flag(materialize(baseline.predictions)))
 
 
 def error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error per category, best first."""
-    return accuracy.by_category(common.Baseline(spark, data_dir).predictions)
+    return accuracy.by_category(materialize(common.Baseline(spark, data_dir).predictions))
 
 
 def error_by_volume_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def error_by_volume_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_near_zero_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error on days below 2 kg and on all others."""
-    return accuracy.by_demand_level(common.Baseline(spark, data_dir).predictions)
+    return accuracy.by_demand_level(materialize(common.Baseline(spark, data_dir).predictions))
 
 
 def near_zero_demand_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,7 @@ def near_zero_demand_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error gap between the best and worst tier and category, and whether it calls for mitigation."""
-    baseline = common.Baseline(spark, data_dir)
-    tiers, categories = accuracy.by_tier(baseline.tiered_predictions), accuracy.by_category(baseline.predictions)
-    return fairness.error_gaps(tiers, categories)
+    return fairness.tier_and_category_gaps(common.Baseline(spark, data_dir).tiered_predictions)
 
 
 def demand_range_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

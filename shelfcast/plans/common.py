@@ -65,7 +65,8 @@ class Baseline:
 
     @cached_property
     def tiered_predictions(self) -> DataFrame:
-        return self.segments.with_tier(self.predictions)
+        """Stored, because medians and range bounds pass over them several times."""
+        return materialize(self.segments.with_tier(self.predictions))
 
 
 class ForwardBaseline(Baseline):

@@ -1,4 +1,4 @@
-"""Queries that train, judge, explain and apply the tree models."""
+"""Queries that train, evaluate, explain and apply the tree models."""
 
 from pyspark.sql import DataFrame, SparkSession
 

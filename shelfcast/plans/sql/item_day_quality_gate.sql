@@ -12,7 +12,7 @@ WITH keyed AS (
            count(same_key) AS row_count,
            count(*) FILTER (daily_demand_kg < 0) AS negative_demand
     FROM till_feeds LEFT JOIN keyed USING (feed) GROUP BY feed
-), judged AS (
+), checked AS (
     SELECT feed, rule, rule <> 'negative_demand' AS blocking, observed,
            CASE rule WHEN 'negative_demand' THEN true
                      WHEN 'row_count' THEN observed BETWEEN 1000 AND greatest(300000, 1095 * items)
@@ -22,4 +22,4 @@ WITH keyed AS (
 SELECT *,
        100 * count(*) FILTER (blocking AND success) OVER (PARTITION BY feed) / 11 AS suite_success_pct,
        bool_and(success) OVER (PARTITION BY feed) AS suite_success
-FROM judged
+FROM checked

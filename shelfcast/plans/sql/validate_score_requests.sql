@@ -11,7 +11,7 @@ WITH requests AS (
            if(isfinite(price_roll_mean_7), price_roll_mean_7, 0) AS price_roll_mean_7,
            if(isfinite(price_change_pct_7), price_change_pct_7, 0) AS price_change_pct_7
     FROM score_requests
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN strftime(try_strptime(day, '%Y-%m-%d'), '%Y-%m-%d') = day
                    THEN TRY_CAST(day AS DATE) END AS date,
            [lag_1, lag_7, lag_14, roll_mean_7, roll_mean_14, roll_std_7, item_expanding_mean_demand] AS kg,
@@ -31,6 +31,6 @@ WITH requests AS (
            weekofyear(date)::INTEGER AS week_of_year,
            lag_1, lag_7, lag_14, roll_mean_7, roll_mean_14, roll_std_7, item_expanding_mean_demand,
            price_lag_1, price_roll_mean_7, price_change_pct_7, category_index
-    FROM judged JOIN category_encoding USING (category_code) WHERE status = 'valid'
+    FROM checked JOIN category_encoding USING (category_code) WHERE status = 'valid'
 )
-SELECT request_id, status, inputs.* EXCLUDE (request_id) FROM judged LEFT JOIN inputs USING (request_id)
+SELECT request_id, status, inputs.* EXCLUDE (request_id) FROM checked LEFT JOIN inputs USING (request_id)

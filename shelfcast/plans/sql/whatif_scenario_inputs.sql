@@ -11,7 +11,7 @@ WITH entries AS (
            arg_max(new_value, place) FILTER (feature = 'price_lag_1') AS new_price,
            TRY_CAST(arg_max(new_value, place) FILTER (feature = 'day_of_week') AS INTEGER) AS new_day
     FROM entries GROUP BY scenario_id
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN n_history_rows IS NULL THEN 'unknown_item'
                 WHEN forecast_date IS NULL THEN 'no_baseline'
@@ -27,6 +27,6 @@ WITH entries AS (
            month, day_of_year, week_of_year, coalesce(new_lag, lag_1) AS lag_1, lag_7, lag_14,
            coalesce(new_mean, roll_mean_7) AS roll_mean_7, roll_mean_14, roll_std_7, item_expanding_mean_demand,
            coalesce(new_price, price_lag_1) AS price_lag_1, price_roll_mean_7, price_change_pct_7, category_index
-    FROM judged WHERE status = 'ok'
+    FROM checked WHERE status = 'ok'
 )
-SELECT scenario_id, item_code, status, inputs.* EXCLUDE (scenario_id) FROM judged LEFT JOIN inputs USING (scenario_id)
+SELECT scenario_id, item_code, status, inputs.* EXCLUDE (scenario_id) FROM checked LEFT JOIN inputs USING (scenario_id)

@@ -12,6 +12,7 @@ from shelfcast.errors import SourceError
 from shelfcast.sources.csv_files import Delivery
 from shelfcast.sources.schemas import CSV_LAYOUTS, TABLE_OF_SOURCE, TABLES, table_schema
 from shelfcast.storage.location import Location
+from shelfcast.storage.scratch import materialize
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,7 +68,7 @@ class Sources(NamedTuple):
             unreadable = loaded.unreadable_files.first()
             if unreadable:
                 raise SourceError(f"{unreadable.file_name} has an unreadable value in {unreadable.detail}")
-            frames[table] = loaded.records.drop("file_id", "record_no")
+            frames[table] = materialize(loaded.records.drop("file_id", "record_no"))
         return cls(**frames)
 
 

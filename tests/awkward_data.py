@@ -14,7 +14,7 @@ from tests.building import ARRIVAL, sale, write_table
 NAN, INF = float("nan"), float("inf")
 LAST_DAY = datetime.date(2023, 6, 30)
 BAD_DATES = [None, "", "2023-02-30", "2023-6-01", "2023-06-01 ", "2023-06-01\n", "2023-06-01T00", "01/06/2023"]
-KINDS = ["sale"] * 12 + [" Sale ", "SALE\t", "\N{EM SPACE}sale\N{NO-BREAK SPACE}", "", "exchange", None]
+KINDS = ["sale"] * 12 + [" Sale ", "SALE\t", "\N{EM SPACE}sale\N{NO-BREAK SPACE}", "", "ÉCHANGE", None]
 
 # By item code: how many days before the end it was first and last on offer, and its usual daily kilos.
 ITEMS = {

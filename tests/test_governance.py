@@ -56,6 +56,6 @@ def test_timestamps_need_an_offset_in_any_iso_spelling(spark):
 
 
 def test_a_repeated_key_counts_once_with_its_last_value(spark):
-    line = '{"timestamp": "2023-01-01T18:00:00Z", "event": "A", "records": 1, "records": 2}'
+    line = '{"timestamp": "2023-01-01T18:00:00Z", "event": "A", "records": 1, "records": 2, "x": {"y": 1, "y": 2}}'
     event = parse_events(table(spark, "audit_log_lines", [(1, 1, line)])).first()
-    assert (event.records, event.context_keys) == (2, "records")
+    assert (event.records, event.context_keys) == (2, "records,x")

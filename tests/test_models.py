@@ -295,9 +295,8 @@ def test_the_refit_is_chosen_only_if_the_gap_strictly_shrinks(spark, worst_after
 
 
 def test_no_bundle_is_written_if_a_score_does_not_reproduce(experiment, item_days, tmp_path):
-    copy = Experiment.prepare(build_features(item_days), str(tmp_path / "copy"))
-    record = experiment.record(BOOSTED)
-    copy.register(BOOSTED, record)
+    copy = Experiment(experiment.spark, shutil.copytree(experiment.folder.path, str(tmp_path / "copy")))
+    record = copy.record(FINAL)
     copy.register(FINAL, record | {"holdout_scores": {"rmse": record["holdout_scores"]["rmse"] + 0.02}})
     with pytest.raises(RunStopped, match="rmse_final"):
         evidence.build_evidence(copy, item_days, str(tmp_path / "bundle"))

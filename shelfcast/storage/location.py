@@ -62,12 +62,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file under a hidden name, then rename it, so that no reader sees half of it."""
         file_system, path = self._resolve()
         _, draft = (Location(self.spark, path.getParent().toString()) / unique_name(".draft"))._resolve()
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):

@@ -19,7 +19,7 @@ FULL_PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_NAME_FACTOR = 3.0
-SUSPECT_FACTOR = 0.01
+ARTICLE_SCORE = 6.0
 SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.75
@@ -86,11 +86,10 @@ class _ScoredPage:
 
     def score(self, element: Element) -> float:
         marked = element.named_content or self.article_of[element] is not None
-        factor = (CONTENT_NAME_FACTOR if marked else 1) * (SUSPECT_FACTOR if element in self.suspected else 1)
-        return self.points[element] * (1 - self._link_density(element)) * factor
+        return self.points[element] * (1 - self._link_density(element)) * (CONTENT_NAME_FACTOR if marked else 1)
 
     def _pass_up(self, block: Block) -> None:
-        """Points stop at a suspect element, so that reader comments cannot win the page for their wrapper."""
+        """Points stop at a suspect element, so that a long sidebar cannot win the page for its wrapper."""
         length = len(block.text)
         points = min(length / FULL_PARAGRAPH_CHARS, 1) + length / CHARS_PER_POINT + sum(map(block.text.count, COMMAS))
         element = block.element
@@ -107,11 +106,11 @@ class _ScoredPage:
         return element
 
     def _best_container(self) -> Element | None:
-        """A suspect element may wrap the whole page, but only a container inside it can be the article."""
+        """A suspect element may wrap the whole page, so it is looked into if nothing else resembles an article."""
         candidates = [e for e in self.elements if self.points[e] and not e.suspect and not self._is_menu(e)]
-        declared = [e for e in candidates if e.named_content and e not in self.suspected]
-        if declared:
-            candidates = [e for e in candidates if e not in self.suspected]
+        plausible = [e for e in candidates if e.named_content or self.score(e) >= ARTICLE_SCORE]
+        wrapped = plausible and self.suspected.issuperset(plausible)
+        candidates = plausible if wrapped else [e for e in candidates if e not in self.suspected]
         if not candidates:
             return None
         best = max(candidates, key=self.score)

@@ -34,14 +34,15 @@ IMPLIED_ENDS = {
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer discussion foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
-    "sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
+COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond responses".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs consent cookie "
+    "cookies copyright disclaimer foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related share sharing side sidebar signup social sponsor "
+    "sponsored subscribe tags toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-STATE_WORDS = frozenset("has is no with without".split())
+STATE_WORDS = frozenset("category closed enabled has is no open tag with without".split())
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -149,7 +150,7 @@ class _TreeBuilder(HTMLParser):
             words = _name_words(f"{attrs.get('class', '')} {'' if tag in HEADING_TAGS else attrs.get('id', '')}")
             if words & FURNITURE_WORDS or ("header" in words and not in_article and not words & CONTENT_WORDS):
                 element.suspect, element.named_content = True, False
-                element.furniture |= tag not in BLOCK_TAGS and self._open_blocks[-1].tag in PARAGRAPH_TAGS
+                element.furniture |= tag not in BLOCK_TAGS or bool(words & COMMENT_WORDS)
             elif words & CONTENT_WORDS or attrs.get("role") == "main":
                 element.named_content = True
         return element

@@ -114,15 +114,15 @@ def _diagonals(texts: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
 
 
 def _spans(diagonals: DataFrame) -> DataFrame:
-    """For each document, the word ranges that bands of neighbouring diagonals point to."""
+    """For each document, the word ranges that bands of neighbouring diagonals point to, with room for drift."""
     in_order = Window.partitionBy("key").orderBy("template", "diagonal")
     same_template = F.lag("template").over(in_order) == F.col("template")
     close = F.col("diagonal") - F.lag("diagonal").over(in_order) <= F.col("drift")
     marked = diagonals.withColumn("opens_band", F.when(same_template & close, 0).otherwise(1))
     bands = marked.withColumn("band", F.sum("opens_band").over(in_order)).groupBy("key", "template", "band")
     spans = bands.agg(
-        F.greatest(F.min("diagonal"), F.lit(0)).alias("start"),
-        F.max(F.col("diagonal") + F.col("length")).alias("end"),
+        F.greatest(F.min(F.col("diagonal") - F.col("drift")), F.lit(0)).alias("start"),
+        F.max(F.col("diagonal") + F.col("length") + F.col("drift")).alias("end"),
         (F.sum("votes") >= F.max("min_votes")).alias("elected"),
     )
     span = F.struct("template", "start", "end")

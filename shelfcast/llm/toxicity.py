@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import expand, matches, offsets_of
+from shelfcast.llm.arrays import expand, offsets_of
 from shelfcast.llm.documents import KEY_TYPE, doc_id, doc_key, doc_text, without
 from shelfcast.llm.noisy_or import MAX_BIAS, Bags, fit_noisy_or, hazard, probability
 from shelfcast.llm.words import Words, code_points, letters_and_digits
@@ -29,8 +29,9 @@ SHORTEST_STEM, LONGEST_STEM = 3, 12
 HARD_STOPS, SOFT_STOPS = code_points("\n。！？"), code_points(".!?")
 MIN_TOXIC_EXAMPLES = 2
 MIN_LIFT = 3
-MIN_EVIDENCE = 10.0
-PENALTY = 1.0
+MIN_EVIDENCE = 6.0
+EVIDENCE_PER_LOGIT = 5.0
+PENALTY = 0.01
 
 
 @dataclass(frozen=True)
@@ -61,16 +62,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limits: TrainingLimits =
     features, evidence = _telling_features(examples, limits.max_features)
     if not len(features):
         return ToxicityModel(features, evidence, MAX_BIAS)
-    weights, bias = fit_weights(_bags(examples, features), evidence)
+    # Features with more evidence behind them start higher and are penalised less, as in the adaptive lasso.
+    start, penalties = np.minimum(evidence / EVIDENCE_PER_LOGIT, -MAX_BIAS), PENALTY * (evidence.max() / evidence) ** 2
+    weights, bias = fit_noisy_or(_bags(examples, features), start, penalties)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
-def fit_weights(bags: Bags, evidence: np.ndarray) -> tuple[np.ndarray, float]:
-    """Features with more evidence behind them start higher and are penalised less, as in the adaptive lasso."""
-    strength = evidence / MIN_EVIDENCE
-    return fit_noisy_or(bags, np.minimum(2 * strength, -MAX_BIAS), PENALTY / strength**2)
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `key`, `doc_id`, a `score` from 0 to 1 and the offending `sentences`.
 

@@ -21,6 +21,8 @@ from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 FILE_COLUMNS = ("file_id", "source_name", "file_name")
 UNREADABLE = "unreadable_value"
+UNKNOWN_SOURCE = "unknown_source"
+CSV_GLOB = "*.[cC][sS][vV]{,.gz,.bz2}"
 _PARSERS = {"day": parse_day, "code": parse_code, "number": parse_number}
 
 
@@ -61,14 +63,14 @@ class Delivery:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, patterns: Mapping[str, str] | None = None) -> Delivery:
-        """The `*.csv` files below a folder, however large.
+        """The `*.csv` files below a folder, in any case, plain or compressed, and however large.
 
         A file belongs to the source whose pattern occurs in its name or, failing that, in the name of its
-        own folder. `patterns` are regular expressions by source; the default is the source's name.
+        own folder. `patterns` are regular expressions by source; the default is the source's name in any case.
         """
         if not Location(spark, folder).exists():
             raise SourceError(f"{folder} does not exist")
-        found = TextFiles.below(spark, folder, "*.csv")
+        found = TextFiles.below(spark, folder, CSV_GLOB)
         lines = found.lines().where("line != ''").select(
             F.xxhash64("path").alias("file_id"), "block_start", split_fields(F.col("line")).alias("fields")
         )
@@ -95,7 +97,7 @@ class Delivery:
         nothing = F.array().cast("array<string>")
         missing = F.array_except(F.coalesce(_required_headers(), nothing), F.coalesce(_header_names(), nothing))
         status = (
-            F.when(~F.col("source_name").isin(*CSV_LAYOUTS), "unknown_source")
+            F.when(~F.col("source_name").isin(*CSV_LAYOUTS), UNKNOWN_SOURCE)
             .when(F.col("header").isNull(), "no_header")
             .when(F.col("missing_columns") != "", "missing_columns")
             .when(F.col("record_count") == 0, "no_records")
@@ -162,7 +164,7 @@ def _with_positions(files: DataFrame, source: str) -> DataFrame:
 
 def _source_of(path: Column, patterns: Mapping[str, str]) -> Column:
     matches = (
-        F.when(F.substring_index(path, "/", -depth).rlike(patterns.get(source, source)), source)
+        F.when(F.substring_index(path, "/", -depth).rlike(patterns.get(source, f"(?i){source}")), source)
         for depth in (1, 2)
         for source in CSV_LAYOUTS
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SourceError
-from shelfcast.sources.csv_files import Delivery
+from shelfcast.sources.csv_files import UNKNOWN_SOURCE, Delivery
 from shelfcast.sources.schemas import CSV_LAYOUTS, TABLE_OF_SOURCE, TABLES, table_schema
 from shelfcast.storage.location import Location
 from shelfcast.storage.scratch import materialize
@@ -55,10 +55,13 @@ class Sources(NamedTuple):
     def from_csv(cls, spark: SparkSession, folder: str, patterns: Mapping[str, str] | None = None) -> Sources:
         """Read a folder of CSV files. Dates and loss rates stay text, as in the tables.
 
-        A refresh must see all of its data, so a file with missing columns or unreadable numbers is an error.
+        A refresh must see all of its data, so a file that belongs to no source, lacks columns or holds unreadable
+        numbers is an error.
         """
         delivery = Delivery.from_folder(spark, folder, patterns)
-        faulty = delivery.structure().where("missing_columns != ''").first()
+        faulty = delivery.structure().where(f"missing_columns != '' OR status = '{UNKNOWN_SOURCE}'").first()
+        if faulty and faulty.status == UNKNOWN_SOURCE:
+            raise SourceError(f"{faulty.file_name} belongs to none of the sources {list(CSV_LAYOUTS)}")
         if faulty:
             raise SourceError(f"{faulty.file_name} lacks the required columns {faulty.missing_columns}")
         frames = {}

@@ -5,8 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.storage.scratch import summary_frame
-
 
 class TextFiles(NamedTuple):
     """All files below a folder whose names match a glob."""
@@ -26,9 +24,13 @@ class TextFiles(NamedTuple):
         )
 
     def paths(self) -> DataFrame:
-        """The `path` of every file in Spark's listing, which unlike the scan includes empty files."""
-        listing = ({"path": path} for path in self.scan.inputFiles())
-        paths = summary_frame(self.scan.sparkSession, listing, "path string")
+        """The `path` of every file in Spark's listing, which unlike the scan includes empty files.
+
+        The listing is the one that Spark already holds for the scan, and it never passes through Python.
+        """
+        spark = self.scan.sparkSession
+        listing = Column(getattr(spark._jvm, "org.apache.spark.sql.functions").lit(self.scan._jdf.inputFiles()))
+        paths = spark.range(1, numPartitions=1).select(F.explode(listing).alias("path"))
         return paths.select(_normal_path(F.col("path")).alias("path"))
 
 

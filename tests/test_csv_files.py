@@ -1,6 +1,7 @@
 """The malformed files in these tests are made up."""
 
 import csv
+import gzip
 import itertools
 import random
 
@@ -109,3 +110,20 @@ def test_a_build_refuses_csv_files_that_it_cannot_read_whole(spark, source_files
     (tmp_path / "part 3.csv").write_text(text)
     with pytest.raises(SourceError, match=complaint):
         Sources.from_csv(spark, *source_files)
+
+
+def test_a_build_reads_every_csv_file_whatever_its_case_or_compression(spark, tmp_path):
+    for source in CSV_LAYOUTS:
+        (tmp_path / f"{source}.csv").write_text(f"{HEADERS[source]}\n{RECORDS[source]}\n")
+    later = [f"{HEADERS['transactions']}\n2022-0{month}-03,09:00:00.000,1,1.5,4,sale,No" for month in (2, 3, 4)]
+    (tmp_path / "Transactions_feb.csv").write_text(later[0])
+    (tmp_path / "transactions_mar.CSV").write_text(later[1])
+    (tmp_path / "transactions_apr.csv.gz").write_bytes(gzip.compress(later[2].encode()))
+    summary = build_item_days(Sources.from_csv(spark, str(tmp_path)), str(tmp_path / "output"))
+    assert (summary["status"], summary["raw_rows"], summary["item_day_rows"]) == ("written", 4, 4)
+
+
+def test_a_build_refuses_a_csv_file_that_belongs_to_no_source(spark, source_files, tmp_path):
+    (tmp_path / "february.csv").write_text(f"{HEADERS['transactions']}\n{RECORDS['transactions']}\n")
+    with pytest.raises(SourceError, match="february.csv belongs to none"):
+        Sources.from_csv(spark, *source_files)

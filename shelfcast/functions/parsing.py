@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 CODE_PATTERN = r"\A\d{1,18}\z"
 NUMBER_PATTERN = r"\A[+-]?\d+(\.\d+)?\z"
+# The date has both of its separators or neither, and so has the time.
 INSTANT_PATTERN = (
-    r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+    r"\A(?!0000)(\d{4})(-?)(\d\d)\2(\d\d)T(\d\d)(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
 # The characters with the Unicode property White_Space.
@@ -40,6 +41,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
 
 
+def is_unreadable_day(text: Column) -> Column:
+    """Filled in, but not a day that `parse_day` can read."""
+    return (text != "") & parse_day(text).isNull()
+
+
 def parse_code(text: Column) -> Column:
     """An item or category code of 1 to 18 digits."""
     return F.when(text.rlike(CODE_PATTERN), text.try_cast("bigint"))
@@ -52,6 +58,6 @@ def parse_number(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 date and time with an offset, so that the session's time zone has no bearing."""
-    spelled_out = F.regexp_replace(text, INSTANT_PATTERN, "$1-$2-$3T$4:$5:$6.$7$8")
+    spelled_out = F.regexp_replace(text, INSTANT_PATTERN, "$1-$3-$4T$5:$7:$8.$9$10")
     with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
     return F.when(text.rlike(INSTANT_PATTERN), with_seconds.try_cast("timestamp"))

@@ -49,6 +49,7 @@ def test_a_folder_of_logs_keeps_line_numbers_and_may_be_absent(spark, tmp_path):
 def test_timestamps_need_an_offset_in_any_iso_spelling(spark):
     valid = ["2023-01-01T18:00Z", "2023-01-01T19:00:00+01", "20230101T123000-0530", "2023-01-01T18:00:00,000+00:00"]
     invalid = ["2023-01-01T18:00:00", "2023-01-01", "2023-01-01T25:00:00Z", "2023-01-01T18:00:00 UTC", 1672596000]
+    invalid += ["2023-0101T18:00:00Z", "202301-01T18:00:00Z", "2023-01-01T18:0000Z", "2023-01-01T1800:00Z"]
     lines = [(1, at, json.dumps({"timestamp": stamp, "event": "A"})) for at, stamp in enumerate(valid + invalid)]
     events = by_key(parse_events(table(spark, "audit_log_lines", lines)), "line_no")
     instant = datetime.datetime(2023, 1, 1, 18, tzinfo=datetime.timezone.utc)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Weekdays count from 0 on Monday.
 DELIVERY_DAYS = {"Mon": 0, "Wed": 2, "Sat": 5}
 WEEKEND_DAYS = {"Sat": 5, "Sun": 6}
+# The refresh runs at this hour, in UTC, on the evening before each delivery.
+REFRESH_HOUR = 18
 
 
 def weekday_inputs(day_of_week: Column) -> dict[str, Column]:

@@ -3,19 +3,23 @@
 import datetime
 import logging
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import RunStopped, ShelfcastError
-from shelfcast.functions.calendar import DELIVERY_DAYS
+from shelfcast.functions.calendar import DELIVERY_DAYS, REFRESH_HOUR
+from shelfcast.functions.parsing import is_unreadable_day
 from shelfcast.jobs import gates
 from shelfcast.jobs.governance import bias_figures, scan_figures
 from shelfcast.jobs.publish import FAIL, item_day_table, validate_and_report
-from shelfcast.operators.cleaning import WRONG_SIGN, clean_transactions
+from shelfcast.operators.cleaning import WRONG_SIGN, attach_item_details, drop_copies, standardise
 from shelfcast.operators.demand import as_item_days, day_totals
 from shelfcast.operators.governance import representation_shift
 from shelfcast.operators.quality import QualityBounds
 from shelfcast.sources.audit_log import AuditTrail
+from shelfcast.sources.pinning import pin_records, pinned_records
 from shelfcast.sources.tables import Sources
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import PublishedTable
@@ -24,8 +28,7 @@ from shelfcast.storage.scratch import summary_frame
 log = logging.getLogger(__name__)
 
 # The evening before each delivery, in UTC, for cron or any other scheduler.
-SCHEDULE_HOUR = 18
-SCHEDULE = f"0 {SCHEDULE_HOUR} * * SUN,TUE,FRI"
+SCHEDULE = f"0 {REFRESH_HOUR} * * SUN,TUE,FRI"
 
 # The stages in order, by the event that closes them, with the figures that the run's report shows.
 REPORTED_FIGURES = {
@@ -41,7 +44,7 @@ REPORTED_FIGURES = {
 
 def scheduled_run_id(now: datetime.datetime) -> str:
     """The run that was last due at this time. A restart before the next one is due gets the same id."""
-    day = (now.astimezone(datetime.timezone.utc) - datetime.timedelta(hours=SCHEDULE_HOUR)).date()
+    day = (now.astimezone(datetime.timezone.utc) - datetime.timedelta(hours=REFRESH_HOUR)).date()
     while (day.weekday() + 1) % 7 not in DELIVERY_DAYS.values():
         day -= datetime.timedelta(days=1)
     return f"refresh-{day}"
@@ -52,6 +55,9 @@ class Refresh:
 
     A stage is finished when its event is in the audit trail, and its output is stored before that. So the
     trail is also the restart point, and no event is ever written twice.
+
+    The first stage pins the run's input, and all later stages work on that. What arrives meanwhile is left
+    to the next run; if it cannot be told from the pinned rows, a resumed run stops instead of mixing the two.
     """
 
     def __init__(
@@ -63,6 +69,7 @@ class Refresh:
         self.run_id = run_id or scheduled_run_id(datetime.datetime.now(datetime.timezone.utc))
         self.trail = AuditTrail.of_run(self.output, self.run_id)
         self._cleaned = PublishedTable(self.output / "runs" / self.run_id / "cleaned_transactions")
+        self._item_master = PublishedTable(self.output / "runs" / self.run_id / "item_master")
         self._item_days = item_day_table(self.output)
         self._finished: dict[str, dict] = {}
 
@@ -89,26 +96,27 @@ class Refresh:
     def _start(self) -> dict:
         started = gates.count_sources(self.sources)
         gates.require_rows(started)
-        return started
+        self._item_master.publish(self.sources.item_master)
+        self._till_records, pin = pin_records(self.sources.till_records)
+        return {**started, "input": pin}
 
     def _clean(self) -> dict:
-        started = self._finished["RUN_STARTED"]
-        gates.require_readable_dates(started)
-        gates.require_row_preserving_join(self.sources.item_master)
-        cleaned = self._cleaned.publish(clean_transactions(self.sources.till_records, self.sources.item_master))
+        item_master = self._item_master.read()
+        gates.require_row_preserving_join(item_master)
+        distinct = drop_copies(self._till_records).withColumn("unreadable_date", is_unreadable_day(F.col("sale_date")))
+        cleaned = self._cleaned.publish(attach_item_details(standardise(distinct), item_master))
+        gates.require_readable_dates({"unreadable_dates": cleaned.where("unreadable_date").count()})
         counted = cleaned.selectExpr("*", "1 AS records", f"CAST({WRONG_SIGN} AS int) AS wrong_signs")
-        cleaning = gates.count_cleaned(counted, started["transaction_records"])
+        cleaning = gates.count_cleaned(counted, self._finished["RUN_STARTED"]["transaction_records"])
         gates.require_right_signs(cleaning)
         return cleaning
 
     def _aggregate(self) -> dict:
-        candidate = self._item_days.stage(as_item_days(day_totals(self._cleaned.read()), self.sources.item_master))
-        written = gates.require_one_row_per_item_day(self._item_days.read(candidate))
-        return {
-            "item_day_records": written["item_day_rows"],
-            "negative_net_demand_flagged": written["negative_item_days"],
-            "candidate": candidate,
-        }
+        candidate = self._item_days.stage(as_item_days(day_totals(self._cleaned.read()), self._item_master.read()))
+        written = self._item_days.read(candidate).selectExpr(
+            "count(*) AS item_day_records", "count_if(negative_net_demand_flag) AS negative_net_demand_flagged"
+        )
+        return {**written.first().asDict(), "candidate": candidate}
 
     def _validate(self) -> dict:
         return validate_and_report(self._item_days.read(self._candidate), self.output.path, self.bounds)["summary"]
@@ -118,12 +126,16 @@ class Refresh:
         return {"path": self._item_days.folder.path, "records": self._item_days.read().count()}
 
     def _govern(self) -> dict:
-        shifts = representation_shift(self.sources.till_records, self._cleaned.read(), self.sources.item_master)
+        shifts = representation_shift(self._till_records, self._cleaned.read(), self._item_master.read())
         return bias_figures(shifts)
 
     def _scan(self) -> dict:
         return scan_figures(self._item_days.read(self._candidate).columns)
 
+    @cached_property
+    def _till_records(self) -> DataFrame:
+        return pinned_records(self.sources.till_records, self._finished["RUN_STARTED"].get("input"))
+
     @property
     def _candidate(self) -> str:
         return self._finished["TRANSFORMATION_COMPLETED"]["candidate"]

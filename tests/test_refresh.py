@@ -14,7 +14,7 @@ from shelfcast.operators.quality import QualityBounds, validate
 from shelfcast.sources.audit_log import read_log_lines
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import PublishedTable
-from tests.building import by_key, day, frame, sale, sources
+from tests.building import ARRIVAL, by_key, day, frame, sale, sources
 
 BOUNDS = QualityBounds(min_rows=1)
 GOOD_SALES = [sale(1), sale(1), sale(2, 2.0), sale(3, 4.0)]
@@ -71,6 +71,39 @@ def test_a_restart_resumes_after_the_last_finished_stage(spark, output, monkeypa
     assert published_kg(spark, output) == 7.0
 
 
+def interrupt_after_the_first_stage(spark, output, monkeypatch) -> None:
+    def fail(_) -> None:
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Refresh, "_clean", fail)
+        Refresh(sources(spark, GOOD_SALES), output, "run", BOUNDS).run()
+
+
+def test_a_resumed_run_leaves_later_arrivals_and_changed_items_to_the_next(spark, output, monkeypatch):
+    undisturbed = Refresh(sources(spark, GOOD_SALES), f"{output}/other", "run", BOUNDS)
+    undisturbed.run()
+    interrupt_after_the_first_stage(spark, output, monkeypatch)
+
+    later = ARRIVAL + datetime.timedelta(microseconds=1)
+    grown = sources(spark, [*GOOD_SALES, sale(kg=50.0, arrival=later), sale(date="03/01/2022", arrival=later)])
+    resumed = Refresh(grown._replace(item_master=grown.item_master.where("item_code = 1")), output, "run", BOUNDS)
+    resumed.run()
+    assert resumed.report().collect() == undisturbed.report().collect()
+    assert published_kg(spark, output) == 7.0
+    with pytest.raises(RunStopped, match="bad_date"):
+        Refresh(grown, output, "next run", BOUNDS).run()
+
+
+@pytest.mark.parametrize("sales", [[*GOOD_SALES, sale(date="03/01/2022")], [*GOOD_SALES[:-1], sale(3, 40.0)]])
+def test_a_resumed_run_stops_if_its_own_rows_have_changed(spark, output, monkeypatch, sales):
+    interrupt_after_the_first_stage(spark, output, monkeypatch)
+    resumed = Refresh(sources(spark, sales), output, "run", BOUNDS)
+    with pytest.raises(RunStopped, match="source_changed"):
+        resumed.run()
+    assert events(resumed) == ["RUN_STARTED"] and published_kg(spark, output) == 99.0
+
+
 @pytest.mark.parametrize(
     ("sales", "reason", "steps"),
     [

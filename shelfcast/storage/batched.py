@@ -6,32 +6,32 @@ partition. Until that entry exists the batch hasn't happened, so it can simply b
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.storage.location import Journal, Location, unique_name, utc_now
-from shelfcast.storage.scratch import summary_frame
+from shelfcast.storage.scratch import broadcast_if_small, materialize, summary_frame
 
-MAX_FOLDERS_PER_PARTITION = 64
+MAX_FOLDERS_PER_PARTITION = 16
 UNPARTITIONED = "0"
 
 
 class TableLayout(NamedTuple):
-    """A table's DDL schema, and SQL for its partition number. Partitions must be few, such as months."""
+    """A table's DDL schema, and SQL for its partition number. Partitions must be few, such as months.
+
+    Files are sorted by the column `day`, so that a lookup skips the other days of a partition. If batches
+    append changes to existing rows, `merge` folds these into one row per key.
+    """
 
     schema: str
     partition: str = UNPARTITIONED
-
-
-class Written(NamedTuple):
-    """The rows that a batch wrote to a table, as read back, and the partitions they fell into."""
-
-    rows: DataFrame
-    partitions: list[str]
+    day: str | None = None
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 class BatchedTables:
@@ -41,13 +41,11 @@ class BatchedTables:
         self._folder = folder
         self._layouts = layouts
         self._journal = Journal(folder / "_batches")
-        self._commits = len(self._journal)
-        latest = self._journal.read(self._commits) if self._commits else {"batch": None, "tables": {}}
-        self._last_batch: int | None = latest["batch"]
-        self._parts: dict[str, dict[str, list[str]]] = {name: {} for name in layouts} | latest["tables"]
+        _, self._last_batch, self._committed = self._latest()
+        self._parts = set(self._committed)
 
     def applied_batches(self) -> list[int]:
-        return [entry["batch"] for entry in self._journal.entries()]
+        return list(dict.fromkeys(entry["batch"] for entry in self._journal.entries()))
 
     def is_applied(self, batch: int) -> bool:
         """Batches come in rising order. A lower number that was never applied is an error, not a repeat."""
@@ -57,54 +55,100 @@ class BatchedTables:
             return True
         raise ShelfcastError(f"batch {batch} cannot follow batch {self._last_batch}")
 
-    def commit(self, batch: int) -> None:
-        """Make the changes visible. Fails if another writer has committed since these tables were opened."""
-        self._journal.write(self._commits + 1, {"batch": batch, "applied_at": utc_now(), "tables": self._parts})
-        self._commits += 1
-        self._last_batch = batch
-
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        parts = self._parts[table]
-        wanted = parts if partitions is None else partitions
-        return self._open(table, [path for partition in wanted for path in parts.get(partition, [])])
-
-    def append(self, table: str, rows: DataFrame) -> Written:
-        """Add rows. A partition that has gathered too many folders is rewritten as one."""
-        written, parts = self._write(table, rows), self._parts[table]
-        for partition, path in written.items():
-            parts.setdefault(partition, []).append(path)
-        if crowded := [partition for partition in written if len(parts[partition]) > MAX_FOLDERS_PER_PARTITION]:
-            self.replace_partitions(table, self.read(table, crowded))
-        return Written(self._open(table, written.values()), list(written))
-
-    def replace_partitions(self, table: str, rows: DataFrame) -> Written:
-        """Replace the partitions in which `rows` has rows, and keep all others."""
-        written = self._write(table, rows)
-        self._parts[table].update({partition: [path] for partition, path in written.items()})
-        return Written(self._open(table, written.values()), list(written))
-
-    def unseen(self, table: str, rows: DataFrame, key: Collection[str]) -> DataFrame:
-        """The rows whose key isn't stored yet. Nulls are equal, and only the rows' own partitions are read."""
-        if not self._parts[table]:
-            return rows
-        partitions = rows.selectExpr(self._layouts[table].partition).distinct().collect()
-        stored = self.read(table, [str(partition) for (partition,) in partitions])
-        return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-
-    def _write(self, table: str, rows: DataFrame) -> dict[str, str]:
-        relative = f"{table}/{unique_name('batch')}"
+    def commit(self, batch: int | None) -> None:
+        """Make the changes visible. A batch and a compaction may overtake each other; two of a kind may not."""
+        commits, last_batch, current = self._latest()
+        retired = self._committed - self._parts
+        if (batch is not None and last_batch != self._last_batch) or not retired <= current:
+            raise FileExistsError(f"another writer has committed to {self._folder.path}")
+        parts, tables = (current - retired) | (self._parts - self._committed), {}
+        for part in sorted(parts):
+            tables.setdefault(part.table, {}).setdefault(part.partition, []).append(part.path)
+        batch = last_batch if batch is None else batch
+        self._journal.write(commits + 1, {"batch": batch, "applied_at": utc_now(), "tables": tables})
+        self._last_batch, self._committed, self._parts = batch, parts, set(parts)
+
+    def read(self, table: str) -> DataFrame:
+        return self._layouts[table].merge(self._open(table, self._paths(table)))
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as read back."""
+        layout, relative = self._layouts[table], f"{table}/{unique_name('batch')}"
         target = self._folder / relative
-        partition = self._layouts[table].partition
-        rows = rows.withColumn("part", F.expr(partition))
-        if partition != UNPARTITIONED:
+        rows = rows.withColumn("part", F.expr(layout.partition))
+        if layout.day:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", "part")
+            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", layout.day)
         rows.write.partitionBy("part").parquet(target.path)
         names = (name for name in target.children() if name.startswith("part="))
-        return {name.removeprefix("part="): f"{relative}/{name}" for name in names}
+        written = [_Part(table, name.removeprefix("part="), f"{relative}/{name}") for name in names]
+        self._parts.update(written)
+        return self._open(table, [part.path for part in written])
+
+    def matching(self, table: str, rows: DataFrame, key: Collection[str]) -> DataFrame:
+        """The table's rows whose key occurs in the stored frame `rows`. Nulls are equal.
+
+        Only the days of `rows` are read. While `rows` is small its keys go to the files, and no other row moves.
+        """
+        layout = self._layouts[table]
+        if layout.day and self._paths(table):
+            touched = dict(rows.selectExpr(layout.day, f"CAST({layout.partition} AS string)").distinct().collect())
+            stored = self._open(table, self._paths(table, set(touched.values())))
+            stored = stored.where(F.col(layout.day).isin(list(touched)) | F.isnull(layout.day))
+        else:
+            stored = self._open(table, self._paths(table))
+        keys = broadcast_if_small(rows.select(*key))
+        return layout.merge(stored.join(keys, _same_key(stored, keys, key), "left_semi"))
+
+    def unseen(self, table: str, rows: DataFrame, key: Collection[str]) -> DataFrame:
+        """The rows whose key isn't stored yet."""
+        if not self._paths(table):
+            return rows
+        rows = materialize(rows)
+        seen = materialize(self.matching(table, rows, key).select(*key))
+        return rows.join(broadcast_if_small(seen), _same_key(rows, seen, key), "left_anti")
+
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Rewrite each partition that has gathered more folders than that as one, and commit."""
+        for table, layout in self._layouts.items():
+            folders = Counter(part.partition for part in self._parts if part.table == table)
+            if crowded := self._paths(table, {partition for partition in folders if folders[partition] > max_folders}):
+                self._parts = {part for part in self._parts if part.path not in crowded}
+                self.append(table, layout.merge(self._open(table, crowded)))
+        if self._parts != self._committed:
+            self.commit(None)
+
+    def superseded(self) -> list[str]:
+        """The folders that were once part of a table and no longer are. A folder's age says nothing about that."""
+        states = [_parts_in(entry) for entry in self._journal.entries()]
+        return sorted({(self._folder / part.path).path for state in states for part in state - states[-1]})
+
+    def _latest(self) -> tuple[int, int | None, set[_Part]]:
+        commits = len(self._journal)
+        entry = self._journal.read(commits) if commits else {"batch": None, "tables": {}}
+        return commits, entry["batch"], _parts_in(entry)
+
+    def _paths(self, table: str, partitions: Collection[str] | None = None) -> set[str]:
+        own = (part for part in self._parts if part.table == table)
+        return {part.path for part in own if partitions is None or part.partition in partitions}
 
     def _open(self, table: str, paths: Collection[str]) -> DataFrame:
         spark, schema = self._folder.spark, self._layouts[table].schema
         if not paths:
             return summary_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(*((self._folder / path).path for path in paths))
+        return spark.read.schema(schema).parquet(*((self._folder / path).path for path in sorted(paths)))
+
+
+class _Part(NamedTuple):
+    table: str
+    partition: str
+    path: str
+
+
+def _parts_in(entry: dict) -> set[_Part]:
+    listed = ((table, *item) for table, partitions in entry["tables"].items() for item in partitions.items())
+    return {_Part(table, partition, path) for table, partition, paths in listed for path in paths}
+
+
+def _same_key(left: DataFrame, right: DataFrame, key: Collection[str]) -> list[Column]:
+    return [left[name].eqNullSafe(right[name]) for name in key]

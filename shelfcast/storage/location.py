@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
+from bisect import bisect_left
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -47,12 +48,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def count_children(self, glob: str) -> int:
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return 0
-        return len(file_system.listStatus(path, getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)))
-
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)
@@ -94,7 +89,12 @@ class Journal:
     suffix: str = ".json"
 
     def __len__(self) -> int:
-        return self.folder.count_children(f"*{self.suffix}")
+        """Entries are numbered without gaps, so the last is found by doubling and halving, without a listing."""
+        absent = 1
+        while self._file(absent).exists():
+            absent *= 2
+        unknown = range(absent // 2 + 1, absent)
+        return absent // 2 + bisect_left(unknown, True, key=lambda number: not self._file(number).exists())
 
     def write(self, number: int, entry: dict) -> None:
         """Create the entry with this number, counted from 1. Raises `FileExistsError` if it is taken."""

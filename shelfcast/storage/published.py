@@ -42,6 +42,10 @@ class PublishedTable:
         entry = self._journal.latest()
         return entry and entry["version"]
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier published versions. Staged candidates, which a run may still need, are not listed."""
+        return _earlier_versions(self.folder, self._journal)
+
     def read(self, version: str | None = None) -> DataFrame:
         version = version or self.current_version()
         if version is None:
@@ -81,12 +85,21 @@ class Bundle:
             raise MissingArtifact(f"no bundle has been written to {self.folder.path}")
         return manifest
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions. One that is still being written is not listed."""
+        return _earlier_versions(self.folder, self._journal)
+
     def read(self, name: str) -> DataFrame:
         manifest = self.manifest()
         if name not in manifest["tables"]:
             raise MissingArtifact(f"{self.folder.path} has no table {name!r}, only {list(manifest['tables'])}")
         return self._open(manifest, name)
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table of one and the same version, even while another is being published."""
+        manifest = self.manifest()
+        return {name: self._open(manifest, name) for name in manifest["tables"]}
+
     def _open(self, manifest: dict, name: str) -> DataFrame:
         schema = StructType.fromJson(manifest["tables"][name]["schema"])
         return self.folder.spark.read.schema(schema).parquet((self.folder / manifest["version"] / name).path)
@@ -100,3 +113,8 @@ def read_stored(location: Location) -> DataFrame:
     """The current version of a published table, or the plain Parquet data at this path."""
     table = PublishedTable(location)
     return table.read() if table.current_version() else location.spark.read.parquet(location.path)
+
+
+def _earlier_versions(folder: Location, journal: Journal) -> list[str]:
+    versions = [entry["version"] for entry in journal.entries()]
+    return [(folder / version).path for version in dict.fromkeys(versions) if version != versions[-1]]

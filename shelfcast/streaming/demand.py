@@ -1,7 +1,5 @@
 """Keeping item-day demand current by merging new and late transactions instead of rebuilding it."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,30 +11,34 @@ from shelfcast.sources.schemas import TRANSACTION_COLUMNS, as_ddl
 from shelfcast.storage.batched import BatchedTables, TableLayout
 from shelfcast.streaming.maintained import MaintainedTables
 
-DAY_MONTH = "year(date) * 100 + month(date)"
-
-
-class Restated(NamedTuple):
-    """The day totals of the `months` that a batch touched, before and after it."""
 
-    before: DataFrame
-    after: DataFrame
-    months: list[str]
+def add_up(changes: DataFrame) -> DataFrame:
+    """One row per item-day, from what each batch added to it."""
+    return changes.groupBy(*ITEM_DAY_KEY).agg(
+        *(F.sum(total).alias(total) for total in ADDITIVE_TOTALS),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )
 
 
 class DemandStore(MaintainedTables):
     """An item-day table fed with raw till records, and the distinct transactions behind it.
 
-    Both are partitioned by month of sale, and a copy has the same sale date as its original. So a batch
-    reads and rewrites only its own months, yet no row is too late to count and no copy too late to be caught.
+    A copy has the same sale date as its original, so a batch looks for copies only on its own days. It then
+    writes what it adds to each item-day, and rewrites nothing. No row is too late to count, and no copy too
+    late to be caught.
     """
 
     layouts = {
-        "transactions": TableLayout(as_ddl(TRANSACTION_COLUMNS), "CAST(replace(left(sale_date, 7), '-') AS int)"),
+        "transactions": TableLayout(
+            as_ddl(TRANSACTION_COLUMNS), partition="CAST(replace(left(sale_date, 7), '-') AS int)", day="sale_date"
+        ),
         "item_days": TableLayout(
             "date date, item_code string, quantity_sum double, transaction_count bigint,"
             " price_sum double, price_count bigint, first_batch int, last_batch int",
-            DAY_MONTH,
+            partition="year(date) * 100 + month(date)",
+            day="date",
+            merge=add_up,
         ),
     }
 
@@ -67,19 +69,9 @@ class CsvDemandStore(DemandStore):
         return self.tables().read("held_back")
 
 
-def merge_transactions(tables: BatchedTables, till_records: DataFrame, batch: int) -> Restated:
-    """Store the transactions not seen before, insert their new item-days and update the others."""
+def merge_transactions(tables: BatchedTables, till_records: DataFrame, batch: int) -> DataFrame:
+    """Store the transactions not seen before and what they add to their item-days, and return those additions."""
     countable = till_records.where(parse_day(F.col("sale_date")).isNotNull() & F.col("item_code").isNotNull())
     fresh = tables.append("transactions", tables.unseen("transactions", drop_copies(countable), TRANSACTION_COLUMNS))
-    added = day_totals(standardise(fresh.rows)).selectExpr("*", f"{batch} AS first_batch", f"{batch} AS last_batch")
-    before = tables.read("item_days", fresh.partitions)
-    merged = (
-        before.unionByName(added)
-        .groupBy(*ITEM_DAY_KEY)
-        .agg(
-            *(F.sum(total).alias(total) for total in ADDITIVE_TOTALS),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )
-    return Restated(before, tables.replace_partitions("item_days", merged).rows, fresh.partitions)
+    added = day_totals(standardise(fresh)).selectExpr("*", f"{batch} AS first_batch", f"{batch} AS last_batch")
+    return tables.append("item_days", added)

@@ -4,29 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import GRAMS_PER_KG, sum_grams
-from shelfcast.operators.demand import with_demand
+from shelfcast.operators.demand import ITEM_DAY_KEY, with_demand
 from shelfcast.operators.features import NUMERIC_INPUTS, TARGET
 from shelfcast.operators.forward import RECENT_DAY_COLUMNS, item_histories, with_next_delivery_inputs
 from shelfcast.operators.stacking import stack
 from shelfcast.storage.batched import BatchedTables, TableLayout
-from shelfcast.streaming.demand import DAY_MONTH, DemandStore, Restated, merge_transactions
+from shelfcast.storage.scratch import materialize
+from shelfcast.streaming.demand import DemandStore, add_up, merge_transactions
+
+
+def latest_versions(histories: DataFrame) -> DataFrame:
+    """Each item's row from the last batch that touched it."""
+    latest = F.max_by(F.struct(*histories.columns), F.coalesce("batch", F.lit(-1)))
+    return histories.groupBy("item_code").agg(latest.alias("latest")).select("latest.*")
 
 
 class ForwardFeatureStore(DemandStore):
-    """A `DemandStore` that also keeps one row per item: its totals and its latest days."""
+    """A `DemandStore` that also keeps each item's totals and latest days. A batch writes only its own items."""
 
     layouts = {
         **DemandStore.layouts,
         "items": TableLayout(
             "item_code string, last_known_date date, n_history_rows bigint, total_kg double,"
-            f" recent array<struct<date: date, {TARGET}: double, avg_selling_price: double>>"
+            f" recent array<struct<date: date, {TARGET}: double, avg_selling_price: double>>, batch int",
+            merge=latest_versions,
         ),
     }
 
     def update(self, tables: BatchedTables, rows: DataFrame, batch: int) -> None:
-        restated = merge_transactions(tables, rows, batch)
-        if restated.months:
-            tables.replace_partitions("items", _restate_histories(tables.read("items"), restated))
+        committed = self.tables()
+        added = merge_transactions(tables, rows, batch)
+        if not added.isEmpty():
+            before = materialize(committed.matching("item_days", added, ITEM_DAY_KEY))
+            histories = materialize(committed.matching("items", added, ["item_code"]))
+            restated = _restate_histories(histories, before, add_up(before.unionByName(added)))
+            tables.append("items", restated.withColumn("batch", F.lit(batch)))
 
     def features(self) -> DataFrame:
         """Each item's next delivery day and the numeric model inputs for it."""
@@ -34,15 +46,13 @@ class ForwardFeatureStore(DemandStore):
         return features.select("item_code", "last_known_date", "n_history_rows", "forecast_date", *NUMERIC_INPUTS)
 
 
-def _restate_histories(histories: DataFrame, restated: Restated) -> DataFrame:
-    """Swap the restated months into the item histories, without reading any other month.
+def _restate_histories(histories: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Swap the touched day totals, as they were and as they are, into the item histories. No other day is read.
 
     Days are added or changed but never removed, so a day that has left `recent` cannot return to it.
     """
-    before, after = (with_demand(days).select("item_code", *RECENT_DAY_COLUMNS) for days in restated[:2])
-    untouched = histories.selectExpr("item_code", "inline(recent)").where(
-        f"{DAY_MONTH} NOT IN ({', '.join(restated.months)})"
-    )
+    before, after = (with_demand(days).select("item_code", *RECENT_DAY_COLUMNS) for days in (before, after))
+    untouched = histories.selectExpr("item_code", "inline(recent)").join(before, list(ITEM_DAY_KEY), "left_anti")
     latest = item_histories(stack([untouched, after])).select("item_code", "last_known_date", "recent")
     changes = [
         histories.selectExpr("item_code", "n_history_rows AS days", "total_kg AS kg"),

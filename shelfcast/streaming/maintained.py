@@ -2,7 +2,7 @@
 
 Copies and corrections can arrive months apart, so a watermark would lose data and Spark's state store
 would grow without end. The streams here keep no state of their own. What they must remember is in their
-output tables, of which each micro-batch reads only the partitions that it touches.
+output tables, in which each micro-batch looks up only its own keys, and to which it only appends.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.storage.batched import BatchedTables, TableLayout
+from shelfcast.storage.batched import MAX_FOLDERS_PER_PARTITION, BatchedTables, TableLayout
 from shelfcast.storage.location import Location
 
 
@@ -34,6 +34,10 @@ class MaintainedTables(ABC):
             self.update(tables, rows, batch)
             tables.commit(batch)
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> None:
+        """Merge the many small folders that batches leave. Run it now and then; the stream need not stop."""
+        self.tables().compact(max_folders)
+
     def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume a stream. Without an `interval` such as '5 minutes' it stops when it has caught up."""
         progress = self.folder / "_stream"

@@ -1,25 +1,28 @@
 """Answering forecast requests as they arrive, each exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.forecast import FinalModel
 from shelfcast.storage.batched import BatchedTables, TableLayout
 from shelfcast.streaming.maintained import MaintainedTables
 
-SECONDS_PER_PARTITION = 30 * 24 * 3600
+REQUEST_DAY = "unix_seconds(requested_at) DIV 86400"
+DAYS_PER_PARTITION = 30
 
 
 class AnswerStore(MaintainedTables):
     """The responses and rejections of a model that is fixed when the store is opened.
 
-    A retried request keeps its `requested_at`, so earlier answers are looked up only around that time.
+    A retried request keeps its `requested_at`, so earlier answers are looked up only on that day.
     """
 
     layouts = {
         "answers": TableLayout(
             "request_id bigint, status string, forecast_date date, predicted_demand_kg double,"
-            " requested_at timestamp, model_version string",
-            f"unix_seconds(requested_at) DIV {SECONDS_PER_PARTITION}",
+            " requested_at timestamp, model_version string, request_day bigint",
+            partition=f"request_day DIV {DAYS_PER_PARTITION}",
+            day="request_day",
         )
     }
 
@@ -28,7 +31,9 @@ class AnswerStore(MaintainedTables):
         self.model = model
 
     def update(self, tables: BatchedTables, rows: DataFrame, batch: int) -> None:
-        tables.append("answers", self.model.answer(tables.unseen("answers", rows.distinct(), ["request_id"])))
+        day = {"request_day": F.expr(REQUEST_DAY)}
+        unanswered = tables.unseen("answers", rows.distinct().withColumns(day), ["request_id"])
+        tables.append("answers", self.model.answer(unanswered).withColumns(day))
 
     def answers(self) -> DataFrame:
-        return self.tables().read("answers")
+        return self.tables().read("answers").drop("request_day")

@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast.errors import MissingArtifact, ShelfcastError
 from shelfcast.storage import scratch
-from shelfcast.storage.location import Location
+from shelfcast.storage.location import Journal, Location
 from shelfcast.storage.published import Bundle, PublishedTable, read_stored
 
 
@@ -44,6 +44,17 @@ def test_readers_see_a_version_only_once_it_is_promoted(spark, tmp_path):
     assert read_stored(table.folder).count() == 1
     table.promote(version)
     assert (read_stored(table.folder).count(), first.count()) == (2, 1)
+    table.stage(spark.range(3))
+    (superseded,) = table.superseded()
+    assert superseded in first.inputFiles()[0]
+
+
+def test_a_journal_finds_its_end_at_every_length(spark, tmp_path):
+    journal = Journal(Location(spark, str(tmp_path)))
+    for number in range(19):
+        assert len(journal) == number
+        journal.append({"number": number})
+    assert journal.latest() == {"number": 18}
 
 
 def test_a_bundle_is_replaced_whole_or_not_at_all(spark, tmp_path):

@@ -1,14 +1,17 @@
 """However a stream is ordered, cut and interrupted, it must end at the result of the batch query."""
 
+import itertools
+
 import pytest
 
 from shelfcast.errors import ShelfcastError
 from shelfcast.plans.statements import statement
 from shelfcast.sources.tables import read_table
-from shelfcast.storage import batched
+from shelfcast.storage import scratch
+from shelfcast.storage.location import unique_name
 from shelfcast.streaming.demand import CsvDemandStore, DemandStore
 from shelfcast.streaming.features import ForwardFeatureStore
-from tests.building import item_master, records, sale, table
+from tests.building import by_key, day, item_master, records, sale, table
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import stream_with_a_crash
 
@@ -31,32 +34,81 @@ def test_delivered_files(spark, awkward_dir, tmp_path, monkeypatch):
     assert store.held_back().select("file_id").distinct().count() == counts["files_received"] - counts["files_loaded"]
 
 
-def test_a_batch_rewrites_only_its_own_months_and_only_once(spark, tmp_path):
+def test_a_batch_is_applied_only_once(spark, tmp_path):
     store = DemandStore(spark, str(tmp_path))
     january, february = sale(date="2022-01-03"), sale(date="2022-02-03")
     store.apply(table(spark, "till_records", [january, february]), 1)
-    files_before = set(store.tables().read("item_days").inputFiles())
 
     late = table(spark, "till_records", [february, sale(kg=-3.0, date="2022-01-03", kind="return")])
     for batch in (3, 3, 1):
         store.apply(late, batch)
     store.apply(table(spark, "till_records", []), 4)
 
-    kept = files_before & set(store.tables().read("item_days").inputFiles())
-    assert kept and all("202202" in file for file in kept)
     days = store.item_days(item_master(spark), with_batches=True).orderBy("date")
     assert days.select("daily_demand_kg", "first_batch", "last_batch").collect() == [(-2.0, 1, 3), (1.0, 1, 1)]
     with pytest.raises(ShelfcastError, match="cannot follow"):
         store.apply(late, 2)
 
 
-def test_a_crowded_partition_is_merged_and_still_recognises_copies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batched, "MAX_FOLDERS_PER_PARTITION", 1)
-    store = DemandStore(spark, str(tmp_path))
-    for batch, kg in enumerate([1.0, 2.0, 1.0]):
-        store.apply(table(spark, "till_records", [sale(kg=kg)]), batch)
-    assert len(store.tables().read("transactions").inputFiles()) == 1
-    assert store.item_days(item_master(spark)).first().daily_demand_kg == 3.0
+def largest_shuffle(spark, work) -> int:
+    """The most rows that any one stage of `work` shuffles."""
+    context, group = spark.sparkContext, unique_name("measured")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in filter(tracker.getStageInfo, stages))
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(2**24, 45), (-1, 3 * 50 * 4)])
+def test_a_batch_costs_its_own_rows_or_days_and_rewrites_nothing(
+    spark, settings, monkeypatch, tmp_path, broadcast_bytes, most_shuffled
+):
+    history = [
+        sale(item, 1.0, str(day(offset)), f"09:00:0{second}.000")
+        for item, offset, second in itertools.product(range(50), range(150), range(4))
+    ]
+    store = ForwardFeatureStore(spark, str(tmp_path))
+    store.apply(table(spark, "till_records", history), 0)
+
+    def files() -> dict[str, set[str]]:
+        return {name: set(store.tables().read(name).inputFiles()) for name in store.layouts}
+
+    before = files()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    four_months_late, resent, new = sale(1, 5.0, str(day(28))), history[-1], sale(2, 7.0, str(day(150)))
+    batch = table(spark, "till_records", [four_months_late, resent, new])
+    assert largest_shuffle(spark, lambda: store.apply(batch, 1)) <= most_shuffled
+
+    for name, paths in files().items():
+        assert paths > before[name] and spark.read.parquet(*(paths - before[name])).count() == 2
+    inputs = by_key(store.features(), "item_code")
+    assert inputs["1"]["item_expanding_mean_demand"] == pytest.approx((150 * 4 + 5) / 150)
+    assert (inputs["2"]["lag_1"], inputs["2"]["n_history_rows"], inputs["49"]["lag_1"]) == (7.0, 151, 4.0)
+
+
+def test_compaction_keeps_results_and_copies_known_and_lists_what_is_safe_to_delete(spark, tmp_path):
+    store = ForwardFeatureStore(spark, str(tmp_path))
+    for batch, sales in enumerate([[sale(), sale(date="2021-01-04")], [sale(kg=2.0)]]):
+        store.apply(table(spark, "till_records", sales), batch)
+    assert store.tables().superseded() == []
+
+    overtaken = store.tables()
+    store.update(overtaken, table(spark, "till_records", [sale(kg=4.0)]), 2)
+    store.compact(max_folders=1)
+    assert len(store.tables().read("transactions").inputFiles()) == 2
+    overtaken.commit(2)
+
+    superseded = store.tables().superseded()
+    live = [file for name in store.layouts for file in store.tables().read(name).inputFiles()]
+    assert len(superseded) == 6 and not any(f"{folder}/" in file for folder in superseded for file in live)
+    store.apply(table(spark, "till_records", [sale(), sale(kg=4.0)]), 3)
+    assert store.item_days(item_master(spark)).orderBy("date").select("daily_demand_kg").collect() == [(1.0,), (7.0,)]
+    assert store.tables().read("items").first().total_kg == 8.0
+    assert store.tables().applied_batches() == [0, 1, 2, 3]
 
 
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):

@@ -73,7 +73,7 @@ def rolling_origin_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored split is separated in time and its lags really are past demand."""
-    split = common.split_with(spark, data_dir, TARGET, *splits.REQUIRED_INPUTS)
+    split = common.experiment_with(common.feature_table(spark, data_dir)).split
     return splits.leakage_checks(split.train, split.holdout)
 
 

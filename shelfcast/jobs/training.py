@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 
 from shelfcast.models.config import BOOSTED, FOREST, TUNING_GRID, TreeConfig
 from shelfcast.models.experiment import FINAL, NAIVE, REWEIGHTED, Experiment
-from shelfcast.models.tuning import cross_validate
+from shelfcast.models.tuning import CONCURRENT_FITS, cross_validate
 from shelfcast.operators import accuracy
 from shelfcast.operators.fairness import AFTER, BEFORE, mitigation_decision
 from shelfcast.operators.splits import leakage_checks
 from shelfcast.operators.stacking import stack_labelled
 from shelfcast.session import concurrently
-from shelfcast.storage.location import Journal, utc_now
+from shelfcast.storage.location import utc_now
 from shelfcast.storage.scratch import materialize, settle, summary_frame
 
 RESULTS_SCHEMA = (
@@ -22,18 +22,22 @@ RESULTS_SCHEMA = (
 )
 
 
-def tune(experiment: Experiment, grid: Sequence[TreeConfig] = TUNING_GRID) -> list[dict]:
+def tune(
+    experiment: Experiment, grid: Sequence[TreeConfig] = TUNING_GRID, concurrent_fits: int = CONCURRENT_FITS
+) -> list[dict]:
     """Cross-validate every configuration on the training rows, and append each to the experiment log."""
-    results = cross_validate(experiment.split.train, grid, experiment.store)
-    log = Journal(experiment.folder / "experiment_log")
+    results = cross_validate(experiment.split.train, grid, experiment.store, concurrent_fits)
     for config, result in zip(grid, results):
-        log.append({"logged_at": utc_now(), "parameters": asdict(config), **result})
+        experiment.log.append({"logged_at": utc_now(), "kind": "trial", "parameters": asdict(config), **result})
     return results
 
 
-def train(experiment: Experiment, grid: Sequence[TreeConfig] = TUNING_GRID) -> DataFrame:
+def train(
+    experiment: Experiment, grid: Sequence[TreeConfig] = TUNING_GRID, concurrent_fits: int = CONCURRENT_FITS
+) -> DataFrame:
     """Tune, then `fit` each family's winner."""
-    winners = {result["config"]: result["cv_rmse_mean"] for result in tune(experiment, grid) if result["is_best"]}
+    results = tune(experiment, grid, concurrent_fits)
+    winners = {result["config"]: result["cv_rmse_mean"] for result in results if result["is_best"]}
     return fit(experiment, [config for config in grid if config.name in winners], winners)
 
 
@@ -70,7 +74,7 @@ def evaluate(experiment: Experiment) -> dict[str, DataFrame]:
         "model_selection": accuracy.best_model_by_criterion(scores),
         "leakage_checks": leakage_checks(split.train, split.holdout, experiment.record(BOOSTED)["inputs"]),
     }
-    return experiment.report("evaluation").publish(tables)
+    return experiment.report("evaluation").publish(tables, model_version=experiment.record(BOOSTED)["version"])
 
 
 def mitigate(experiment: Experiment) -> dict[str, DataFrame]:
@@ -84,7 +88,8 @@ def mitigate(experiment: Experiment) -> dict[str, DataFrame]:
     scores = _scores_by_scope(experiment, predictions, "stage")
     decision = mitigation_decision(scores)
     chosen = stages[decision.where("chosen").first().stage]
-    report = experiment.report("mitigation").publish({"decision": decision, "scores": scores}, final_model=chosen)
+    tables = {"decision": decision, "scores": scores}
+    report = experiment.report("mitigation").publish(tables, final_model=chosen, model_version=original["version"])
     experiment.register(FINAL, experiment.record(chosen))
     return report
 

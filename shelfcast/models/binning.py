@@ -1,7 +1,7 @@
 """How the trees see the model inputs.
 
 Left alone, MLlib bins each input by quantiles, which puts a best seller into one bin with every other
-large item. Quantities are therefore binned beforehand on a logarithmic scale, in steps of about a tenth.
+large item. Quantities are therefore put on a logarithmic scale beforehand, in steps of about one per cent.
 The scale is fixed, so it learns nothing from the data, and it hides the last-digit noise of distributed
 sums, so the same history always gives the same model. A missing value gets a bin of its own.
 """
@@ -11,22 +11,33 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.features import DEMAND_INPUTS, MODEL_INPUTS, PRICE_INPUTS
 
-STEPS_PER_LOG_UNIT = 10
-PRICE_CHANGE_MAGNIFICATION = 4
-DAYS_PER_BIN = 4
-MISSING_BIN = -10_000
+STEPS_PER_LOG_UNIT = 100
+MISSING_BIN = -100_000
+QUANTITIES = (*DEMAND_INPUTS, *PRICE_INPUTS)
+FINELY_BINNED = (*QUANTITIES, "day_of_year")
+
+
+def input_encoding() -> list[str]:
+    """The SQL behind each element of the feature vector. It is saved with a model, which is valid only with it."""
+    return [f"coalesce(CAST({_bin(name)} AS double), {MISSING_BIN})" for name in MODEL_INPUTS]
 
 
 def binned_inputs() -> Column:
     """The bins of all model inputs, as an array of doubles in the order of `MODEL_INPUTS`."""
-    bins = (f"coalesce(CAST({_bin(name)} AS double), {MISSING_BIN})" for name in MODEL_INPUTS)
-    return F.expr(f"array({', '.join(bins)})")
+    return F.expr(f"array({', '.join(input_encoding())})")
+
+
+def in_runs_of(bins: Column, width: int) -> Column:
+    """`binned_inputs` with each of the fine bins moved to the middle of its run of `width` bins."""
+    return F.array(
+        *(
+            F.floor(bins[at] / width) * width + (width - 1) / 2 if name in FINELY_BINNED else bins[at]
+            for at, name in enumerate(MODEL_INPUTS)
+        )
+    )
 
 
 def _bin(name: str) -> str:
-    if name == "day_of_year":
-        return f"floor({name} / {DAYS_PER_BIN})"
-    if name not in (*DEMAND_INPUTS, *PRICE_INPUTS):
+    if name not in QUANTITIES:
         return name
-    size = f"abs({name}) * {PRICE_CHANGE_MAGNIFICATION}" if name == "price_change_pct_7" else f"abs({name})"
-    return f"try_cast(rint(signum({name}) * log1p({size}) * {STEPS_PER_LOG_UNIT}) AS int)"
+    return f"try_cast(rint(signum({name}) * log1p(abs({name})) * {STEPS_PER_LOG_UNIT}) AS int)"

@@ -12,14 +12,18 @@ from pyspark.ml.regression import (
 FOREST, BOOSTED = "random_forest", "boosted_trees"
 MODEL_CLASSES = {FOREST: RandomForestRegressionModel, BOOSTED: GBTRegressionModel}
 
-# The inputs arrive in far fewer bins. MLlib looks for them in a sample of MAX_BINS ** 2 rows, which must be
-# large enough to include the few best sellers.
-MAX_BINS = 1024
+# Room for every bin of quantities up to 25 tonnes of either sign. MLlib looks for the bins in a sample of
+# MAX_BINS ** 2 rows, which must be large enough to include the few best sellers.
+MAX_BINS = 2048
 
 
 @dataclass(frozen=True)
 class TreeConfig:
-    """Settings of one ensemble. `learning_rate` applies to boosting only."""
+    """Settings of one ensemble. `learning_rate` applies to boosting only.
+
+    A split is tried after every `split_spacing` bins of an input. Each node costs one histogram of that many
+    candidates, and a forest has up to a hundred times the nodes of a boosted model.
+    """
 
     name: str
     family: str
@@ -28,6 +32,7 @@ class TreeConfig:
     min_leaf_rows: int = 1
     learning_rate: float | None = None
     row_share: float = 1.0
+    split_spacing: int = 1
     seed: int = 42
 
     def estimator(self) -> RandomForestRegressor | GBTRegressor:
@@ -48,11 +53,11 @@ class TreeConfig:
 
 
 # The default settings of each family, and all candidates for tuning.
-DEFAULT_FOREST = TreeConfig("forest_d8", FOREST, trees=150, depth=8, min_leaf_rows=5)
+DEFAULT_FOREST = TreeConfig("forest_d8", FOREST, trees=150, depth=8, min_leaf_rows=5, split_spacing=2)
 DEFAULT_BOOSTED = TreeConfig("boosted_d4", BOOSTED, trees=150, depth=4, learning_rate=0.1, row_share=0.8)
 TUNING_GRID = (
     DEFAULT_FOREST,
-    TreeConfig("forest_d12", FOREST, trees=150, depth=12, min_leaf_rows=3),
+    TreeConfig("forest_d12", FOREST, trees=150, depth=12, min_leaf_rows=3, split_spacing=4),
     DEFAULT_BOOSTED,
     TreeConfig("boosted_d6", BOOSTED, trees=200, depth=6, learning_rate=0.05, row_share=0.8),
 )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ class Experiment:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.store = ModelStore(self._store_folder(model_store))
+        self.log = Journal(self.folder / "experiment_log")
         self._model_store = model_store
         self._data = Bundle(self.folder / "data")
         self._loaded: dict[str, Forecaster] = {}
@@ -45,7 +46,9 @@ class Experiment:
             raise ShelfcastError(f"{folder} already holds an experiment, whose models belong to its own split")
         train, holdout, cutoff = split_by_time(features.rows, holdout_days)
         tables = {"train": train, "holdout": holdout, "category_encoding": features.encoding}
-        experiment._data.publish(tables, cutoff_date=cutoff, holdout_days=holdout_days, coverage=features.coverage)
+        span = features.history.selectExpr("count(*) AS rows", "min(date) AS first_date", "max(date) AS last_date")
+        details = {"holdout_days": holdout_days, "coverage": features.coverage, "history": span.first().asDict()}
+        experiment._data.publish(tables, cutoff_date=cutoff, **details)
         return experiment
 
     @cached_property
@@ -53,6 +56,18 @@ class Experiment:
         cutoff = self._data.manifest()["cutoff_date"]
         return Split(self._data.read("train"), self._data.read("holdout"), cutoff and date.fromisoformat(cutoff))
 
+    @property
+    def holdout_period(self) -> tuple[date, date]:
+        """The first and the last day that the models have not learnt from."""
+        cutoff = self.split.cutoff_date
+        return cutoff + timedelta(1), cutoff + timedelta(self._data.manifest()["holdout_days"])
+
+    @property
+    def history_summary(self) -> dict:
+        """The `rows`, `items`, `categories`, `first_date` and `last_date` of the item-days behind the split."""
+        counts = self.encoding.selectExpr("sum(item_count) AS items", "count(*) AS categories")
+        return self._data.manifest()["history"] | counts.first().asDict()
+
     @cached_property
     def encoding(self) -> DataFrame:
         return self._data.read("category_encoding")
@@ -84,6 +99,7 @@ class Experiment:
             "category_encoding": f"data/{self._data.manifest()['version']}/category_encoding",
             "holdout_scores": measure(predictions, CORE_MEASURES).first().asDict(),
         }
+        self.log.append({"logged_at": utc_now(), "kind": "fit", **record})
         self.register(name, record)
         return record
 
@@ -107,10 +123,13 @@ class Experiment:
             raise ShelfcastError(f"the {name!r} model was fitted on other inputs: {record['inputs']}")
         version = record["version"]
         if version not in self._loaded:
-            location = self._store_folder(record["model_store"]) / version
-            self._loaded[version] = Forecaster.load(record["config"]["family"], location)
+            self._loaded[version] = Forecaster.load(record["config"]["family"], self.model_location(name))
         return self._loaded[version]
 
+    def model_location(self, name: str) -> Location:
+        record = self.record(name)
+        return self._store_folder(record["model_store"]) / record["version"]
+
     def predictions(self, name: str) -> DataFrame:
         """The written hold-out predictions of a recorded model, or those of the seasonal-naive rule."""
         if name == NAIVE:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
+import threading
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,8 +13,8 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.errors import MissingArtifact, NotEnoughData
-from shelfcast.models.binning import binned_inputs
+from shelfcast.errors import MissingArtifact, NotEnoughData, ShelfcastError
+from shelfcast.models.binning import binned_inputs, in_runs_of, input_encoding
 from shelfcast.models.config import MODEL_CLASSES, TreeConfig
 from shelfcast.operators.accuracy import measure
 from shelfcast.operators.demand import ITEM_DAY_KEY
@@ -22,6 +24,7 @@ from shelfcast.storage.scratch import checkpoint
 
 TreeModel = GBTRegressionModel | RandomForestRegressionModel
 
+ENCODING_FILE = "input_encoding.json"
 MIN_PARTITIONS = 4
 MAX_ROWS_PER_PARTITION = 1_000_000
 # Scheduling one more task costs about as much time as scanning this many rows.
@@ -38,19 +41,28 @@ class Examples:
         )
         self.count, digest = self.rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.rows.columns))).first()
         self.fingerprint = f"{self.count}:{digest}"
+        self._layout: DataFrame | None = None
+        self._layout_lock = threading.Lock()
 
     def fit(self, config: TreeConfig) -> TreeModel:
-        """MLlib samples rows by their position, so they are first laid out in a way that the data alone decides."""
         if not self.count:
             raise NotEnoughData("there are no rows to fit a model on")
-        laid_out = self.rows.repartition(self._partitions(), *ITEM_DAY_KEY).sortWithinPartitions(*ITEM_DAY_KEY)
-        return config.estimator().fit(checkpoint(_vectorised(laid_out)))
+        rows = self._laid_out().withColumn("bins", in_runs_of(F.col("bins"), config.split_spacing))
+        return config.estimator().fit(_vectorised(rows))
 
     def errors(self, model: TreeModel) -> dict:
         scored = model.transform(_vectorised(self.rows))
         predictions = scored.selectExpr("label AS actual_kg", "prediction AS predicted_kg")
         return measure(predictions, ("n", "rmse", "mae")).first().asDict()
 
+    def _laid_out(self) -> DataFrame:
+        """MLlib samples rows by position, so they are laid out as the data alone decides, once for all fits."""
+        with self._layout_lock:
+            if self._layout is None:
+                ordered = self.rows.repartition(self._partitions(), *ITEM_DAY_KEY).sortWithinPartitions(*ITEM_DAY_KEY)
+                self._layout = checkpoint(ordered.drop(*ITEM_DAY_KEY))
+            return self._layout
+
     def _partitions(self) -> int:
         """Every partition sends histograms at every tree level, so number and size of partitions grow together."""
         balanced = math.sqrt(self.count / ROWS_PER_TASK_OVERHEAD)
@@ -68,6 +80,9 @@ class Forecaster:
     def load(cls, family: str, location: Location) -> Forecaster:
         if not location.exists():
             raise MissingArtifact(f"there is no saved model at {location.path}")
+        encoding = location / ENCODING_FILE
+        if not encoding.exists() or json.loads(encoding.read_text()) != input_encoding():
+            raise ShelfcastError(f"the model at {location.path} was fitted with another input encoding; refit it")
         return cls(MODEL_CLASSES[family].load(location.path), location)
 
     @property
@@ -101,6 +116,7 @@ class ModelStore:
             return Forecaster.load(config.family, self.folder / finished["model"])
         forecaster = Forecaster(examples.fit(config), self.folder / unique_name(config.name))
         forecaster.model.save(forecaster.location.path)
+        (forecaster.location / ENCODING_FILE).create_text(json.dumps(input_encoding()))
         journal.append({"model": forecaster.version})
         return forecaster
 
@@ -112,7 +128,7 @@ class ModelStore:
         return journal.latest()
 
     def _journal(self, config: TreeConfig, *examples: Examples) -> Journal:
-        identity = " ".join([repr(config), *(rows.fingerprint for rows in examples)])
+        identity = " ".join([repr(config), *input_encoding(), *(rows.fingerprint for rows in examples)])
         return Journal(self.folder / "_finished" / hashlib.sha256(identity.encode()).hexdigest()[:32])
 
 

@@ -32,9 +32,11 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently(
+    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[R]:
     """Apply `work` to each item in its own thread, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

@@ -1,10 +1,18 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from shelfcast.jobs import forecast, training
+from shelfcast.models.experiment import Experiment
+from shelfcast.operators.features import MODEL_INPUTS, build_features
+from shelfcast.plans import common
 from shelfcast.session import build_session
+from shelfcast.storage.scratch import materialize
 from tests.awkward_data import write_awkward_tables
+from tests.building import frame
+from tests.small_models import SMALL_BOOSTED, SMALL_FOREST
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +71,33 @@ def settings(spark):
     yield change
     for key, value in previous.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def item_days(spark, awkward_dir):
+    return materialize(common.item_days(spark, awkward_dir))
+
+
+@pytest.fixture(scope="session")
+def experiment(item_days, tmp_path_factory) -> Experiment:
+    experiment = Experiment.prepare(build_features(item_days), str(tmp_path_factory.mktemp("experiment")))
+    training.fit(experiment, [SMALL_FOREST, SMALL_BOOSTED])
+    training.mitigate(experiment)
+    return experiment
+
+
+@pytest.fixture(scope="session")
+def final(experiment) -> forecast.FinalModel:
+    return forecast.FinalModel(experiment)
+
+
+@pytest.fixture(scope="session")
+def predict(spark, final):
+    """The final model's predictions for inputs that the test has worked out itself."""
+
+    def predictions(rows: list[dict]) -> np.ndarray:
+        schema = ", ".join(f"{name} double" for name in MODEL_INPUTS)
+        inputs = frame(spark, schema, ([row[name] for name in MODEL_INPUTS] for row in rows))
+        return final.forecaster.predict(inputs).toArrow()["predicted_kg"].to_numpy()
+
+    return predictions

@@ -16,58 +16,26 @@ from pyspark.sql import functions as F
 from shelfcast.cli import main
 from shelfcast.errors import MissingArtifact, RunStopped, ShelfcastError
 from shelfcast.jobs import evidence, forecast, training
-from shelfcast.models import probing
+from shelfcast.models import forecaster, probing
 from shelfcast.models.attribution import INPUT_PHRASES, Explainer
-from shelfcast.models.binning import binned_inputs
-from shelfcast.models.config import BOOSTED, DEFAULT_BOOSTED, DEFAULT_FOREST, FOREST
+from shelfcast.models.binning import QUANTITIES, binned_inputs
+from shelfcast.models.config import BOOSTED, DEFAULT_BOOSTED, FOREST, TUNING_GRID
 from shelfcast.models.experiment import FINAL, NAIVE, REWEIGHTED, Experiment
-from shelfcast.models.forecaster import Examples, ModelStore
+from shelfcast.models.forecaster import ENCODING_FILE, Examples, Forecaster, ModelStore
+from shelfcast.models.tuning import cross_validate
 from shelfcast.operators.fairness import AFTER, BEFORE, mitigation_decision
-from shelfcast.operators.features import MODEL_INPUTS, NUMERIC_INPUTS, build_features
+from shelfcast.operators.features import MODEL_INPUTS, NUMERIC_INPUTS, TARGET, build_features
 from shelfcast.operators.requests import RESPONSE_COLUMNS
 from shelfcast.operators.splits import rolling_origin_folds
-from shelfcast.plans import common
 from shelfcast.plans.statements import statement
 from shelfcast.sources.tables import read_table
-from shelfcast.storage.location import Journal, Location
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.location import Location
+from shelfcast.storage.published import Bundle
 from shelfcast.streaming.scoring import AnswerStore
 from tests.building import by_key, frame, records
 from tests.comparing import assert_same_rows, run_sql
 from tests.running import stream_with_a_crash
-
-SMALL_FOREST = replace(DEFAULT_FOREST, trees=3, depth=5)
-SMALL_BOOSTED = replace(DEFAULT_BOOSTED, trees=8, learning_rate=0.4)
-
-
-@pytest.fixture(scope="module")
-def item_days(spark, awkward_dir):
-    return materialize(common.item_days(spark, awkward_dir))
-
-
-@pytest.fixture(scope="module")
-def experiment(item_days, tmp_path_factory) -> Experiment:
-    experiment = Experiment.prepare(build_features(item_days), str(tmp_path_factory.mktemp("experiment")))
-    training.fit(experiment, [SMALL_FOREST, SMALL_BOOSTED])
-    training.mitigate(experiment)
-    return experiment
-
-
-@pytest.fixture(scope="module")
-def final(experiment) -> forecast.FinalModel:
-    return forecast.FinalModel(experiment)
-
-
-@pytest.fixture(scope="module")
-def predict(spark, final):
-    """The final model's predictions for inputs that the test has worked out itself."""
-
-    def predictions(rows: list[dict]) -> np.ndarray:
-        schema = ", ".join(f"{name} double" for name in MODEL_INPUTS)
-        inputs = frame(spark, schema, ([row[name] for name in MODEL_INPUTS] for row in rows))
-        return final.forecaster.predict(inputs).toArrow()["predicted_kg"].to_numpy()
-
-    return predictions
+from tests.small_models import SMALL_BOOSTED, SMALL_FOREST
 
 
 def shapley_by_enumeration(tree: dict, bins: list[float]) -> tuple[float, np.ndarray]:
@@ -101,11 +69,11 @@ def shapley_by_enumeration(tree: dict, bins: list[float]) -> tuple[float, np.nda
 
 @pytest.mark.parametrize("name", [FOREST, BOOSTED, REWEIGHTED])
 def test_contributions_equal_shapley_values_by_enumeration(spark, experiment, name):
-    forecaster, holdout = experiment.model(name), experiment.split.holdout
-    nodes = spark.read.parquet(f"{forecaster.location.path}/data").select("treeID", "nodeData.*").collect()
-    weights = forecaster.tree_weights
+    model, holdout = experiment.model(name), experiment.split.holdout
+    nodes = spark.read.parquet(f"{model.location.path}/data").select("treeID", "nodeData.*").collect()
+    weights = model.tree_weights
     trees = [{node.id: node for node in nodes if node.treeID == at} for at in range(len(weights))]
-    found = by_key(Explainer(forecaster).contributions(holdout), "date", "item_code", "feature")
+    found = by_key(Explainer(model).contributions(holdout), "date", "item_code", "feature")
 
     for row in records(holdout.withColumn("bins", binned_inputs()))[::60]:
         bases, values = zip(*(shapley_by_enumeration(tree, row["bins"]) for tree in trees))
@@ -259,6 +227,63 @@ def test_each_boosted_tree_closes_the_stated_share_of_the_residual(experiment):
     assert examples.errors(examples.fit(config))["mae"] == pytest.approx(10 * (1 - config.learning_rate))
 
 
+def test_a_change_of_five_percent_reaches_the_trees(spark):
+    usual = frame(spark, "value double", zip(np.geomspace(0.3, 5000, 400).tolist()))
+
+    def vectors(factor: float) -> np.ndarray:
+        inputs = usual.withColumns({name: F.col("value") * factor for name in MODEL_INPUTS})
+        return np.array([row[0] for row in inputs.select(binned_inputs()).collect()])
+
+    assert (vectors(1.05) > vectors(1))[:, [MODEL_INPUTS.index(name) for name in QUANTITIES]].all()
+
+
+def test_boosted_trees_tell_apart_prices_that_differ_by_two_percent(experiment):
+    rows = experiment.split.train.limit(100).withColumns({name: F.lit(0) for name in MODEL_INPUTS})
+    dearer = F.monotonically_increasing_id() % 2
+    examples = Examples(rows.withColumns({"price_lag_1": 5 + 0.1 * dearer, TARGET: 9.0 - dearer}))
+    assert examples.errors(examples.fit(replace(DEFAULT_BOOSTED, trees=1)))["mae"] == pytest.approx(0)
+
+
+def test_a_model_saved_with_another_input_encoding_is_refused(experiment, monkeypatch):
+    location = experiment.model(BOOSTED).location
+    assert "log1p" in (location / ENCODING_FILE).read_text()
+    monkeypatch.setattr("shelfcast.models.binning.STEPS_PER_LOG_UNIT", 10)
+    with pytest.raises(ShelfcastError, match="another input encoding"):
+        Forecaster.load(BOOSTED, location)
+
+
+def test_a_reweighted_fit_without_splits_predicts_the_weighted_mean(item_days, awkward_dir, tmp_path):
+    fresh = Experiment.prepare(build_features(item_days), str(tmp_path))
+    flat = replace(DEFAULT_BOOSTED, trees=1, depth=0, row_share=1.0)
+    train = f"SELECT * FROM ({statement('model_features')}) WHERE date <= '{fresh.split.cutoff_date}'"
+    weights = f"({train}) LEFT JOIN ({statement('inverse_volume_weights')}) USING (date, item_code)"
+    means = f"avg({TARGET}) AS {BOOSTED}, sum(weight * {TARGET}) / sum(weight) AS {REWEIGHTED}"
+    (expected,) = run_sql(f"SELECT {means} FROM {weights}", awkward_dir)
+    assert expected[BOOSTED] > 2 * expected[REWEIGHTED]
+    for name, mean in expected.items():
+        fresh.train(name, flat, reweighted=name == REWEIGHTED)
+        assert fresh.predictions(name).first().predicted_kg == pytest.approx(mean)
+
+
+def test_the_estimators_get_the_documented_settings():
+    shallow, deep, quick, careful = (config.estimator() for config in TUNING_GRID)
+    forests = [(one.getNumTrees(), one.getMaxDepth(), one.getMinInstancesPerNode()) for one in (shallow, deep)]
+    boosted = [(one.getMaxIter(), one.getMaxDepth(), one.getStepSize()) for one in (quick, careful)]
+    assert (forests, boosted) == ([(150, 8, 5), (150, 12, 3)], [(150, 4, 0.1 / 2), (200, 6, 0.05 / 2)])
+    assert quick.getSubsamplingRate() == careful.getSubsamplingRate() == 0.8
+
+
+def test_tuning_lays_out_each_fold_once_however_many_fits_run_side_by_side(spark, experiment, tmp_path, monkeypatch):
+    layouts, checkpoint = [], forecaster.checkpoint
+    monkeypatch.setattr(forecaster, "checkpoint", lambda rows: layouts.append(rows) or checkpoint(rows))
+    grid = [replace(SMALL_FOREST, depth=1), replace(SMALL_BOOSTED, trees=1, depth=1)]
+    results = [
+        cross_validate(experiment.split.train, grid, ModelStore(Location(spark, str(tmp_path / str(fits)))), fits)
+        for fits in (1, 6)
+    ]
+    assert len(layouts) == 2 * 3 and results[0] == [pytest.approx(result) for result in results[1]]
+
+
 def test_tuning_scores_each_fold_on_later_rows_and_logs_every_configuration(experiment):
     grid = [replace(SMALL_FOREST, name="constant", depth=0), SMALL_FOREST, replace(SMALL_FOREST, name="twin")]
     results = training.tune(experiment, grid)
@@ -271,7 +296,7 @@ def test_tuning_scores_each_fold_on_later_rows_and_logs_every_configuration(expe
         misses = [row["predicted_kg"] - row["daily_demand_kg"] for row in scored]
         errors.append(math.sqrt(statistics.fmean(miss**2 for miss in misses)))
     assert (results[1]["cv_rmse_mean"], results[1]["cv_rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
-    logged = Journal(experiment.folder / "experiment_log").entries()
+    logged = [entry for entry in experiment.log.entries() if entry["kind"] == "trial"]
     assert [entry["parameters"]["depth"] for entry in logged] == [0, 5, 5]
 
 
@@ -310,13 +335,13 @@ def test_missing_models_and_occupied_folders_give_clear_errors(spark, experiment
         Experiment.prepare(build_features(item_days), experiment.folder.path)
 
 
-def test_the_bundle_and_model_card_come_from_stored_files_and_change_none(experiment, item_days, tmp_path, capsys):
+def test_the_bundle_comes_from_stored_files_and_changes_none(experiment, item_days, tmp_path, capsys):
     folder, bundle, days = (str(tmp_path / name) for name in ("copied experiment", "bundle", "days"))
     shutil.copytree(experiment.folder.path, folder)
     assert Experiment(experiment.spark, folder).model(FINAL).location.path.startswith(folder)
     item_days.write.parquet(days)
     files = set(Path(folder).rglob("*"))
-    assert main(["evidence", folder, days, bundle]) == main(["model-card", folder, bundle]) == 0
+    assert main(["evidence", folder, days, bundle]) == 0
     assert set(Path(folder).rglob("*")) == files
-    card = capsys.readouterr().out
-    assert experiment.model(FINAL).version in card and "| seasonal_naive | overall |" in card
+    assert Bundle(Location(experiment.spark, bundle)).manifest()["model_version"] == experiment.model(FINAL).version
+    assert "seasonal_naive" in capsys.readouterr().out

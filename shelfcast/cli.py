@@ -9,14 +9,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import RunStopped, ShelfcastError
-from shelfcast.jobs import evidence, explain, forecast, governance, intake, publish, training
+from shelfcast.jobs import briefing, evidence, explain, forecast, governance, intake, publish, training
 from shelfcast.jobs.build import SUMMARY_SCHEMA, WRITTEN, build_item_days
-from shelfcast.jobs.model_card import model_card
+from shelfcast.jobs.model_card import publish_model_card
+from shelfcast.jobs.monitor import monitor
 from shelfcast.jobs.refresh import SCHEDULE, Refresh
+from shelfcast.jobs.replay import replay_forecasts
+from shelfcast.jobs.revalidation import ModelVersions
+from shelfcast.jobs.rollout import validate_rollout
 from shelfcast.models.config import DEFAULT_BOOSTED, DEFAULT_FOREST
 from shelfcast.models.experiment import Experiment
+from shelfcast.models.tuning import CONCURRENT_FITS
 from shelfcast.operators import audit
-from shelfcast.operators.features import build_features
+from shelfcast.operators.features import build_features, usable_days, with_category_index, with_history_inputs
 from shelfcast.operators.quality import QualityBounds
 from shelfcast.operators.splits import HOLDOUT_DAYS
 from shelfcast.plans.catalog import named_queries
@@ -24,6 +29,7 @@ from shelfcast.session import build_session
 from shelfcast.sources.audit_log import read_log_lines
 from shelfcast.sources.csv_files import Delivery
 from shelfcast.sources.tables import Sources, conform, read_table, stream_table
+from shelfcast.storage.batched import BatchedTables
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import Bundle, PublishedTable, read_stored
 from shelfcast.storage.scratch import summary_frame
@@ -41,7 +47,12 @@ ARGUMENTS = {
     "item_days": {"help": "the item-day table, such as <output of refresh>/item_day"},
     "experiment": {"help": "folder of one experiment"},
     "bundle": {"help": "folder of a bundle or report"},
-    "store": {"help": "output folder of a demand, file or feature stream"},
+    "store": {"help": "output folder of a stream"},
+    "folder": {"help": "folder of a published table, a bundle or a stream"},
+    "versions": {"help": "folder of numbered model versions"},
+    "version": {"type": int, "help": "number of a model version; 0 is the seasonal-naive rule"},
+    "first_day": {"type": date.fromisoformat, "help": "first day of the period"},
+    "last_day": {"type": date.fromisoformat, "help": "last day of the period"},
     "output": {"help": "folder to write to; nothing in it is overwritten"},
     "name": {"help": "name of a table in the bundle"},
     "query": {"help": "a name from the `queries` command", "choices": list(named_queries()), "metavar": "query"},
@@ -61,6 +72,8 @@ ARGUMENTS = {
     "--max-rows": {"type": int, "default": QualityBounds.max_rows},
     "--holdout-days": {"type": int, "default": HOLDOUT_DAYS},
     "--model-store": {"help": "folder of finished fits to share between experiments"},
+    "--concurrent-fits": {"type": int, "default": CONCURRENT_FITS, "help": "tuning fits that run side by side"},
+    "--item-days": {"help": "a current item-day table to judge the model on, instead of its hold-out rows"},
     "--no-tuning": {"action": "store_true", "help": "fit the default settings without cross-validation"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'; else stop when caught up"},
     "--files-per-batch": {"type": int},
@@ -68,6 +81,7 @@ ARGUMENTS = {
 SOURCE_OPTIONS = ("--csv", "--pattern")
 BOUNDS_OPTIONS = ("--first-date", "--last-date", "--min-rows", "--max-rows")
 STREAM_OPTIONS = ("--interval", "--files-per-batch")
+STREAM_LAYOUTS = {**CsvDemandStore.layouts, **ForwardFeatureStore.layouts, **AnswerStore.layouts}
 
 
 class Call:
@@ -184,14 +198,17 @@ def _audit(call: Call) -> None:
     _show(runs.orderBy("started_at", ascending=False))
 
 
-@command("train", "item_days", "experiment", "--holdout-days", "--model-store", "--no-tuning")
+@command("train", "item_days", "experiment", "--holdout-days", "--model-store", "--no-tuning", "--concurrent-fits")
 def _train(call: Call) -> None:
     """Start an experiment: build features, split by time, tune both tree families and refit the winners."""
     args = call.args
     features = build_features(call.item_days())
     print(features.coverage)
     experiment = Experiment.prepare(features, args.experiment, args.holdout_days, args.model_store)
-    _show(training.fit(experiment, [DEFAULT_FOREST, DEFAULT_BOOSTED]) if args.no_tuning else training.train(experiment))
+    if args.no_tuning:
+        _show(training.fit(experiment, [DEFAULT_FOREST, DEFAULT_BOOSTED]))
+    else:
+        _show(training.train(experiment, concurrent_fits=args.concurrent_fits))
 
 
 @command("evaluate", "experiment")
@@ -249,10 +266,60 @@ def _evidence(call: Call) -> None:
     _show(evidence.build_evidence(call.experiment(), call.item_days(), call.args.output).read("model_scorecard"))
 
 
-@command("model-card", "experiment", "bundle")
+@command("model-card", "experiment", "output")
 def _model_card(call: Call) -> None:
-    """Print the final model's card, in Markdown, from its evidence bundle."""
-    print(model_card(call.experiment(), call.bundle()))
+    """Write the final model's card, in Markdown, from the experiment's reports, and print its path."""
+    print(publish_model_card(call.experiment(), call.args.output).path)
+
+
+@command("brief", "experiment", "item_days", "sources", "output")
+def _brief(call: Call) -> None:
+    """Publish the buyer's tables and order advice from the calibrated final model, and show the order sheet."""
+    model = forecast.FinalModel.calibrated(call.experiment())
+    loss_rates = read_table(call.spark, call.args.sources, "loss_rates")
+    published = briefing.brief_buyer(model, call.item_days(), loss_rates, call.args.output)
+    _show(briefing.order_sheet(published).orderBy("sort_position"))
+
+
+@command("monitor", "experiment", "output", "--item-days")
+def _monitor(call: Call) -> None:
+    """Publish the final model's weekly error and input drift, and show where it needs review."""
+    model, features = call.final_model(), None
+    if call.args.item_days:
+        rows = with_category_index(usable_days(with_history_inputs(call.item_days())), model.experiment.encoding)
+        features = rows.where(rows.date > model.experiment.split.cutoff_date)
+    _show(monitor(model, call.args.output, features)["to_review"].orderBy("week_start", ascending=False))
+
+
+@command("replay", "experiment", "sources", "first_day", "last_day", "output")
+def _replay(call: Call) -> None:
+    """Forecast a past period's deliveries from only what had arrived by then, and show the error per delivery."""
+    args = call.args
+    sales = (read_table(call.spark, args.sources, table) for table in ("till_records", "item_master"))
+    replayed = replay_forecasts(call.final_model(), *sales, args.first_day, args.last_day, args.output)
+    _show(replayed["daily_errors"].orderBy("forecast_date"))
+
+
+@command("rollout", "experiment", "table", "sources", "output")
+def _rollout(call: Call) -> None:
+    """Test the final model against the baseline on each store of a till feed."""
+    item_master = read_table(call.spark, call.args.sources, "item_master")
+    report = validate_rollout(call.final_model(), call.table(), item_master, call.args.output)
+    _show(report["comparison"].orderBy("store_name", "segment"))
+
+
+@command("revalidate", "versions", "item_days", "first_day", "last_day")
+def _revalidate(call: Call) -> None:
+    """Fit a new version on the days before a period, and let it serve if it beats the serving one there."""
+    versions = ModelVersions(call.spark, call.args.versions)
+    versions.revalidate(build_features(call.item_days()), call.args.first_day, call.args.last_day)
+    _show(versions.decisions())
+
+
+@command("roll-back", "versions", "version")
+def _roll_back(call: Call) -> None:
+    """Let an earlier model version serve again, without refitting."""
+    ModelVersions(call.spark, call.args.versions).roll_back(call.args.version)
 
 
 @command("stream-demand", "sources", "output", *STREAM_OPTIONS)
@@ -290,6 +357,21 @@ def _publish_stream(call: Call) -> None:
         raise RunStopped("failed_validation", "the item-day table was not replaced")
 
 
+@command("compact-stream", "store")
+def _compact_stream(call: Call) -> None:
+    """Merge the small folders that a stream's batches have left. The stream may keep running."""
+    BatchedTables(Location(call.spark, call.args.store), STREAM_LAYOUTS).compact()
+
+
+@command("superseded", "folder")
+def _superseded(call: Call) -> None:
+    """List the folders that no current table needs any more. They may be deleted once older readers are done."""
+    folder = Location(call.spark, call.args.folder)
+    for stored in (PublishedTable(folder), Bundle(folder), BatchedTables(folder, STREAM_LAYOUTS)):
+        for path in stored.superseded():
+            print(path)
+
+
 @command("show", "bundle", "name")
 def _show_table(call: Call) -> None:
     """Print the first rows of one table of a bundle."""

@@ -1,10 +1,13 @@
 """Putting the final model to work: ranges, forward forecasts and answers to requests."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingArtifact
 from shelfcast.models.experiment import FINAL, Experiment
 from shelfcast.operators import forward, ranges
 from shelfcast.operators.requests import RESPONSE_COLUMNS, VALID, answer_requests
@@ -21,6 +24,15 @@ class FinalModel:
         self.experiment = experiment
         self.forecaster = experiment.model(FINAL)
 
+    @classmethod
+    def calibrated(cls, experiment: Experiment) -> FinalModel:
+        """The final model with the tier bounds that `calibrate` saved for it, instead of fresh ones."""
+        model, saved = cls(experiment), experiment.report("ranges")
+        if not saved.exists() or saved.manifest()["model_version"] != model.forecaster.version:
+            raise MissingArtifact(f"the final model in {experiment.folder.path} has no tier bounds; calibrate it first")
+        model.bounds = saved.read("tier_bounds")
+        return model
+
     @cached_property
     def predictions(self) -> DataFrame:
         return materialize(self.experiment.segments.with_tier(self.experiment.predictions(FINAL)))

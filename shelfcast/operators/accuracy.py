@@ -38,6 +38,7 @@ MEASURES = {
     "mape_pct": f"avg({_PERCENT_ERROR})",
     "wape_pct": f"try_divide(100 * sum({_ERROR}), round(sum(actual_kg), 6))",
     "smape_pct": f"avg(try_divide(200 * {_ERROR}, abs(actual_kg) + abs(predicted_kg)))",
+    "baseline_mae": "avg(abs(actual_kg - lag_7))",
     "near_zero_pct": f"try_divide(100 * count_if(actual_kg < {NEAR_ZERO_KG}), count(*))",
     "total_demand_kg": "round(sum(actual_kg), 6)",
 }
@@ -112,14 +113,18 @@ def near_zero_histogram(predictions: DataFrame) -> DataFrame:
     return counted.selectExpr("inline(bins) AS (lower_kg, upper_kg, row_count)")
 
 
-def by_every_scope(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The core measures overall, on the top ten, per category and per tier, from one pass."""
+def in_every_scope(rows: DataFrame) -> DataFrame:
+    """Each row once for every `scope` and `segment` that it counts in: overall, top ten, category and tier."""
     scopes = (
         "stack(4, 'overall', 'all', 'top10', if(in_top10, 'all', NULL), 'category', category_name,"
         " 'tier', volume_tier) AS (scope, segment)"
     )
-    scoped = predictions.selectExpr("*", scopes).where("segment IS NOT NULL")
-    return measure(scoped, CORE_MEASURES, [*by, "scope", "segment"]).selectExpr("*", _MEETS_TARGET)
+    return rows.selectExpr("*", scopes).where("segment IS NOT NULL")
+
+
+def by_every_scope(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The core measures overall, on the top ten, per category and per tier, from one pass."""
+    return measure(in_every_scope(predictions), CORE_MEASURES, [*by, "scope", "segment"]).selectExpr("*", _MEETS_TARGET)
 
 
 def by_fold(predictions: DataFrame, folds: Sequence[Fold]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Cleaning till records: drop resent copies, standardise types, attach item details."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +19,19 @@ WRONG_SIGN = f"({NEGATIVE_SALE}) OR ({NON_NEGATIVE_RETURN})"
 UNMATCHED = f"category_code = '{UNKNOWN_CODE}'"
 
 
-def source_columns(till_records: DataFrame) -> DataFrame:
+def source_columns(till_records: DataFrame, *carried: str) -> DataFrame:
     """The seven columns that identify a transaction, with NaN and infinite numbers made null."""
     numbers = {name: finite(F.col(name)) for name in ("quantity_kg", "unit_price")}
-    return till_records.select(*TRANSACTION_COLUMNS).withColumns(numbers)
+    return till_records.select(*TRANSACTION_COLUMNS, *carried).withColumns(numbers)
 
 
-def drop_copies(till_records: DataFrame) -> DataFrame:
+def drop_copies(till_records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per transaction. Copies are compared as delivered, so respelled ones both stay.
 
     Copies collapse before the shuffle, and its key is the whole row, so no item or day makes a hot partition.
+    Rows that differ in the columns `by`, such as a store, are never copies.
     """
-    return source_columns(till_records).distinct()
+    return source_columns(till_records, *by).distinct()
 
 
 def standardise(transactions: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Net daily demand per item, the table that features, models and dashboards start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ ADDITIVE_TOTALS = {
 }
 
 
-def day_totals(transactions: DataFrame, *extra: Column) -> DataFrame:
+def day_totals(transactions: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """`ADDITIVE_TOTALS` of standardised transactions per date and item, null keys included."""
     totals = (F.expr(total).alias(name) for name, total in ADDITIVE_TOTALS.items())
-    return transactions.groupBy(*ITEM_DAY_KEY).agg(*totals, *extra)
+    return transactions.groupBy(*ITEM_DAY_KEY, *by).agg(*totals, *extra)
 
 
 def with_demand(totals: DataFrame) -> DataFrame:
@@ -49,12 +51,12 @@ def as_item_days(totals: DataFrame, item_master: DataFrame, *carried: str) -> Da
     return attach_item_details(with_demand(keyed), item_master).select(*ITEM_DAY_COLUMNS, *carried)
 
 
-def item_day_demand(till_records: DataFrame, item_master: DataFrame) -> DataFrame:
-    """One row per item and day with at least one transaction.
+def item_day_demand(till_records: DataFrame, item_master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per item and day with at least one transaction, kept apart by the columns `by`, such as a store.
 
     Categories are attached after aggregating, when even the busiest item has only one row per day.
     """
-    return as_item_days(day_totals(standardise(drop_copies(till_records))), item_master)
+    return as_item_days(day_totals(standardise(drop_copies(till_records, by)), by=by), item_master, *by)
 
 
 def sold_items(till_records: DataFrame, item_master: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ cost one shuffle and one sort, and a window partition holds at most one row per
 """
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -57,13 +58,14 @@ def build_features(item_days: DataFrame) -> FeatureTable:
     return FeatureTable(rows.select(*columns), encoding, coverage, history)
 
 
-def with_history_inputs(item_days: DataFrame) -> DataFrame:
+def with_history_inputs(item_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the demand and price inputs, and each day's place in its item's history.
 
     `earlier_rows` counts the days recorded before it, and `rows_back` is 1 on the latest. With these, a stored
-    history serves both the time split and the forward inputs without being sorted again.
+    history serves both the time split and the forward inputs without being sorted again. An item has one history
+    for each value of the columns `by`.
     """
-    history = Window.partitionBy("item_code").orderBy("date")
+    history = Window.partitionBy("item_code", *by).orderBy("date")
     last_7, last_14, all_earlier = (history.rowsBetween(start, -1) for start in (-7, -14, Window.unboundedPreceding))
     all_days = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier_rows = F.row_number().over(history) - 1

@@ -1,6 +1,6 @@
 """Looking ahead: each item's inputs for its next delivery day, and the table of forward forecasts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,21 +41,21 @@ FORECAST_COLUMNS = (
 )
 
 
-def with_rows_back(item_days: DataFrame) -> DataFrame:
+def with_rows_back(item_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `rows_back`, unless a stored history has it: 1 on an item's latest day, 2 on the one before, and so on."""
     if "rows_back" in item_days.columns:
         return item_days
-    newest_first = Window.partitionBy("item_code").orderBy(F.desc("date"))
+    newest_first = Window.partitionBy("item_code", *by).orderBy(F.desc("date"))
     return item_days.withColumn("rows_back", F.row_number().over(newest_first))
 
 
-def item_histories(item_days: DataFrame) -> DataFrame:
+def item_histories(item_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per item with all that a forecast needs: totals, and its last 14 days, newest first, in `recent`."""
     details = [name for name in ("category_code", "category_name") if name in item_days.columns]
     recent_day = F.when(F.col("rows_back") <= MIN_HISTORY_ROWS, F.struct(*RECENT_DAY_COLUMNS))
     return (
-        with_rows_back(item_days)
-        .groupBy("item_code", *details)
+        with_rows_back(item_days, by)
+        .groupBy("item_code", *by, *details)
         .agg(
             F.max("date").alias("last_known_date"),
             F.count("*").alias("n_history_rows"),
@@ -69,7 +69,7 @@ def with_next_delivery_inputs(histories: DataFrame) -> DataFrame:
     """Add `forecast_date` and the numeric inputs for it. All are null for items with too short a history."""
     enough = F.col("n_history_rows") >= MIN_HISTORY_ROWS
     dated = histories.withColumn("forecast_date", F.when(enough, next_delivery_day(F.col("last_known_date"))))
-    return dated.withColumns({name: F.when(enough, value) for name, value in _next_day_inputs().items()})
+    return dated.withColumns({name: F.when(enough, value) for name, value in next_day_inputs().items()})
 
 
 def forward_features(histories: DataFrame, encoding: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def roll_forward(histories: DataFrame, encoding: DataFrame, predict: Predict, da
     state = with_category_index(current_only(with_status(histories)), encoding)
     state = state.withColumn("forecast_date", F.date_add("last_known_date", "idle_days"))
     next_day = {"forecast_date": F.date_add("forecast_date", 1)}
-    inputs = _next_day_inputs()
+    inputs = next_day_inputs()
     forecast_day = f"(forecast_date AS date, forecast_kg AS {TARGET}, recent[0].avg_selling_price AS avg_selling_price)"
     fed_back = {
         "recent": F.expr(f"array_prepend(slice(recent, 1, {MIN_HISTORY_ROWS - 1}), {forecast_day})"),
@@ -146,7 +146,7 @@ def roll_forward(histories: DataFrame, encoding: DataFrame, predict: Predict, da
     return state.select("item_code", F.inline(F.array(*(f"day_{horizon}" for horizon in horizons))))
 
 
-def _next_day_inputs() -> dict[str, Column]:
+def next_day_inputs() -> dict[str, Column]:
     """The numeric inputs for `forecast_date`, from an item history.
 
     Unlike in training, `roll_std_7` is a population deviation, and one missing price voids the price mean.

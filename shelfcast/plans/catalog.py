@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import accuracy, dashboard, demand, features, intake, models
+from shelfcast.plans import accuracy, dashboard, demand, deployment, features, intake, models
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: member
-        for module in (intake, demand, features, accuracy, dashboard, models)
+        for module in (intake, demand, features, accuracy, dashboard, models, deployment)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

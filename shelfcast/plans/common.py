@@ -81,6 +81,10 @@ class ForwardBaseline(Baseline):
         return forecasts.select(*forward.FORECAST_COLUMNS)
 
 
+def shared_model_store(spark: SparkSession) -> str:
+    return (shared_folder(spark) / "model_store").path
+
+
 def experiment_with(table: FeatureTable, *models: str) -> Experiment:
     """A new experiment with the named standard models, fitted side by side.
 
@@ -88,8 +92,7 @@ def experiment_with(table: FeatureTable, *models: str) -> Experiment:
     describe the same fitted model.
     """
     spark = table.rows.sparkSession
-    model_store = shared_folder(spark) / "model_store"
-    experiment = Experiment.prepare(table, scratch_folder(spark, "experiment"), model_store=model_store.path)
+    experiment = Experiment.prepare(table, scratch_folder(spark, "experiment"), model_store=shared_model_store(spark))
     concurrently(spark, lambda name: experiment.train(name, STANDARD_MODELS[name], name == REWEIGHTED), models)
     return experiment
 

@@ -37,7 +37,8 @@ def assign_shards(
     A row's size is its text's UTF-8 bytes plus one for a separator. Rows that agree on `group`, by default the
     text, stay together; null counts as empty there too. No contiguous partition has a smaller largest shard.
     Slots run from 0 within each shard, by group and then by id with nulls last, and repeated rows get a slot
-    each. If one group outweighs an even share, or groups are few, the last shards stay empty.
+    each. A group that exceeds the capacity gets a shard to itself, so that it cannot inflate the others. With
+    fewer groups than shards, the last shards stay empty.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -66,7 +67,8 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
     Many tasks write each shard, each a range of its slots.
     """
     one_per_key = docs.select(doc_id(), doc_text()).distinct()
-    rows = with_decisions(one_per_key, manifest.select("key", "shard", "slot"), "inner").select("row.*", "shard", "slot")
+    places = manifest.select("key", "shard", "slot")
+    rows = with_decisions(one_per_key, materialize(places), "inner").select("row.*", "shard", "slot")
     rows.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -99,6 +101,10 @@ def _minimax_cuts(boundaries: DataFrame, n_shards: int, probes: int) -> list[Bou
     if largest_group is None:
         return []
     known = [Boundary(0, 0, 0), Boundary(*totals)]
+    if largest_group * n_shards >= known[-1].bytes:
+        # Only these can stand alone, and they must not be taken for divisible stretches.
+        heaviest = [row.groups for row in boundaries.orderBy(F.desc("size"), "groups").take(n_shards)]
+        known = sorted({*known, *_fetch(boundaries, {end - back for end in heaviest for back in (0, 1)})})
     while True:
         offsets = [boundary.bytes for boundary in known]
         cuts = _greedy_cuts(known, offsets, _least_capacity(known, offsets, n_shards, largest_group), n_shards)
@@ -110,8 +116,7 @@ def _minimax_cuts(boundaries: DataFrame, n_shards: int, probes: int) -> list[Bou
 
 
 def _least_capacity(known: Sequence[Boundary], offsets: Sequence[int], n_shards: int, largest_group: int) -> int:
-    even_share = -(-offsets[-1] // n_shards)
-    low, high = max(even_share, largest_group), even_share + largest_group
+    low, high = 1, -(-offsets[-1] // n_shards) + largest_group
     while low < high:
         middle = (low + high) // 2
         if _greedy_cuts(known, offsets, middle, n_shards)[-1] == offsets[-1]:
@@ -122,13 +127,14 @@ def _least_capacity(known: Sequence[Boundary], offsets: Sequence[int], n_shards:
 
 
 def _greedy_cuts(known: Sequence[Boundary], offsets: Sequence[int], capacity: int, n_shards: int) -> list[int]:
-    """The byte offsets at which shards end if each takes as much as fits."""
+    """The byte offsets at which shards end if each takes as much as fits, and at least one group."""
     cuts = [0]
     while len(cuts) <= n_shards and cuts[-1] < offsets[-1]:
         reach = min(cuts[-1] + capacity, offsets[-1])
         at = bisect_right(offsets, reach) - 1
-        inside_one_group = offsets[at] < reach and known[at + 1].groups == known[at].groups + 1
-        cuts.append(offsets[at] if inside_one_group else reach)
+        if offsets[at] < reach and known[at + 1].groups == known[at].groups + 1:
+            reach = offsets[at] if offsets[at] > cuts[-1] else offsets[at + 1]
+        cuts.append(reach)
     return cuts[1:]
 
 

@@ -13,12 +13,15 @@ EVEN_ROWS = [(number, prose(number % 350, 1 + number % 350 * 7 % 90)) for number
 HOT_ROWS = [*EVEN_ROWS, *((1000 + number, prose("hot", 40)) for number in range(200))]
 
 
-def least_capacity(sizes: list[int], n_shards: int) -> int:
+def least_capacity(sizes: list[int], n_shards: int, lone_groups_count: bool = False) -> int:
     """The textbook dynamic programme over all contiguous partitions."""
     ends = np.cumsum([0, *sizes])
-    best = ends
+    loads = np.where(ends[:, None] <= ends, ends - ends[:, None], np.inf)
+    if not lone_groups_count:
+        np.fill_diagonal(loads[:, 1:], 0)
+    best = loads[0]
     for _ in range(n_shards - 1):
-        best = np.array([np.maximum(best[: at + 1], end - ends[: at + 1]).min() for at, end in enumerate(ends)])
+        best = np.maximum(best[:, None], loads).min(axis=0)
     return best[-1]
 
 
@@ -28,8 +31,10 @@ def manifest_by_hand(rows: list[tuple], n_shards: int) -> list[tuple]:
     sizes = {text: copies * (len(text) + 1) for text, copies in Counter(text for _, text in encoded).items()}
     capacity, shard_of, shard, load = least_capacity(list(sizes.values()), n_shards), {}, 0, 0
     for text, size in sizes.items():
-        shard, load = (shard + 1, size) if load + size > capacity else (shard, load + size)
+        shard, load = (shard + 1, size) if load and load + size > capacity else (shard, load + size)
         shard_of[text] = shard
+    loads = np.bincount(list(shard_of.values()), list(sizes.values()), minlength=1)
+    assert loads.max() == least_capacity(list(sizes.values()), n_shards, lone_groups_count=True)
     slots, manifest = Counter(), []
     for doc_id, text in encoded:
         manifest.append((doc_id, len(text) + 1, zlib.crc32(text), shard_of[text], slots[shard_of[text]]))
@@ -47,6 +52,14 @@ def test_shards_are_cut_greedily_at_the_least_possible_capacity(spark, rows, n_s
     assert tuples(manifest, "doc_id", "size", "text_crc32", "shard", "slot") == manifest_by_hand(rows, n_shards)
 
 
+def test_a_hot_group_stands_alone_and_the_other_shards_share_the_rest():
+    loads = Counter()
+    for _, size, _, shard, _ in manifest_by_hand(HOT_ROWS, 7):
+        loads[shard] += size
+    *others, hot = sorted(loads.values())
+    assert len(others) == 6 and hot == 200 * (len(prose("hot", 40).encode()) + 1) > 2 * max(others)
+
+
 def test_written_shards_hold_every_row_and_keep_any_chosen_group_together(spark, tmp_path):
     rows = [*EVEN_ROWS, EVEN_ROWS[0], (None, "no id")]
     docs = documents(spark, rows)

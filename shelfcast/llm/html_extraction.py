@@ -21,6 +21,8 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_NAME_FACTOR = 3.0
 ARTICLE_SCORE = 6.0
 SIBLING_SHARE = 0.2
+SHORT_SIBLING_SHARE = 0.6
+SHORT_SIBLING_SCORE = 10.0
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.75
 # Elements that give shape to running text. They pass points on, but are never the article themselves.
@@ -137,7 +139,8 @@ class _ScoredPage:
         if sibling.tag in FLOW_TAGS:
             substantial = self.chars[sibling] >= FULL_PARAGRAPH_CHARS or best.parent.named_content
             return prose and (substantial or sibling.tag in HEADING_TAGS)
-        return prose and self.score(sibling) >= SIBLING_SHARE * self.score(best)
+        share = SHORT_SIBLING_SHARE if self.score(sibling) < SHORT_SIBLING_SCORE else SIBLING_SHARE
+        return prose and self.score(sibling) >= share * self.score(best)
 
     def _is_menu(self, element: Element) -> bool:
         """A container of little but links. A linked paragraph, list item or table cell is left to its context."""

@@ -11,7 +11,7 @@ FIRST = "The harvest came early this year, and the growers, who had feared frost
 SECOND = "Prices fell in the markets, as they always do, but the crop was large enough to make up for that."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 CHATTER = "I disagree, strongly, and so do my neighbours, my friends, my family, and everyone else, really."
-LINKS = "".join(f'<li><a href="/{number}">Another story, well worth reading, number {number}</a>' for number in range(9))
+LINKS = "".join(f'<li><a href="/{number}">Another story, well worth reading, no. {number}</a>' for number in range(9))
 FURNITURE = [
     f"<nav><ul>{LINKS}</ul></nav>",
     f"<div><ul>{LINKS}</ul></div>",
@@ -70,7 +70,7 @@ def test_commas_and_link_density_decide_between_containers():
     assert winner(FIRST, FIRST.upper()) == FIRST
 
 
-@given(strategies.lists(strategies.sampled_from([*FURNITURE[2:4], *"<p> </p> <div> </div> <a> </a> <li> < & x".split()])))
+@given(strategies.lists(strategies.sampled_from(FURNITURE[2:4] + "<p> </p> <div> </div> <a> </a> <li> < & x".split())))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

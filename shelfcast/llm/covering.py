@@ -30,6 +30,7 @@ COVERING_RADIUS = 1
 MAX_THRESHOLD = 3
 MIN_DISTRICT_BITS = 10
 MAX_DISTRICT_BITS = 40
+FINGERPRINTS_PER_TASK = 250_000
 VISITS_PER_WARD = 2_000_000
 VISITS_PER_STEP = 100_000
 
@@ -93,7 +94,10 @@ def hamming_links(fingerprints: DataFrame, threshold: int, visits_per_ward: int
     if not 0 <= threshold <= MAX_THRESHOLD:
         raise ValueError(f"the bit distance must be from 0 to {MAX_THRESHOLD}")
     ship_package(fingerprints.sparkSession)
-    covering = Covering.for_count(threshold, fingerprints.count(), visits_per_ward)
+    count = fingerprints.count()
+    covering = Covering.for_count(threshold, count, visits_per_ward)
+    # Spark sizes tasks by the bytes they read, and would give each far too many fingerprints to replicate.
+    n_tasks = max(count // FINGERPRINTS_PER_TASK, fingerprints.sparkSession.sparkContext.defaultParallelism)
 
     def to_districts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +126,8 @@ def hamming_links(fingerprints: DataFrame, threshold: int, visits_per_ward: int
         linked = roots != np.arange(len(words))
         return pa.Table.from_batches([_signed_batch(a=words[linked], b=words[roots[linked]])])
 
-    trips = fingerprints.mapInArrow(to_districts, "fingerprint bigint, district bigint, visits bigint")
+    travellers = fingerprints.repartition(n_tasks, "fingerprint")
+    trips = travellers.mapInArrow(to_districts, "fingerprint bigint, district bigint, visits bigint")
     wards_needed = F.ceil(F.sum("visits") / visits_per_ward).alias("n_wards")
     crowded = materialize(trips.groupBy("district").agg(wards_needed).where("n_wards > 1"))
     stops = trips.join(broadcast_if_small(crowded), "district", "left_anti").selectExpr(

@@ -85,4 +85,5 @@ def test_links_lose_nothing_and_stay_sparse_when_crowded_districts_are_divided(s
     links = tuples(hamming_links(frame(spark, "fingerprint bigint", zip(signed)), threshold, visits_per_ward), "a", "b")
     both_ways = {*links, *(link[::-1] for link in links)}
     assert len(links) < 5 * len(words)
-    assert groups_by_all_pairs(signed, lambda *pair: pair in both_ways) == groups_by_all_pairs(signed, within(threshold))
+    expected = groups_by_all_pairs(signed, within(threshold))
+    assert groups_by_all_pairs(signed, lambda *pair: pair in both_ways) == expected

@@ -55,7 +55,8 @@ def _most_valuable_bin(sizes: np.ndarray, prices: np.ndarray, capacity: int) ->
     best = np.zeros(2 * capacity + 1)
     for _ in range(capacity // smallest - 1):
         loads = np.flatnonzero(np.diff(best[: capacity - 2 * smallest + 1], prepend=-1))
-        np.maximum.at(best, np.add.outer(loads, sizes[useful]).ravel(), np.add.outer(best[loads], prices[useful]).ravel())
+        heavier, dearer = np.add.outer(loads, sizes[useful]), np.add.outer(best[loads], prices[useful])
+        np.maximum.at(best, heavier.ravel(), dearer.ravel())
         best = np.maximum.accumulate(best)
     configuration, room = np.zeros(len(sizes), np.int64), capacity
     while room >= smallest:

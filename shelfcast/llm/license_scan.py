@@ -60,7 +60,8 @@ def scan_licenses(
 
     def verify(rows: pa.RecordBatch) -> dict:
         words = Words(as_strings(rows["text"]), ascii_separated())
-        findings = [_findings(words, text, found or (), patterns) for text, found in enumerate(rows["spans"].to_pylist())]
+        suspected = enumerate(rows["spans"].to_pylist())
+        findings = [_findings(words, text, own_spans or (), patterns) for text, own_spans in suspected]
         return {"doc_id": rows["doc_id"], "n_words": words.counts, "findings": findings}
 
     suspects = with_decisions(texts, spans, "left").select("row.*", "spans")

@@ -84,7 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         return {"key": rows["key"], "score": scores, "sentences": sentences.offending(probability(hazards), scores)}
 
     schema = f"key {KEY_TYPE}, score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
-    return map_texts(docs.select(doc_key(), doc_text()), score, schema).select("key", "key.doc_id", "score", "sentences")
+    scored = map_texts(docs.select(doc_key(), doc_text()), score, schema)
+    return scored.select("key", "key.doc_id", "score", "sentences")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -148,7 +149,8 @@ def _sample(docs: DataFrame, labels: DataFrame, limits: TrainingLimits) -> DataF
     """The training texts with their labels. They are chosen by key, so that only the chosen ones are moved."""
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     labelled = docs.select(doc_id(), doc_key(), F.octet_length(doc_text()).alias("size")).join(known, "doc_id")
-    distinct = labelled.groupBy("key.text_hash", "size").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    copies = labelled.groupBy("key.text_hash", "size")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     drawn = distinct.orderBy("text_hash").limit(limits.max_examples)
     drawn = drawn.withColumn("bytes_so_far", F.sum("size").over(Window.orderBy("text_hash")))
     chosen = drawn.where(F.col("bytes_so_far") <= limits.max_text_bytes)

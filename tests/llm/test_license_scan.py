@@ -27,7 +27,8 @@ def test_every_place_of_every_phrase_is_found(spark):
     chance = random.Random(9)
     parts = ["GNU General", "Public License", "public", "CC", "by", "NC", "MIT", "license", "Apache", "unlicense", "é"]
     texts = ["".join(word + chance.choice(" \n-_.\xa0") for word in chance.choices(parts, k=40)) for _ in range(60)]
-    rows = [*enumerate(texts), *ODD_ROWS, (None, "cc by cc by"), *[(100, "MIT License")] * 2, (100, "MIT"), (101, "license")]
+    rows = [*enumerate(texts), *ODD_ROWS, (None, "cc by cc by")]
+    rows += [(100, "MIT License"), (100, "MIT License"), (100, "MIT"), (101, "license")]
     rows.append((102, f"{LONG_TEXT} Apache License"))
     found = [
         (row["doc_id"], row["n_words"], [(finding["start_word"], finding["label"]) for finding in row["findings"]])
@@ -47,7 +48,7 @@ def test_edited_notices_are_found_by_merged_diagonals_and_loose_quotes_are_not(s
     quotes = [notice, padded, shortened, f"{notice} {notice}", " ".join(words[:20]), scrambled]
     rows = [(number, f"{prose(number, 50)}\n{quote}. {prose('after', 20)}") for number, quote in enumerate(quotes)]
     found = by_key(scan_licenses(documents(spark, rows)), "doc_id")
-    spans = [[text[span["start_char"] : span["end_char"]] for span in found[number]["findings"]] for number, text in rows]
+    spans = [[text[span["start_char"] : span["end_char"]] for span in found[at]["findings"]] for at, text in rows]
     assert spans == [[notice], [padded], [shortened], [notice, notice], [], []]
     length = len(words_of(notice))
     assert found[2]["findings"][0]["similarity"] == pytest.approx(2 * (length - 4) / (2 * length - 4))

@@ -46,7 +46,7 @@ def test_held_out_documents_are_judged_rightly_and_their_offending_sentences_fou
 
 def test_a_score_is_the_noisy_or_of_its_sentences_and_depends_on_nothing_else(spark, model):
     weak = type(model)(model.features, model.weights * 0.6, model.bias)
-    rows = [(1, "so blorg"), (2, "tu snargba de"), (3, "harmless"), (4, "So blorg! Tu snargba de.\nHarmless"), (5, "so blorg")]
+    rows = enumerate(["so blorg", "tu snargba de", "harmless", "So blorg! Tu snargba de.\nHarmless", "so blorg"], 1)
     scores = dict(tuples(score_toxicity(documents(spark, rows), weak), "doc_id", "score"))
     assert scores[4] == pytest.approx(1 - (1 - scores[1]) * (1 - scores[2]) * (1 - scores[3]))
     assert scores[3] < scores[1] == scores[5] < scores[4]

@@ -1,9 +1,10 @@
-"""Rounding and ratios that behave the same however Spark orders a sum."""
+"""Counts, rounding and ratios that behave the same however Spark orders a sum."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAMS_PER_KG = 1000
+STANDS_FOR = "_stands_for"
 
 
 def to_the_gram(kg: Column) -> Column:
@@ -24,3 +25,9 @@ def percent(part: Column, whole: Column) -> Column:
 def for_display(number: Column, decimals: int) -> Column:
     """Round half to even, after shedding the binary noise that would otherwise decide a tie."""
     return F.bround(F.round(number, 9), decimals)
+
+
+def count_rows(frame: DataFrame, condition: Column | None = None) -> Column:
+    """Like `count_if`. Where a frame has the column `STANDS_FOR`, each of its rows counts that many times."""
+    weight = F.col(STANDS_FOR) if STANDS_FOR in frame.columns else F.lit(1)
+    return F.coalesce(F.sum(weight if condition is None else F.when(condition, weight)), F.lit(0))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profiling
-from shelfcast.operators.cleaning import sign_check, source_columns, standardise
+from shelfcast.operators.cleaning import sign_check, standardise
 from shelfcast.session import concurrently
 from shelfcast.sources.csv_files import UNREADABLE, Delivery
 from shelfcast.sources.schemas import CSV_LAYOUTS
 from shelfcast.sources.tables import Sources
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import Bundle
-from shelfcast.storage.scratch import summary_frame
+from shelfcast.storage.scratch import materialize, summary_frame
 
 
 def ingest(delivery: Delivery, output: str) -> DataFrame:
@@ -40,15 +40,18 @@ def ingest(delivery: Delivery, output: str) -> DataFrame:
 
 
 def profile(sources: Sources, output: str) -> dict[str, DataFrame]:
-    """Write one report on the raw sources, with their columns and types in its manifest."""
-    raw = sources.till_records
+    """Write one report on the raw sources, with their columns and types in its manifest.
+
+    The till records are read twice: to condense them for all the tables, and to count their repeats.
+    """
+    condensed = materialize(profiling.condense(sources.till_records))
     tables = {
-        "sources": profiling.source_profile(sources),
-        "missing_values": profiling.missing_source_values(sources),
-        "flag_frequencies": profiling.flag_frequencies(raw),
-        "sign_counts": sign_check(standardise(source_columns(raw))),
+        "sources": profiling.source_profile(sources, condensed),
+        "missing_values": profiling.missing_source_values(sources._replace(till_records=condensed)),
+        "flag_frequencies": profiling.flag_frequencies(condensed),
+        "sign_counts": sign_check(standardise(condensed)),
         "categories": profiling.listed_categories(sources.item_master),
-        "unlisted_items": profiling.unlisted_items(raw, sources.item_master),
+        "unlisted_items": profiling.unlisted_items(condensed, sources.item_master),
     }
     columns = {table: dict(frame.dtypes) for table, frame in sources._asdict().items()}
-    return Bundle(Location(raw.sparkSession, output)).publish(tables, columns=columns)
+    return Bundle(Location(condensed.sparkSession, output)).publish(tables, columns=columns)

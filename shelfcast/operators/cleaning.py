@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import count_rows
 from shelfcast.functions.parsing import finite, lower_case, parse_day, strip_white_space
 from shelfcast.sources.schemas import TRANSACTION_COLUMNS
 from shelfcast.storage.scratch import broadcast_if_small
@@ -74,10 +75,12 @@ def clean_transactions(till_records: DataFrame, item_master: DataFrame) -> DataF
 
 def sign_check(transactions: DataFrame) -> DataFrame:
     """One row: are standardised sales never negative and returns always? Net demand relies on it."""
-    return transactions.selectExpr(
-        "count_if(sale_or_return = 'sale') AS sale_rows",
-        "count_if(sale_or_return = 'return') AS return_rows",
-        "count(*) - count_if(sale_or_return IN ('sale', 'return')) AS other_rows",
-        f"count_if({NEGATIVE_SALE}) AS sale_rows_negative",
-        f"count_if({NON_NEGATIVE_RETURN}) AS return_rows_not_negative",
-    ).selectExpr("*", "sale_rows_negative + return_rows_not_negative = 0 AS consistent")
+    conditions = {
+        "sale_rows": "sale_or_return = 'sale'",
+        "return_rows": "sale_or_return = 'return'",
+        "other_rows": "(sale_or_return IN ('sale', 'return')) IS NOT TRUE",
+        "sale_rows_negative": NEGATIVE_SALE,
+        "return_rows_not_negative": NON_NEGATIVE_RETURN,
+    }
+    counts = transactions.agg(*(count_rows(transactions, F.expr(sql)).alias(name) for name, sql in conditions.items()))
+    return counts.selectExpr("*", "sale_rows_negative + return_rows_not_negative = 0 AS consistent")

@@ -4,16 +4,20 @@ import pytest
 
 from shelfcast.jobs.intake import profile
 from shelfcast.operators import accuracy, dashboard, fairness, monitoring, procurement, ranges, volumes
+from shelfcast.operators.cleaning import sign_check, source_columns, standardise
 from shelfcast.operators.features import MODEL_INPUTS
 from shelfcast.operators.forward import CURRENT, OLDER, UNAVAILABLE, with_status
 from shelfcast.operators.requests import REQUIRED_FIGURES, validate_requests
 from shelfcast.operators.scenarios import scenario_inputs
 from shelfcast.plans import features
+from shelfcast.plans.statements import statement
 from shelfcast.sources.schemas import table_schema
+from shelfcast.sources.tables import Sources
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import Bundle
 from shelfcast.storage.scratch import summary_frame
-from tests.building import by_key, day, frame, sale, sources, table
+from tests.building import by_key, day, frame, records, sale, sources, table
+from tests.comparing import assert_same_rows, run_sql
 
 
 def test_a_forecast_is_current_from_14_recorded_days_and_up_to_90_idle_ones(spark):
@@ -117,6 +121,19 @@ def test_the_profile_stores_all_of_its_tables(spark, tmp_path):
     assert stored["sign_counts"].first() == (4, 0, 0, 1, 0, False)
 
 
+def test_condensing_the_records_changes_no_table_of_the_profile(spark, awkward_dir, tmp_path):
+    raw = Sources.from_tables(spark, awkward_dir)
+    stored = profile(raw, str(tmp_path))
+    assert stored["sign_counts"].first() == sign_check(standardise(source_columns(raw.till_records))).first()
+    statements = {
+        "missing_values": statement("missing_value_report"),
+        "flag_frequencies": statement("transaction_value_counts"),
+        "unlisted_items": statement("unmatched_item_codes"),
+    }
+    for name, sql in statements.items():
+        assert_same_rows(records(stored[name]), run_sql(sql, awkward_dir))
+
+
 def test_the_leakage_query_notices_a_fault_in_the_written_split(spark, small_dir, monkeypatch):
     publish = Bundle.publish
 

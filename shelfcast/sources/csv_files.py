@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from shelfcast.operators.ordering import number_blocks
 from shelfcast.sources.schemas import CSV_LAYOUTS, SOURCES_WITH_PADDED_HEADERS
 from shelfcast.sources.text_files import TextFiles
 from shelfcast.storage.location import Location
-from shelfcast.storage.scratch import broadcast_if_small, materialize
+from shelfcast.storage.scratch import broadcast_if_small, materialize, settle
 
 FILE_COLUMNS = ("file_id", "source_name", "file_name")
 UNREADABLE = "unreadable_value"
@@ -109,7 +110,8 @@ class Delivery:
     def load(self, source: str, as_text: Collection[str] = ()) -> Loaded:
         """Read a source's well-structured files by header name. One unreadable value holds a file back.
 
-        Empty and absent fields are null. Columns named in `as_text` are left unparsed.
+        Empty and absent fields are null. Columns named in `as_text` are left unparsed. Each record is parsed
+        once, into a stored table.
         """
         layout = CSV_LAYOUTS[source]
         texts = self.records_of(source).selectExpr(
@@ -124,11 +126,11 @@ class Delivery:
                 values[column.name] = _PARSERS[column.kind](stripped)
                 faults.append((stripped != "") & values[column.name].isNull())
 
-        first_fault = F.min(F.when(reduce(Column.__or__, faults), F.col("record_no")))
-        verdicts = texts.groupBy(*FILE_COLUMNS).agg(F.concat(F.lit("record "), first_fault).alias("detail"))
-        unreadable = materialize(verdicts.where("detail IS NOT NULL"))
-        readable = texts.join(broadcast_if_small(unreadable.select("file_id")), "file_id", "left_anti")
-        return Loaded(readable.withColumns(values).drop("source_name", "file_name"), unreadable)
+        parsed = materialize(texts.withColumn("faulty", reduce(operator.or_, faults)).withColumns(values))
+        first_fault = F.concat(F.lit("record "), F.min("record_no")).alias("detail")
+        unreadable = settle(parsed.where("faulty").groupBy(*FILE_COLUMNS).agg(first_fault))
+        readable = parsed.join(broadcast_if_small(unreadable.select("file_id")), "file_id", "left_anti")
+        return Loaded(readable.drop("source_name", "file_name", "faulty"), unreadable)
 
     def held_back(self, loads: Iterable[Loaded]) -> DataFrame:
         """The files that gave no records, each with a `reason` and a `detail`."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import doc_id, doc_key, doc_text, with_decisions
 from shelfcast.operators.ordering import with_position
-from shelfcast.storage.scratch import broadcast_if_small, materialize, summary_frame
+from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 PROBES_PER_CUT = 256
 MAX_PROBES_PER_STEP = 2**16
@@ -149,8 +149,7 @@ def _probe_points(stretches: Sequence[tuple[Boundary, Boundary]], probes: int) -
 
 
 def _fetch(boundaries: DataFrame, group_numbers: Iterable[int]) -> list[Boundary]:
-    wanted = summary_frame(boundaries.sparkSession, ({"groups": n} for n in group_numbers), "groups bigint")
-    found = boundaries.join(broadcast_if_small(wanted), "groups", "left_semi")
+    found = boundaries.where(f"groups IN ({', '.join(f'{number}L' for number in group_numbers)})")
     return [Boundary(*row) for row in found.select(*Boundary._fields).collect()]
 
 

@@ -8,6 +8,7 @@
 Sequences with equal contents are handled as runs, so time and memory follow the capacity and not the corpus.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import defaultdict, deque
 from collections.abc import Mapping
@@ -17,7 +18,8 @@ import numpy as np
 
 from shelfcast.llm.configurations import choose_configurations
 
-LARGE_SHARE = 0.25
+LARGE_SHARES = (1 / 3, 1 / 4, 1 / 6)
+TOLERATED_WASTE = 0.0005
 SIZE_GROUPS = 256
 
 
@@ -35,8 +37,22 @@ class Placement(NamedTuple):
     offset: int
 
 
+def tightest_plan(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
+    """Count ever smaller pieces as large until a plan comes close to the bound set by the total length."""
+
+    def n_sequences(plan: list[Placement]) -> int:
+        return max((rule.first_sequence + rule.count // rule.per_sequence for rule in plan), default=0)
+
+    bound, plans = math.ceil(sum(length * count for length, count in histogram.items()) / capacity), []
+    for large_share in LARGE_SHARES:
+        plans.append(plan_packing(histogram, capacity, large_share))
+        if n_sequences(plans[-1]) <= bound * (1 + TOLERATED_WASTE):
+            break
+    return min(plans, key=n_sequences)
+
+
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, large_share: float = LARGE_SHARE, size_groups: int = SIZE_GROUPS
+    histogram: Mapping[int, int], capacity: int, large_share: float, size_groups: int = SIZE_GROUPS
 ) -> list[Placement]:
     """Place every piece once. A piece is large if it takes more than `large_share` of a sequence, but not all."""
     if not all(0 < length <= capacity for length in histogram):

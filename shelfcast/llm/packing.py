@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import expand, offsets_of
 from shelfcast.llm.documents import doc_id, doc_text
-from shelfcast.llm.linear_grouping import LARGE_SHARE, SIZE_GROUPS, Placement, plan_packing
-from shelfcast.llm.word_tokenizer import WordMemo, WordTokenizer, share_vocabulary
-from shelfcast.llm.workers import as_bytes, map_texts
+from shelfcast.llm.linear_grouping import Placement, tightest_plan
+from shelfcast.llm.word_tokenizer import LOOKUP_BYTES, WordMemo, WordTokenizer, share_vocabulary
+from shelfcast.llm.workers import map_texts
 from shelfcast.operators.ordering import with_position
 from shelfcast.storage.scratch import broadcast_if_small, materialize, summary_frame
 
@@ -42,8 +42,7 @@ def token_pieces(
     ending = array("i", [end_id]).tobytes()
 
     def cut(rows: pa.RecordBatch) -> dict:
-        ids_of = _word_ids(vocabulary.value).__getitem__
-        encoded = [b"".join([*map(ids_of, text.split()), ending]) for text in as_bytes(rows["text"])]
+        encoded = [ids + ending for ids in _word_ids(vocabulary.value).joined(rows["text"])]
         n_tokens = np.array([len(ids) // len(ending) for ids in encoded])
         owners, numbers = expand(np.zeros_like(n_tokens), -(-n_tokens // capacity))
         lengths = np.minimum(n_tokens[owners] - numbers * capacity, capacity)
@@ -57,19 +56,18 @@ def token_pieces(
             "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids),
         }
 
-    return map_texts(docs.select(doc_id(), doc_text()), cut, PIECE_SCHEMA + ", ids array<int>" * with_ids)
+    schema = f"{PIECE_SCHEMA}, ids array<int>" if with_ids else PIECE_SCHEMA
+    return map_texts(docs.select(doc_id(), doc_text()), cut, schema, slice_bytes=LOOKUP_BYTES)
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, large_share: float = LARGE_SHARE, size_groups: int = SIZE_GROUPS
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The rows of `token_pieces` with their `sequence_id`, from 0, and their `offset` there, without gaps.
 
     Pieces of equal length are dealt out by id, nulls last. Those of a repeated row are packed once per copy.
     """
     stored = materialize(pieces)
     histogram = dict(stored.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
-    plan = plan_packing(histogram, capacity, large_share, size_groups)
+    plan = tightest_plan(histogram, capacity)
     fields = ", ".join(f"{name}: bigint" for name in Placement._fields)
     rules = summary_frame(stored.sparkSession, ({"rule": rule._asdict()} for rule in plan), f"rule struct<{fields}>")
     order = [F.desc("row.length"), F.asc_nulls_last("row.doc_id"), F.asc("row.piece"), F.asc("row.ids_crc32")]
@@ -94,4 +92,4 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordMemo:
     tokenizer = WordTokenizer(definition)
-    return WordMemo(lambda word: array("i", tokenizer.ids(word.decode(errors="replace"))).tobytes())
+    return WordMemo(lambda word: array("i", tokenizer.ids(word)).tobytes())

@@ -20,10 +20,11 @@ from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 from shelfcast.llm.word_tokenizer import WordMemo, WordTokenizer
 
-SHARED_PREFIX_BYTES = 6
+SHARED_PREFIX_BYTES = 5
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]")
 # Cut after their second character, these fall into two pieces.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -37,23 +38,22 @@ class PrefixCounter:
         self._tokenizer = WordTokenizer(definition)
         self._pieces = _PieceCounter(json.loads(definition)["model"])
         self._changes = WordMemo(self._word_changes)
+        self._recent_piece_changes = lru_cache(2**16)(self._piece_changes)
 
-    def counts(self, text: str) -> np.ndarray:
-        """Element `i` is the number of tokens of `text[:i]`."""
-        changes = NO_CHANGE.join(map(self._changes.__getitem__, text.replace("\n", " ").split(" ")))
-        return np.cumsum(np.frombuffer(NO_CHANGE + changes, np.int16), dtype=np.int32)
+    def counts(self, texts: pa.Array) -> list[np.ndarray]:
+        """One table per text, in which element `i` is the number of tokens of its first `i` code points."""
+        changes = self._changes.joined(texts, NO_CHANGE)
+        return [np.cumsum(np.frombuffer(NO_CHANGE + own, np.int16), dtype=np.int32) for own in changes]
 
     def _word_changes(self, word: str) -> bytes:
-        pieces = self._tokenizer.plain_pieces(word)
-        if pieces == [word]:
-            counts = self._pieces.counts(word)
-        elif pieces is not None:
-            return b"".join(map(self._changes.__getitem__, pieces))
-        elif WHITE_SPACE.search(word):
-            return NO_CHANGE.join(map(self._changes.__getitem__, WHITE_SPACE.split(word)))
-        else:
-            counts = self._counts_around_specials(word)
-        return array("h", map(operator.sub, counts[1:], counts)).tobytes()
+        if (pieces := self._tokenizer.plain_pieces(word)) is not None:
+            return b"".join(map(self._recent_piece_changes, pieces))
+        if WHITE_SPACE.search(word):
+            return NO_CHANGE.join(map(self._word_changes, WHITE_SPACE.split(word)))
+        return _differences(self._counts_around_specials(word))
+
+    def _piece_changes(self, plain_piece: str) -> bytes:
+        return _differences(_per_character(self._pieces.counts(self._tokenizer.in_bytes(plain_piece)), plain_piece))
 
     def _counts_around_specials(self, word: str) -> list[int]:
         """A special token's string is ordinary text until its last character makes it one token."""
@@ -90,13 +90,22 @@ class PrefixCounter:
         """Counts per character of normalised text without white space, and where its pieces start."""
         counts, starts = [0], []
         for piece, (start, end) in self._tokenizer.pre_tokenize(normal):
-            before, own = counts[-1], self._pieces.counts(piece)
-            byte_ends = itertools.accumulate(map(len, map(str.encode, normal[start:end])))
-            counts += [before + own[byte_end] for byte_end in byte_ends]
+            before = counts.pop()
+            counts += [before + count for count in _per_character(self._pieces.counts(piece), normal[start:end])]
             starts.append(start)
         return counts, starts
 
 
+def _differences(counts: list[int]) -> bytes:
+    return array("h", map(operator.sub, counts[1:], counts)).tobytes()
+
+
+def _per_character(per_byte: list[int], text: str) -> list[int]:
+    if text.isascii():
+        return per_byte
+    return [per_byte[end] for end in itertools.accumulate(map(len, map(str.encode, text)), initial=0)]
+
+
 class _PieceCounter:
     """The recurrence within one piece, which is written with one character per byte."""
 
@@ -114,6 +123,7 @@ class _PieceCounter:
         self._inner = {token: token for token in usable if not token.endswith(mark)}
         self._final = {token.removesuffix(mark): token for token in usable if token.endswith(mark)}
         self._may_follow = lru_cache(2**17)(self._stay_apart)
+        self._likely = lru_cache(2**17)(self._likely_tokens)
         self._shared_table = lru_cache(2**15)(self._table)
 
     def counts(self, piece: str) -> list[int]:
@@ -128,12 +138,35 @@ class _PieceCounter:
         known = min(len(piece) - 1, SHARED_PREFIX_BYTES)
         last, open_counts, closed_counts = map(list, self._shared_table(piece[:known]))
         for end in range(known + 1, len(piece) + 1):
-            closed_counts.append(open_counts[self._last_start(piece, end, last, self._final)] + 1)
-            start = self._last_start(piece, end, last, self._inner)
+            inner, final, final_length = self._likely(last[-1], piece[end - 1])
+            start = end - final_length
+            if not final or (0 < start < end - 1 and not self._may_follow(last[start], final)):
+                start = self._last_start(piece, end, last, self._final)
+            closed_counts.append(open_counts[start] + 1)
+            start = end - len(inner)
+            if not inner or (0 < start < end - 1 and not self._may_follow(last[start], inner)):
+                start = self._last_start(piece, end, last, self._inner)
+                inner = self._inner[piece[start:end]]
             open_counts.append(open_counts[start] + 1)
-            last.append(self._inner[piece[start:end]])
+            last.append(inner)
         return last, open_counts, closed_counts
 
+    def _likely_tokens(self, previous: str, byte: str) -> tuple[str, str, int]:
+        """First guesses at the next inner and final token, and the latter's length. An empty one is no guess.
+
+        If the byte alone may follow the previous token, it is the answer. Otherwise the longest token that
+        ends the two is likely to be, but has to be checked against what precedes it.
+        """
+
+        def ending(tokens: dict[str, str]) -> str:
+            if not previous or self._stay_apart(previous, tokens[byte]):
+                return byte
+            endings = (previous[start:] + byte for start in range(len(previous)))
+            return next((text for text in endings if text in tokens), "")
+
+        final = ending(self._final)
+        return self._inner.get(ending(self._inner), ""), self._final.get(final, ""), len(final)
+
     def _last_start(self, piece: str, end: int, last: list[str], tokens: dict[str, str]) -> int:
         for start in range(end - 1, 0, -1):
             token = tokens.get(piece[start:end])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import offsets_of
 from shelfcast.llm.documents import doc_id, doc_text
 from shelfcast.llm.prefix_counter import PrefixCounter
-from shelfcast.llm.word_tokenizer import share_vocabulary
-from shelfcast.llm.workers import as_strings, map_texts
+from shelfcast.llm.word_tokenizer import LOOKUP_BYTES, share_vocabulary
+from shelfcast.llm.workers import map_texts
 
 
 def prefix_token_counts(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def prefix_token_counts(docs: DataFrame, vocabulary_path: str | None = None) ->
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
 
     def count(rows: pa.RecordBatch) -> dict:
-        tables = list(map(_counter(vocabulary.value).counts, as_strings(rows["text"])))
+        tables = _counter(vocabulary.value).counts(rows["text"])
         bounds = offsets_of([len(table) for table in tables]).astype(np.int32)
         return {
             "doc_id": rows["doc_id"],
@@ -34,7 +34,7 @@ def prefix_token_counts(docs: DataFrame, vocabulary_path: str | None = None) ->
         }
 
     schema = "doc_id bigint, text string, n_tokens bigint, prefix_tokens array<int>"
-    return map_texts(docs.select(doc_id(), doc_text()), count, schema)
+    return map_texts(docs.select(doc_id(), doc_text()), count, schema, slice_bytes=LOOKUP_BYTES)
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:

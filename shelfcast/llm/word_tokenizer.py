@@ -11,6 +11,9 @@ from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,8 +21,9 @@ from tokenizers import Tokenizer
 from shelfcast.storage.location import Location
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MEMO_BYTES = 96 * 2**20
-MEMO_BYTES_PER_WORD = 130
+MEMO_BYTES = 64 * 2**20
+# Every look-up passes over the memo once, so texts are looked up in batches of about this size.
+LOOKUP_BYTES = 4 * 2**20
 
 # The steps that a vocabulary file must declare before its merges.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -32,7 +36,8 @@ PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": PIECE_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-ASCII_PIECE = re.compile(PIECE_PATTERN.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+# The Latin and Cyrillic letters, which never combine with each other and are lower-cased one by one.
+SIMPLE_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x460)])))
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -57,34 +62,60 @@ class WordTokenizer:
         self.merge = self.library.model.tokenize
         specials = sorted((token.content for token in self.library.get_added_tokens_decoder().values()), reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        letters = [letter for letter in SIMPLE_LETTERS if self.normalize(letter) == letter.lower() in SIMPLE_LETTERS]
+        self._plain = re.compile(f"[!-~{''.join(letters)}]*")
+        self._piece = re.compile(PIECE_PATTERN.replace(r"\p{L}", "".join(letters)).replace(r"\p{N}", "0-9"))
+        self._bytes_of = {ord(letter): self.pre_tokenize(letter)[0][0] for letter in letters}
 
     def plain_pieces(self, word: str) -> list[str] | None:
-        """The pieces of a printable ASCII word without special tokens, each of which is such a word itself."""
-        if word.isascii() and word.isprintable() and not self.special.search(word):
-            return ASCII_PIECE.findall(word.lower())
+        """The pieces of a word of printable ASCII and simple letters, each of which is such a word itself."""
+        if self._plain.fullmatch(word) and not self.special.search(word):
+            return self._piece.findall(word.lower())
         return None
 
+    def in_bytes(self, plain_piece: str) -> str:
+        """The piece as the vocabulary writes it, with one character per byte."""
+        return plain_piece if plain_piece.isascii() else plain_piece.translate(self._bytes_of)
+
     def ids(self, word: str) -> list[int]:
-        pieces = self.plain_pieces(word)
-        if pieces is None:
-            if self.special.search(word):
-                return self.library.encode(word, add_special_tokens=False).ids
+        if (plain := self.plain_pieces(word)) is not None:
+            pieces = map(self.in_bytes, plain)
+        elif self.special.search(word):
+            return self.library.encode(word, add_special_tokens=False).ids
+        else:
             pieces = [piece for piece, _ in self.pre_tokenize(self.normalize(word))]
         return [token.id for piece in pieces for token in self.merge(piece)]
 
 
-class WordMemo(dict):
-    """Results by word, within `MEMO_BYTES`. When full it forgets the later half: frequent words arrive early."""
+class WordMemo:
+    """Results by word, packed into Arrow arrays of about `MEMO_BYTES`. Python sees only words that are new.
+
+    When it is full it forgets the later half, since frequent words arrive early.
+    """
 
-    def __init__(self, compute: Callable[..., bytes]):
-        super().__init__()
+    def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
-        self._bytes = 0
-
-    def __missing__(self, word) -> bytes:
-        if self._bytes > MEMO_BYTES:
-            while self._bytes > MEMO_BYTES // 2:
-                self._bytes -= MEMO_BYTES_PER_WORD + sum(map(len, self.popitem()))
-        result = self[word] = self._compute(word)
-        self._bytes += MEMO_BYTES_PER_WORD + len(word) + len(result)
-        return result
+        self._words = self._results = pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def joined(self, texts: pa.Array, separator: bytes = b"") -> list[bytes]:
+        """For each text, the results of what lies between its spaces and line feeds, with `separator` for those."""
+        words = pc.split_pattern(pc.replace_substring(texts.cast(pa.binary()), "\n", " "), " ")
+        encoded = words.flatten().dictionary_encode()
+        results = self._look_up(encoded.dictionary).take(encoded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, results), separator).to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._results.nbytes > MEMO_BYTES:
+            self._words, self._results = self._words[: len(self) // 2], self._results[: len(self) // 2]
+        asked = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null()] = pc.indices_nonzero(asked.is_valid())
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(self) + np.arange(len(new_words))
+        computed = (self._compute(word.decode(errors="replace")) for word in new_words.to_pylist())
+        self._results = pa.concat_arrays([self._results, pa.array(computed, pa.binary())])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._results.take(places)

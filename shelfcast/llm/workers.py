@@ -23,9 +23,13 @@ _supplied_applications: set[str] = set()
 
 
 def map_texts(
-    frame: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema: str, text_column: str = "text"
+    frame: DataFrame,
+    work: Callable[[pa.RecordBatch], Mapping],
+    schema: str,
+    text_column: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply `work` to consecutive rows that hold about `SLICE_BYTES` of text. It returns its columns by name.
+    """Apply `work` to consecutive rows that hold about `slice_bytes` of text. It returns its columns by name.
 
     A text is never divided, so a worker's memory follows the longest text and not the size of the table.
     """
@@ -34,7 +38,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, text_column, SLICE_BYTES):
+            for rows in slices(batch, text_column, slice_bytes):
                 yield pa.RecordBatch.from_pydict(work(rows), arrow_schema)
 
     return frame.mapInArrow(run, schema)

@@ -1,6 +1,7 @@
 """Column expressions for the words of a line, their SimHash, and the edit similarity of two lines."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,15 +40,31 @@ def allowed_edits(length: Column, other_length: Column, similarity: float) -> Co
 def edit_similar(text: Column, other: Column, similarity: float) -> Column:
     """Whether two normalised lines are within `allowed_edits` of each other, in characters.
 
-    Editing word for word, from either end, is cheap and bounds the distance from above. Only where that
-    is not enough is the distance itself worked out.
+    Editing word for word is cheap and bounds the distance from above. Only where that is not enough is the
+    distance itself worked out, between the first and the last word that differ.
     """
     allowed = allowed_edits(F.length(text), F.length(other), similarity)
-    words, other_words = F.split(text, " "), F.split(other, " ")
-    return (
-        (_word_for_word_edits(words, other_words) <= allowed)
-        | (_word_for_word_edits(F.reverse(words), F.reverse(other_words)) <= allowed)
-        | (F.call_function("levenshtein", text, other, allowed) >= 0)
+    pair = F.array(F.split(text, " "), F.split(other, " "))
+
+    def close(middles: Column) -> Column:
+        spelled = (F.array_join(F.array_append(middles[side], ""), " ") for side in (0, 1))
+        return F.call_function("levenshtein", *spelled, allowed) >= 0
+
+    middles = _once(_once(pair, _reversed_remainders), _reversed_remainders)
+    return (_word_for_word_edits(pair[0], pair[1]) <= allowed) | _once(middles, close)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _reversed_remainders(pair: Column) -> Column:
+    """Two lists of words without the start that they share, each back to front."""
+    agreeing = F.array_append(F.zip_with(pair[0], pair[1], lambda word, other: word.eqNullSafe(other)), False)
+    return _once(
+        F.array_position(agreeing, False).cast("int"),
+        lambda start: F.transform(pair, lambda words: F.reverse(F.slice(words, start, F.size(words)))),
     )
 
 

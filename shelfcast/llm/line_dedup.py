@@ -55,8 +55,8 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     forms = materialize(occurrences.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("count")))
     sociable = forms.join(broadcast_if_small(sociable_fingerprints(forms, similarity)), "fingerprint", "left_semi")
     grouped = materialize(group_similar_lines(_spelled_out(sociable, texts), similarity).drop("text"))
-    keepers = grouped.join(grouped.groupBy("component").agg(F.min("first").alias("keeper")), "component")
-    outranked = keepers.where("first != keeper").select(*FORM, "keeper")
+    keepers = materialize(grouped.groupBy("component").agg(F.min("first").alias("keeper")))
+    outranked = grouped.join(keepers, "component").where("first != keeper").select(*FORM, "keeper")
     repeated = forms.where("count > 1").select(*FORM, F.col("first").alias("keeper"))
     contested = materialize(repeated.union(outranked).groupBy(*FORM).agg(F.min("keeper").alias("keeper")))
     removed = occurrences.join(broadcast_if_small(contested), FORM).where("place != keeper")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import compose, connected_components, relabel
 from shelfcast.llm.line_simhash import FINGERPRINT_BITS, allowed_edits, edit_similar
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 STRANGERS_PER_BUCKET = 4
 MAX_AGREEING_BLOCKS = 5
@@ -55,10 +55,11 @@ def sociable_fingerprints(forms: DataFrame, similarity: LineSimilarity) -> DataF
     """
     counts = materialize(forms.groupBy("fingerprint").count())
     masked = counts.select("fingerprint", _each_mask(similarity.masks(counts.count())))
-    others = masked.toDF("other", "other_mask")
-    meet = _bucket("fingerprint", "mask") == _bucket("other", "other_mask")
-    close = (F.col("fingerprint") != F.col("other")) & similarity.near(F.col("fingerprint"), F.col("other"))
-    paired = masked.join(others, meet & close, "left_semi").select("fingerprint")
+    # With two identical sides Spark shuffles once for both.
+    own, other = masked.alias("own"), masked.alias("other").hint("merge")
+    meet = _bucket("own.fingerprint", "own.mask") == _bucket("other.fingerprint", "other.mask")
+    pair = F.col("own.fingerprint"), F.col("other.fingerprint")
+    paired = own.join(other, meet & (pair[0] != pair[1]) & similarity.near(*pair), "left_semi").select("fingerprint")
     return materialize(paired.union(counts.where("count > 1").select("fingerprint")).distinct())
 
 
@@ -94,8 +95,10 @@ def _neighbour_pairs(nodes: DataFrame, masks: list[int], similarity: LineSimilar
     """Each line with the one before it in its tile, in the order of fingerprints."""
     members = _in_buckets(nodes, masks)
     tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / similarity.tile_rows).alias("n_tiles"))
-    members = members.join(tiles.where("n_tiles > 1"), "bucket", "left")
-    before = F.lag("line").over(Window.partitionBy("bucket", _tile()).orderBy("line.fingerprint", "line.length"))
+    members = members.join(broadcast_if_small(materialize(tiles.where("n_tiles > 1"))), "bucket", "left")
+    # One key for both: given the bucket as a key of its own, Spark would keep the join's partitions.
+    tile = Window.partitionBy(F.xxhash64("bucket", _tile()))
+    before = F.lag("line").over(tile.orderBy("line.fingerprint", "line.length"))
     return members.withColumn("other", before).where(similarity.worth_verifying("line", "other"))
 
 
@@ -112,7 +115,8 @@ def _pairs_across_groups(nodes: DataFrame, masks: list[int], similarity: LineSim
             F.ceil(F.sum("count") / similarity.tile_rows).alias("n_tiles"),
         )
     )
-    members = materialize(members.join(mixed.where("n_groups > 1").drop("n_groups"), "bucket"))
+    mixed = materialize(mixed.where("n_groups > 1").drop("n_groups"))
+    members = materialize(members.join(broadcast_if_small(mixed), "bucket"))
     hosts = members.select("bucket", _tile().alias("tile"), "largest", F.col("line").alias("other"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
     outsiders = members.where("line.component != largest").select("bucket", every_tile, "line")

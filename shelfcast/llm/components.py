@@ -9,7 +9,9 @@ A node's neighbours are only ever aggregated, so a hub of any degree is safe.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.scratch import input_bytes, materialize
+
+MAX_UNSHUFFLED_BYTES = 2**20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Repeated links and self-links are ignored.
     """
-    edges = materialize(_simple_edges(links))
+    edges = _stored(_simple_edges(links))
     passes = []
     while not edges.isEmpty():
-        labels = materialize(_neighbourhood_labels(edges, seed=len(passes)))
-        edges = materialize(_simple_edges(relabel(edges, labels)))
+        labels = _stored(_neighbourhood_labels(edges, seed=len(passes)))
+        edges = _stored(_simple_edges(relabel(edges, labels)))
         passes.append(labels)
     if not passes:
         return edges.toDF("node", "component")
@@ -46,6 +48,12 @@ def compose(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("successor", "component")).select(*rows.columns)
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The last passes see a few edges. A table that has shrunk that far is read as one partition, to save shuffles."""
+    stored = materialize(table)
+    return stored.coalesce(1) if input_bytes(stored) <= MAX_UNSHUFFLED_BYTES else stored
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

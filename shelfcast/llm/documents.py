@@ -1,9 +1,9 @@
 """Telling documents apart, and bringing decisions about them back to their rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.storage.scratch import broadcast_if_small
+from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -33,3 +33,17 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `key` is not in the stored table `rejected`."""
     return with_decisions(docs, rejected.select("key"), "left_anti").select("row.*")
+
+
+def one_per_group(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """`docs` with a single row left of each group, even where the row that stays is repeated.
+
+    `members` lists every row that shares its group with another, by `key`, and says whether it `stays`.
+    """
+    contested = materialize(members.groupBy("key", "stays").count().where("NOT stays OR count > 1"))
+    uncontested, repeated = without(docs, contested), contested.where("stays")
+    if repeated.isEmpty():
+        return uncontested
+    copy_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    one_each = with_decisions(docs, repeated, "left_semi").withColumn("copy_no", copy_no).where("copy_no = 1")
+    return uncontested.union(one_each.select("row.*"))

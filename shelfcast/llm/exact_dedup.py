@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.llm.documents import doc_id, doc_text
+from shelfcast.llm.documents import doc_id, doc_key, doc_text, one_per_group
 from shelfcast.llm.radix_trie import NODE_BYTES, Entry, RadixTrie
 from shelfcast.llm.workers import SLICE_BYTES, ship_package, slices
 from shelfcast.storage.scratch import input_bytes, materialize
@@ -40,6 +40,16 @@ def exact_duplicate_groups(
     largest id stays, as `keep` says. A null id stays only in a group without any id. Repeated rows all count
     in `group_size` and get the same verdict.
     """
+    return _members(docs, keep, trie_bytes).drop("key")
+
+
+def drop_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
+    """Exactly one row for each distinct text, unchanged. Of repeated rows, any one stays."""
+    members = _members(docs, keep, TRIE_BYTES).where("group_size > 1")
+    return one_per_group(docs, members.selectExpr("key", "kept AS stays"))
+
+
+def _members(docs: DataFrame, keep: str, trie_bytes: int) -> DataFrame:
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     ship_package(docs.sparkSession)
@@ -51,8 +61,9 @@ def exact_duplicate_groups(
     groups = _terminals(entries, trie_bytes).select(
         F.col("content").alias("digest"), F.col("owner").bitwiseXOR(flip).alias("keep_id"), "copies"
     )
-    rows = docs.select(doc_id(), F.unhex(F.sha2(doc_text(), 256)).alias("digest"))
+    rows = docs.select(doc_key(), doc_id(), F.unhex(F.sha2(doc_text(), 256)).alias("digest"))
     return rows.join(groups, "digest", "left").select(
+        "key",
         "doc_id",
         "keep_id",
         F.col("copies").alias("group_size"),

@@ -5,13 +5,13 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import expand, offsets_of
 from shelfcast.llm.components import compose, connected_components
 from shelfcast.llm.covering import VISITS_PER_WARD, hamming_links
-from shelfcast.llm.documents import KEY_TYPE, doc_key, doc_text, with_decisions, without
+from shelfcast.llm.documents import KEY_TYPE, doc_key, doc_text, one_per_group
 from shelfcast.llm.workers import as_bytes, map_texts
 from shelfcast.storage.scratch import materialize
 
@@ -58,14 +58,7 @@ def drop_near_duplicates(
     Among different texts with that id a hash of the text decides; of repeated rows, any one stays.
     """
     members = _members(docs, shingle_words, max_distance, VISITS_PER_WARD).where("group_size > 1")
-    outcomes = members.groupBy("key", F.expr("key = keeper").alias("stays")).count()
-    contested = materialize(outcomes.where("NOT stays OR count > 1"))
-    uncontested, repeated = without(docs, contested), contested.where("stays")
-    if repeated.isEmpty():
-        return uncontested
-    copy_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    one_each = with_decisions(docs, repeated, "left_semi").withColumn("copy_no", copy_no).where("copy_no = 1")
-    return uncontested.union(one_each.select("row.*"))
+    return one_per_group(docs, members.selectExpr("key", "key = keeper AS stays"))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, visits_per_ward: int) -> DataFrame:

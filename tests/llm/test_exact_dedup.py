@@ -4,9 +4,9 @@ from collections import defaultdict
 import pytest
 from hypothesis import given, strategies
 
-from shelfcast.llm.exact_dedup import TRIE_BYTES, exact_duplicate_groups
+from shelfcast.llm.exact_dedup import TRIE_BYTES, drop_exact_duplicates, exact_duplicate_groups
 from shelfcast.llm.radix_trie import NODE_BYTES, RadixTrie
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, tuples
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_any_order, nulls_last, prose, tuples
 
 ROWS = [
     *ODD_ROWS,
@@ -52,5 +52,12 @@ def test_groups_equal_those_of_a_dictionary_with_and_without_spilling(spark, kee
     assert tuples(exact_duplicate_groups(documents(spark, ROWS), keep, trie_bytes), "*") == in_any_order(expected)
 
 
+def test_exactly_one_row_of_each_text_stays_with_all_its_columns(spark):
+    docs = documents(spark, ROWS)
+    firsts = {row[1] or "": row for row in sorted(ROWS, key=lambda row: nulls_last(row[0]), reverse=True)}
+    kept = drop_exact_duplicates(docs)
+    assert tuples(kept, "doc_id", "text") == in_any_order(firsts.values()) and kept.columns == docs.columns
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicate_groups(documents(spark, [])).collect() == []

@@ -46,6 +46,8 @@ STATE_WORDS = frozenset("category closed enabled has is no open tag with without
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits already exceed Unicode, and Python refuses to convert thousands of them.
+NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
 
@@ -72,7 +74,7 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, parents before children and the root first, and the visible blocks in page order."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(NUMERIC_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     return builder.elements, builder.blocks
 

@@ -52,6 +52,7 @@ def test_furniture_around_and_inside_the_article_is_left_out(tag, furniture):
         (f"<article><section>{BODY * 9}</section><section><p>Fin</p></section>", f"{FIRST}\n{SECOND}\n" * 9 + "Fin"),
         ("<b><p>bold</b> plain</p></div></p>", "bold plain"),
         ('<p>cut off <a href="/somewh', "cut off"),
+        (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
         ("just text, 1 < 2", "just text, 1 < 2"),
         (f"<nav>{CHATTER}</nav><div class=ad>{CHATTER}</div><ul>{LINKS}</ul>", ""),
     ],

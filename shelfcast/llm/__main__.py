@@ -2,6 +2,8 @@
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from shelfcast.llm import queries
 from shelfcast.session import build_session
 from shelfcast.storage.location import Location
@@ -30,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
         subparser.add_argument("output", help="folder to publish the result in; nothing in it is overwritten")
         subparser.set_defaults(query=query)
     args = parser.parse_args(argv)
-    spark = build_session(f"shelfcast {args.query.__name__}")
+    spark = SparkSession.getActiveSession() or build_session(f"shelfcast {args.query.__name__}")
     PublishedTable(Location(spark, args.output)).publish(args.query(spark, args.data))
 
 

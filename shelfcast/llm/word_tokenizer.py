@@ -62,7 +62,7 @@ class WordTokenizer:
         self.merge = self.library.model.tokenize
         specials = sorted((token.content for token in self.library.get_added_tokens_decoder().values()), reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        letters = [letter for letter in SIMPLE_LETTERS if self.normalize(letter) == letter.lower() in SIMPLE_LETTERS]
+        letters = [letter for letter in SIMPLE_LETTERS if letter.lower() in SIMPLE_LETTERS]
         self._plain = re.compile(f"[!-~{''.join(letters)}]*")
         self._piece = re.compile(PIECE_PATTERN.replace(r"\p{L}", "".join(letters)).replace(r"\p{N}", "0-9"))
         self._bytes_of = {ord(letter): self.pre_tokenize(letter)[0][0] for letter in letters}

@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies
 from shelfcast.llm import word_tokenizer
 from shelfcast.llm.prefix_counter import PrefixCounter
 from shelfcast.llm.token_counts import prefix_token_counts, tokens_in_prefix, truncate_to_budget
-from shelfcast.llm.word_tokenizer import WordMemo, WordTokenizer
+from shelfcast.llm.word_tokenizer import SIMPLE_LETTERS, WordMemo, WordTokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, library_ids, library_tokenizer, prose, tuples
 
 # Contractions, special tokens, odd cases, kinds of white space, and characters that compose or reorder.
@@ -57,6 +57,11 @@ def test_long_words_and_runs(text):
     assert counter().counts(pa.array([text]))[0].tolist() == counts_by_encoding(text)
 
 
+def test_each_simple_letter_is_read_as_the_library_reads_it():
+    words = [f"a{letter}." for letter in SIMPLE_LETTERS]
+    assert list(map(by_word().ids, words)) == list(map(library_ids, words))
+
+
 def test_a_full_memo_forgets_words_but_never_answers_wrongly(monkeypatch):
     monkeypatch.setattr(word_tokenizer, "MEMO_BYTES", 2_000)
     memo = WordMemo(lambda word: word.upper().encode())

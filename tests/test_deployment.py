@@ -17,16 +17,12 @@ from shelfcast.cli import main
 from shelfcast.errors import MissingArtifact, NotEnoughData, ShelfcastError
 from shelfcast.jobs import briefing, explain, forecast, training
 from shelfcast.jobs.model_card import publish_model_card, read_sections
-from shelfcast.jobs.monitor import monitor
-from shelfcast.jobs.replay import replay_forecasts
 from shelfcast.jobs.revalidation import ModelVersions
-from shelfcast.jobs.rollout import validate_rollout
 from shelfcast.models.config import BOOSTED, FOREST
 from shelfcast.models.experiment import FINAL, NAIVE, Experiment
 from shelfcast.operators.features import MODEL_INPUTS, TARGET, build_features
 from shelfcast.operators.forward import CURRENT
 from shelfcast.operators.monitoring import WATCHED_INPUTS, weekly_health
-from shelfcast.plans import common
 from shelfcast.plans.statements import statement
 from shelfcast.storage.location import Location
 from shelfcast.storage.published import Bundle
@@ -46,6 +42,12 @@ def tables_with(till_records: pa.Table, awkward_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+def published_by(spark, *arguments) -> dict:
+    """The tables of the bundle that a command writes to its last argument."""
+    assert main(list(map(str, arguments))) == 0
+    return Bundle(Location(spark, str(arguments[-1]))).read_all()
+
+
 def test_a_briefing_needs_saved_bounds_and_its_tables_agree(spark, copy, final, item_days, awkward_dir, tmp_path):
     days, output = str(tmp_path / "days"), str(tmp_path / "briefing")
     item_days.write.parquet(days)
@@ -70,9 +72,10 @@ def test_a_briefing_needs_saved_bounds_and_its_tables_agree(spark, copy, final,
         assert row["trend_demand_kg"] == pytest.approx(sum(sold[TARGET] for sold in trend), abs=1e-9)
 
 
-def test_monitoring_equals_each_week_and_segment_worked_by_hand(experiment, final, tmp_path):
+def test_monitoring_equals_each_week_and_segment_worked_by_hand(spark, experiment, final, item_days, tmp_path):
     files = set(Path(experiment.folder.path).rglob("*"))
-    report = monitor(final, str(tmp_path))
+    item_days.write.parquet(str(tmp_path / "days"))
+    report = published_by(spark, "monitor", "--item-days", tmp_path / "days", experiment.folder.path, tmp_path / "out")
     assert set(Path(experiment.folder.path).rglob("*")) == files
 
     def scoped(rows) -> pd.DataFrame:
@@ -158,7 +161,8 @@ def test_the_reports_are_stored_and_the_model_card_quotes_them(copy, awkward_dir
 
 
 def test_a_replay_equals_rebuilding_from_only_what_had_arrived(spark, final, predict, item_days, awkward_dir, tmp_path):
-    report = replay_forecasts(final, *common.sales(spark, awkward_dir), *final.experiment.holdout_period, str(tmp_path))
+    experiment = final.experiment
+    report = published_by(spark, "replay", experiment.folder.path, awkward_dir, *experiment.holdout_period, tmp_path)
     found, eventual = records(report["forecasts"]), by_key(item_days, "date", "item_code")
     assert [row["forecast_kg"] for row in found] == pytest.approx(predict(found))
     actuals = [eventual.get((row["forecast_date"], row["item_code"]), {}).get(TARGET) for row in found]
@@ -188,8 +192,9 @@ def test_each_store_is_judged_on_its_own_history_without_personal_data(spark, fi
     feed = pa.concat_tables(
         rows.append_column("store_name", pa.array([store] * len(rows), pa.string())) for store, rows in stores.items()
     )
-    feed = spark.createDataFrame(feed).withColumn("customer_name", F.lit("A. Nobody"))
-    report = validate_rollout(final, feed, common.sales(spark, awkward_dir)[1], str(tmp_path / "report"))
+    feed_path = tmp_path / "feed.parquet"
+    pq.write_table(feed.append_column("customer_name", pa.array(["A. Nobody"] * len(feed))), feed_path)
+    report = published_by(spark, "rollout", final.experiment.folder.path, feed_path, awkward_dir, tmp_path / "report")
     assert not any("customer_name" in table.columns for table in report.values())
 
     found = by_key(report["comparison"].where("segment = 'all'"), "store_name")

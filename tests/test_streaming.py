@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from shelfcast.cli import main
 from shelfcast.errors import ShelfcastError
 from shelfcast.plans.statements import statement
 from shelfcast.sources.tables import read_table
@@ -90,11 +91,11 @@ def test_a_batch_costs_its_own_rows_or_days_and_rewrites_nothing(
     assert (inputs["2"]["lag_1"], inputs["2"]["n_history_rows"], inputs["49"]["lag_1"]) == (7.0, 151, 4.0)
 
 
-def test_compaction_keeps_results_and_copies_known_and_lists_what_is_safe_to_delete(spark, tmp_path):
+def test_compaction_keeps_results_and_copies_known_and_lists_what_is_safe_to_delete(spark, tmp_path, capsys):
     store = ForwardFeatureStore(spark, str(tmp_path))
     for batch, sales in enumerate([[sale(), sale(date="2021-01-04")], [sale(kg=2.0)]]):
         store.apply(table(spark, "till_records", sales), batch)
-    assert store.tables().superseded() == []
+    assert main(["compact-stream", str(tmp_path)]) == 0 and store.tables().superseded() == []
 
     overtaken = store.tables()
     store.update(overtaken, table(spark, "till_records", [sale(kg=4.0)]), 2)
@@ -102,7 +103,8 @@ def test_compaction_keeps_results_and_copies_known_and_lists_what_is_safe_to_del
     assert len(store.tables().read("transactions").inputFiles()) == 2
     overtaken.commit(2)
 
-    superseded = store.tables().superseded()
+    assert main(["superseded", str(tmp_path)]) == 0
+    superseded = capsys.readouterr().out.splitlines()
     live = [file for name in store.layouts for file in store.tables().read(name).inputFiles()]
     assert len(superseded) == 6 and not any(f"{folder}/" in file for folder in superseded for file in live)
     store.apply(table(spark, "till_records", [sale(), sale(kg=4.0)]), 3)

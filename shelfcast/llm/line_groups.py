@@ -19,6 +19,8 @@ from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 STRANGERS_PER_BUCKET = 4
 MAX_AGREEING_BLOCKS = 5
+# Unrelated lines share frequent words, so among all lines of a corpus a single block agrees far too often.
+SCREENING_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -29,9 +31,9 @@ class LineSimilarity:
     min_similarity: float = 0.8
     tile_rows: int = 256
 
-    def masks(self, n_fingerprints: int) -> list[int]:
+    def masks(self, n_fingerprints: int, least_agreeing: int = 1) -> list[int]:
         """One mask per choice of blocks. More fingerprints get more and wider masks, which keeps buckets small."""
-        for agreeing in range(1, MAX_AGREEING_BLOCKS + 1):
+        for agreeing in range(least_agreeing, MAX_AGREEING_BLOCKS + 1):
             n_blocks = self.max_distance + agreeing
             if n_fingerprints <= STRANGERS_PER_BUCKET * 2 ** (FINGERPRINT_BITS * agreeing / n_blocks):
                 break
@@ -54,7 +56,7 @@ def sociable_fingerprints(forms: DataFrame, similarity: LineSimilarity) -> DataF
     Most lines have no such neighbour, and their texts need never be looked at again.
     """
     counts = materialize(forms.groupBy("fingerprint").count())
-    masked = counts.select("fingerprint", _each_mask(similarity.masks(counts.count())))
+    masked = counts.select("fingerprint", _each_mask(similarity.masks(counts.count(), SCREENING_BLOCKS)))
     # With two identical sides Spark shuffles once for both.
     own, other = masked.alias("own"), masked.alias("other").hint("merge")
     meet = _bucket("own.fingerprint", "own.mask") == _bucket("other.fingerprint", "other.mask")

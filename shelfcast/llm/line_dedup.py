@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import doc_key, doc_text, with_decisions
 from shelfcast.llm.line_groups import LineSimilarity, group_similar_lines, sociable_fingerprints
-from shelfcast.llm.line_simhash import normal_words, simhash, word_hashes
+from shelfcast.llm.line_simhash import WORD_PATTERN, normal_words, simhash, word_hashes
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 # A normalised line is identified by its SimHash together with a hash of its words in order.
@@ -52,9 +52,15 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document that loses lines: its `key`, the `removed_lines`, and whether it is `emptied`."""
     texts = docs.select(doc_key(), doc_text())
     occurrences = _occurrences(texts)
-    forms = materialize(occurrences.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("count")))
-    sociable = forms.join(broadcast_if_small(sociable_fingerprints(forms, similarity)), "fingerprint", "left_semi")
-    grouped = materialize(group_similar_lines(_spelled_out(sociable, texts), similarity).drop("text"))
+    fingerprints = materialize(
+        occurrences.groupBy("fingerprint").agg(
+            (F.count("*") > 1).alias("repeated"), (F.min("digest") != F.max("digest")).alias("shared")
+        )
+    )
+    sociable = sociable_fingerprints(fingerprints, similarity)
+    involved = _only(occurrences, materialize(sociable.union(fingerprints.where("repeated").select("fingerprint"))))
+    forms = materialize(involved.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("count")))
+    grouped = materialize(group_similar_lines(_spelled_out(_only(forms, sociable), texts), similarity).drop("text"))
     keepers = materialize(grouped.groupBy("component").agg(F.min("first").alias("keeper")))
     outranked = grouped.join(keepers, "component").where("first != keeper").select(*FORM, "keeper")
     repeated = forms.where("count > 1").select(*FORM, F.col("first").alias("keeper"))
@@ -65,15 +71,20 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return materialize(per_document.selectExpr("key", "removed_lines", "size(removed_lines) = n_worded AS emptied"))
 
 
+def _only(lines: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    return lines.join(broadcast_if_small(fingerprints), "fingerprint", "left_semi")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     """Every line that has words: its form, its `place` in corpus order, and its document's number of such lines."""
-    worded = texts.select("key", F.transform(_lines(F.col("text")), normal_words).alias("lines"))
-    n_worded = F.size(F.filter("lines", lambda words: F.size(words) > 0)).alias("n_worded")
-    lines = worded.select("key", n_worded, "lines").select("*", F.posexplode_outer("lines").alias("line_no", "words"))
+    split = texts.select("key", _lines(F.col("text")).alias("lines"))
+    counted = split.withColumn("n_worded", F.size(F.filter("lines", lambda line: line.rlike(WORD_PATTERN))))
+    lines = counted.select("key", "n_worded", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = lines.withColumn("words", normal_words(F.col("line")))
     hashed = lines.withColumn("hashes", word_hashes(F.col("words"))).select(
         F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "line_no").alias("place"),
         "n_worded",

@@ -50,19 +50,19 @@ class LineSimilarity:
         return self.near(F.col(line)["fingerprint"], F.col(other)["fingerprint"]) & comparable
 
 
-def sociable_fingerprints(forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """From a stored table of distinct lines, each `fingerprint` that is near that of another line.
+def sociable_fingerprints(fingerprints: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """From a stored table of distinct fingerprints, those that are `shared` by different lines or near another.
 
     Most lines have no such neighbour, and their texts need never be looked at again.
     """
-    counts = materialize(forms.groupBy("fingerprint").count())
-    masked = counts.select("fingerprint", _each_mask(similarity.masks(counts.count(), SCREENING_BLOCKS)))
+    masks = similarity.masks(fingerprints.count(), least_agreeing=SCREENING_BLOCKS)
+    masked = fingerprints.select("fingerprint", _each_mask(masks))
     # With two identical sides Spark shuffles once for both.
     own, other = masked.alias("own"), masked.alias("other").hint("merge")
     meet = _bucket("own.fingerprint", "own.mask") == _bucket("other.fingerprint", "other.mask")
     pair = F.col("own.fingerprint"), F.col("other.fingerprint")
     paired = own.join(other, meet & (pair[0] != pair[1]) & similarity.near(*pair), "left_semi").select("fingerprint")
-    return materialize(paired.union(counts.where("count > 1").select("fingerprint")).distinct())
+    return materialize(paired.union(fingerprints.where("shared").select("fingerprint")).distinct())
 
 
 def group_similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -1,15 +1,15 @@
 """Column expressions for the words of a line, their SimHash, and the edit similarity of two lines."""
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FINGERPRINT_BITS = 63
-# Widths of counter that tile the fingerprint. The narrowest that can count a line's words is the fastest.
-COUNTER_WIDTHS = (7, 9, 21, 63)
+# Widths of counter that tile the fingerprint: for a few hashes at a time, and for the totals of a line.
+NARROW_WIDTH = 3
+TOTAL_WIDTHS = (9, 21, 63)
+NARROW_CAPACITY = 2**NARROW_WIDTH - 1
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -24,12 +24,26 @@ def word_hashes(words: Column) -> Column:
 
 
 def simhash(hashes: Column) -> Column:
-    """The low 63 bits, each 1 if it is set in more than half of the hashes."""
-    *narrower, widest = COUNTER_WIDTHS
-    result = _majority_bits(hashes, widest)
-    for width in reversed(narrower):
-        result = F.when(F.size(hashes) < 2**width, _majority_bits(hashes, width)).otherwise(result)
-    return result
+    """The low 63 bits, each 1 if it is set in more than half of the hashes.
+
+    Many bit positions are counted per addition, in counters that lie side by side in a bigint. Hashes are added
+    seven at a time in narrow counters, and these subtotals in the narrowest counters that can hold the line.
+    """
+    count = F.size(hashes)
+    starts = F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(NARROW_CAPACITY))
+
+    def subtotals(runs: Column, shift: int) -> Column:
+        return F.transform(runs, lambda run: _add_up(run, F.lit(shift), _ones(NARROW_WIDTH)))
+
+    def majority(by_shift: Column) -> Column:
+        *narrower, widest = TOTAL_WIDTHS
+        result = _majority_bits(by_shift, count, widest)
+        for width in reversed(narrower):
+            result = F.when(count < 2**width, _majority_bits(by_shift, count, width)).otherwise(result)
+        return result
+
+    runs = F.transform(starts, lambda start: F.slice(hashes, start, NARROW_CAPACITY))
+    return _once(_once(runs, lambda own: F.array(*(subtotals(own, shift) for shift in range(NARROW_WIDTH)))), majority)
 
 
 def allowed_edits(length: Column, other_length: Column, similarity: float) -> Column:
@@ -44,14 +58,14 @@ def edit_similar(text: Column, other: Column, similarity: float) -> Column:
     distance itself worked out, between the first and the last word that differ.
     """
     allowed = allowed_edits(F.length(text), F.length(other), similarity)
-    pair = F.array(F.split(text, " "), F.split(other, " "))
+    words = F.split(text, " "), F.split(other, " ")
 
     def close(middles: Column) -> Column:
         spelled = (F.array_join(F.array_append(middles[side], ""), " ") for side in (0, 1))
         return F.call_function("levenshtein", *spelled, allowed) >= 0
 
-    middles = _once(_once(pair, _reversed_remainders), _reversed_remainders)
-    return (_word_for_word_edits(pair[0], pair[1]) <= allowed) | _once(middles, close)
+    middles = _once(_once(F.array(*words), _reversed_remainders), _reversed_remainders)
+    return (_word_for_word_edits(*words) <= allowed) | _once(middles, close)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,19 +87,29 @@ def _word_for_word_edits(words: Column, other_words: Column) -> Column:
         changed = F.coalesce(F.levenshtein(word, other), F.length(F.coalesce(word, other)) + 1)
         return F.when(word == other, 0).otherwise(changed)
 
-    return F.aggregate(F.zip_with(words, other_words, edits), F.lit(0), lambda total, cost: total + cost)
+    return _sum_over(F.zip_with(words, other_words, edits), lambda cost: cost)
 
 
-def _majority_bits(hashes: Column, width: int) -> Column:
-    """Count several bit positions per addition, in counters of `width` bits that lie side by side in a bigint.
+def _ones(width: int) -> int:
+    """A 1 in each counter."""
+    return sum(1 << bit for bit in range(0, FINGERPRINT_BITS, width))
 
-    Each counter starts so high that a majority just carries into its top bit.
-    """
-    lowest_bits = F.lit(sum(1 << bit for bit in range(0, FINGERPRINT_BITS, width))).cast("bigint")
-    start = (2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)) * lowest_bits
 
-    def bits_at(shift: int) -> Column:
-        counters = F.aggregate(hashes, start, lambda sums, h: sums + F.shiftright(h, shift).bitwiseAND(lowest_bits))
-        return F.shiftleft(F.shiftright(counters, width - 1).bitwiseAND(lowest_bits), shift)
+def _sum_over(values: Column, term: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + term(value))
+
+
+def _add_up(values: Column, shift: Column, mask: int) -> Column:
+    return _sum_over(values, lambda value: F.call_function("shiftright", value, shift).bitwiseAND(mask))
+
+
+def _majority_bits(subtotals: Column, count: Column, width: int) -> Column:
+    """Each total starts so high that a majority just carries into its top bit."""
+    head_start = (2 ** (width - 1) - 1 - F.shiftright(count, 1)).cast("bigint") * _ones(width)
+
+    def bits_at(shift: Column, counter: Column) -> Column:
+        totals = head_start + _add_up(subtotals[shift], counter, NARROW_CAPACITY * _ones(width))
+        return F.call_function("shiftleft", F.shiftright(totals, width - 1).bitwiseAND(_ones(width)), shift + counter)
 
-    return reduce(operator.add, map(bits_at, range(width)))
+    shifts, counters = F.expr(f"sequence(0, {NARROW_WIDTH - 1})"), F.expr(f"sequence(0, {width - 1}, {NARROW_WIDTH})")
+    return _sum_over(shifts, lambda shift: _sum_over(counters, lambda counter: bits_at(shift, counter)))

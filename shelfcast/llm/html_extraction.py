@@ -27,6 +27,8 @@ PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.75
 # Elements that give shape to running text. They pass points on, but are never the article themselves.
 FLOW_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dl figure header hgroup ol table tbody tfoot thead tr ul".split())
+CONTAINER_TAGS = BLOCK_TAGS - FLOW_TAGS
+MENU_TAGS = BLOCK_TAGS - PARAGRAPH_TAGS - {"td", "th", "tr"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -59,6 +61,14 @@ def main_text(html: str) -> str:
 class _ScoredPage:
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self.elements = elements
+        self.suspected, self.article_of, self.container_of = set(), {}, {}
+        for element in elements:
+            if element.suspect or element.parent in self.suspected:
+                self.suspected.add(element)
+            inherited = None if element.suspect else self.article_of.get(element.parent)
+            self.article_of[element] = element if element.tag == "article" else inherited
+            collects_points = element.parent is None or element.suspect or element.tag in CONTAINER_TAGS
+            self.container_of[element] = element if collects_points else self.container_of[element.parent]
         self.chars, self.link_chars, self.points = Counter(), Counter(), Counter()
         for block in blocks:
             self.chars[block.element] += len(block.text)
@@ -68,12 +78,6 @@ class _ScoredPage:
             if not element.suspect:
                 self.chars[element.parent] += self.chars[element]
                 self.link_chars[element.parent] += self.link_chars[element]
-        self.suspected, self.article_of = set(), {}
-        for element in elements:
-            if element.suspect or element.parent in self.suspected:
-                self.suspected.add(element)
-            inherited = None if element.suspect else self.article_of.get(element.parent)
-            self.article_of[element] = element if element.tag == "article" else inherited
 
     def kept_elements(self) -> set[Element]:
         """The best container, its fitting siblings, and what lies within them other than furniture and menus."""
@@ -96,17 +100,12 @@ class _ScoredPage:
         points = min(length / FULL_PARAGRAPH_CHARS, 1) + length / CHARS_PER_POINT + sum(map(block.text.count, COMMAS))
         element = block.element
         for share in ANCESTOR_SHARES:
-            element = self._container_at(element)
+            element = self.container_of[element]
             self.points[element] += points * share
             if element.suspect or element.parent is None:
                 break
             element = element.parent
 
-    def _container_at(self, element: Element) -> Element:
-        while element.parent and not element.suspect and (element.tag in FLOW_TAGS or element.tag not in BLOCK_TAGS):
-            element = element.parent
-        return element
-
     def _best_container(self) -> Element | None:
         """A suspect element may wrap the whole page, so it is looked into if nothing else resembles an article."""
         candidates = [e for e in self.elements if self.points[e] and not e.suspect and not self._is_menu(e)]
@@ -144,8 +143,7 @@ class _ScoredPage:
 
     def _is_menu(self, element: Element) -> bool:
         """A container of little but links. A linked paragraph, list item or table cell is left to its context."""
-        container = element.tag in BLOCK_TAGS and element.tag not in PARAGRAPH_TAGS | {"td", "th", "tr"}
-        return (container or element.parent is None) and self._link_density(element) > MENU_LINK_DENSITY
+        return (element.tag in MENU_TAGS or element.parent is None) and self._link_density(element) > MENU_LINK_DENSITY
 
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)

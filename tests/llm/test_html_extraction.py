@@ -53,6 +53,7 @@ def test_furniture_around_and_inside_the_article_is_left_out(tag, furniture):
         ("<b><p>bold</b> plain</p></div></p>", "bold plain"),
         ('<p>cut off <a href="/somewh', "cut off"),
         (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
+        ("<font>x<br>" * 30_000, "\n".join("x" * 30_000)),
         ("just text, 1 < 2", "just text, 1 < 2"),
         (f"<nav>{CHATTER}</nav><div class=ad>{CHATTER}</div><ul>{LINKS}</ul>", ""),
     ],

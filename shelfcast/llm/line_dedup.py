@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import doc_key, doc_text, with_decisions
 from shelfcast.llm.line_groups import LineSimilarity, group_similar_lines, sociable_fingerprints
-from shelfcast.llm.line_simhash import WORD_PATTERN, normal_words, simhash, word_hashes
+from shelfcast.llm.line_simhash import WORD_PATTERN, normal_words, once, simhash, word_hashes
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 # A normalised line is identified by its SimHash together with a hash of its words in order.
@@ -98,9 +98,10 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 def _spelled_out(forms: DataFrame, texts: DataFrame) -> DataFrame:
     """The forms with their normalised `text`, read from their first occurrence, and a unique `node` number."""
     wanted = materialize(forms.groupBy("first.key").agg(F.collect_list(F.struct(*FORM, "first")).alias("forms")))
-    sources = texts.join(broadcast_if_small(wanted), "key").select("forms", _lines(F.col("text")).alias("lines"))
-    by_number = F.map_from_arrays("forms.first.line_no", "forms").alias("forms")
-    lines = sources.select(by_number, "lines").select("forms", F.posexplode("lines").alias("line_no", "line"))
-    found = lines.select(F.try_element_at("forms", "line_no").alias("form"), "line").where("form IS NOT NULL")
-    spelled = found.select("form.*", F.array_join(normal_words(F.col("line")), " ").alias("text")).distinct()
+
+    def with_lines(lines: Column) -> Column:
+        return F.transform("forms", lambda form: form.withField("line", lines[form["first"]["line_no"]]))
+
+    found = texts.join(broadcast_if_small(wanted), "key").select(F.inline(once(_lines(F.col("text")), with_lines)))
+    spelled = found.select(*FORM, "first", F.array_join(normal_words(F.col("line")), " ").alias("text")).distinct()
     return materialize(spelled.withColumn("node", F.monotonically_increasing_id()))

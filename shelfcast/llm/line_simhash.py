@@ -43,7 +43,7 @@ def simhash(hashes: Column) -> Column:
         return result
 
     runs = F.transform(starts, lambda start: F.slice(hashes, start, NARROW_CAPACITY))
-    return _once(_once(runs, lambda own: F.array(*(subtotals(own, shift) for shift in range(NARROW_WIDTH)))), majority)
+    return once(once(runs, lambda own: F.array(*(subtotals(own, shift) for shift in range(NARROW_WIDTH)))), majority)
 
 
 def allowed_edits(length: Column, other_length: Column, similarity: float) -> Column:
@@ -64,11 +64,11 @@ def edit_similar(text: Column, other: Column, similarity: float) -> Column:
         spelled = (F.array_join(F.array_append(middles[side], ""), " ") for side in (0, 1))
         return F.call_function("levenshtein", *spelled, allowed) >= 0
 
-    middles = _once(_once(F.array(*words), _reversed_remainders), _reversed_remainders)
-    return (_word_for_word_edits(*words) <= allowed) | _once(middles, close)
+    middles = once(once(F.array(*words), _reversed_remainders), _reversed_remainders)
+    return (_word_for_word_edits(*words) <= allowed) | once(middles, close)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value worked out once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
@@ -76,7 +76,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _reversed_remainders(pair: Column) -> Column:
     """Two lists of words without the start that they share, each back to front."""
     agreeing = F.array_append(F.zip_with(pair[0], pair[1], lambda word, other: word.eqNullSafe(other)), False)
-    return _once(
+    return once(
         F.array_position(agreeing, False).cast("int"),
         lambda start: F.transform(pair, lambda words: F.reverse(F.slice(words, start, F.size(words)))),
     )

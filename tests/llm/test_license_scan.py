@@ -5,6 +5,7 @@ import pytest
 
 from shelfcast.llm.license_scan import scan_licenses
 from shelfcast.llm.license_templates import BASE_PHRASES, NOTICES, OTHER_PHRASES, Template
+from shelfcast.storage import scratch
 from tests.building import by_key, records
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose
 
@@ -23,7 +24,10 @@ def places_by_hand(text: str | None, templates) -> list[tuple[int, str]]:
     return [(at, label) for at in starts for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
 
 
-def test_every_place_of_every_phrase_is_found(spark):
+@pytest.mark.parametrize("broadcast_bytes", [scratch.MAX_BROADCAST_BYTES, -1])
+def test_every_place_of_every_phrase_is_found(spark, settings, monkeypatch, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(9)
     parts = ["GNU General", "Public License", "public", "CC", "by", "NC", "MIT", "license", "Apache", "unlicense", "é"]
     texts = ["".join(word + chance.choice(" \n-_.\xa0") for word in chance.choices(parts, k=40)) for _ in range(60)]

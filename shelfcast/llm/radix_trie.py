@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import attrgetter
 
 NODE_BYTES = 400
 
@@ -56,10 +57,10 @@ class RadixTrie:
         """
         while self._root.weight > budget:
             path = [self._root]
-            while path[-1].children and path[-1].weight > self._root.weight // 2:
-                path.append(max(path[-1].children.values(), key=lambda child: child.weight))
+            while path[-1].weight > self._root.weight // 2 and (child := _heaviest_child(path[-1])):
+                path.append(child)
             subtree = path.pop()
-            if not 0 < subtree.weight < self._root.weight:
+            if subtree.weight == self._root.weight:
                 return
             path[-1].children[subtree.label[0]] = _Node(subtree.label[:1], spilled=True)
             for ancestor in path:
@@ -80,6 +81,10 @@ def _entries(top: _Node, prefix: bytes) -> Iterator[Entry]:
         pending.extend((child, len(spelled)) for child in node.children.values())
 
 
+def _heaviest_child(node: _Node) -> _Node | None:
+    return max((child for child in node.children.values() if child.weight), key=attrgetter("weight"), default=None)
+
+
 def _split(node: _Node, length: int) -> _Node:
     """Put a new node `length` bytes down the edge that leads to `node`."""
     head, node.label = node.label[:length], node.label[length:]

@@ -2,7 +2,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
-from hypothesis import given, strategies
+from hypothesis import example, given, settings, strategies
 
 from shelfcast.llm.exact_dedup import TRIE_BYTES, drop_exact_duplicates, exact_duplicate_groups
 from shelfcast.llm.radix_trie import NODE_BYTES, RadixTrie
@@ -24,10 +24,12 @@ def combined(entries) -> dict:
     return {text: (min(set(owners) - {None}, default=None), len(owners)) for text, owners in groups.items()}
 
 
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(
     strategies.lists(strategies.tuples(STRINGS, strategies.none() | strategies.integers(), strategies.integers(1, 3))),
     strategies.integers(0, 30),
 )
+@example([(b"aa", 1, 1), (b"aab", 1, 1), (b"b", 1, 1)], 1)
 def test_a_trie_keeps_only_complete_groups_and_spills_the_rest(entries, room):
     trie, spilled = RadixTrie(), []
     for entry in entries:

@@ -1,7 +1,7 @@
 """The pages in these tests are made up, and some are broken on purpose."""
 
 import pytest
-from hypothesis import given, strategies
+from hypothesis import given, settings, strategies
 
 from shelfcast.llm.html_extraction import extract_main_text, main_text
 from tests.building import frame
@@ -72,6 +72,7 @@ def test_commas_and_link_density_decide_between_containers():
     assert winner(FIRST, FIRST.upper()) == FIRST
 
 
+@settings(deadline=None, derandomize=True)
 @given(strategies.lists(strategies.sampled_from(FURNITURE[2:4] + "<p> </p> <div> </div> <a> </a> <li> < & x".split())))
 def test_any_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))

@@ -38,7 +38,7 @@ def sequences_planned(lengths: list[int], capacity: int, **options) -> int:
     return count_sequences([piece[1:] for piece in placed], capacity)
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 @given(
     strategies.lists(strategies.integers(1, 60), max_size=200), strategies.integers(1, 12), strategies.floats(0.05, 0.6)
 )

@@ -1,8 +1,10 @@
 """However a stream is ordered, cut and interrupted, it must end at the result of the batch query."""
 
 import itertools
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shelfcast.cli import main
 from shelfcast.errors import ShelfcastError
@@ -60,7 +62,12 @@ def largest_shuffle(spark, work) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
-    return max(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in filter(tracker.getStageInfo, stages))
+    shuffled = []
+    for stage in stages:
+        # Spark may already have forgotten a stage that it skipped.
+        with suppress(Py4JJavaError):
+            shuffled.append(statuses.lastStageAttempt(stage).shuffleWriteRecords())
+    return max(shuffled)
 
 
 @pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(2**24, 45), (-1, 3 * 50 * 4)])

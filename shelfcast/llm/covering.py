@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import matches, mix
-from shelfcast.llm.workers import ship_package
+from shelfcast.llm.workers import prepare_workers
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 BITS = 64
@@ -93,7 +93,7 @@ def hamming_links(fingerprints: DataFrame, threshold: int, visits_per_ward: int
     """
     if not 0 <= threshold <= MAX_THRESHOLD:
         raise ValueError(f"the bit distance must be from 0 to {MAX_THRESHOLD}")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     count = fingerprints.count()
     covering = Covering.for_count(threshold, count, visits_per_ward)
     # Spark sizes tasks by the bytes they read, and would give each far too many fingerprints to replicate.

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.documents import doc_id, doc_key, doc_text, one_per_group
 from shelfcast.llm.radix_trie import NODE_BYTES, Entry, RadixTrie
-from shelfcast.llm.workers import SLICE_BYTES, ship_package, slices
+from shelfcast.llm.workers import SLICE_BYTES, prepare_workers, slices
 from shelfcast.storage.scratch import input_bytes, materialize
 
 TRIE_BYTES = 128 * 2**20
@@ -52,7 +52,7 @@ def drop_exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"]
 def _members(docs: DataFrame, keep: str, trie_bytes: int) -> DataFrame:
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Tries store the smallest identifier. Inverting all bits reverses the order, and is its own inverse.
     flip = F.lit(-1 if keep == "largest" else 0)
     entries = docs.select(

@@ -23,6 +23,7 @@ from shelfcast.storage.scratch import broadcast_if_small, materialize, summary_f
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+MEMO_BYTES = 24 * 2**20
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -92,4 +93,4 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def _word_ids(definition: str) -> WordMemo:
     tokenizer = WordTokenizer(definition)
-    return WordMemo(lambda word: array("i", tokenizer.ids(word)).tobytes())
+    return WordMemo(lambda word: array("i", tokenizer.ids(word)).tobytes(), MEMO_BYTES)

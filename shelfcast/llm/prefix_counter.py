@@ -24,6 +24,7 @@ import pyarrow as pa
 
 from shelfcast.llm.word_tokenizer import WordMemo, WordTokenizer
 
+MEMO_BYTES = 48 * 2**20
 SHARED_PREFIX_BYTES = 5
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]")
 # Cut after their second character, these fall into two pieces.
@@ -37,7 +38,7 @@ class PrefixCounter:
     def __init__(self, definition: str):
         self._tokenizer = WordTokenizer(definition)
         self._pieces = _PieceCounter(json.loads(definition)["model"])
-        self._changes = WordMemo(self._word_changes)
+        self._changes = WordMemo(self._word_changes, MEMO_BYTES)
         self._recent_piece_changes = lru_cache(2**16)(self._piece_changes)
 
     def counts(self, texts: pa.Array) -> list[np.ndarray]:

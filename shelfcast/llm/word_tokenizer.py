@@ -21,9 +21,8 @@ from tokenizers import Tokenizer
 from shelfcast.storage.location import Location
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MEMO_BYTES = 64 * 2**20
 # Every look-up passes over the memo once, so texts are looked up in batches of about this size.
-LOOKUP_BYTES = 4 * 2**20
+LOOKUP_BYTES = 2 * 2**20
 
 # The steps that a vocabulary file must declare before its merges.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -88,13 +87,14 @@ class WordTokenizer:
 
 
 class WordMemo:
-    """Results by word, packed into Arrow arrays of about `MEMO_BYTES`. Python sees only words that are new.
+    """Results by word, packed into Arrow arrays of about `max_bytes`. Python sees only words that are new.
 
     When it is full it forgets the later half, since frequent words arrive early.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], max_bytes: int):
         self._compute = compute
+        self._max_bytes = max_bytes
         self._words = self._results = pa.array([], pa.binary())
 
     def __len__(self) -> int:
@@ -108,7 +108,7 @@ class WordMemo:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, results), separator).to_pylist()
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._results.nbytes > MEMO_BYTES:
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
             self._words, self._results = self._words[: len(self) // 2], self._results[: len(self) // 2]
         asked = pc.index_in(self._words, value_set=distinct)
         places = np.full(len(distinct), -1)

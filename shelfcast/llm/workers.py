@@ -17,6 +17,7 @@ from shelfcast.storage.scratch import shared_folder
 
 PACKAGE = __package__.partition(".")[0]
 SLICE_BYTES = 2**19
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 _shipping_lock = threading.Lock()
 _supplied_applications: set[str] = set()
@@ -33,13 +34,14 @@ def map_texts(
 
     A text is never divided, so a worker's memory follows the longest text and not the size of the table.
     """
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, text_column, slice_bytes):
                 yield pa.RecordBatch.from_pydict(work(rows), arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
@@ -61,8 +63,13 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in as_bytes(texts)]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable by the Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable by the Python workers, and keep the batches that they are sent small.
+
+    A batch is held several times over, outside the executor's heap. A size that the session sets is respected.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     with _shipping_lock:
         if context.applicationId in _supplied_applications:

@@ -6,7 +6,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 
-from shelfcast.llm import word_tokenizer
 from shelfcast.llm.prefix_counter import PrefixCounter
 from shelfcast.llm.token_counts import prefix_token_counts, tokens_in_prefix, truncate_to_budget
 from shelfcast.llm.word_tokenizer import SIMPLE_LETTERS, WordMemo, WordTokenizer
@@ -62,9 +61,8 @@ def test_each_simple_letter_is_read_as_the_library_reads_it():
     assert list(map(by_word().ids, words)) == list(map(library_ids, words))
 
 
-def test_a_full_memo_forgets_words_but_never_answers_wrongly(monkeypatch):
-    monkeypatch.setattr(word_tokenizer, "MEMO_BYTES", 2_000)
-    memo = WordMemo(lambda word: word.upper().encode())
+def test_a_full_memo_forgets_words_but_never_answers_wrongly():
+    memo = WordMemo(lambda word: word.upper().encode(), max_bytes=2_000)
     for number in range(100):
         texts = [prose(number % 30, 10), "", f" {prose(number, 5)}  "]
         assert memo.joined(pa.array(texts), b" ") == [text.upper().encode() for text in texts]

@@ -13,7 +13,7 @@ LEARNING_RATE = 0.1
 MOMENTUM, SCALE_MEMORY = 0.9, 0.9
 # An instance without evidence must be so unlikely that tens of thousands of them do not add up to a verdict.
 MAX_BIAS = -12.0
-MISLABELLED_SHARE = 1e-4
+MISLABELLED_SHARE = 3e-3
 
 
 class Bags(NamedTuple):
@@ -38,8 +38,12 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards) + 0.0
 
 
-def fit_noisy_or(bags: Bags, start: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias that maximise the likelihood less an L1 penalty, by projected Adam steps."""
+def fit_noisy_or(bags: Bags, start: np.ndarray, prior: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """Non-negative weights and a bias that maximise the likelihood less an L1 penalty, by projected Adam steps.
+
+    The penalty is on the distance from `prior`. One instance explains a positive bag in full, so a pull towards
+    zero would erase every feature that the labelled bags show only in the company of others.
+    """
     unlisted = bags.sizes - np.bincount(bags.bag_of, minlength=len(bags.labels))
     parameters = np.append(start, MAX_BIAS)
     drift, scale = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -50,7 +54,7 @@ def fit_noisy_or(bags: Bags, start: np.ndarray, penalties: np.ndarray) -> tuple[
         by_total = np.where(bags.labels, -np.exp(-totals) / probability(totals), 1.0)
         by_logit = by_total[bags.bag_of] * probability(hazards)
         gradient = np.append(
-            np.bincount(bags.features, by_logit[bags.instances], len(weights)) + penalties,
+            np.bincount(bags.features, by_logit[bags.instances], len(weights)) + penalties * np.sign(weights - prior),
             by_logit.sum() + by_total @ unlisted * probability(hazard(bias)),
         )
         drift = MOMENTUM * drift + (1 - MOMENTUM) * gradient

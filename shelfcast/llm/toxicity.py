@@ -31,6 +31,8 @@ MIN_TOXIC_EXAMPLES = 2
 MIN_LIFT = 3
 MIN_EVIDENCE = 6.0
 EVIDENCE_PER_LOGIT = 5.0
+# A harmless word can gather this much evidence by chance, or this share of the most through near copies of one text.
+CHANCE_EVIDENCE, CHANCE_EVIDENCE_SHARE = 20.0, 0.1
 PENALTY = 0.01
 
 
@@ -62,9 +64,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, limits: TrainingLimits =
     features, evidence = _telling_features(examples, limits.max_features)
     if not len(features):
         return ToxicityModel(features, evidence, MAX_BIAS)
-    # Features with more evidence behind them start higher and are penalised less, as in the adaptive lasso.
-    start, penalties = np.minimum(evidence / EVIDENCE_PER_LOGIT, -MAX_BIAS), PENALTY * (evidence.max() / evidence) ** 2
-    weights, bias = fit_noisy_or(_bags(examples, features), start, penalties)
+    weights, bias = fit_noisy_or(_bags(examples, features), *_expectations(evidence))
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -192,6 +192,16 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     return features, chosen["evidence"].to_numpy()[places]
 
 
+def _expectations(evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each feature's starting weight, its prior weight and the penalty for leaving that.
+
+    Only evidence beyond chance earns a prior. Features with more evidence are penalised less, as in the adaptive lasso.
+    """
+    chance = max(CHANCE_EVIDENCE, CHANCE_EVIDENCE_SHARE * evidence.max())
+    start, prior = (np.clip(part / EVIDENCE_PER_LOGIT, 0, -MAX_BIAS) for part in (evidence, evidence - chance))
+    return start, prior, PENALTY * (evidence.max() / evidence) ** 2
+
+
 def _bags(examples: DataFrame, features: np.ndarray) -> Bags:
     """The sample reduced to the occurrences of the chosen features, in an order that no partitioning changes."""
 

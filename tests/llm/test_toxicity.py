@@ -73,3 +73,10 @@ def test_the_model_does_not_depend_on_order_or_partitioning(spark, model):
 def test_without_evidence_everything_is_clean(spark, rows, known, limits):
     docs = documents(spark, rows)
     assert drop_toxic(docs, train_toxicity(docs, labels(spark, known), limits)).count() == len(rows)
+
+
+def test_an_insult_that_was_only_ever_seen_beside_another_is_still_found_alone(spark):
+    rows = [(at, prose(at, 9) + ("" if at % 4 else ". Blorg") + ("" if at % 8 else ". Quux")) for at in range(400)]
+    learnt = train_toxicity(documents(spark, rows), labels(spark, LABELS))
+    (found,) = records(score_toxicity(documents(spark, [(1, "Good day. You quux. Farewell")]), learnt))
+    assert found["score"] >= 0.5 and [(span["start"], span["end"]) for span in found["sentences"]] == [(10, 18)]

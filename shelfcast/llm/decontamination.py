@@ -18,13 +18,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import expand, matches, mix, offsets_of
 from shelfcast.llm.documents import KEY_TYPE, doc_key, doc_text, without
 from shelfcast.llm.words import Words, letters_and_digits
-from shelfcast.llm.workers import as_strings, map_texts
+from shelfcast.llm.workers import as_strings, filter_texts, map_texts
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 BYTES_PER_ITEM = 64
@@ -61,9 +62,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     case, spacing and punctuation hide nothing. Items and documents with fewer words than a shingle, null
     and empty ones included, match nothing. An item without an id is reported with a null `item_id`.
     """
-    texts = docs.select(doc_key(), doc_text())
-    scans = [_scan(texts, _ItemIndex(block, search)) for block in _blocks(benchmark, search.block_bytes)]
-    return reduce(DataFrame.union, scans)
+    return _leaks(docs, _indexes(benchmark, search))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -84,8 +83,20 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: Search =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows, unchanged, that contain no benchmark item. An empty benchmark drops nothing."""
-    return without(docs, materialize(find_leaks(docs, benchmark, search).select("key").distinct()))
+    """The rows, unchanged, that contain no benchmark item. An empty benchmark drops nothing.
+
+    Against a benchmark of one block, each row is judged where it lies. The leaks of several blocks are stored and
+    joined to the documents, so that no worker holds more than one index.
+    """
+    indexes = _indexes(benchmark, search)
+    if len(indexes) > 1:
+        return without(docs, materialize(_leaks(docs, indexes).select("key").distinct()))
+
+    def are_clean(texts: list[str]) -> np.ndarray:
+        leaking = [text for text, _, _ in indexes[0].value.leaks(texts)]
+        return np.isin(np.arange(len(texts)), leaking, invert=True)
+
+    return filter_texts(docs, are_clean)
 
 
 class _SizeClass:
@@ -158,11 +169,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct().toArrow()
 
 
-def _scan(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+def _indexes(benchmark: DataFrame, search: Search) -> list[Broadcast]:
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(_ItemIndex(block, search)) for block in _blocks(benchmark, search.block_bytes)]
+
+
+def _leaks(docs: DataFrame, indexes: Sequence[Broadcast]) -> DataFrame:
+    texts = docs.select(doc_key(), doc_text())
+    return reduce(DataFrame.union, (_scan(texts, index) for index in indexes))
+
 
+def _scan(texts: DataFrame, index: Broadcast) -> DataFrame:
     def search(rows: pa.RecordBatch) -> dict:
-        leaks = list(shared.value.leaks(as_strings(rows["text"])))
+        leaks = list(index.value.leaks(as_strings(rows["text"])))
         numbers, item_ids, shares = zip(*leaks) if leaks else ((), (), ())
         return {"key": rows["key"].take(pa.array(numbers, pa.int64())), "item_id": item_ids, "containment": shares}
 

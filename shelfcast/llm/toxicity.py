@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import expand, offsets_of
-from shelfcast.llm.documents import KEY_TYPE, doc_id, doc_key, doc_text, without
+from shelfcast.llm.documents import KEY_TYPE, doc_id, doc_key, doc_text
 from shelfcast.llm.noisy_or import MAX_BIAS, Bags, fit_noisy_or, hazard, probability
 from shelfcast.llm.words import Words, code_points, letters_and_digits
-from shelfcast.llm.workers import as_strings, map_texts
+from shelfcast.llm.workers import as_strings, filter_texts, map_texts
 from shelfcast.session import spread
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
@@ -78,10 +78,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(rows: pa.RecordBatch) -> dict:
         sentences = _Sentences(as_strings(rows["text"]))
-        holders, features = sentences.occurrences(model.features)
-        hazards = hazard(model.bias + np.bincount(holders, model.weights[features], len(sentences.text_of)))
-        scores = probability(np.bincount(sentences.text_of, hazards, len(rows)))
-        return {"key": rows["key"], "score": scores, "sentences": sentences.offending(probability(hazards), scores)}
+        by_sentence, by_text = sentences.scores(model)
+        return {"key": rows["key"], "score": by_text, "sentences": sentences.offending(by_sentence, by_text)}
 
     schema = f"key {KEY_TYPE}, score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
     scored = map_texts(docs.select(doc_key(), doc_text()), score, schema)
@@ -89,8 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, that score below `threshold`."""
-    return without(docs, materialize(score_toxicity(docs, model).where(F.col("score") >= threshold).select("key")))
+    """The rows, unchanged, that score below `threshold`. Each is judged where it lies: nothing is shuffled."""
+    return filter_texts(docs, lambda texts: _Sentences(texts).scores(model)[1] < threshold)
 
 
 class _Sentences:
@@ -125,6 +123,12 @@ class _Sentences:
         sentences = np.searchsorted(self.bounds, words, "right") - 1
         return _distinct_pairs(sentences, numbers[known[entries]])
 
+    def scores(self, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each sentence, and their noisy-or for each text."""
+        holders, features = self.occurrences(model.features)
+        hazards = hazard(model.bias + np.bincount(holders, model.weights[features], len(self.text_of)))
+        return probability(hazards), probability(np.bincount(self.text_of, hazards, len(self.words.counts)))
+
     def offending(self, sentence_scores: np.ndarray, text_scores: np.ndarray) -> pa.ListArray:
         worst = np.zeros(len(text_scores))
         np.maximum.at(worst, self.text_of, sentence_scores)

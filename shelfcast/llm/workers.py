@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.llm.documents import doc_text
 from shelfcast.storage.scratch import shared_folder
 
 PACKAGE = __package__.partition(".")[0]
@@ -46,6 +48,23 @@ def map_texts(
     return frame.mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, keeps: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows, unchanged, whose text `keeps` marks as true. One scan decides, and nothing is shuffled.
+
+    Only the texts go to Python, in slices as for `map_texts`, so the other columns may have any name or type.
+    """
+    prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch({"text": texts}), "text", SLICE_BYTES)
+        verdicts = [verdict for rows in parts for verdict in keeps(as_strings(rows["text"])).tolist()]
+        pa.default_memory_pool().release_unused()
+        return pa.array(verdicts, pa.bool_())
+
+    return docs.where(is_kept(doc_text()))
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows that exceed `max_bytes` in `column` by at most their last value."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 1

@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import KEY_TYPE, doc_id, doc_key, doc_text, with_decisions
+from shelfcast.llm.documents import KEY_TYPE, doc_id, doc_key, doc_text
 from shelfcast.llm.license_templates import TEMPLATES, Template
 from shelfcast.llm.words import Words, ascii_separated
 from shelfcast.llm.workers import as_strings, map_texts
@@ -43,6 +44,10 @@ class _Pattern(NamedTuple):
     min_votes: int
     min_similarity: float
 
+    def grams(self) -> np.ndarray:
+        """The hash of the gram at each place of the template."""
+        return Words([" ".join(self.words)], ascii_separated()).grams(self.width)[2]
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
@@ -62,9 +67,10 @@ def scan_licenses(
         words = Words(as_strings(rows["text"]), ascii_separated())
         suspected = enumerate(rows["spans"].to_pylist())
         findings = [_findings(words, text, own_spans or (), patterns) for text, own_spans in suspected]
-        return {"doc_id": rows["doc_id"], "n_words": words.counts, "findings": findings}
+        return {"doc_id": rows["doc_id"], "n_words": rows["n_words"], "findings": findings}
 
-    suspects = with_decisions(texts, spans, "left").select("row.*", "spans")
+    suspects = _screened(texts, patterns).join(broadcast_if_small(spans), "key", "left")
+    suspects = suspects.selectExpr("key.doc_id", "n_words", "spans", "if(spans IS NULL, '', text) AS text")
     return map_texts(suspects, verify, f"doc_id bigint, n_words bigint, findings array<{FINDING_TYPE}>")
 
 
@@ -83,9 +89,8 @@ def _pattern(template: Template, min_similarity: float) -> _Pattern:
 def _template_grams(spark: SparkSession, patterns: Sequence[_Pattern]) -> DataFrame:
     def rows() -> Iterator[dict]:
         for number, pattern in enumerate(patterns):
-            _, places, hashes = Words([" ".join(pattern.words)], ascii_separated()).grams(pattern.width)
             settings = {"length": len(pattern.words), "drift": pattern.drift, "min_votes": pattern.min_votes}
-            for place, gram in zip(places.tolist(), hashes.view(np.int64).tolist()):
+            for place, gram in enumerate(pattern.grams().view(np.int64).tolist()):
                 yield {"gram": gram, "template": number, "template_place": place, **settings}
 
     schema = "gram bigint, template int, template_place int, length int, drift int, min_votes int"
@@ -130,6 +135,25 @@ def _spans(diagonals: DataFrame) -> DataFrame:
     return spans.where("elected").groupBy("key").agg(F.collect_list(span).alias("spans"))
 
 
+def _screened(texts: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
+    """Each row's `key` and `n_words`, and its `text` only if that has a gram of a template.
+
+    No other text can have a span, so however many spans there are, the join with them moves only these few texts.
+    """
+    widths = {pattern.width for pattern in patterns}
+    known = pa.array([gram for pattern in patterns for gram in pattern.grams().tolist()], pa.uint64())
+
+    def screen(rows: pa.RecordBatch) -> dict:
+        words = Words(as_strings(rows["text"]), ascii_separated())
+        voted = np.zeros(len(rows), bool)
+        for width in widths:
+            owners, _, hashes = words.grams(width)
+            voted[owners[pc.is_in(hashes, known).to_numpy(zero_copy_only=False)]] = True
+        return {"key": rows["key"], "n_words": words.counts, "text": pc.if_else(voted, rows["text"], "")}
+
+    return map_texts(texts.select(doc_key(), "text"), screen, f"key {KEY_TYPE}, n_words bigint, text string")
+
+
 def _findings(words: Words, text: int, spans: Sequence[dict], patterns: Sequence[_Pattern]) -> list[dict]:
     """Align each span with its template, trim it to the words in common, and keep it if it is similar enough."""
     verified = {}

@@ -6,18 +6,20 @@ Pieces are then numbered by a distributed sort, and each looks up its sequence a
 
 import zlib
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfcast.llm.arrays import expand, offsets_of
 from shelfcast.llm.documents import doc_id, doc_text
 from shelfcast.llm.linear_grouping import Placement, tightest_plan
-from shelfcast.llm.word_tokenizer import LOOKUP_BYTES, WordMemo, WordTokenizer, share_vocabulary
-from shelfcast.llm.workers import map_texts
+from shelfcast.llm.word_tokenizer import LOOKUP_BYTES, WordMemo, WordTokenizer, has_word_ends, share_vocabulary
+from shelfcast.llm.workers import as_strings, map_texts
 from shelfcast.operators.ordering import with_position
 from shelfcast.storage.scratch import broadcast_if_small, materialize, summary_frame
 
@@ -38,12 +40,13 @@ def token_pieces(
 
     Columns: `doc_id`, `piece` from 0, `start` and `length` in tokens, `ids_crc32` of the little-endian 32-bit
     ids, and `ids` unless `with_ids` is false. A null or empty text is one piece that holds only `end_id`.
+    The vocabulary may be any `tokenizers` JSON file; its own truncation and padding are turned off.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
     ending = array("i", [end_id]).tobytes()
 
     def cut(rows: pa.RecordBatch) -> dict:
-        encoded = [ids + ending for ids in _word_ids(vocabulary.value).joined(rows["text"])]
+        encoded = [ids + ending for ids in _encoder(vocabulary.value)(rows["text"])]
         n_tokens = np.array([len(ids) // len(ending) for ids in encoded])
         owners, numbers = expand(np.zeros_like(n_tokens), -(-n_tokens // capacity))
         lengths = np.minimum(n_tokens[owners] - numbers * capacity, capacity)
@@ -91,6 +94,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _word_ids(definition: str) -> WordMemo:
-    tokenizer = WordTokenizer(definition)
-    return WordMemo(lambda word: array("i", tokenizer.ids(word)).tobytes(), MEMO_BYTES)
+def _encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """Gives each text's ids as 32-bit integers: from remembered words if the vocabulary allows, else text by text."""
+    if has_word_ends(definition):
+        tokenizer = WordTokenizer(definition)
+        return WordMemo(lambda word: array("i", tokenizer.ids(word)).tobytes(), MEMO_BYTES).joined
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        return [array("i", library.encode(text, add_special_tokens=False).ids).tobytes() for text in as_strings(texts)]
+
+    return encode

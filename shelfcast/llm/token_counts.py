@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import offsets_of
 from shelfcast.llm.documents import doc_id, doc_text
 from shelfcast.llm.prefix_counter import PrefixCounter
-from shelfcast.llm.word_tokenizer import LOOKUP_BYTES, share_vocabulary
+from shelfcast.llm.word_tokenizer import LOOKUP_BYTES, has_word_ends, share_vocabulary
 from shelfcast.llm.workers import map_texts
 
 
@@ -22,6 +22,8 @@ def prefix_token_counts(docs: DataFrame, vocabulary_path: str | None = None) ->
     table [0]. Nothing is shuffled. The result can be stored, and questioned with the functions below.
     """
     vocabulary = share_vocabulary(docs.sparkSession, vocabulary_path)
+    if not has_word_ends(vocabulary.value):
+        raise ValueError("prefix counts need a byte-pair vocabulary with word ends")
 
     def count(rows: pa.RecordBatch) -> dict:
         tables = _counter(vocabulary.value).counts(rows["text"])

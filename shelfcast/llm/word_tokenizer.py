@@ -43,12 +43,16 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a `tokenizers` JSON file to the executors; by default `DEFAULT_VOCABULARY` in `$TOKENIZER_DIR`."""
     path = path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}"
     definition = Location(spark, path).read_text() if urlparse(path).scheme else Path(path).read_text("utf-8")
+    return spark.sparkContext.broadcast(definition)
+
+
+def has_word_ends(definition: str) -> bool:
+    """Whether a `tokenizers` definition is of the kind that can be applied word by word."""
     declared = json.loads(definition)
     normalizers = (declared.get("normalizer") or {}).get("normalizers")
     pre_tokenizers = (declared.get("pre_tokenizer") or {}).get("pretokenizers")
-    if (normalizers, pre_tokenizers) != (NORMALIZERS, PRE_TOKENIZERS) or not declared["model"]["end_of_word_suffix"]:
-        raise ValueError(f"{path} is not a byte-pair vocabulary with word ends")
-    return spark.sparkContext.broadcast(definition)
+    marks_ends = bool(declared["model"].get("end_of_word_suffix"))
+    return marks_ends and (normalizers, pre_tokenizers) == (NORMALIZERS, PRE_TOKENIZERS)
 
 
 class WordTokenizer:

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import struct
 import zlib
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfcast.llm.linear_grouping import plan_packing, round_up_in_groups, tightest_plan
 from shelfcast.llm.packing import assemble_sequences, pack_pieces, token_pieces
@@ -94,3 +96,12 @@ def test_sequences_give_back_the_library_tokens_of_every_row(spark):
 
 def test_an_empty_table_needs_no_sequence(spark):
     assert pack_pieces(token_pieces(documents(spark, []), with_ids=False)).collect() == []
+
+
+def test_a_byte_level_vocabulary_gives_every_text_back_even_if_its_file_asks_for_truncation(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.enable_truncation(8)
+    tokenizer.save(path := str(tmp_path / "vocabulary.json"))
+    pieces = records(token_pieces(documents(spark, ODD_ROWS), 10**6, path, end_id=50256))
+    decoded = [(piece["doc_id"], tokenizer.decode(piece["ids"], skip_special_tokens=False)) for piece in pieces]
+    assert in_any_order(decoded) == in_any_order((doc_id, f"{text or ''}<|endoftext|>") for doc_id, text in ODD_ROWS)

@@ -17,6 +17,7 @@ import re
 import unicodedata
 from array import array
 from bisect import bisect_left
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,8 @@ SHARED_PREFIX_BYTES = 5
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]")
 # Cut after their second character, these fall into two pieces.
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
+# Any longer piece is a run of letters or of other signs, and its first two characters tell which.
+LONGEST_CONTRACTION = 3
 NO_CHANGE = array("h", [0]).tobytes()
 
 
@@ -70,9 +73,24 @@ class PrefixCounter:
         """Map counts back through normalisation, which may compose a letter with the marks that follow it."""
         normalize = self._tokenizer.normalize
         normal = normalize(text)
-        counts, piece_starts = self._normal_counts(normal)
+        counts, pieces = self._normal_counts(normal)
         if len(normal) == len(text) and unicodedata.is_normalized("NFC", text):
             return counts
+        piece_starts, bytes_before = list(pieces), _bytes_before(normal)
+
+        def count_with(settled: int, form: str) -> int:
+            """The count of `normal[:settled] + form`, in a time that does not grow with the length of a run."""
+            begun = bisect_left(piece_starts, settled)
+            start = piece_starts[max(begun - 1, 0)]
+            if settled - start <= LONGEST_CONTRACTION:
+                restart = piece_starts[max(begun - 2, 0)]
+                return counts[restart] + self._normal_counts(normal[restart:settled] + form)[0][-1]
+            lead = normal[start : start + 2]
+            run, *others = (piece for piece, _ in self._tokenizer.pre_tokenize(lead + form))
+            kept = bytes_before[settled] - bytes_before[start]
+            in_run = self._pieces.count_with_ending(pieces[start], kept, run[len(lead.encode()) :])
+            return counts[start] + in_run + sum(self._pieces.counts(other)[-1] for other in others)
+
         result, settled, cluster, form = [0], 0, "", ""
         for character in text:
             alone, joined = normalize(character), normalize(cluster + character)
@@ -83,18 +101,17 @@ class PrefixCounter:
             if normal.startswith(form, settled):
                 result.append(counts[settled + len(form)])
             else:
-                restart = piece_starts[max(bisect_left(piece_starts, settled) - 2, 0)]
-                result.append(counts[restart] + self._normal_counts(normal[restart:settled] + form)[0][-1])
+                result.append(count_with(settled, form))
         return result
 
-    def _normal_counts(self, normal: str) -> tuple[list[int], list[int]]:
-        """Counts per character of normalised text without white space, and where its pieces start."""
-        counts, starts = [0], []
+    def _normal_counts(self, normal: str) -> tuple[list[int], dict[int, str]]:
+        """Counts per character of normalised text without white space, and its pieces by where they start."""
+        counts, pieces = [0], {}
         for piece, (start, end) in self._tokenizer.pre_tokenize(normal):
             before = counts.pop()
             counts += [before + count for count in _per_character(self._pieces.counts(piece), normal[start:end])]
-            starts.append(start)
-        return counts, starts
+            pieces[start] = piece
+        return counts, pieces
 
 
 def _differences(counts: list[int]) -> bytes:
@@ -104,7 +121,11 @@ def _differences(counts: list[int]) -> bytes:
 def _per_character(per_byte: list[int], text: str) -> list[int]:
     if text.isascii():
         return per_byte
-    return [per_byte[end] for end in itertools.accumulate(map(len, map(str.encode, text)), initial=0)]
+    return [per_byte[end] for end in _bytes_before(text)]
+
+
+def _bytes_before(text: str) -> list[int]:
+    return list(itertools.accumulate(map(len, map(str.encode, text)), initial=0))
 
 
 class _PieceCounter:
@@ -126,19 +147,31 @@ class _PieceCounter:
         self._may_follow = lru_cache(2**17)(self._stay_apart)
         self._likely = lru_cache(2**17)(self._likely_tokens)
         self._shared_table = lru_cache(2**15)(self._table)
+        self._latest_table = lru_cache(1)(self._table)
+        self._longest_token = max(map(len, usable))
 
     def counts(self, piece: str) -> list[int]:
         """Element `i` is the number of tokens of the piece's first `i` bytes, taken as a whole word."""
         *_, counts = self._table(piece)
         return [0, 1, 2, counts[3]] if piece in LONG_CONTRACTIONS else counts
 
+    def count_with_ending(self, piece: str, kept: int, ending: str) -> int:
+        """The count of the piece's first `kept` bytes followed by `ending`. Only the ending is worked out anew."""
+        skipped = max(kept - self._longest_token, 0)
+        recent = [column[skipped : kept + 1] for column in self._latest_table(piece)]
+        *_, counts = self._continued(recent, piece[skipped:kept] + ending)
+        return counts[-1]
+
     def _table(self, piece: str) -> tuple[list[str], list[int], list[int]]:
         """For each prefix: its last token and its count if the word goes on, and its count if the word ends."""
         if not piece:
             return [""], [0], [0]
-        known = min(len(piece) - 1, SHARED_PREFIX_BYTES)
-        last, open_counts, closed_counts = map(list, self._shared_table(piece[:known]))
-        for end in range(known + 1, len(piece) + 1):
+        return self._continued(self._shared_table(piece[: min(len(piece) - 1, SHARED_PREFIX_BYTES)]), piece)
+
+    def _continued(self, table: Sequence[list], piece: str) -> tuple[list[str], list[int], list[int]]:
+        """The piece's table, from that of one of its prefixes."""
+        last, open_counts, closed_counts = map(list, table)
+        for end in range(len(last), len(piece) + 1):
             inner, final, final_length = self._likely(last[-1], piece[end - 1])
             start = end - final_length
             if not final or (0 < start < end - 1 and not self._may_follow(last[start], final)):

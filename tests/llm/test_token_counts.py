@@ -47,6 +47,7 @@ def test_every_prefix_and_word_is_tokenised_as_the_library_does(text):
         prose("prefixes", 80),
         prose("unbroken", 60).replace(" ", ""),
         unicodedata.normalize("NFD", "We'ré über-café 한국어 tiếng Việt"),
+        unicodedata.normalize("NFD", prose("decomposed", 60).replace(" ", "") + "tiếngViệt한국어" * 9 + "''!≠" * 30),
         "a" * 200 + "=" * 200 + "ha" * 70,
         "Internationalisation isn't what they'd've called straightforward!!!",
     ],
@@ -56,6 +57,20 @@ def test_long_words_and_runs(text):
     assert counter().counts(pa.array([text]))[0].tolist() == counts_by_encoding(text)
 
 
+@settings(deadline=None, max_examples=600, derandomize=True)
+@given(strategies.sampled_from(["word", "''!?", "?!!'", "青菜青菜"]), strategies.lists(strategies.sampled_from(TRICKY)))
+def test_marks_that_compose_at_the_end_of_a_run(run, ending):
+    text = run + unicodedata.normalize("NFD", "".join(ending))
+    assert counter().counts(pa.array([text]))[0].tolist() == counts_by_encoding(text)
+
+
+def test_a_huge_unbroken_run_with_decomposed_accents_is_counted_in_one_pass():
+    text = unicodedata.normalize("NFD", prose("huge", 15_000).replace(" ", ""))
+    counts = counter().counts(pa.array([text]))[0]
+    before_marks = [end for end, character in enumerate(text) if unicodedata.combining(character)][::1000]
+    assert counts[before_marks].tolist() == [len(library_ids(text[:end])) for end in before_marks]
+
+
 def test_each_simple_letter_is_read_as_the_library_reads_it():
     words = [f"a{letter}." for letter in SIMPLE_LETTERS]
     assert list(map(by_word().ids, words)) == list(map(library_ids, words))

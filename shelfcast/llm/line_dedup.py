@@ -1,15 +1,15 @@
 """Removing repeated and nearly repeated lines across a whole corpus. DataFrame operations only.
 
-Lines travel as hashes. Their text is read again only for the few whose fingerprint has a neighbour, and documents
-are rewritten from lists of line numbers.
+Lines meet as hashes. Their texts are compared only where they share a bucket, and documents are rewritten from lists
+of line numbers.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import doc_key, doc_text, with_decisions
-from shelfcast.llm.line_groups import LineSimilarity, group_similar_lines, sociable_fingerprints
-from shelfcast.llm.line_simhash import WORD_PATTERN, normal_words, once, simhash, word_hashes
+from shelfcast.llm.line_groups import LineSimilarity, group_similar_lines
+from shelfcast.llm.line_simhash import WORD_PATTERN, normal_words, simhash, word_hashes
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 # A normalised line is identified by its SimHash together with a hash of its words in order.
@@ -50,17 +50,9 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document that loses lines: its `key`, the `removed_lines`, and whether it is `emptied`."""
-    texts = docs.select(doc_key(), doc_text())
-    occurrences = _occurrences(texts)
-    fingerprints = materialize(
-        occurrences.groupBy("fingerprint").agg(
-            (F.count("*") > 1).alias("repeated"), (F.min("digest") != F.max("digest")).alias("shared")
-        )
-    )
-    sociable = sociable_fingerprints(fingerprints, similarity)
-    involved = _only(occurrences, materialize(sociable.union(fingerprints.where("repeated").select("fingerprint"))))
-    forms = materialize(involved.groupBy(*FORM).agg(F.min("place").alias("first"), F.count("*").alias("count")))
-    grouped = materialize(group_similar_lines(_spelled_out(_only(forms, sociable), texts), similarity).drop("text"))
+    occurrences = _occurrences(docs.select(doc_key(), doc_text()))
+    forms = _forms(occurrences)
+    grouped = materialize(group_similar_lines(forms, similarity).select(*FORM, "first", "component"))
     keepers = materialize(grouped.groupBy("component").agg(F.min("first").alias("keeper")))
     outranked = grouped.join(keepers, "component").where("first != keeper").select(*FORM, "keeper")
     repeated = forms.where("count > 1").select(*FORM, F.col("first").alias("keeper"))
@@ -71,16 +63,12 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return materialize(per_document.selectExpr("key", "removed_lines", "size(removed_lines) = n_worded AS emptied"))
 
 
-def _only(lines: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    return lines.join(broadcast_if_small(fingerprints), "fingerprint", "left_semi")
-
-
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """Every line that has words: its form, its `place` in corpus order, and its document's number of such lines."""
+    """Every line that has words: its form and `text`, its `place` in the corpus, and how many its document has."""
     split = texts.select("key", _lines(F.col("text")).alias("lines"))
     counted = split.withColumn("n_worded", F.size(F.filter("lines", lambda line: line.rlike(WORD_PATTERN))))
     lines = counted.select("key", "n_worded", F.posexplode_outer("lines").alias("line_no", "line"))
@@ -90,18 +78,15 @@ def _occurrences(texts: DataFrame) -> DataFrame:
         "n_worded",
         simhash(F.col("hashes")).alias("fingerprint"),
         F.when(F.size("words") > 0, F.xxhash64("words")).alias("digest"),
+        F.array_join("words", " ").alias("text"),
     )
     # Filtering before the write would be pushed below the projections, and normalise every line twice.
     return materialize(hashed).where("digest IS NOT NULL")
 
 
-def _spelled_out(forms: DataFrame, texts: DataFrame) -> DataFrame:
-    """The forms with their normalised `text`, read from their first occurrence, and a unique `node` number."""
-    wanted = materialize(forms.groupBy("first.key").agg(F.collect_list(F.struct(*FORM, "first")).alias("forms")))
-
-    def with_lines(lines: Column) -> Column:
-        return F.transform("forms", lambda form: form.withField("line", lines[form["first"]["line_no"]]))
-
-    found = texts.join(broadcast_if_small(wanted), "key").select(F.inline(once(_lines(F.col("text")), with_lines)))
-    spelled = found.select(*FORM, "first", F.array_join(normal_words(F.col("line")), " ").alias("text")).distinct()
-    return materialize(spelled.withColumn("node", F.monotonically_increasing_id()))
+def _forms(occurrences: DataFrame) -> DataFrame:
+    """Each distinct form with its `first` place, its `count`, its `text` and `length`, and a unique `node` number."""
+    forms = occurrences.groupBy(*FORM).agg(
+        F.min("place").alias("first"), F.count("*").alias("count"), F.first("text").alias("text")
+    )
+    return materialize(forms.withColumns({"length": F.length("text"), "node": F.monotonically_increasing_id()}))

@@ -1,20 +1,23 @@
-"""Connected groups of similar lines, from a join on pigeonhole blocks. DataFrame operations only.
+"""Connected groups of similar lines, from a join on buckets. DataFrame operations only.
 
 A fingerprint is cut into blocks. Two fingerprints that differ in at most `k` bits agree in all but `k` blocks, so
 they meet in a bucket of at least one choice of blocks (Manku et al., "Detecting near-duplicates for web crawling",
-2007). Within a bucket, each line is first tried against its neighbour only, which connects most of a cluster in
-linear work. Then the pairs that still lie in different groups are tried, so that no link is lost. Large buckets
-are worked in tiles.
+2007). That finds only lines with nearly the same words, so lines also meet in the buckets of `line_sketches`, however
+far apart their fingerprints are. Within a bucket, each line is first tried against its neighbour only, which connects
+most of a cluster in linear work. Then the pairs that still lie in different groups are tried, so that no link is
+lost. Large buckets are worked in tiles.
 """
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import compose, connected_components, relabel
 from shelfcast.llm.line_simhash import FINGERPRINT_BITS, allowed_edits, edit_similar
+from shelfcast.llm.line_sketches import gram_buckets, remnant_buckets
 from shelfcast.storage.scratch import broadcast_if_small, materialize
 
 STRANGERS_PER_BUCKET = 4
@@ -25,11 +28,16 @@ SCREENING_BLOCKS = 2
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines are linked if their fingerprints and their texts are both this close. `tile_rows` changes no result."""
+    """Lines that share a bucket are linked if their edit similarity reaches `min_similarity`.
+
+    Fingerprints within `max_distance` bits always share one. A larger `sketch_size` gives long lines more chances
+    to, at more cost. `tile_rows` changes no result.
+    """
 
     max_distance: int = 3
     min_similarity: float = 0.8
     tile_rows: int = 256
+    sketch_size: int = 48
 
     def masks(self, n_fingerprints: int, least_agreeing: int = 1) -> list[int]:
         """One mask per choice of blocks. More fingerprints get more and wider masks, which keeps buckets small."""
@@ -44,36 +52,31 @@ class LineSimilarity:
         return F.bit_count(fingerprint.bitwiseXOR(other)) <= self.max_distance
 
     def worth_verifying(self, line: str, other: str) -> Column:
-        """The tests that need no text, on two structs of `fingerprint` and `length`."""
-        length, other_length = F.col(line)["length"], F.col(other)["length"]
-        comparable = F.abs(length - other_length) <= allowed_edits(length, other_length, self.min_similarity)
-        return self.near(F.col(line)["fingerprint"], F.col(other)["fingerprint"]) & comparable
+        """The tests that need no text, on two members of a bucket, named as structs or as tables.
 
+        Lining up the bucket's grams and then the ends of the lines takes at least one edit per character of shift.
+        """
 
-def sociable_fingerprints(fingerprints: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """From a stored table of distinct fingerprints, those that are `shared` by different lines or near another.
+        def both(field: str) -> tuple[Column, Column]:
+            return F.col(f"{line}.{field}"), F.col(f"{other}.{field}")
 
-    Most lines have no such neighbour, and their texts need never be looked at again.
-    """
-    masks = similarity.masks(fingerprints.count(), least_agreeing=SCREENING_BLOCKS)
-    masked = fingerprints.select("fingerprint", _each_mask(masks))
-    # With two identical sides Spark shuffles once for both.
-    own, other = masked.alias("own"), masked.alias("other").hint("merge")
-    meet = _bucket("own.fingerprint", "own.mask") == _bucket("other.fingerprint", "other.mask")
-    pair = F.col("own.fingerprint"), F.col("other.fingerprint")
-    paired = own.join(other, meet & (pair[0] != pair[1]) & similarity.near(*pair), "left_semi").select("fingerprint")
-    return materialize(paired.union(fingerprints.where("shared").select("fingerprint")).distinct())
+        early, late, end = (place - other_place for place, other_place in map(both, ("early", "late", "length")))
+        least_edits = F.abs(early) + F.abs(late - early) + F.abs(end - late)
+        return self.near(*both("fingerprint")) & (least_edits <= allowed_edits(*both("length"), self.min_similarity))
 
 
 def group_similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add a `component` to a stored table of distinct lines with a unique `node`, a `fingerprint` and a `text`."""
-    masks = similarity.masks(lines.count())
-    nodes = lines.select("node", "fingerprint", F.length("text").alias("length"), F.col("node").alias("component"))
-    chained = _verified(_neighbour_pairs(nodes, masks, similarity), lines, similarity)
-    nodes = materialize(compose(nodes, connected_components(chained)))
-    bridges = _verified(_pairs_across_groups(nodes, masks, similarity), lines, similarity)
-    nodes = compose(nodes, connected_components(relabel(bridges, nodes)))
-    return lines.join(nodes.select("node", "component"), "node")
+    """The lines that have a candidate, each with its `component`.
+
+    `lines` is a stored table of distinct lines with a unique `node`, a `fingerprint`, a `text` and its `length`.
+    """
+    members = materialize(_in_buckets(lines, similarity))
+    nodes = members.select("line.node").distinct().withColumn("component", F.col("node"))
+    neighbours = materialize(_links(_neighbour_pairs(members, similarity)))
+    nodes = materialize(compose(nodes, connected_components(_verified(neighbours, lines, similarity))))
+    untried = _links(_pairs_across_groups(members, nodes, similarity)).join(neighbours, ["a", "b"], "left_anti")
+    nodes = compose(nodes, connected_components(relabel(_verified(untried, lines, similarity), nodes)))
+    return lines.join(nodes, "node")
 
 
 def _each_mask(masks: list[int]) -> Column:
@@ -84,29 +87,45 @@ def _bucket(fingerprint: str, mask: str) -> Column:
     return F.xxhash64(mask, F.col(fingerprint).bitwiseAND(F.col(mask)))
 
 
-def _in_buckets(nodes: DataFrame, masks: list[int]) -> DataFrame:
-    line = F.struct("fingerprint", "length", "node", "component").alias("line")
-    return nodes.select("*", _each_mask(masks)).select(_bucket("fingerprint", "mask").alias("bucket"), line)
+def _in_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Every `line` in each `bucket` where it has a candidate. In most of its buckets a line is alone."""
+    masked = lines.select("*", _each_mask(similarity.masks(lines.count(), least_agreeing=SCREENING_BLOCKS)))
+    blocks = masked.select("node", "length", "fingerprint", _bucket("fingerprint", "mask").alias("bucket"))
+    remnants = remnant_buckets(lines, similarity.min_similarity)
+    grams = gram_buckets(lines, similarity.min_similarity, similarity.sketch_size)
+    # Joined after the union, each kind would be worked out and shuffled twice.
+    return reduce(DataFrame.union, (_with_candidates(kind, similarity) for kind in (blocks, remnants, grams)))
+
+
+def _with_candidates(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The members worth verifying against another of their bucket. A column that they lack is 0, and rules out none."""
+    fields = ["node", "length", "fingerprint", "early", "late"]
+    members = members.withColumns({field: F.lit(0) for field in fields if field not in members.columns})
+    # With two identical sides Spark shuffles once for both.
+    own, other = members.alias("own"), members.alias("other").hint("merge")
+    meet = (F.col("own.bucket") == F.col("other.bucket")) & (F.col("own.node") != F.col("other.node"))
+    paired = own.join(other, meet & similarity.worth_verifying("own", "other"), "left_semi")
+    return paired.select("bucket", F.struct(*fields).alias("line"))
 
 
 def _tile() -> Column:
     return F.pmod(F.xxhash64("bucket", "line.node"), "n_tiles")
 
 
-def _neighbour_pairs(nodes: DataFrame, masks: list[int], similarity: LineSimilarity) -> DataFrame:
-    """Each line with the one before it in its tile, in the order of fingerprints."""
-    members = _in_buckets(nodes, masks)
+def _neighbour_pairs(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line with the one before it in its tile, in the order of fingerprints and lengths."""
     tiles = members.groupBy("bucket").agg(F.ceil(F.count("*") / similarity.tile_rows).alias("n_tiles"))
     members = members.join(broadcast_if_small(materialize(tiles.where("n_tiles > 1"))), "bucket", "left")
     # One key for both: given the bucket as a key of its own, Spark would keep the join's partitions.
     tile = Window.partitionBy(F.xxhash64("bucket", _tile()))
-    before = F.lag("line").over(tile.orderBy("line.fingerprint", "line.length"))
+    before = F.lag("line").over(tile.orderBy("line.fingerprint", "line.length", "line.node"))
     return members.withColumn("other", before).where(similarity.worth_verifying("line", "other"))
 
 
-def _pairs_across_groups(nodes: DataFrame, masks: list[int], similarity: LineSimilarity) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Lines outside their bucket's largest group, with the lines of its other groups. That group is never paired up."""
-    members = _in_buckets(nodes, masks)
+    labelled = members.withColumn("node", F.col("line.node")).join(broadcast_if_small(nodes), "node")
+    members = labelled.select("bucket", F.col("line").withField("component", F.col("component")).alias("line"))
     mixed = (
         members.groupBy("bucket", "line.component")
         .count()
@@ -126,9 +145,12 @@ def _pairs_across_groups(nodes: DataFrame, masks: list[int], similarity: LineSim
     return pairs.where("other.component = largest OR line.component < other.component")
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _links(pairs: DataFrame) -> DataFrame:
     ends = "line.node", "other.node"
-    links = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _verified(links: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     for end in ("a", "b"):
         links = links.join(lines.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
     return links.where(edit_similar(F.col("text_a"), F.col("text_b"), similarity.min_similarity)).select("a", "b")

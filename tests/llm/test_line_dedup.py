@@ -34,7 +34,8 @@ def similar(text: str, other: str) -> bool:
 
 
 def linked(form: str, other: str) -> bool:
-    return (fingerprint(form) ^ fingerprint(other)).bit_count() <= 3 and similar(form, other)
+    """Edit similarity alone. The distance is at least the difference in length, which spares most of the work."""
+    return 5 * abs(len(form) - len(other)) <= max(len(form), len(other)) and similar(form, other)
 
 
 def dedup_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -71,6 +72,40 @@ def test_removals_equal_those_of_all_pairs_for_ordinary_and_odd_rows(spark):
     assert len(before - after) > 10
 
 
+def mistyped(text: str, n_edits: int) -> str:
+    """Typing errors made up for the test: letters are replaced, dropped and added."""
+    chance, letters = random.Random(text), list(text)
+    for place in chance.sample(range(len(letters)), n_edits):
+        letters[place] = chance.choice(["x", "", letters[place] + "菜"])
+    return "".join(letters)
+
+
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark):
+    chance, pairs = random.Random(4), []
+    for n_words in range(5, 125, 5):
+        reworded, cut, typed = (prose((kind, n_words), n_words) for kind in ("reworded", "cut", "typed"))
+        pairs += [(reworded, edited(reworded, n_words, n_words // 5)), (cut, cut[len(cut) // 5 :])]
+        pairs.append((typed, mistyped(typed, len(typed) // 12)))
+    for length in range(5, 20):
+        word = "".join(chance.choices("abcdefghijklmnopqrstuvwéü𠀀", k=length))
+        pairs.append((word, mistyped(word, length // 5)))
+    forms = [(normal(line), normal(other)) for line, other in pairs]
+    expected = [(number, [1] if similar(*pair) else []) for number, pair in enumerate(forms)]
+    found = dedup_lines(documents(spark, [(number, "\n".join(pair)) for number, pair in enumerate(pairs)]))
+    assert tuples(found, "doc_id", "removed_lines") == in_any_order(expected)
+    assert sum(similar(*pair) and (fingerprint(pair[0]) ^ fingerprint(pair[1])).bit_count() > 10 for pair in forms) > 40
+
+
+def test_lines_go_exactly_from_the_threshold_on_at_every_length(spark):
+    chance, rows = random.Random(6), []
+    for length in range(5, 210):
+        for excess in (0, 1):
+            line = "".join(chance.choices("abcdefghijklmnopqrstuvwéü𠀀", k=length))
+            rows.append((2 * length + excess, f"{line}\n{line[length // 5 + excess :]}"))
+    expected = [(doc_id, [] if doc_id % 2 else [1]) for doc_id, _ in rows]
+    assert tuples(dedup_lines(documents(spark, rows)), "doc_id", "removed_lines") == in_any_order(expected)
+
+
 def test_the_filter_keeps_all_columns_and_drops_only_documents_that_lose_every_word(spark):
     docs = documents(spark, [(1, "a b\nc"), (2, "C\n\nA, b"), (3, "c\n\nd"), (4, None), (5, "\n"), (None, "d\ne")])
     kept = drop_repeated_lines(docs)

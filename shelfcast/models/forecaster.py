@@ -1,4 +1,4 @@
-"""Fitting tree models with MLlib, saving them, and predicting with them."""
+"""Fitting MLlib tree models, saving them, and predicting with them."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingArtifact, NotEnoughData, ShelfcastError
 from shelfcast.models.binning import binned_inputs, in_runs_of, input_encoding
-from shelfcast.models.config import MODEL_CLASSES, TreeConfig
+from shelfcast.models.boosting import boost
+from shelfcast.models.config import BOOSTED, MODEL_CLASSES, TreeConfig
 from shelfcast.operators.accuracy import measure
 from shelfcast.operators.demand import ITEM_DAY_KEY
 from shelfcast.operators.features import TARGET
@@ -29,6 +30,8 @@ MIN_PARTITIONS = 4
 MAX_ROWS_PER_PARTITION = 1_000_000
 # Scheduling one more task costs about as much time as scanning this many rows.
 ROWS_PER_TASK_OVERHEAD = 3_000
+# With fewer rows, a trip to the Python workers at every tree level costs more than boosting in blocks saves.
+MIN_ROWS_IN_BLOCKS = 300_000
 
 
 class Examples:
@@ -48,6 +51,8 @@ class Examples:
         if not self.count:
             raise NotEnoughData("there are no rows to fit a model on")
         rows = self._laid_out().withColumn("bins", in_runs_of(F.col("bins"), config.split_spacing))
+        if config.family == BOOSTED and self.count >= MIN_ROWS_IN_BLOCKS:
+            return boost(rows, config.estimator())
         return config.estimator().fit(_vectorised(rows))
 
     def errors(self, model: TreeModel) -> dict:

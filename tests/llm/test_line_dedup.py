@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.line_dedup import dedup_lines, drop_repeated_lines
 from shelfcast.llm.line_groups import LineSimilarity
-from shelfcast.llm.line_simhash import edit_similar, normal_words, simhash, word_hashes
+from shelfcast.llm.line_simhash import edit_similar, lost_segments, normal_words, simhash, word_hashes
 from tests.building import frame
 from tests.llm.corpus import ODD_ROWS, documents, edited, groups_by_all_pairs, in_any_order, nulls_last, prose, tuples
 
@@ -136,6 +136,28 @@ def test_the_shortcuts_of_the_edit_test_change_no_verdict(spark):
     assert tuples(verdicts, "*") == in_any_order((*pair, bool(similar(*pair))) for pair in pairs)
 
 
+def test_unrelated_lines_are_told_apart_without_working_out_their_distance(spark):
+    pairs = [(prose(("one", size), size), prose(("other", size), size)) for size in range(20, 120)]
+    lost = frame(spark, "a string, b string", pairs).withColumn("lost", lost_segments(F.col("a"), F.col("b"), 0.8))
+    assert lost.where("5 * lost > greatest(length(a), length(b))").count() >= 95
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.8, 0.9, 1.0])
+def test_counting_lost_segments_rules_out_no_similar_pair(spark, similarity):
+    chance, pairs = random.Random(7), []
+    for length in (*range(1, 60), *range(60, 400, 7)):
+        line = "".join(chance.choices("abcdefghijklmnopqrstuvwéü𠀀", k=length))
+        for n_edits in {0, length // 10, length // 5, length // 5 + 1, length // 4, length // 2}:
+            shifted = [line[n_edits:] + "y" * n_edits, "y" * n_edits + line, line + "y" * n_edits]
+            for other in (*shifted, mistyped(line, n_edits) or "x"):
+                pairs += [(line, other), (other, line)]
+    verdicts = frame(spark, "a string, b string", pairs).select(
+        edit_similar(F.col("a"), F.col("b"), similarity).alias("found"),
+        F.expr(f"levenshtein(a, b) <= (1 - {similarity}) * greatest(length(a), length(b))").alias("expected"),
+    )
+    assert set(verdicts.collect()) == {(True, True), (False, False)}
+
+
 @pytest.mark.parametrize("n_fingerprints", [10, 10**6, 10**9, 10**12])
 def test_close_fingerprints_share_a_mask_at_every_corpus_size(n_fingerprints):
     chance, masks = random.Random(5), LineSimilarity().masks(n_fingerprints)

@@ -37,6 +37,16 @@ def test_dropping_copies_spreads_a_hot_item_day_evenly(spark, settings):
     assert largest_share(cleaning.drop_copies(one_hot_item_day(spark))) < 0.15
 
 
+def test_a_large_table_loses_its_copies_in_parts_of_bounded_size(spark, monkeypatch):
+    sales = one_hot_item_day(spark).withColumn("unit_price", F.expr("if(item_code % 3 = 0, NULL, 0D)"))
+    resent = sales.withColumn("unit_price", F.expr("coalesce(-unit_price, double('nan'))"))
+    monkeypatch.setattr(cleaning, "STORED_BYTES_PER_PART", scratch.input_bytes(sales) // 20)
+    kept = cleaning.drop_copies(sales.union(resent))
+    _, before_shuffle = final_plan(kept).split("Exchange")
+    assert "Aggregate" not in before_shuffle and largest_share(kept) < 0.03
+    assert kept.count() == 60_000 and sales.exceptAll(kept).isEmpty()
+
+
 def test_a_large_item_master_is_not_broadcast_and_the_hot_item_is_split(spark, settings, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1024)
     settings(

@@ -4,7 +4,7 @@ A row takes about 50 bytes and no JVM object of its own. What a task returns is
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -47,6 +47,75 @@ class Block(NamedTuple):
     draws: np.ndarray
 
 
+class Histogram(NamedTuple):
+    """What one task saw of some nodes: a bit for each node and bin, and the figures of the filled bins."""
+
+    shape: tuple[int, int]
+    filled: np.ndarray
+    rows: np.ndarray
+    weight: np.ndarray | None
+    total: np.ndarray
+
+
+class Tally:
+    """A task's histograms, one per slot. Each has the bins of all inputs in a row, from their places in `starts` on.
+
+    Count and weighted residual share a complex number, so that one step adds both.
+    """
+
+    def __init__(self, starts: np.ndarray, slots: int):
+        self._starts = starts
+        self._sums = np.zeros((slots, starts[-1]), complex)
+        self._weights: np.ndarray | None = None
+
+    def add(
+        self,
+        slot: np.ndarray,
+        codes: Sequence[np.ndarray],
+        count: np.ndarray | float,
+        weight: np.ndarray | None,
+        residual: np.ndarray,
+    ) -> None:
+        """Enter each row `count` times. Without a `weight` for all those times together, each weighs 1."""
+        if weight is not None and self._weights is None:
+            self._weights = self._sums.real.copy()
+        weight = count if weight is None else weight
+        first_bin, pairs = slot * self._starts[-1], np.empty(len(slot), complex)
+        pairs.real, pairs.imag = count, weight * residual
+        for start, own in zip(self._starts, codes):
+            bins = first_bin + own
+            np.add.at(self._sums.ravel()[start:], bins, pairs)
+            if self._weights is not None:
+                np.add.at(self._weights.ravel()[start:], bins, weight)
+
+    def has_rows(self, slots: slice) -> bool:
+        return self._sums[slots, : self._starts[1]].any()
+
+    def drain(self, slots: slice = slice(None)) -> Histogram:
+        """Hand out the content of these slots, and leave them empty."""
+        filled = self._sums[slots].real > 0
+        bins = np.flatnonzero(filled)
+
+        def taken_from(figures: np.ndarray) -> np.ndarray:
+            taken = figures[slots].take(bins)
+            figures[slots].put(bins, 0)
+            return taken
+
+        sums, weight = taken_from(self._sums), None if self._weights is None else taken_from(self._weights)
+        rows = sums.real.astype(np.min_scalar_type(int(sums.real.max(initial=0))))
+        return Histogram(filled.shape, np.packbits(filled), rows, weight, sums.imag.copy())
+
+
+def add_up(parts: Iterable[Histogram]) -> np.ndarray:
+    """Count, weight and weighted residual over all parts, by figure, node and bin."""
+    totals = np.zeros((3, *next(iter(parts)).shape))
+    for _, filled, rows, weight, total in parts:
+        bins = np.flatnonzero(np.unpackbits(filled).view(bool))
+        for figure, amounts in zip(totals.reshape(3, -1), (rows, rows if weight is None else weight, total)):
+            figure[bins] += amounts
+    return totals
+
+
 def input_values(rows: DataFrame) -> list[np.ndarray]:
     """The distinct values of each element of `bins`, in ascending order."""
     distinct = rows.agg(*(F.collect_set(F.col("bins")[at]) for at in range(len(MODEL_INPUTS))))
@@ -77,8 +146,8 @@ class TrainingBlocks:
     def histograms(self, branches: Sequence[Branch], nodes: Sequence[int]) -> np.ndarray:
         """Count, weight and weighted residual of the rows that the next tree draws, by node, figure, input and code."""
         sizes = np.array([len(values) for values in self.values])
-        per_block = self._cached[-1].map(partial(_histograms, sizes, self._steps, branches, nodes))
-        totals = per_block.treeReduce(np.add, self._merge_depth)
+        count = partial(_histograms, np.cumsum([0, *sizes]), self._steps, branches, nodes)
+        totals = self._cached[-1].mapPartitions(count).treeReduce(np.add, self._merge_depth).swapaxes(0, 1)
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         padded = np.zeros((len(nodes), 3, len(sizes), sizes.max()))
@@ -120,7 +189,8 @@ def _packed(values: Sequence[np.ndarray], pack: Callable, rows: pa.Table) -> pa.
 def _nodes_reached(block: Block, branches: Sequence[Branch]) -> np.ndarray:
     reached = np.zeros(len(block.residual), np.min_scalar_type(2 * len(branches)))
     for node, feature, last_left, left in branches:
-        reached += (reached == node) * ((block.codes[feature] > last_left) + reached.dtype.type(left - node))
+        goes_right = (block.codes[feature] > last_left).view(np.uint8)
+        reached += (reached == node).view(np.uint8) * (goes_right + reached.dtype.type(left - node))
     return reached
 
 
@@ -132,19 +202,17 @@ def _after(steps: Sequence[Step], block: Block) -> Block:
 
 
 def _histograms(
-    sizes: np.ndarray, steps: Sequence[Step], branches: Sequence[Branch], nodes: Sequence[int], block: Block
-) -> np.ndarray:
-    drawn = np.unpackbits(block.draws[len(steps)], count=len(block.residual)).view(bool)
-    reached = _nodes_reached(block, branches)
-    residual = _after(steps, block).residual
-    totals = np.empty((len(nodes), 3, sizes.sum()))
-    for node, (counts, weights, sums) in zip(nodes, totals):
-        rows = np.flatnonzero(drawn & (reached == node))
+    starts: np.ndarray, steps: Sequence[Step], branches: Sequence[Branch], nodes: Sequence[int], blocks: Iterable[Block]
+) -> Iterator[np.ndarray]:
+    """Below the root few rows are counted, so only these are taken through the pending `steps`."""
+    tally = Tally(starts, len(nodes))
+    for block in blocks:
+        drawn = np.unpackbits(block.draws[len(steps)], count=len(block.residual)).view(bool)
+        reached = _nodes_reached(block, branches)
+        members = [np.flatnonzero(drawn & (reached == node)) for node in nodes]
+        rows, slot = np.concatenate(members), np.repeat(np.arange(len(nodes)), list(map(len, members)))
+        codes = [own.take(rows) for own in block.codes]
         weight = None if block.weight is None else block.weight.take(rows)
-        weighted = residual.take(rows) if weight is None else residual.take(rows) * weight
-        for codes, size, end in zip(block.codes, sizes, sizes.cumsum()):
-            own, cells = codes.take(rows).astype(np.intp), slice(end - size, end)
-            counts[cells] = np.bincount(own, minlength=size)
-            weights[cells] = counts[cells] if weight is None else np.bincount(own, weight, size)
-            sums[cells] = np.bincount(own, weighted, size)
-    return totals
+        counted = _after(steps, Block(codes, block.residual.take(rows), weight, block.draws))
+        tally.add(slot, codes, 1.0, weight, counted.residual)
+    yield add_up([tally.drain()])

@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.blocks import Block, as_blocks, input_values
+from shelfcast.models.blocks import Block, Histogram, Tally, add_up, as_blocks, input_values
 from shelfcast.models.trees import LEAF, TOLERANCE, Tree, as_model, require_finite, split_gains
 from shelfcast.operators.features import MODEL_INPUTS
 
@@ -55,16 +55,6 @@ class _Level(NamedTuple):
     last_left: np.ndarray
 
 
-class _Histogram(NamedTuple):
-    """What one task saw of a group of nodes: a bit for each bin, and the figures of the filled bins."""
-
-    nodes: int
-    filled: np.ndarray
-    rows: np.ndarray
-    weight: np.ndarray | None
-    total: np.ndarray
-
-
 def grow_forest(rows: DataFrame, count: int, settings: RandomForestRegressor) -> RandomForestRegressionModel:
     """Fit on `count` rows of `bins`, `label` and `weight`. They are drawn by position, so need a fixed layout."""
     spark, values, bootstrap = rows.sparkSession, input_values(rows), Bootstrap(settings)
@@ -80,7 +70,6 @@ def grow_forest(rows: DataFrame, count: int, settings: RandomForestRegressor) ->
 
 
 def _grow(blocks: RDD, starts: np.ndarray, bootstrap: Bootstrap, settings: RandomForestRegressor) -> list[Tree]:
-    """A node's histogram has the bins of all inputs in a row, each input's from its place in `starts` on."""
     levels, figures = ({tree: [] for tree in range(settings.getNumTrees())} for _ in range(2))
     choose = partial(_best_splits, starts, settings.getMinInstancesPerNode() if settings.getMaxDepth() else math.inf)
     for _ in range(max(settings.getMaxDepth(), 1)):
@@ -135,11 +124,11 @@ def _histograms(
     growing: Mapping[int, Sequence[_Level]],
     nodes_per_pass: int,
     blocks: Iterable[Block],
-) -> Iterator[tuple[tuple[int, int], _Histogram]]:
+) -> Iterator[tuple[tuple[int, int], Histogram]]:
     """A task's share of the histograms of all open nodes, keyed by tree and first node of the group."""
     blocks = [block._replace(codes=np.stack(block.codes)) for block in blocks]
     slots = min(nodes_per_pass, max(map(_open_nodes, growing.values())))
-    tally = _Tally(starts, slots + 1, any(block.weight is not None for block in blocks))
+    tally = Tally(starts, slots + 1)
     for tree, levels in growing.items():
         routes, nodes = list(_routes(levels)), _open_nodes(levels)
         for begin in range(0, nodes, slots):
@@ -149,61 +138,22 @@ def _histograms(
                 draws = bootstrap.draws(tree, block.draws)
                 drawn = np.flatnonzero(draws > 0)
                 codes, count = block.codes.take(drawn, axis=1), draws.take(drawn).astype(float)
-                weight = count if block.weight is None else count * block.weight.take(drawn)
-                slot = slot_of.take(_nodes_reached(codes, routes))
-                tally.add(slot, codes, count, weight, weight * block.residual.take(drawn))
+                weight = None if block.weight is None else count * block.weight.take(drawn)
+                tally.add(slot_of.take(_nodes_reached(codes, routes)), codes, count, weight, block.residual.take(drawn))
             for first in range(begin, end, NODES_PER_GROUP):
                 group = slice(first - begin, min(first + NODES_PER_GROUP, end) - begin)
-                if tally.used[group].any() or not levels:
+                if tally.has_rows(group) or not levels:
                     yield (tree, first), tally.drain(group)
 
 
-class _Tally:
-    """Reusable histograms. Count and weighted label share a complex number, so that one step adds both."""
-
-    def __init__(self, starts: np.ndarray, slots: int, weighted: bool):
-        self.used = np.zeros(slots, bool)
-        self._starts = starts
-        self._sums = np.zeros((slots, starts[-1]), complex)
-        self._weights = np.zeros(self._sums.shape) if weighted else None
-
-    def add(self, slot: np.ndarray, codes: np.ndarray, rows: np.ndarray, weight: np.ndarray, total: np.ndarray) -> None:
-        self.used[slot] = True
-        first_bin, pairs = slot * self._starts[-1], np.empty(len(slot), complex)
-        pairs.real, pairs.imag = rows, total
-        for start, own in zip(self._starts, codes):
-            bins = first_bin + own
-            np.add.at(self._sums.ravel()[start:], bins, pairs)
-            if self._weights is not None:
-                np.add.at(self._weights.ravel()[start:], bins, weight)
-
-    def drain(self, slots: slice) -> _Histogram:
-        filled = self._sums[slots].real > 0
-        bins = np.flatnonzero(filled)
-
-        def taken_from(figures: np.ndarray) -> np.ndarray:
-            taken = figures[slots].take(bins)
-            figures[slots].put(bins, 0)
-            return taken
-
-        self.used[slots] = False
-        sums, weight = taken_from(self._sums), None if self._weights is None else taken_from(self._weights)
-        rows = sums.real.astype(np.min_scalar_type(int(sums.real.max(initial=0))))
-        return _Histogram(len(filled), np.packbits(filled), rows, weight, sums.imag.copy())
-
-
-def _best_splits(starts: np.ndarray, min_leaf_rows: float, parts: Iterable[_Histogram]) -> tuple[np.ndarray, ...]:
+def _best_splits(starts: np.ndarray, min_leaf_rows: float, parts: Iterable[Histogram]) -> tuple[np.ndarray, ...]:
     """Per node, the input and code that lower the squared error most, the first on ties.
 
     Then come the figures of the nodes, and of the children of those that split.
     """
-    nodes, width = np.arange(next(iter(parts)).nodes), starts[-1]
-    totals = np.zeros((3, len(nodes) * width))
-    for _, filled, rows, weight, total in parts:
-        bins = np.flatnonzero(np.unpackbits(filled).view(bool))
-        for figure, amounts in zip(totals, (rows, rows if weight is None else weight, total)):
-            figure[bins] += amounts
-    bins, by_node = np.flatnonzero(totals[0] > 0), totals.reshape(3, len(nodes), width)
+    by_node, width = add_up(parts), starts[-1]
+    nodes, totals = np.arange(by_node.shape[1]), by_node.reshape(3, -1)
+    bins = np.flatnonzero(totals[0] > 0)
     for start, end in zip(starts, starts[1:]):
         by_node[:, :, start:end] = by_node[:, :, start:end].cumsum(axis=2)
 

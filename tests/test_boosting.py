@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -39,3 +40,14 @@ def test_many_rows_are_boosted_in_blocks_into_the_model_of_mllib(spark, rows, we
     assert both.selectExpr("max(abs(found - expected))").first()[0] < 1e-9
     for own, other in zip(read_leaves(found), read_leaves(expected)):
         assert own == pytest.approx(other)
+
+
+def test_a_task_updates_only_the_rows_that_it_counts_and_returns_one_histogram(monkeypatch):
+    codes, all_drawn = (np.arange(800) % 100 == 0).astype(np.uint8), np.full((2, 100), 255, np.uint8)
+    parts = [blocks.Block([codes], np.full(800, 5.0), weight, all_drawn) for weight in (None, np.full(800, 0.5), None)]
+    branches, updated, after = [blocks.Branch(0, 0, 0, 1)], [], blocks._after
+    monkeypatch.setattr(blocks, "_after", lambda steps, rows: updated.append(len(rows.residual)) or after(steps, rows))
+    pending = [blocks.Step(branches, np.array([0.0, 1.0, 2.0]))]
+    (totals,) = blocks._histograms(np.array([0, 2]), pending, branches, [2], parts)
+    assert updated == [8, 8, 8]
+    assert totals.tolist() == [[[0, 24]], [[0, 20]], [[0, 20 * (5 - 2)]]]

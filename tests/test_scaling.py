@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.models import probing
 from shelfcast.operators import cleaning, features
 from shelfcast.plans import demand, intake
 from shelfcast.storage import scratch
@@ -83,3 +84,9 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir):
 
 def test_delivered_records_are_loaded_without_a_shuffle(spark, small_dir):
     assert "hashpartitioning" not in final_plan(intake.csv_load_transactions(spark, small_dir))
+
+
+def test_the_counterfactual_search_gets_more_tasks_as_its_input_grows(spark, experiment, final, monkeypatch):
+    holdout, tasks = experiment.split.holdout, 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(probing, "STORED_BYTES_PER_SEARCH", scratch.input_bytes(holdout) // tasks)
+    assert probing.counterfactuals(holdout, final.forecaster.predict).rdd.getNumPartitions() >= tasks

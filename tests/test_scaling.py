@@ -48,6 +48,14 @@ def test_a_large_table_loses_its_copies_in_parts_of_bounded_size(spark, monkeypa
     assert kept.count() == 60_000 and sales.exceptAll(kept).isEmpty()
 
 
+def test_parts_outnumber_what_spark_can_stream_only_when_they_would_get_too_large(spark, monkeypatch):
+    sales = scratch.materialize(one_hot_item_day(spark))
+    monkeypatch.setattr(cleaning, "STORED_BYTES_PER_PART", scratch.input_bytes(sales) // 1000)
+    assert cleaning.drop_copies(sales).rdd.getNumPartitions() == 200
+    monkeypatch.setattr(cleaning, "MAX_STORED_BYTES_PER_PART", scratch.input_bytes(sales) // 300)
+    assert cleaning.drop_copies(sales).rdd.getNumPartitions() == 300
+
+
 def test_a_large_item_master_is_not_broadcast_and_the_hot_item_is_split(spark, settings, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1024)
     settings(

@@ -51,3 +51,13 @@ def test_a_task_updates_only_the_rows_that_it_counts_and_returns_one_histogram(m
     (totals,) = blocks._histograms(np.array([0, 2]), pending, branches, [2], parts)
     assert updated == [8, 8, 8]
     assert totals.tolist() == [[[0, 24]], [[0, 20]], [[0, 20 * (5 - 2)]]]
+
+
+def test_a_fit_in_blocks_reads_its_rows_once(spark, rows, monkeypatch):
+    examples, reads = Examples(rows), spark.sparkContext.accumulator(0)
+    layout = examples._laid_out()
+    counted = layout.mapInArrow(lambda batches: (reads.add(len(batch)) or batch for batch in batches), layout.schema)
+    monkeypatch.setattr(examples, "_laid_out", lambda: counted)
+    monkeypatch.setattr(forecaster, "MIN_ROWS_IN_BLOCKS", 1)
+    examples.fit(replace(DEFAULT_BOOSTED, trees=1, depth=2))
+    assert reads.value == examples.count

@@ -14,7 +14,7 @@ from shelfcast.models.config import DEFAULT_FOREST, FOREST
 from shelfcast.models.forecaster import Examples, Forecaster, ModelStore
 from shelfcast.operators.features import MODEL_INPUTS, TARGET
 from shelfcast.storage.location import Location
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.scratch import materialize, shared_folder
 
 TWO_TREES = replace(DEFAULT_FOREST, trees=2, min_leaf_rows=20, split_spacing=1)
 
@@ -86,3 +86,11 @@ def test_demand_that_is_not_finite_is_refused(rows):
     examples = Examples(rows.withColumn(TARGET, F.expr(f"if(id % 50 = 0, double('nan'), {TARGET})")))
     with pytest.raises(ShelfcastError, match="finite"):
         examples.fit(TWO_TREES)
+
+
+def test_a_fit_in_blocks_leaves_no_copy_of_its_rows_on_disk(spark, rows):
+    shared_folder(spark)
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    earlier = set(checkpoints.children())
+    Examples(rows).fit(replace(TWO_TREES, depth=1))
+    assert set(checkpoints.children()) == earlier

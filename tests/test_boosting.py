@@ -61,3 +61,20 @@ def test_a_fit_in_blocks_reads_its_rows_once(spark, rows, monkeypatch):
     monkeypatch.setattr(forecaster, "MIN_ROWS_IN_BLOCKS", 1)
     examples.fit(replace(DEFAULT_BOOSTED, trees=1, depth=2))
     assert reads.value == examples.count
+
+
+def test_boosting_starts_only_the_tasks_that_its_rows_are_worth_and_gets_the_same_model(rows, monkeypatch):
+    config, examples, tasks = replace(DEFAULT_BOOSTED, trees=2, depth=2), Examples(rows), []
+    advance = blocks.TrainingBlocks.advance
+
+    def noting_tasks(self: blocks.TrainingBlocks, step: blocks.Step) -> None:
+        tasks.append(self._cached[-1].getNumPartitions())
+        advance(self, step)
+
+    monkeypatch.setattr(blocks.TrainingBlocks, "advance", noting_tasks)
+    monkeypatch.setattr(forecaster, "MIN_ROWS_IN_BLOCKS", 1)
+    expected = examples.errors(examples.fit(config))
+    assert tasks == [1, 1]
+    monkeypatch.setattr(blocks, "ROWS_WORTH_A_TASK", examples.count // 2)
+    assert examples.errors(examples.fit(config)) == pytest.approx(expected, abs=1e-9)
+    assert tasks == [1, 1, 2, 2]

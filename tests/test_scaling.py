@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import probing
 from shelfcast.operators import cleaning, features
+from shelfcast.operators.demand import ITEM_DAY_KEY
 from shelfcast.plans import demand, intake
 from shelfcast.storage import scratch
 
@@ -33,6 +34,13 @@ def one_hot_item_day(spark) -> DataFrame:
     )
 
 
+def twenty_sales_per_item_day(spark) -> DataFrame:
+    """3,000 item-days in two months."""
+    number = "CAST(sale_time AS int)"
+    day = f"CAST(date_add(DATE '2022-01-17', {number} % 30) AS string)"
+    return one_hot_item_day(spark).withColumns({"sale_date": F.expr(day), "item_code": F.expr(f"{number} DIV 600")})
+
+
 def test_dropping_copies_spreads_a_hot_item_day_evenly(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert largest_share(cleaning.drop_copies(one_hot_item_day(spark))) < 0.15
@@ -98,3 +106,11 @@ def test_the_counterfactual_search_gets_more_tasks_as_its_input_grows(spark, exp
     holdout, tasks = experiment.split.holdout, 3 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(probing, "STORED_BYTES_PER_SEARCH", scratch.input_bytes(holdout) // tasks)
     assert probing.counterfactuals(holdout, final.forecaster.predict).rdd.getNumPartitions() >= tasks
+
+
+def test_the_item_days_of_a_large_table_stay_together_when_it_loses_its_copies(spark, monkeypatch):
+    sales, parts = twenty_sales_per_item_day(spark), 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cleaning, "STORED_BYTES_PER_PART", scratch.input_bytes(sales) // parts)
+    kept = cleaning.standardise(cleaning.drop_copies(sales))
+    sizes = [row["count"] for row in kept.groupBy(*ITEM_DAY_KEY, F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and 3_000 <= len(sizes) < 3_000 + parts

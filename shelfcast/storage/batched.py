@@ -68,17 +68,21 @@ class BatchedTables:
         self._journal.write(commits + 1, {"batch": batch, "applied_at": utc_now(), "tables": tables})
         self._last_batch, self._committed, self._parts = batch, parts, set(parts)
 
+    def is_empty(self, table: str) -> bool:
+        return not self._paths(table)
+
     def read(self, table: str) -> DataFrame:
         return self._layouts[table].merge(self._open(table, self._paths(table)))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
+    def append(self, table: str, rows: DataFrame, in_day_ranges: bool = False) -> DataFrame:
+        """Add rows, and return them as read back. Rows that come `in_day_ranges` are written without a shuffle."""
         layout, relative = self._layouts[table], f"{table}/{unique_name('batch')}"
         target = self._folder / relative
         rows = rows.withColumn("part", F.expr(layout.partition))
         if layout.day:
             # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            rows = rows.hint("rebalance", "part").sortWithinPartitions("part", layout.day)
+            gathered = rows if in_day_ranges else rows.hint("rebalance", "part")
+            rows = gathered.sortWithinPartitions("part", layout.day)
         rows.write.partitionBy("part").parquet(target.path)
         names = (name for name in target.children() if name.startswith("part="))
         written = [_Part(table, name.removeprefix("part="), f"{relative}/{name}") for name in names]
@@ -102,7 +106,7 @@ class BatchedTables:
 
     def unseen(self, table: str, rows: DataFrame, key: Collection[str]) -> DataFrame:
         """The rows whose key isn't stored yet."""
-        if not self._paths(table):
+        if self.is_empty(table):
             return rows
         rows = materialize(rows)
         seen = materialize(self.matching(table, rows, key).select(*key))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import parse_day
-from shelfcast.operators.cleaning import drop_copies, standardise
+from shelfcast.operators.cleaning import drop_copies, is_dealt_by_day, standardise
 from shelfcast.operators.demand import ADDITIVE_TOTALS, ITEM_DAY_KEY, as_item_days, day_totals
 from shelfcast.sources.csv_files import Delivery
 from shelfcast.sources.schemas import TRANSACTION_COLUMNS, as_ddl
@@ -72,6 +72,9 @@ class CsvDemandStore(DemandStore):
 def merge_transactions(tables: BatchedTables, till_records: DataFrame, batch: int) -> DataFrame:
     """Store the transactions not seen before and what they add to their item-days, and return those additions."""
     countable = till_records.where(parse_day(F.col("sale_date")).isNotNull() & F.col("item_code").isNotNull())
-    fresh = tables.append("transactions", tables.unseen("transactions", drop_copies(countable), TRANSACTION_COLUMNS))
+    unseen = tables.unseen("transactions", drop_copies(countable), TRANSACTION_COLUMNS)
+    # A lookup among stored transactions may shuffle the rows out of their ranges.
+    in_day_ranges = tables.is_empty("transactions") and is_dealt_by_day(countable)
+    fresh = tables.append("transactions", unseen, in_day_ranges)
     added = day_totals(standardise(fresh)).selectExpr("*", f"{batch} AS first_batch", f"{batch} AS last_batch")
     return tables.append("item_days", added)

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.models import probing
@@ -10,6 +10,7 @@ from shelfcast.operators import cleaning, features
 from shelfcast.operators.demand import ITEM_DAY_KEY
 from shelfcast.plans import demand, intake
 from shelfcast.storage import scratch
+from shelfcast.streaming.demand import DemandStore
 
 
 def final_plan(result: DataFrame) -> str:
@@ -114,3 +115,20 @@ def test_the_item_days_of_a_large_table_stay_together_when_it_loses_its_copies(s
     kept = cleaning.standardise(cleaning.drop_copies(sales))
     sizes = [row["count"] for row in kept.groupBy(*ITEM_DAY_KEY, F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and 3_000 <= len(sizes) < 3_000 + parts
+
+
+def test_a_large_first_batch_is_stored_with_one_shuffle_and_still_catches_later_copies(spark, tmp_path, monkeypatch):
+    sales, parts = scratch.materialize(twenty_sales_per_item_day(spark)), 2 * spark.sparkContext.defaultParallelism
+    store, write, shuffles = DemandStore(spark, str(tmp_path)), DataFrameWriter.parquet, []
+
+    def noting_shuffles(writer: DataFrameWriter, path: str) -> None:
+        shuffles.append(writer._df._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        write(writer, path)
+
+    monkeypatch.setattr(cleaning, "STORED_BYTES_PER_PART", scratch.input_bytes(sales) // parts)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_shuffles)
+    store.apply(sales.where("item_code > 0"), 1)
+    assert shuffles[0] == 1
+    assert len(list((tmp_path / "transactions").rglob("part-*.parquet"))) <= parts + 1
+    store.apply(sales.where("item_code < 2"), 2)
+    assert store.tables().read("item_days").groupBy("transaction_count").count().collect() == [(20, 3_000)]

@@ -110,7 +110,7 @@ def test_the_counterfactual_search_gets_more_tasks_as_its_input_grows(spark, exp
 
 
 def test_the_item_days_of_a_large_table_stay_together_when_it_loses_its_copies(spark, monkeypatch):
-    sales, parts = twenty_sales_per_item_day(spark), 3 * spark.sparkContext.defaultParallelism
+    sales, parts = scratch.materialize(twenty_sales_per_item_day(spark)), 3 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(cleaning, "STORED_BYTES_PER_PART", scratch.input_bytes(sales) // parts)
     kept = cleaning.standardise(cleaning.drop_copies(sales))
     sizes = [row["count"] for row in kept.groupBy(*ITEM_DAY_KEY, F.spark_partition_id()).count().collect()]

@@ -83,6 +83,9 @@ class Tally:
         if weight is not None and self._weights is None:
             self._weights = self._sums.real.copy()
         weight = count if weight is None else weight
+        if self._weights is not None:
+            # An unpickled array has a dtype object of its own, with which `np.add.at` is some forty times slower.
+            weight = np.full(len(slot), weight, float)
         first_bin, pairs = slot * self._starts[-1], np.empty(len(slot), complex)
         pairs.real, pairs.imag = count, weight * residual
         for start, own in zip(self._starts, codes):

@@ -1,6 +1,10 @@
 """Boosting in blocks against MLlib's own fit, on rows made up for the test."""
 
+import pickle
+import time
+import timeit
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -78,3 +82,14 @@ def test_boosting_starts_only_the_tasks_that_its_rows_are_worth_and_gets_the_sam
     monkeypatch.setattr(blocks, "ROWS_WORTH_A_TASK", examples.count // 2)
     assert examples.errors(examples.fit(config)) == pytest.approx(expected, abs=1e-9)
     assert tasks == [1, 1, 2, 2]
+
+
+def test_weights_from_a_cached_block_are_counted_as_fast_as_fresh_ones():
+    chance = np.random.default_rng(1)
+    fresh, codes = chance.random(50_000), list(chance.integers(0, 500, (8, 50_000), np.uint16))
+
+    def seconds(weight: np.ndarray) -> float:
+        add = partial(blocks.Tally(500 * np.arange(9), 1).add, np.zeros(len(weight), int), codes, 1.0, weight, fresh)
+        return min(timeit.repeat(add, timer=time.thread_time, repeat=7, number=1))
+
+    assert seconds(pickle.loads(pickle.dumps(fresh))) < 4 * seconds(fresh)

@@ -1,5 +1,6 @@
 """Boosting in blocks against MLlib's own fit, on rows made up for the test."""
 
+import gc
 import pickle
 import time
 import timeit
@@ -93,3 +94,15 @@ def test_weights_from_a_cached_block_are_counted_as_fast_as_fresh_ones():
         return min(timeit.repeat(add, timer=time.thread_time, repeat=7, number=1))
 
     assert seconds(pickle.loads(pickle.dumps(fresh))) < 4 * seconds(fresh)
+
+
+def test_workers_do_not_search_their_libraries_for_garbage_after_each_level(rows, monkeypatch):
+    def noting_searched_objects(starts: np.ndarray, *_) -> list[np.ndarray]:
+        return [np.full((3, 1, starts[-1]), any(found is vars(np) for found in gc.get_objects()))]
+
+    examples = Examples(rows)
+    training = blocks.TrainingBlocks(examples._laid_out(), examples.count, trees=1, row_share=1.0, seed=1)
+    monkeypatch.setattr(blocks, "_histograms", noting_searched_objects)
+    searched = training.histograms([], [0])
+    training.release()
+    assert not searched.any()

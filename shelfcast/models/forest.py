@@ -79,7 +79,7 @@ def _grow(blocks: RDD, starts: np.ndarray, bootstrap: Bootstrap, settings: Rando
         groups = {tree: range(0, _open_nodes(above), NODES_PER_GROUP) for tree, above in growing.items()}
         tasks = max(blocks.context.defaultParallelism, sum(map(len, groups.values())) // GROUPS_PER_TASK)
         histograms = blocks.mapPartitions(partial(_histograms, starts, bootstrap, growing, NODES_PER_PASS))
-        chosen = histograms.groupByKey(tasks).mapValues(choose).collectAsMap()
+        chosen = _collected_once(histograms.groupByKey(tasks).mapValues(choose))
         for tree, firsts in groups.items():
             feature, last_left, own, children = map(np.hstack, zip(*(chosen[tree, first] for first in firsts)))
             require_finite(own)
@@ -88,6 +88,13 @@ def _grow(blocks: RDD, starts: np.ndarray, bootstrap: Bootstrap, settings: Rando
     return [_assembled(levels[tree], np.hstack(figures[tree])) for tree in levels]
 
 
+def _collected_once(splits: RDD) -> dict:
+    """Spark would keep each level's shuffled histograms on disk until a garbage collection happens to find them."""
+    chosen = splits.collectAsMap()
+    splits.cleanShuffleDependencies(blocking=True)
+    return chosen
+
+
 def _assembled(levels: Sequence[_Level], figures: np.ndarray) -> Tree:
     deepest = np.full(_open_nodes(levels), LEAF)
     feature, last_left = map(np.hstack, zip(*levels, _Level(deepest, deepest)))

@@ -1,5 +1,6 @@
 """Forests grown in blocks against MLlib's own trees, on rows made up for the test."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -94,3 +95,14 @@ def test_a_fit_in_blocks_leaves_no_copy_of_its_rows_on_disk(spark, rows):
     earlier = set(checkpoints.children())
     Examples(rows).fit(replace(TWO_TREES, depth=1))
     assert set(checkpoints.children()) == earlier
+
+
+def test_the_histograms_of_a_level_leave_the_disk_before_the_next_level_starts(spark, rows, monkeypatch):
+    disk, on_disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager(), []
+
+    def note_shuffles(_) -> None:
+        on_disk.append(set(re.findall(r"shuffle_(\d+)_", disk.getAllFiles().mkString(" "))))
+
+    monkeypatch.setattr(forest, "require_finite", note_shuffles)
+    Examples(rows).fit(replace(TWO_TREES, trees=1, depth=3))
+    assert len(on_disk) == 3 and on_disk[2] <= on_disk[1] <= on_disk[0]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import last_delivery_day, next_delivery_day
 from shelfcast.functions.numbers import to_the_gram
+from shelfcast.functions.parsing import parse_day
 from shelfcast.operators.cleaning import attach_item_details, drop_copies, standardise
 
 ITEM_DAY_KEY = ("date", "item_code")
@@ -54,9 +55,13 @@ def as_item_days(totals: DataFrame, item_master: DataFrame, *carried: str) -> Da
 def item_day_demand(till_records: DataFrame, item_master: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per item and day with at least one transaction, kept apart by the columns `by`, such as a store.
 
-    Categories are attached after aggregating, when even the busiest item has only one row per day.
+    Dates are read and categories attached after aggregating, when even the busiest item has only one row per day.
+    A readable day has only one spelling, so grouping by its text gives the same groups.
     """
-    return as_item_days(day_totals(standardise(drop_copies(till_records, by)), by=by), item_master, *by)
+    totals = day_totals(drop_copies(till_records, by).withColumnRenamed("sale_date", "date"), by=by)
+    key = F.struct(parse_day(F.col("date")).alias("date"), F.col("item_code").cast("string").alias("item_code"))
+    # With plain columns, the test for missing keys would move to the scan and read every transaction's date.
+    return as_item_days(totals.select(F.inline(F.array(key)), *by, *ADDITIVE_TOTALS), item_master, *by)
 
 
 def sold_items(till_records: DataFrame, item_master: DataFrame) -> DataFrame:

@@ -132,3 +132,8 @@ def test_a_large_first_batch_is_stored_with_one_shuffle_and_still_catches_later_
     assert len(list((tmp_path / "transactions").rglob("part-*.parquet"))) <= parts + 1
     store.apply(sales.where("item_code < 2"), 2)
     assert store.tables().read("item_days").groupBy("transaction_count").count().collect() == [(20, 3_000)]
+
+
+def test_dates_are_read_once_per_item_day_and_not_per_transaction(spark, small_dir):
+    after_adding_up, before = final_plan(demand.item_day_demand(spark, small_dir)).split("HashAggregate", 1)
+    assert after_adding_up.count("RLIKE") == 1 and "RLIKE" not in before
